@@ -28,6 +28,12 @@ def day_mask(key: str = "date_key") -> Column:
     return F.expr(f"shiftleft(1L, {month_in_block} * {BITS_PER_MONTH} + {key} % 100 - 1)")
 
 
+def key_of_bit(block: str = "day_block", bit: str = "day_bit") -> Column:
+    """The date key that a bit of a block stands for."""
+    month = f"{block} * 2 - 1 + {bit} div {BITS_PER_MONTH}"
+    return F.expr(f"CAST(({month}) * 100 + {bit} % {BITS_PER_MONTH} + 1 AS INT)")
+
+
 def masks_of(date_keys: Iterable[int]) -> dict[int, int]:
     """The mask of the given days in each block that they touch."""
     masks: dict[int, int] = defaultdict(int)

@@ -9,11 +9,10 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from tallystar.operators import product_sets
+from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
 from tallystar.operators.calendar import Calendar, DateRange
 from tallystar.operators.preaggregate import COUNT_KEY, preaggregate, product_days
 from tallystar.operators.product_sets import SetDefinition
-from tallystar.operators.validation import require_unique
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
 from tallystar.session import in_parallel
@@ -21,47 +20,6 @@ from tallystar.sources.schemas import MODEL_SCHEMAS
 from tallystar.sources.warehouse import Draft, Warehouse
 
 
-def stage_table(draft: Draft, name: str, rows: DataFrame) -> None:
-    """Empty one of the model's tables and reload it, keeping its declared schema."""
-    draft.write(name, rows, MODEL_SCHEMAS[name])
-
-
-def stage_catalog(draft: Draft, catalog: DataFrame, definition: SetDefinition) -> None:
-    """Reload the signature catalog, and note which definition it came from."""
-    stage_table(draft, "signature_catalog", catalog)
-    draft.properties["definition"] = asdict(definition)
-
-
-def stage_bridge(draft: Draft, members: DataFrame) -> None:
-    """Check the keys of the staged catalog and write its bridge in evenly sized, sorted files."""
-    catalog = draft.read("signature_catalog")
-
-    def write_bridge() -> None:
-        bridge = product_sets.signature_bridge(members, catalog).hint("rebalance", "product_key")
-        stage_table(draft, "signature_bridge", bridge.sortWithinPartitions("product_key"))
-
-    in_parallel(
-        draft.spark,
-        write_bridge,
-        lambda: require_unique((catalog, "signature_catalog", "signature_key")),
-    )
-
-
-def stage_product_sets(draft: Draft, products: DataFrame, definition: SetDefinition) -> None:
-    """Reload the signature catalog and the bridge from the product dimension."""
-    members = product_sets.group_members(products, definition)
-    catalog = product_sets.signature_catalog(product_sets.group_signatures(members))
-    stage_catalog(draft, catalog, definition)
-    stage_bridge(draft, members)
-
-
-def stage_range_catalog(draft: Draft, calendar: Calendar) -> None:
-    """Replace the range catalog with that of the calendar's reporting day."""
-    stage_table(draft, "range_catalog", calendar.range_catalog(draft.spark).coalesce(1))
-    require_unique((draft.read("range_catalog"), "range_catalog", "date_range_key"))
-    draft.properties["as_of"] = calendar.as_of.isoformat()
-
-
 def stage_inputs(draft: Draft, star: Star, definition: SetDefinition) -> None:
     """Write all that counting needs, and empty the pre-aggregate. The only read of the sales."""
     days = product_days(star.sales, star.calendar.ranges())
@@ -69,11 +27,16 @@ def stage_inputs(draft: Draft, star: Star, definition: SetDefinition) -> None:
         draft.spark,
         lambda: stage_product_sets(draft, star.products, definition),
         lambda: stage_range_catalog(draft, star.calendar),
-        lambda: stage_table(draft, "product_days", days),
+        lambda: draft.write("product_days", days, MODEL_SCHEMAS["product_days"]),
     )
+    clear_counts(draft)
+    draft.properties |= {"counted_ranges": [], "lagging_ranges": []}
+
+
+def clear_counts(draft: Draft) -> None:
+    """Declare an empty pre-aggregate, with one partition per range and no pending changes."""
     for name in ("preaggregate", "count_changes"):
         draft.create(name, MODEL_SCHEMAS[name], partition_by="date_range_key")
-    draft.properties |= {"counted_ranges": [], "lagging_ranges": []}
 
 
 def append_counts(draft: Draft, counts: DataFrame) -> None:
@@ -90,13 +53,13 @@ def drop_counts(draft: Draft, ranges: Sequence[DateRange]) -> None:
         draft.properties[name] = sorted(set(draft.properties[name]) - keys)
 
 
-def stage_counts(draft: Draft, ranges: Sequence[DateRange]) -> None:
-    """Count some ranges from the staged product days, in place of any rows they had."""
+def stage_counts(draft: Draft, ranges: Sequence[DateRange], days_sold: DataFrame) -> None:
+    """Count some ranges from stored product days, in place of any rows they had."""
     if not ranges:
         return
     staged = Build(draft)
     drop_counts(draft, ranges)
-    append_counts(draft, preaggregate(staged.product_days, staged.bridge, ranges))
+    append_counts(draft, preaggregate(days_sold, staged.bridge, ranges))
     draft.properties["counted_ranges"] = sorted(days.key for days in [*staged.ranges, *ranges])
 
 
@@ -126,7 +89,8 @@ class Rebuild:
 
     def step(self, range_count: int | None = None) -> None:
         """Count the next ``range_count`` ranges, or all that are left, and record them."""
-        stage_counts(self._draft, self.pending_ranges()[:range_count])
+        ranges = self.pending_ranges()[:range_count]
+        stage_counts(self._draft, ranges, self._draft.read("product_days"))
         self._draft.save(self._name)
 
     def finish(self, ranges_per_step: int | None = None) -> Build:

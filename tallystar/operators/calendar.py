@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
@@ -143,6 +144,38 @@ class Calendar:
         return local_table(spark, rows, MODEL_SCHEMAS["range_catalog"])
 
 
+@dataclass(frozen=True)
+class Segments:
+    """Overlapping ranges cut into numbered, disjoint pieces.
+
+    Each day has one segment, and each range is a run of segments. Aggregating by segment first
+    handles a row once, however many ranges it lies in.
+    """
+
+    ranges: Sequence[DateRange]
+    starts: Sequence[date]
+
+    @classmethod
+    def of(cls, ranges: Sequence[DateRange]) -> Segments:
+        """Cut wherever a range starts or ends."""
+        cuts = {day for days in ranges for day in (days.first, days.last + _ONE_DAY)}
+        return cls(ranges, sorted(cuts))
+
+    def by_day(self, spark: SparkSession) -> DataFrame:
+        """The ``segment`` of every ``date_key`` that lies in a range."""
+        rows = [(key, self._number(day_of_key(key))) for key in date_keys_of(self.ranges)]
+        return local_table(spark, rows, "date_key INT, segment INT")
+
+    def by_range(self, spark: SparkSession) -> DataFrame:
+        """One row per ``date_range_key`` and ``segment`` of it."""
+        rows = [(one.key, self._number(one.first), self._number(one.last)) for one in self.ranges]
+        ends = local_table(spark, rows, "date_range_key BIGINT, low INT, high INT")
+        return ends.selectExpr("date_range_key", "explode(sequence(low, high)) AS segment")
+
+    def _number(self, day: date) -> int:
+        return bisect_right(self.starts, day)
+
+
 def year_before(day: date) -> date:
     """The same date one year earlier; 28 February for a leap day."""
     is_leap_day = (day.month, day.day) == (2, 29)
@@ -176,6 +209,11 @@ def merge_ranges(ranges: Iterable[DateRange]) -> list[DateRange]:
     return merged
 
 
+def date_keys_of(ranges: Iterable[DateRange]) -> set[int]:
+    """The keys of the days that lie in any range."""
+    return {key for days in merge_ranges(ranges) for key in days.date_keys()}
+
+
 def between_ranges(ranges: Iterable[DateRange], key: str = "date_key") -> Column:
     """Whether a key lies between the ends of any range, in a form that reaches the file scan."""
     bounds = [days.bounds for days in merge_ranges(ranges)]

@@ -4,49 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 from operator import and_
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.sources.files import Location
+from tallystar.operators.layout import fits_broadcast
 
 SALTED_KEYS = 128
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all files behind ``table`` together stay under the session's broadcast threshold.
-
-    Spark estimates a join by multiplying its inputs, so it would never broadcast a flattened
-    dimension by itself. This is for tables with no more rows than their files hold. A table that
-    comes from no file has no known size and does not qualify.
-    """
-    spark = table.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    files = table.inputFiles()
-    running_sizes = accumulate(Location(spark, unquote(file)).size() for file in files)
-    return bool(files) and all(size <= threshold for size in running_sizes)
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``table``: by broadcast if the table is small enough, else with salting."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table`` when one key may hold a large share of ``rows``.
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that stays balanced when a few keys dominate ``rows``.
 
-    A small table is broadcast. Otherwise the most frequent keys are salted: their rows are spread
-    over all shuffle partitions and their matches repeated in each. A stream cannot be counted
-    beforehand; the size of its batches bounds the skew instead.
+    The rows of the most frequent keys are spread over all shuffle partitions, and their matches
+    are repeated in each. A stream cannot be counted beforehand; its batch size bounds the skew.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
     if rows.isStreaming:
         return rows.join(table, key, how)
-
     counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-    frequent = counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
+    frequent = [f"{row.key_hash}L" for row in counts.orderBy(F.desc("count")).take(SALTED_KEYS)]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_frequent = F.xxhash64(key).isin([row.key_hash for row in frequent])
-    salts = F.when(is_frequent, partitions).otherwise(1)
+    salts = F.expr(f"IF(xxhash64({key}) IN ({', '.join(frequent) or 'NULL'}), {partitions}, 1)")
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
     salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table, [key, "salt"], how).drop("salt")
@@ -60,3 +46,8 @@ def join_null_safe(
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     joined = left.join(right.withColumnsRenamed(renamed), reduce(and_, equal), how)
     return joined.drop(*renamed.values())
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name. A column that a table lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

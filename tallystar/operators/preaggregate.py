@@ -12,18 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.day_masks import (
-    count_days_among,
-    day_block,
-    day_mask,
-    masks_of,
-    merge_blocks,
-    spread_blocks,
-)
-from tallystar.operators.calendar import DateRange, merge_ranges, within
+from tallystar.functions.day_masks import count_days_among, masks_of, merge_blocks, spread_blocks
+from tallystar.operators.calendar import DateRange, date_keys_of, within
+from tallystar.operators.day_tables import gather_days
 from tallystar.operators.joins import lookup
 
-PRODUCT_DAYS_KEY = ("store_key", "product_key", "day_block")
 COUNT_KEY = ("date_range_key", "signature_key", "store_key")
 
 
@@ -32,32 +25,7 @@ def product_days(sales: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
 
     Unlisted products are kept: they match no set now, but may after the next product update.
     """
-    return (
-        sales.where(within(ranges))
-        .groupBy("store_key", "product_key", day_block().alias("day_block"))
-        .agg(F.bit_or(day_mask()).alias("day_mask"))
-    )
-
-
-def restrict_days(days: DataFrame, date_keys: set[int]) -> DataFrame:
-    """``product_days`` rows with every day outside ``date_keys`` cleared."""
-    kept = F.lit(0).cast("bigint")
-    for block, mask in masks_of(date_keys).items():
-        kept = F.when(F.col("day_block") == block, mask).otherwise(kept)
-    return days.withColumn("day_mask", F.col("day_mask").bitwiseAND(kept)).where("day_mask <> 0")
-
-
-def unseen_days(incoming: DataFrame, known: DataFrame) -> DataFrame:
-    """The part of the ``incoming`` product days that the ``known`` ones lack."""
-    overlap = known.join(incoming, list(PRODUCT_DAYS_KEY), "left_semi")
-    return (
-        incoming.unionByName(
-            overlap.withColumnRenamed("day_mask", "known_mask"), allowMissingColumns=True
-        )
-        .groupBy(*PRODUCT_DAYS_KEY)
-        .agg(F.expr("bit_or(day_mask) & ~coalesce(bit_or(known_mask), 0L) AS day_mask"))
-        .where("day_mask <> 0")
-    )
+    return gather_days(sales.where(within(ranges)), "store_key", "product_key")
 
 
 def preaggregate(days: DataFrame, bridge: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
@@ -90,7 +58,7 @@ def _count_per_range(
     days: DataFrame, bridge: DataFrame, ranges: Sequence[DateRange], counts: Mapping[str, str]
 ) -> DataFrame:
     """Count each mask column of ``counts`` per store, set and range, under the name it maps to."""
-    blocks = list(masks_of(key for span in merge_ranges(ranges) for key in span.date_keys()))
+    blocks = list(masks_of(date_keys_of(ranges)))
     per_product = (
         days.where(F.col("day_block").isin(blocks))
         .groupBy("store_key", "product_key")
@@ -103,9 +71,9 @@ def _count_per_range(
     )
     per_range = [
         F.struct(
-            F.lit(span.key).cast("bigint").alias("date_range_key"),
-            *(count_days_among(span.date_keys(), mask).alias(name) for mask, name in counts.items()),
+            F.lit(key).cast("bigint").alias("date_range_key"),
+            *(count_days_among(date_keys, mask).alias(name) for mask, name in counts.items()),
         )
-        for span in ranges
+        for key, date_keys in ((span.key, span.date_keys()) for span in ranges)
     ]
     return per_set.select("store_key", "signature_key", F.inline(F.array(*per_range)))

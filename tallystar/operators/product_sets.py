@@ -84,10 +84,17 @@ def distinct_sets(groups: DataFrame, after_key: int = EMPTY_SET_KEY) -> DataFram
     )
 
 
-def signature_catalog(groups: DataFrame) -> DataFrame:
+def sets_of(
+    products: DataFrame, definition: SetDefinition, after_key: int = EMPTY_SET_KEY
+) -> DataFrame:
+    """The distinct sets that a definition yields for some products."""
+    return distinct_sets(group_signatures(group_members(products, definition)), after_key)
+
+
+def signature_catalog(sets: DataFrame) -> DataFrame:
     """The distinct sets, and one all-null row that stands for selecting no product."""
-    empty_set = local_table(groups.sparkSession, [(EMPTY_SET_KEY,)], "signature_key BIGINT")
-    return distinct_sets(groups).unionByName(empty_set, allowMissingColumns=True)
+    empty_set = local_table(sets.sparkSession, [(EMPTY_SET_KEY,)], "signature_key BIGINT")
+    return sets.unionByName(empty_set, allowMissingColumns=True)
 
 
 def signature_bridge(members: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ aggregation over their union fills in every measure, so periods and subtotals ne
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.day_masks import day_block, day_mask
 from tallystar.operators.calendar import SORT_COLUMNS, between_ranges
-from tallystar.operators.joins import fits_broadcast
+from tallystar.operators.joins import stack
+from tallystar.operators.layout import fits_broadcast
 from tallystar.plans.build import Build
 from tallystar.plans.date_cells import Selection, spans_of
 from tallystar.plans.measures import Aggregate, IsHit, StoreDays, Total
@@ -42,10 +44,9 @@ def answer(star: Star, report: Report, build: Build | None = None) -> DataFrame:
         parts.append(_from_sales(star, report, routes, scanned))
     if keep_empty:
         parts.append(_all_cells(star, report, routes))
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
-    cells = _measure(star, report, routes, rows)
-    return _arrange(report, cells if keep_empty else cells.dropna("all", subset=valued))
+    cells = _measure(star, report, routes, stack(*parts))
+    return _arrange(report, cells if keep_empty else _drop_empty(report, cells, valued))
 
 
 def _from_preaggregate(star: Star, report: Report, routes: Routes, build: Build) -> DataFrame:
@@ -59,11 +60,9 @@ def _from_preaggregate(star: Star, report: Report, routes: Routes, build: Build)
     rows = _join_dimension(rows, values, star, report, Role.STORE)
     if routes.products.signature_keys is None:
         rows = _combine(rows, values)
-    return (
-        rows.join(routes.products.matches, "signature_key")
-        .join(routes.dates.hit_table(), ["depth", "date_range_key"])
-        .select("depth", *report.group_columns, "periods", *values)
-    )
+    rows = rows.join(routes.products.matches, "signature_key")
+    rows = rows.join(routes.dates.hit_table(), ["depth", "date_range_key"])
+    return report.blank_below_depth(rows.select("depth", *report.group_columns, "periods", *values))
 
 
 def _from_sales(
@@ -202,6 +201,17 @@ def _measure(star: Star, report: Report, routes: Routes, rows: DataFrame) -> Dat
     return routes.mark_hits(cells).select(*keys, *measures)
 
 
+def _drop_empty(report: Report, cells: DataFrame, valued: list[str]) -> DataFrame:
+    """Leave out the cells in which all of the ``valued`` measures are null.
+
+    This is a generator and not a filter, because the optimizer derives constraints from a filter
+    on computed columns in time that doubles with each column.
+    """
+    has_value = reduce(or_, (F.col(name).isNotNull() for name in valued))
+    measures = F.inline(F.when(has_value, F.array(F.struct(*report.measures))))
+    return cells.select("depth", *report.group_columns, measures)
+
+
 def _arrange(report: Report, cells: DataFrame) -> DataFrame:
     """Put the rows in order, if that is asked for, and keep the output columns."""
     shown = list(dict.fromkeys(name for level in report.levels for name in level))

@@ -1,15 +1,18 @@
-"""A published build, as reports and maintenance jobs read it."""
+"""Published catalogs and builds, as reports and maintenance jobs read them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.operators.calendar import DateRange
+from tallystar.operators.joins import lookup
 from tallystar.operators.preaggregate import COUNT_KEY
 from tallystar.operators.product_sets import SetDefinition
 from tallystar.sources.warehouse import Version, Warehouse
@@ -20,19 +23,11 @@ class NoBuildError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Build:
-    """Catalogs, bridge and pre-aggregate that were published together."""
+class Catalogs:
+    """The signature catalog, bridge and range catalog of one version."""
 
     version: Version
 
-    @classmethod
-    def latest(cls, warehouse: Warehouse) -> Build:
-        """The build that readers of ``warehouse`` see now."""
-        version = warehouse.latest()
-        if "preaggregate" not in version.tables:
-            raise NoBuildError(f"no pre-aggregate is published at {warehouse.root.path}")
-        return cls(version)
-
     @property
     def as_of(self) -> date:
         """The reporting day that the ranges were derived from."""
@@ -43,31 +38,59 @@ class Build:
         """The groupings and filters that the product sets came from."""
         return SetDefinition(**self.version.properties["definition"])
 
-    @property
-    def ranges(self) -> list[DateRange]:
-        """The ranges whose counts are stored, including those in which nothing sold."""
-        return [DateRange.from_key(key) for key in self.version.properties["counted_ranges"]]
-
-    @property
+    @cached_property
     def catalog(self) -> DataFrame:
         """One row per product set, and one for the empty set."""
         return self.version.read("signature_catalog")
 
-    @property
+    @cached_property
     def bridge(self) -> DataFrame:
         """One row per product set and member."""
         return self.version.read("signature_bridge")
 
-    @property
-    def product_days(self) -> DataFrame:
-        """The day masks per store and product that the counts were made from."""
-        return self.version.read("product_days")
-
     def named_ranges(self) -> dict[str, DateRange]:
         """The stored range catalog, by every name that a range goes by."""
         rows = self.version.read("range_catalog").select(F.explode("all_names"), "date_range_key")
         return {name: DateRange.from_key(key) for name, key in rows.collect()}
 
+    def with_signatures(self, rows: DataFrame) -> DataFrame:
+        """Add the five signature values of each row's ``signature_key``."""
+        signatures = self.catalog.select("signature_key", *SIGNATURE_VALUES)
+        return lookup(rows, signatures, "signature_key", "left")
+
+
+@dataclass(frozen=True)
+class Build(Catalogs):
+    """Catalogs together with the pre-aggregate that was counted from them."""
+
+    @classmethod
+    def latest(cls, warehouse: Warehouse) -> Build:
+        """The build that readers of ``warehouse`` see now."""
+        version = warehouse.latest()
+        if "preaggregate" not in version.tables:
+            raise NoBuildError(f"no pre-aggregate is published at {warehouse.root.path}")
+        return cls(version)
+
+    @property
+    def ranges(self) -> list[DateRange]:
+        """The ranges whose counts are stored, including those in which nothing sold."""
+        return [DateRange.from_key(key) for key in self.version.properties["counted_ranges"]]
+
+    @property
+    def lagging_ranges(self) -> list[DateRange]:
+        """The ranges that were left as they were while an overlapping one was refreshed."""
+        return [DateRange.from_key(key) for key in self.version.properties["lagging_ranges"]]
+
+    @property
+    def has_pending_changes(self) -> bool:
+        """Whether merged sales have left increments beside the stored counts."""
+        return bool(self.version.tables["count_changes"].folders)
+
+    @cached_property
+    def product_days(self) -> DataFrame:
+        """The day masks per store and product that the counts were made from."""
+        return self.version.read("product_days")
+
     def count_parts(self, ranges: Iterable[DateRange] | None = None) -> DataFrame:
         """Stored counts and the increments not yet folded into them, for callers that add up."""
         keys = None if ranges is None else [days.key for days in ranges]
@@ -86,7 +109,17 @@ class Build:
         total = F.sum("store_day_count").alias("store_day_count")
         return parts.groupBy(*COUNT_KEY).agg(total).select(*parts.columns)
 
-    @property
-    def has_pending_changes(self) -> bool:
-        """Whether merged sales have left increments beside the stored counts."""
-        return bool(self.version.tables["count_changes"].folders)
+    def store_totals(self) -> DataFrame:
+        """Per store and range, the number of sets sold and the sum of their counts."""
+        totals = F.count("*").alias("set_count"), F.sum("store_day_count").alias("store_day_sum")
+        return self.counts().groupBy("store_key", "date_range_key").agg(*totals)
+
+    def range_totals(self) -> DataFrame:
+        """Per range, its stored rows, its stores and the sum of its counts; all 0 without sales."""
+        ranges = self.version.read("range_catalog").select("date_range_key")
+        rows = self.store_totals().unionByName(ranges, allowMissingColumns=True)
+        return rows.groupBy("date_range_key").agg(
+            F.expr("coalesce(sum(set_count), 0) AS stored_rows"),
+            F.expr("count(set_count) AS store_count"),
+            F.expr("coalesce(sum(store_day_sum), 0) AS store_day_sum"),
+        )

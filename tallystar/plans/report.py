@@ -120,9 +120,14 @@ class Report:
         if len(self.depths) == 1:
             return rows.withColumn("depth", deepest)
         first = F.lit(self.depths[0]) if first_depth is None else first_depth
+        repeated = rows.withColumn("depth", F.explode(F.sequence(first, deepest)))
+        return self.blank_below_depth(repeated)
+
+    def blank_below_depth(self, rows: DataFrame) -> DataFrame:
+        """Set the group columns that lie below each row's ``depth`` to null."""
         blanked = {
             name: F.when(F.col("depth") >= depth, F.col(name))
             for name, depth in self.group_columns.items()
-            if name in rows.columns
+            if depth > self.depths[0] and name in rows.columns
         }
-        return rows.withColumn("depth", F.explode(F.sequence(first, deepest))).withColumns(blanked)
+        return rows.withColumns(blanked) if blanked else rows

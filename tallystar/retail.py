@@ -82,6 +82,11 @@ def open_products(source: Source, products: DataFrame | None = None) -> DataFram
     return product_dimension(products, source.table("subcategories"), source.table("categories"))
 
 
+def open_product_star(source: Source, calendar: Calendar = CALENDAR) -> Star:
+    """Sales, calendar and products: all of the star that a build needs."""
+    return Star(source.table("fact_sales"), calendar, open_products(source))
+
+
 def open_star(
     source: Source, columns: Collection[str] | None = None, calendar: Calendar = CALENDAR
 ) -> Star:

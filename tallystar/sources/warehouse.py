@@ -10,12 +10,12 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallystar.session import local_table
 from tallystar.sources.files import Location
@@ -64,17 +64,8 @@ class Version:
     def read(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame:
         """A table, or only the given partitions of it."""
         table = self.tables[name]
-        paths_by_write = defaultdict(list)
-        for folder in table.folders if partitions is None else table.folders_of(partitions):
-            write = folder.rpartition("/")[0] if table.partition_by else folder
-            paths_by_write[f"{self.root.path}/{write}"].append(f"{self.root.path}/{folder}")
-        if not paths_by_write:
-            return local_table(self.spark, [], table.schema)
-        pieces = [
-            self.spark.read.schema(table.schema).option("basePath", base).parquet(*paths)
-            for base, paths in paths_by_write.items()
-        ]
-        return reduce(DataFrame.unionByName, pieces)
+        folders = table.folders if partitions is None else table.folders_of(partitions)
+        return self._read_folders(table, folders)
 
     def draft(self) -> Draft:
         """Start the next version from this one's tables."""
@@ -85,6 +76,21 @@ class Version:
         manifests = _manifests(self.root / f"{_UNFINISHED}/{self.number + 1}-{name}", last=1)
         return Draft(self.root, **_read_manifest(manifests[0])) if manifests else None
 
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        paths = [f"{self.root.path}/{folder}" for folder in folders]
+        if not paths:
+            return local_table(self.spark, [], table.schema)
+        if table.partition_by is None:
+            return self.spark.read.schema(table.schema).parquet(*paths)
+        paths_by_write = defaultdict(list)
+        for path in paths:
+            paths_by_write[path.rpartition("/")[0]].append(path)
+        writes = [
+            self.spark.read.schema(table.schema).option("basePath", write).parquet(*partitions)
+            for write, partitions in paths_by_write.items()
+        ]
+        return reduce(DataFrame.unionByName, writes)
+
 
 class Draft(Version):
     """A version being written. Readers see none of it before :meth:`publish`."""
@@ -93,21 +99,26 @@ class Draft(Version):
         """Declare an empty table, in place of any earlier one of that name."""
         self.tables[name] = Table(" ".join(schema.split()), partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, leaving its earlier files untouched."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without touching its earlier files, and return them as stored."""
         table = self.tables[name]
-        folder = f"{name}/{self.number}-{uuid.uuid4().hex[:12]}"
-        target = self.root / folder
-        conform(rows, table.schema).write.parquet(target.path, partitionBy=table.partition_by)
-        written = [folder]
-        if table.partition_by:
-            written = [f"{folder}/{entry}" for entry in target.names() if "=" in entry]
+        written = self._write_folders(name, conform(rows, table.schema), table.partition_by)
         self.tables[name] = replace(table, folders=table.folders + written)
+        return self._read_folders(table, written)
 
-    def write(self, name: str, rows: DataFrame, schema: str | None = None) -> None:
+    def write(self, name: str, rows: DataFrame, schema: str | None = None) -> DataFrame:
         """Empty a table and reload it, with the declared ``schema`` or else that of ``rows``."""
         self.create(name, schema or rows.schema.toNullable().toDDL())
-        self.append(name, rows)
+        return self.append(name, rows)
+
+    def write_split(self, rows: DataFrame, table_name: Column, schemas: Mapping[str, str]) -> None:
+        """Reload several tables in one pass, sending each row to the table that it names."""
+        labelled = rows.withColumn("table", table_name)
+        written = self._write_folders(next(iter(schemas)), labelled, "table")
+        for name, schema in schemas.items():
+            self.create(name, schema)
+            folders = [folder for folder in written if folder.endswith(f"/table={name}")]
+            self.tables[name] = replace(self.tables[name], folders=folders)
 
     def drop_partitions(self, name: str, partitions: Iterable[Any]) -> None:
         """Leave the given partitions out of a table."""
@@ -130,6 +141,14 @@ class Draft(Version):
             raise ConcurrentUpdateError(message) from error
         return Version(self.root, self.number, dict(self.tables), dict(self.properties))
 
+    def _write_folders(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        folder = f"{name}/{self.number}-{uuid.uuid4().hex[:12]}"
+        target = self.root / folder
+        rows.write.parquet(target.path, partitionBy=partition_by)
+        if partition_by is None:
+            return [folder]
+        return [f"{folder}/{entry}" for entry in target.names() if "=" in entry]
+
     def _write_manifest(self, target: Location) -> None:
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
         content = {"number": self.number, "properties": self.properties, "tables": tables}
@@ -148,6 +167,13 @@ class Warehouse:
         versions = self._last_versions(1)
         return versions[0] if versions else Version(self.root)
 
+    def publish_table(self, name: str, rows: DataFrame, schema: str | None = None) -> DataFrame:
+        """Replace one table, publish it beside the others, and return it as stored."""
+        draft = self.latest().draft()
+        stored = draft.write(name, rows, schema)
+        draft.publish()
+        return stored
+
     def expired_paths(self, keep_versions: int = 2) -> list[str]:
         """Folders that neither the last few versions nor a running job use, for a clean-up job."""
         if keep_versions < 1:
