@@ -25,7 +25,7 @@ def store_profiles(
 
     ``code`` must be an integer from a fixed list, such as the categories.
     """
-    codes = sorted(value for (value,) in star.products.select(code).distinct().collect())
+    codes = star.product_codes(code)
     report = Report({"days": StoreDays()}, ["store_key", code], filters, subtotals_from=1)
     all_days = "sum(IF(depth = 1, days, 0))"
     shares = ", ".join(f"sum(IF({code} = {value}, days, 0)) / {all_days}" for value in codes)

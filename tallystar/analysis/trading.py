@@ -106,7 +106,7 @@ def overlap(star: Star, code: str, days: DateRange) -> DataFrame:
     ``code`` must come from a fixed list, such as the subcategories. Each store and block becomes
     one row with a day mask per code, and those masks are added into a table of code by code.
     """
-    codes = sorted(value for (value,) in star.products.select(code).distinct().collect())
+    codes = star.product_codes(code)
     sold = gather_days(star.sales_with(code).where(within([days])), "store_key", code)
     masks = [f"bit_or(IF({code} = {value}, day_mask, 0L))" for value in codes]
     shared = [f"sum(bit_count(mask & masks[{index}]))" for index in range(len(codes))]

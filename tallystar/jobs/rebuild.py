@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -63,47 +63,55 @@ def stage_counts(draft: Draft, ranges: Sequence[DateRange], days_sold: DataFrame
     draft.properties["counted_ranges"] = sorted(days.key for days in [*staged.ranges, *ranges])
 
 
+@dataclass(frozen=True)
 class Rebuild:
-    """A full build that records its progress, and continues a stopped run of the same build.
+    """A full build that records its progress, so that a stopped run can be continued.
 
     The sales and products are read in the first step only. Ranges counted after a restart
     therefore rest on the same data, and the same signature keys, as those counted before it.
     """
 
-    def __init__(self, warehouse: Warehouse, star: Star, definition: SetDefinition):
-        self._ranges = star.calendar.ranges()
-        request = json.dumps([[days.key for days in self._ranges], asdict(definition)])
-        self._name = f"{star.calendar.as_of}-{hashlib.sha256(request.encode()).hexdigest()[:12]}"
+    draft: Draft
+    name: str
+    ranges: Sequence[DateRange]
+
+    @classmethod
+    def start(cls, warehouse: Warehouse, star: Star, definition: SetDefinition) -> Rebuild:
+        """Take up an unfinished run for the same day, ranges and definition, or begin a new one."""
+        ranges = star.calendar.ranges()
+        request = json.dumps([[days.key for days in ranges], asdict(definition)])
+        name = f"{star.calendar.as_of}-{hashlib.sha256(request.encode()).hexdigest()[:12]}"
 
         published = warehouse.latest()
-        self._draft = published.resume_draft(self._name)
-        if self._draft is None:
-            self._draft = published.draft()
-            stage_inputs(self._draft, star, definition)
-            self._draft.save(self._name)
+        draft = published.resume_draft(name)
+        if draft is None:
+            draft = published.draft()
+            stage_inputs(draft, star, definition)
+            draft.save(name)
+        return cls(draft, name, ranges)
 
     def pending_ranges(self) -> list[DateRange]:
         """The ranges that are not recorded as finished, half-written ones included."""
-        finished = Build(self._draft).ranges
-        return [days for days in self._ranges if days not in finished]
+        finished = Build(self.draft).ranges
+        return [days for days in self.ranges if days not in finished]
 
     def step(self, range_count: int | None = None) -> None:
         """Count the next ``range_count`` ranges, or all that are left, and record them."""
+        if range_count is not None and range_count < 1:
+            raise ValueError("a step must count at least one range")
         ranges = self.pending_ranges()[:range_count]
-        stage_counts(self._draft, ranges, self._draft.read("product_days"))
-        self._draft.save(self._name)
+        stage_counts(self.draft, ranges, self.draft.read("product_days"))
+        self.draft.save(self.name)
 
     def finish(self, ranges_per_step: int | None = None) -> Build:
         """Count what is left and publish. Smaller steps lose less to a stop but share less work."""
-        if ranges_per_step is not None and ranges_per_step < 1:
-            raise ValueError("a step must count at least one range")
         while self.pending_ranges():
             self.step(ranges_per_step)
-        return Build(self._draft.publish())
+        return Build(self.draft.publish())
 
 
 def rebuild(
     warehouse: Warehouse, star: Star, definition: SetDefinition, ranges_per_step: int | None = None
 ) -> Build:
     """Build everything for the star's reporting day. Readers keep the old build until the end."""
-    return Rebuild(warehouse, star, definition).finish(ranges_per_step)
+    return Rebuild.start(warehouse, star, definition).finish(ranges_per_step)

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.layout import fits_broadcast
 
-SALTED_KEYS = 128
+# A frequent key is cut into pieces of this fraction of an average shuffle partition. Beyond the
+# most frequent keys, what skew remains is left to Spark's adaptive execution.
+PIECES_PER_PARTITION = 8
+MAX_SALTED_KEYS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -24,15 +27,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that stays balanced when a few keys dominate ``rows``.
 
-    The rows of the most frequent keys are spread over all shuffle partitions, and their matches
-    are repeated in each. A stream cannot be counted beforehand; its batch size bounds the skew.
+    Each frequent key's rows are spread over a number of salts in proportion to its share, and its
+    matches are repeated for each. A stream cannot be counted; its batch size bounds the skew.
     """
-    if rows.isStreaming:
+    pieces = {} if rows.isStreaming else _pieces_of_frequent_keys(rows, key)
+    if not pieces:
         return rows.join(table, key, how)
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-    frequent = [f"{row.key_hash}L" for row in counts.orderBy(F.desc("count")).take(SALTED_KEYS)]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.expr(f"IF(xxhash64({key}) IN ({', '.join(frequent) or 'NULL'}), {partitions}, 1)")
+    hashes = ", ".join(f"{key_hash}L" for key_hash in pieces)
+    by_hash = ", ".join(f"{key_hash}L, {count}" for key_hash, count in pieces.items())
+    salts = F.expr(f"IF(xxhash64({key}) IN ({hashes}), map({by_hash})[xxhash64({key})], 1)")
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
     salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table, [key, "salt"], how).drop("salt")
@@ -51,3 +54,13 @@ def join_null_safe(
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _pieces_of_frequent_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """By the hash of each key that needs splitting, how many pieces to cut it into."""
+    counts = rows.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_SALTED_KEYS + 1))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = largest.pop(None, 0) // (partitions * PIECES_PER_PARTITION) + 1
+    pieces = {key_hash: count // piece_rows for key_hash, count in largest.items()}
+    return {key_hash: count for key_hash, count in pieces.items() if count > 1}

@@ -116,6 +116,8 @@ class DateCells:
 
 def match_dates(star: Star, report: Report, ranges: Sequence[DateRange]) -> DateCells:
     """Apply a report's date filters, groupings and periods to the calendar."""
+    if any(star.role(name) is not Role.DATE for period in report.periods for name, _ in period):
+        raise ValueError("a measure's own filters can test calendar columns only")
     columns = star.columns_of(Role.DATE, report.group_columns)
     outer = {name: report.filters[name] for name in star.columns_of(Role.DATE, report.filters)}
     calendar = star.calendar.dimension(star.spark)

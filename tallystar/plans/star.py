@@ -14,6 +14,8 @@ from tallystar.operators.calendar import Calendar
 from tallystar.operators.joins import lookup
 from tallystar.sources.schemas import MODEL_SCHEMAS
 
+MAX_CODES = 500
+
 
 class Role(Enum):
     """The table of a star that a column belongs to."""
@@ -88,6 +90,13 @@ class Star:
         """Those of ``columns`` that only a join to one dimension provides."""
         return [name for name in self.columns_of(role, columns) if name != f"{role.value}_key"]
 
+    def product_codes(self, column: str) -> list[int]:
+        """The sorted values of a product code that comes from a short list, such as the category."""
+        rows = self.products.select(column).dropna().distinct().take(MAX_CODES + 1)
+        if len(rows) > MAX_CODES:
+            raise ValueError(f"{column} has more than {MAX_CODES} values, too many for a code list")
+        return sorted(code for (code,) in rows)
+
     def sales_with(self, *attributes: str) -> DataFrame:
         """One row per sale that counts, with the given dimension attributes added."""
         rows = self.sales.where(self.calendar.contains())

@@ -65,7 +65,7 @@ def daily_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 def resume_rebuild(spark: SparkSession, source_dir: str, stop_after: int = 5) -> DataFrame:
     """Leave a build after some ranges, let a second run finish it, and summarize the result."""
     star, warehouse = _star(spark, source_dir), new_warehouse(spark)
-    Rebuild(warehouse, star, PRODUCT_SETS).step(stop_after)
+    Rebuild.start(warehouse, star, PRODUCT_SETS).step(stop_after)
     return rebuild(warehouse, star, PRODUCT_SETS).range_totals()
 
 

@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 from tallystar import retail
 from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.jobs.catalogs import stage_signature_catalog
-from tallystar.operators.product_sets import GROUP, SetDefinition, sets_of
+from tallystar.operators.product_sets import GROUP, sets_of
 from tallystar.operators.validation import BAD_DATE, UNLISTED_PRODUCT
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
 from tallystar.queries.workspace import new_warehouse
-from tallystar.retail import CALENDAR, PRODUCT_SETS
+from tallystar.retail import CALENDAR, PRODUCT_SETS, WATCHED_GROUPS
 from tallystar.sources.folder import Source
 from tallystar.streaming import catalog, sales
 
-WATCHED_GROUPS = SetDefinition({"Color": "color", "ModelName": "model_name"})
-
 
 def stream_ingest_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate and append the arriving sales, then total each day's loads by outcome."""

@@ -15,6 +15,7 @@ from tallystar.operators.joins import stack
 from tallystar.queries.workspace import new_warehouse
 from tallystar.retail import CALENDAR
 from tallystar.sources.folder import Source
+from tallystar.sources.statistics import read_statistics
 
 # The keys and business codes that should each identify one row of their table.
 IDENTIFIERS = {
@@ -85,7 +86,8 @@ def totals_per_date_key(sales: DataFrame) -> DataFrame:
 def key_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the sales together with statistics on their join keys, and return those."""
     sales = Source(spark, source_dir).table("fact_sales")
-    return loading.store_with_statistics(new_warehouse(spark), sales)
+    stored = loading.store_with_statistics(new_warehouse(spark), sales)
+    return read_statistics(stored, loading.RAW_SALES)
 
 
 def sales_star_view(spark: SparkSession, source_dir: str, name: str = "sales_star") -> DataFrame:

@@ -39,6 +39,9 @@ PRODUCT_SETS = SetDefinition(
     },
 )
 
+# The groups whose signatures are followed between builds.
+WATCHED_GROUPS = SetDefinition({"Color": "color", "ModelName": "model_name"})
+
 HIERARCHIES = {
     "calendar": ("calendar_year", ("month_number", "month_name")),
     "categories": ("category_name", "subcategory_name"),

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallystar.session import local_table, overridden
-from tallystar.sources.warehouse import Draft
+from tallystar.sources.warehouse import Draft, Version
 
-_STATISTICS_SCHEMA = """
-    column_name STRING, row_count BIGINT, null_count BIGINT, min_value BIGINT, max_value BIGINT,
-    distinct_estimate BIGINT"""
+# The figures kept per column, and what Spark's DESCRIBE calls them.
+_DESCRIBED_AS = {
+    "null_count": "num_nulls",
+    "min_value": "min",
+    "max_value": "max",
+    "distinct_estimate": "distinct_count",
+}
 
 # Half of Spark's default standard error for the number of distinct values.
 _PRECISION = {"spark.sql.statistics.ndv.maxError": "0.025"}
@@ -27,11 +33,11 @@ def register_table(spark: SparkSession, sql_name: str, path: str, schema: str) -
     spark.catalog.createTable(sql_name, path, "parquet", StructType.fromDDL(schema))
 
 
-def analyze_keys(draft: Draft, name: str, keys: Sequence[str]) -> DataFrame:
+def analyze_keys(draft: Draft, name: str, keys: Sequence[str]) -> None:
     """Analyze the integer ``keys`` of a table that was written in one piece, in one scan.
 
     The table and its statistics enter the session catalog as ``tallystar_<name>``. Because that
-    catalog may end with the session, they are also stored as the table ``<name>_statistics``.
+    catalog may end with the session, the statistics are also published with the table itself.
     """
     spark, sql_name = draft.spark, f"tallystar_{name}"
     [path] = draft.paths(name)
@@ -39,11 +45,25 @@ def analyze_keys(draft: Draft, name: str, keys: Sequence[str]) -> DataFrame:
     with overridden(spark, _PRECISION):
         spark.sql(f"ANALYZE TABLE {sql_name} COMPUTE STATISTICS FOR COLUMNS {', '.join(keys)}")
 
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {sql_name}").collect()}
-    row_count = int(details["Statistics"].split()[-2])
-    rows = []
-    for key in keys:
-        found = dict(spark.sql(f"DESCRIBE EXTENDED {sql_name} {key}").collect())
-        texts = (found[item] for item in ("num_nulls", "min", "max", "distinct_count"))
-        rows.append((key, row_count, *(None if text == "NULL" else int(text) for text in texts)))
-    return draft.write(f"{name}_statistics", local_table(spark, rows, _STATISTICS_SCHEMA).coalesce(1))
+    def describe(column: str = "") -> dict[str, str]:
+        return {row[0]: row[1] for row in spark.sql(f"DESC EXTENDED {sql_name} {column}").collect()}
+
+    row_count = int(re.search(r"(\d+) rows", describe()["Statistics"])[1])
+    statistics = {}
+    for key, found in zip(keys, map(describe, keys)):
+        statistics[key] = {"row_count": row_count} | {
+            figure: None if found[item] == "NULL" else int(found[item])
+            for figure, item in _DESCRIBED_AS.items()
+        }
+    draft.tables[name] = replace(draft.tables[name], statistics=statistics)
+
+
+def read_statistics(version: Version, name: str) -> DataFrame:
+    """The statistics published with a table, one row per analyzed column."""
+    figures = ("row_count", *_DESCRIBED_AS)
+    rows = [
+        (column, *(found[figure] for figure in figures))
+        for column, found in version.tables[name].statistics.items()
+    ]
+    schema = ", ".join(["column_name STRING", *(f"{figure} BIGINT" for figure in figures)])
+    return local_table(version.spark, rows, schema)

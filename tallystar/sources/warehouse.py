@@ -36,6 +36,7 @@ class Table:
     schema: str
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
+    statistics: dict[str, dict[str, int | None]] = field(default_factory=dict)
 
     def folders_of(self, partitions: Iterable[Any]) -> list[str]:
         """The folders that hold the given partition values."""
@@ -103,7 +104,7 @@ class Draft(Version):
         """Add rows to a table without touching its earlier files, and return them as stored."""
         table = self.tables[name]
         written = self._write_folders(name, conform(rows, table.schema), table.partition_by)
-        self.tables[name] = replace(table, folders=table.folders + written)
+        self.tables[name] = replace(table, folders=table.folders + written, statistics={})
         return self._read_folders(table, written)
 
     def write(self, name: str, rows: DataFrame, schema: str | None = None) -> DataFrame:
@@ -125,7 +126,7 @@ class Draft(Version):
         table = self.tables[name]
         dropped = set(table.folders_of(partitions))
         kept = [folder for folder in table.folders if folder not in dropped]
-        self.tables[name] = replace(table, folders=kept)
+        self.tables[name] = replace(table, folders=kept, statistics={})
 
     def save(self, name: str) -> None:
         """Record the work so far, so that a restarted job can continue from it."""

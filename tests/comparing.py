@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,13 @@ def assert_estimates(actual: DataFrame, exact: pa.Table, column: str, tolerance:
     assert np.all(np.abs(estimates - truth) <= np.maximum(truth * tolerance, 2))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a DataFrame as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
