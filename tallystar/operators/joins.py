@@ -13,7 +13,7 @@ from tallystar.operators.layout import fits_broadcast
 
 # A frequent key is cut into pieces of this fraction of an average shuffle partition. Beyond the
 # most frequent keys, what skew remains is left to Spark's adaptive execution.
-PIECES_PER_PARTITION = 8
+PIECES_PER_PARTITION = 32
 MAX_SALTED_KEYS = 256
 
 
