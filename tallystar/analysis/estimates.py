@@ -24,7 +24,7 @@ def estimate_store_days(star: Star, by: Sequence[str]) -> DataFrame:
     """Per combination of any attributes, the exact ``sale_rows`` and a ``store_day_estimate``."""
     estimate = F.hll_sketch_estimate(_sketch(F.xxhash64("store_key", "date_key")))
     return (
-        star.sales_with(*by)
+        star.sales_with(*dict.fromkeys([*by, "store_key", "date_key"]))
         .groupBy(*by)
         .agg(F.count("*").alias("sale_rows"), estimate.alias("store_day_estimate"))
     )
@@ -77,7 +77,7 @@ def rolling_active_stores(star: Star, by: str, weeks: int = 4) -> DataFrame:
         )
 
     daily = (
-        star.sales_with(by)
+        star.sales_with(by, "store_key", "date_key")
         .groupBy(by, "date_key")
         .agg(_sketch(F.col("store_key")).alias("sketch"))
         .withColumn("as_of", key_date())
@@ -110,7 +110,7 @@ def estimate_stored_rows(
     )
     sketches = [_sketch(group.bitwiseXOR(F.xxhash64("store_key"))) for group in groups]
     per_segment = (
-        lookup(sold, star.products, "product_key")
+        lookup(sold, star.products, "product_key", like=star.sales)
         .groupBy("segment")
         .agg(F.map_from_arrays(F.lit(group_types), F.array(*sketches)).alias("sketches"))
         .select("segment", F.explode("sketches").alias("group_type", "sketch"))

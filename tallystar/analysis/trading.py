@@ -14,42 +14,31 @@ from tallystar.functions import formats
 from tallystar.functions.arithmetic import blank_subtract, relative_change, safe_divide
 from tallystar.functions.dates import key_date
 from tallystar.functions.keys import store_day_key
-from tallystar.operators.calendar import DateRange, standard_periods, within, year_before
+from tallystar.operators.calendar import DateRange, standard_periods, year_before
 from tallystar.operators.day_tables import gather_days
-from tallystar.operators.joins import lookup
 from tallystar.plans.answer import answer
 from tallystar.plans.build import Build
 from tallystar.plans.report import Between, Report
 from tallystar.plans.star import Star
 
+_STORE_DAY = ("store_key", "date_key")
+
 
 def store_day_totals(star: Star) -> DataFrame:
     """One row per store day, with its packed key, rows, distinct products, quantity and amount."""
-    per_product = (
-        star.sales.where(star.calendar.contains())
-        .groupBy("store_key", "date_key", "product_key")
-        .agg(
-            F.expr("count(*) AS sale_rows"),
-            F.expr("sum(order_quantity) AS quantity"),
-            F.expr("sum(extended_amount) AS amount"),
-        )
-    )
-    return (
-        lookup(per_product, star.products.select("product_key"), "product_key", "left_semi")
-        .groupBy("store_key", "date_key")
-        .agg(
-            store_day_key().alias("store_date"),
-            F.expr("sum(sale_rows) AS sale_rows"),
-            F.expr("count(*) AS product_count"),
-            F.expr("sum(quantity) AS sales_quantity"),
-            F.expr("sum(amount) AS sales_amount"),
-        )
+    sales = star.sales_with(*_STORE_DAY, "product_key", "order_quantity", "extended_amount")
+    return sales.groupBy(*_STORE_DAY).agg(
+        store_day_key().alias("store_date"),
+        F.expr("count(*) AS sale_rows"),
+        F.expr("count(DISTINCT product_key) AS product_count"),
+        F.expr("sum(order_quantity) AS sales_quantity"),
+        F.expr("CAST(sum(extended_amount) AS DECIMAL(38,4)) AS sales_amount"),
     )
 
 
 def count_pairs(star: Star, by: str, days: DateRange) -> DataFrame:
     """Store days the plain way, by listing the distinct pairs: the yardstick for the day masks."""
-    pairs = star.sales_with(by).where(within([days])).select(by, "store_key", "date_key").distinct()
+    pairs = star.sales_with(by, *_STORE_DAY, during=[days]).distinct()
     return pairs.groupBy(by).agg(F.count("*").alias("store_day_count")).orderBy(by)
 
 
@@ -107,7 +96,7 @@ def overlap(star: Star, code: str, days: DateRange) -> DataFrame:
     one row with a day mask per code, and those masks are added into a table of code by code.
     """
     codes = star.product_codes(code)
-    sold = gather_days(star.sales_with(code).where(within([days])), "store_key", code)
+    sold = gather_days(star.sales_with(code, *_STORE_DAY, during=[days]), "store_key", code)
     masks = [f"bit_or(IF({code} = {value}, day_mask, 0L))" for value in codes]
     shared = [f"sum(bit_count(mask & masks[{index}]))" for index in range(len(codes))]
     matrix = (

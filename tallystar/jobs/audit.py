@@ -41,7 +41,8 @@ def compare_counts(build: Build, sales: DataFrame) -> DataFrame:
     ]
     schema = "date_range_key BIGINT, day_block INT, range_mask BIGINT"
     range_masks = F.broadcast(local_table(sales.sparkSession, masks, schema))
-    set_days = lookup(product_days(sales, build.ranges), build.bridge, "product_key")
+    sold = product_days(sales, build.ranges)
+    set_days = lookup(sold, build.bridge, "product_key", like=build.product_days)
     keys = ["date_range_key", "signature_key"]
     direct = (
         merge_days(set_days.drop("product_key"))

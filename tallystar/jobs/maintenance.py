@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.signatures import SIGNATURE
 from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
-from tallystar.jobs.rebuild import append_counts, clear_counts, drop_counts, stage_counts
+from tallystar.jobs.rebuild import clear_counts, drop_counts, stage_counts
 from tallystar.operators.calendar import Calendar, DateRange, date_keys_of
 from tallystar.operators.day_tables import merge_days, restrict_days, unseen_days
 from tallystar.operators.joins import lookup
-from tallystar.operators.preaggregate import COUNT_KEY, count_changes, preaggregate, product_days
+from tallystar.operators.preaggregate import count_changes, preaggregate, product_days
 from tallystar.operators.product_sets import SetDefinition, sets_of
 from tallystar.plans.build import Build
-from tallystar.session import in_parallel, materialize
+from tallystar.session import cached, in_parallel, materialize
 from tallystar.sources.schemas import MODEL_SCHEMAS
 from tallystar.sources.warehouse import Draft, Warehouse
 
@@ -61,15 +61,15 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame, fold_every: int = 1) ->
     """
     build = Build.latest(warehouse)
     draft = build.version.draft()
-    incoming = product_days(sales, build.ranges)
-    unseen = draft.append("product_days", unseen_days(incoming, build.product_days))
+    with cached(product_days(sales, build.ranges)) as incoming:
+        unseen = draft.append("product_days", unseen_days(incoming, build.product_days))
     if not build.lagging_ranges and unseen.isEmpty():
         return draft.read("count_changes", partitions=[])
 
     # Increments are relative to the known product days, so ranges that lag behind catch up first.
     stage_counts(draft, build.lagging_ranges, build.product_days)
     rises = count_changes(unseen, build.product_days, build.bridge, build.ranges)
-    changes = draft.append("count_changes", rises.sortWithinPartitions(*COUNT_KEY))
+    changes = draft.append("count_changes", rises)
     merges_since_fold = len(draft.tables["product_days"].folders) - 1
     if merges_since_fold >= fold_every:
         _fold_changes(draft)
@@ -105,7 +105,7 @@ def update_sets(
     if not vanished.isEmpty():
         rows = rows.unionByName(lookup(build.counts(), vanished, "signature_key", "left_anti"))
         clear_counts(draft)
-    append_counts(draft, rows)
+    draft.append("preaggregate", rows)
     return Build(draft.publish())
 
 
@@ -133,6 +133,6 @@ def _fold_changes(draft: Draft) -> None:
         draft.drop_partitions(name, [one.key for one in changed])
     in_parallel(
         draft.spark,
-        lambda: append_counts(draft, counts),
+        lambda: draft.append("preaggregate", counts),
         lambda: draft.write("product_days", days, MODEL_SCHEMAS["product_days"]),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
 from tallystar.operators.calendar import Calendar, DateRange
-from tallystar.operators.preaggregate import COUNT_KEY, preaggregate, product_days
+from tallystar.operators.preaggregate import preaggregate, product_days
 from tallystar.operators.product_sets import SetDefinition
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
@@ -39,11 +39,6 @@ def clear_counts(draft: Draft) -> None:
         draft.create(name, MODEL_SCHEMAS[name], partition_by="date_range_key")
 
 
-def append_counts(draft: Draft, counts: DataFrame) -> None:
-    """Add rows to the pre-aggregate, sorted by set so that a report skips the other sets' pages."""
-    draft.append("preaggregate", counts.sortWithinPartitions(*COUNT_KEY))
-
-
 def drop_counts(draft: Draft, ranges: Sequence[DateRange]) -> None:
     """Take some ranges out of the pre-aggregate."""
     keys = {days.key for days in ranges}
@@ -59,7 +54,7 @@ def stage_counts(draft: Draft, ranges: Sequence[DateRange], days_sold: DataFrame
         return
     staged = Build(draft)
     drop_counts(draft, ranges)
-    append_counts(draft, preaggregate(days_sold, staged.bridge, ranges))
+    draft.append("preaggregate", preaggregate(days_sold, staged.bridge, ranges))
     draft.properties["counted_ranges"] = sorted(days.key for days in [*staged.ranges, *ranges])
 
 

@@ -31,6 +31,9 @@ PERIOD_FLAGS = {
 # Names that sort by a number rather than alphabetically.
 SORT_COLUMNS = {"day_name": "day_number_of_week", "month_name": "month_number"}
 
+# The columns of the date dimension that change from one day to the next.
+DAY_COLUMNS = frozenset({"date_key", "full_date", "day_number_of_week", "day_name"})
+
 _ONE_DAY = timedelta(days=1)
 
 

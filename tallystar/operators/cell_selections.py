@@ -52,14 +52,14 @@ def with_days(cells: DataFrame, calendar: Calendar) -> DataFrame:
         f"IF(weekdays IS NULL OR array_contains(weekdays, {day + 1}), {1 << day}, 0)"
         for day in range(7)
     )
+    # The weekday bits rotated to cover the window's first seven days, and its last seven.
+    two_weeks = "(weekday_bits | shiftleft(weekday_bits, 7))"
+    first_week = f"(shiftright({two_weeks}, dayofweek(window_start) - 1) & 127)"
+    last_week = f"(shiftright({two_weeks}, dayofweek(window_end)) & 127)"
+    skipped_at_start = f"bit_count(({first_week} & -{first_week}) - 1)"
+    skipped_at_end = f"7 - length(bin({last_week}))"
+    in_part_week = f"bit_count({first_week} & (shiftleft(1, window_days % 7) - 1))"
 
-    def selected_offsets(end: str, direction: str) -> str:
-        weekday = f"pmod(dayofweek({end}) - 1 {direction} days, 7)"
-        is_selected = f"days < window_days AND getbit(weekday_bits, {weekday}) = 1"
-        return f"filter(sequence(0, 6), days -> {is_selected})"
-
-    from_start, from_end = selected_offsets("window_start", "+"), selected_offsets("window_end", "-")
-    day_count = f"aggregate({from_start}, 0L, (sum, days) -> sum + (window_days - days + 6) div 7)"
     is_span = f"day_count = datediff(last_day, first_day) + 1 AND day_count <= {MAX_RANGE_DAYS}"
     return (
         cells.selectExpr(
@@ -68,12 +68,12 @@ def with_days(cells: DataFrame, calendar: Calendar) -> DataFrame:
             f"least(to_date, DATE '{calendar.last}') AS window_end",
             f"{weekday_bits} AS weekday_bits",
         )
-        .selectExpr("*", "datediff(window_end, window_start) + 1 AS window_days")
+        .selectExpr("*", "greatest(datediff(window_end, window_start) + 1, 0) AS window_days")
+        .selectExpr("*", f"window_days div 7 * bit_count(weekday_bits) + {in_part_week} AS day_count")
         .selectExpr(
             "*",
-            f"{day_count} AS day_count",
-            f"date_add(window_start, array_min({from_start})) AS first_day",
-            f"date_sub(window_end, array_min({from_end})) AS last_day",
+            f"IF(day_count > 0, date_add(window_start, {skipped_at_start}), NULL) AS first_day",
+            f"IF(day_count > 0, date_sub(window_end, {skipped_at_end}), NULL) AS last_day",
         )
         .withColumns({"min_date_key": date_key("first_day"), "max_date_key": date_key("last_day")})
         .withColumn("span_key", F.when(F.expr(is_span), range_key()))
@@ -109,18 +109,22 @@ def with_product_filter(cells: DataFrame) -> DataFrame:
 def sign_filters(cells: DataFrame, products: DataFrame) -> DataFrame:
     """Per ``filter_id`` that selects any product, the signature of its selection.
 
-    Products that no filter of a given anchor can tell apart are signed together first. A broad
-    filter thus meets a bounded number of such blocks, however many products it selects.
+    Products that no filter of a given anchor can tell apart are signed together first, so a broad
+    filter meets a bounded number of such blocks. An anchor value that many filters share, with
+    the same coarser lists, is resolved once for all of them.
     """
     blocks = _anchored_products(products).groupBy("anchor", "coarser_values").agg(*sign_keys())
-    filters = cells.select("filter_id", *PRODUCT_FILTER).distinct()
-    return (
-        _anchored_filters(filters)
+    listed = _anchored_filters(cells.select("filter_id", *PRODUCT_FILTER).distinct())
+    term = ["anchor", "coarser_lists"]
+    signed_terms = (
+        listed.select(*term)
+        .distinct()
         .join(blocks, "anchor")
         .where(_PASSES_COARSER_LISTS)
-        .groupBy("filter_id")
+        .groupBy(*term)
         .agg(*merge_signatures())
     )
+    return listed.join(signed_terms, term).groupBy("filter_id").agg(*merge_signatures())
 
 
 def filter_members(filters: DataFrame, products: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.layout import fits_broadcast
+from tallystar.session import materialize
 
 # A frequent key is cut into pieces of this fraction of an average shuffle partition. Beyond the
 # most frequent keys, what skew remains is left to Spark's adaptive execution.
@@ -17,20 +18,26 @@ PIECES_PER_PARTITION = 32
 MAX_SALTED_KEYS = 256
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table``: by broadcast if the table is small enough, else with salting."""
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to ``table``: by broadcast if it is small enough, else by :func:`salted_join`."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how)
+    return salted_join(rows, table, key, how, like)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join that stays balanced when a few keys dominate ``rows``.
 
     Each frequent key's rows are spread over a number of salts in proportion to its share, and its
-    matches are repeated for each. A stream cannot be counted; its batch size bounds the skew.
+    matches are repeated for each. The shares are counted first: on ``rows``, or, if those are
+    costly to compute, on a table ``like`` them. A stream cannot be counted and is not salted.
     """
-    pieces = {} if rows.isStreaming else _pieces_of_frequent_keys(rows, key)
+    counted = rows if like is None else like
+    pieces = {} if counted.isStreaming else _pieces_of_frequent_keys(counted, key)
     if not pieces:
         return rows.join(table, key, how)
     hashes = ", ".join(f"{key_hash}L" for key_hash in pieces)
@@ -41,6 +48,26 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return salted_rows.join(salted_table, [key, "salt"], how).drop("salt")
 
 
+def flag_listed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add ``is_listed``: whether ``table``, in which the key is unique, has the row's key.
+
+    Even if the table is huge, the keys that it lacks tend to be few. They are found from the key
+    column alone and looked up instead, which spares ``rows`` a shuffle.
+    """
+    if fits_broadcast(table) or rows.isStreaming:
+        keys, is_listed = table, "is_found IS NOT NULL"
+    else:
+        unlisted = rows.select(key).distinct().join(table, key, "left_anti")
+        keys, is_listed = materialize(unlisted, "unlisted"), f"is_found IS NULL AND {key} IS NOT NULL"
+    found = lookup(rows, keys.selectExpr(key, "true AS is_found"), key, "left")
+    return found.selectExpr(*rows.columns, f"{is_listed} AS is_listed")
+
+
+def only_listed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`flag_listed` finds listed."""
+    return flag_listed(rows, table, key).where("is_listed").drop("is_listed")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -60,7 +87,8 @@ def _pieces_of_frequent_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """By the hash of each key that needs splitting, how many pieces to cut it into."""
     counts = rows.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count"), "key_hash").take(MAX_SALTED_KEYS + 1))
+    total = largest.pop(None, 0)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = largest.pop(None, 0) // (partitions * PIECES_PER_PARTITION) + 1
+    piece_rows = total // (partitions * PIECES_PER_PARTITION) + 1
     pieces = {key_hash: count // piece_rows for key_hash, count in largest.items()}
     return {key_hash: count for key_hash, count in pieces.items() if count > 1}

@@ -57,7 +57,11 @@ def count_changes(
 def _count_per_range(
     days: DataFrame, bridge: DataFrame, ranges: Sequence[DateRange], counts: Mapping[str, str]
 ) -> DataFrame:
-    """Count each mask column of ``counts`` per store, set and range, under the name it maps to."""
+    """Count each mask column of ``counts`` per store, set and range, under the name it maps to.
+
+    Rows come ordered by set, so that once they are stored a report skips the other sets' pages.
+    They are sorted before each is repeated for its ranges.
+    """
     blocks = list(masks_of(date_keys_of(ranges)))
     per_product = (
         days.where(F.col("day_block").isin(blocks))
@@ -65,9 +69,10 @@ def _count_per_range(
         .agg(*(column for mask in counts for column in spread_blocks(blocks, mask)))
     )
     per_set = (
-        lookup(per_product, bridge, "product_key")
+        lookup(per_product, bridge, "product_key", like=days)
         .groupBy("store_key", "signature_key")
         .agg(*(column for mask in counts for column in merge_blocks(blocks, mask)))
+        .sortWithinPartitions("signature_key", "store_key")
     )
     per_range = [
         F.struct(

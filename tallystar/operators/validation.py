@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.keys import store_day_key
 from tallystar.operators.calendar import Calendar
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import flag_listed, stack
 
 BAD_DATE = "bad_date"
 UNLISTED_PRODUCT = "unlisted_product"
@@ -41,7 +40,7 @@ def repeated_values(table: DataFrame, name: str, columns: Sequence[str]) -> Data
 def require_unique(*keys: tuple[DataFrame, str, str]) -> None:
     """Fail, naming a few offenders, unless every given (table, table name, column) is unique."""
     checks = [repeated_values(table, name, [column]) for table, name, column in keys]
-    examples = reduce(DataFrame.unionByName, checks).take(5)
+    examples = stack(*checks).take(5)
     if examples:
         listed = ", ".join(f"{row.key_name} = {row.key_value}" for row in examples)
         raise DuplicateKeyError(f"keys must be unique, but some occur more than once: {listed}")
@@ -52,11 +51,9 @@ def classify_sales(sales: DataFrame, products: DataFrame, calendar: Calendar) ->
 
     Works on a batch or a stream. Every row comes out exactly once.
     """
-    listed = products.select("product_key", F.lit(True).alias("is_listed"))
-    reason = F.when(~F.coalesce(calendar.contains(), F.lit(False)), BAD_DATE).when(
-        F.col("is_listed").isNull(), UNLISTED_PRODUCT
-    )
-    return lookup(sales, listed, "product_key", "left").select(
+    is_day = F.coalesce(calendar.contains(), F.lit(False))
+    reason = F.when(~is_day, BAD_DATE).when(~F.col("is_listed"), UNLISTED_PRODUCT)
+    return flag_listed(sales, products, "product_key").select(
         *sales.columns, store_day_key().alias("store_date"), reason.alias("reject_reason")
     )
 
@@ -89,6 +86,4 @@ def orphans(
         )
     )
     listed = [table.select(*link(name)) for name, table in dimensions.items()]
-    return totals.join(
-        reduce(DataFrame.unionByName, listed), ["relationship", "orphan_key"], "left_anti"
-    )
+    return totals.join(stack(*listed), ["relationship", "orphan_key"], "left_anti")

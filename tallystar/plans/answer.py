@@ -12,36 +12,28 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.day_masks import day_block, day_mask
-from tallystar.operators.calendar import SORT_COLUMNS, between_ranges
-from tallystar.operators.joins import stack
-from tallystar.operators.layout import fits_broadcast
+from tallystar.operators.calendar import SORT_COLUMNS
+from tallystar.operators.joins import lookup, stack
 from tallystar.plans.build import Build
-from tallystar.plans.date_cells import Selection, spans_of
 from tallystar.plans.measures import Aggregate, IsHit, StoreDays, Total
 from tallystar.plans.report import Report, passes
 from tallystar.plans.routing import Routes, route
+from tallystar.plans.scan import SalesScan
 from tallystar.plans.star import Role, Star
 
 
 def answer(star: Star, report: Report, build: Build | None = None) -> DataFrame:
     """The rows of a report. They are the same with or without an up-to-date ``build``."""
     routes = route(star, report, build)
-    counted = report.period_bits(StoreDays)
-    scanned_periods = report.period_bits(Total) | (counted if routes.some_products_miss else 0)
-    scanned = [
-        selection
-        for selection in routes.dates.selections
-        if selection.period & scanned_periods or routes.dates.is_missed(selection)
-    ]
+    scan = SalesScan(star, report, routes)
     valued = [name for name, measure in report.measures.items() if not isinstance(measure, IsHit)]
     keep_empty = report.keep_empty or not valued
 
     parts = []
-    if counted and routes.dates.hits:
+    if routes.dates.hits and report.period_bits(StoreDays):
         parts.append(_from_preaggregate(star, report, routes, build))
-    if scanned or (valued and not parts):
-        parts.append(_from_sales(star, report, routes, scanned))
+    if scan.selections or (valued and not parts):
+        parts.append(scan.rows())
     if keep_empty:
         parts.append(_all_cells(star, report, routes))
 
@@ -54,105 +46,20 @@ def _from_preaggregate(star: Star, report: Report, routes: Routes, build: Build)
     rows = build.count_parts(set(routes.dates.hits.values()))
     if keys := routes.products.signature_keys:
         rows = rows.where(f"signature_key IN ({', '.join(f'{key}L' for key in keys)})")
-    values = {"stored_days": "sum"}
-    store = ["store_key"] if star.columns_of(Role.STORE, report.columns) else []
-    rows = rows.selectExpr(*store, "signature_key", "date_range_key", "store_day_count stored_days")
-    rows = _join_dimension(rows, values, star, report, Role.STORE)
-    if routes.products.signature_keys is None:
-        rows = _combine(rows, values)
-    rows = rows.join(routes.products.matches, "signature_key")
-    rows = rows.join(routes.dates.hit_table(), ["depth", "date_range_key"])
-    return report.blank_below_depth(rows.select("depth", *report.group_columns, "periods", *values))
-
-
-def _from_sales(
-    star: Star, report: Report, routes: Routes, selections: list[Selection]
-) -> DataFrame:
-    """Sums, and the ``scanned_days`` of every miss, from the sales of the selected days."""
-    summed = sorted({one.column for one in report.aggregates if isinstance(one, Total)})
-    totals = {f"total_{column}": "sum" for column in summed}
-    any_day_missed = any(routes.dates.is_missed(selection) for selection in selections)
-    is_counting = any_day_missed or (routes.some_products_miss and report.period_bits(StoreDays))
-    values = totals | ({"day_mask": "bit_or"} if is_counting else {})
-
-    kept = ["product_key", *star.columns_of(Role.SALE, report.group_columns)]
-    for role in (Role.STORE, Role.TERRITORY):
-        if star.columns_of(role, report.columns):
-            kept.append(f"{role.value}_key")
-    kept += [*routes.dates.columns, "periods", "first_depth"]
-    kept += [F.col(column).alias(f"total_{column}") for column in summed]
-    if is_counting:
-        kept += [
-            F.col("store_key").alias("counted_store"),
-            day_block("sale_day").alias("day_block"),
-            day_mask("sale_day").alias("day_mask"),
-            "day_missed",
-        ]
+    if attributes := star.attributes_of(Role.STORE, report.columns):
+        rows = lookup(rows, star.stores.select("store_key", *attributes), "store_key", "left")
+    if filtered := star.columns_of(Role.STORE, report.filters):
+        rows = rows.where(passes(report.filters, filtered))
+    if keys is None:
+        # The product cells are too many to broadcast, so the stores are added up before the join.
+        cut = ["signature_key", "date_range_key", *star.columns_of(Role.STORE, report.group_columns)]
+        rows = rows.groupBy(*cut).agg(F.sum("store_day_count").alias("store_day_count"))
     rows = (
-        star.sales.where(between_ranges(spans_of(selections)))
-        .where(passes(report.filters, star.columns_of(Role.SALE, report.filters)))
-        .withColumnRenamed("date_key", "sale_day")
-        .join(routes.dates.day_table(selections), "sale_day")
-        .select(*kept)
+        rows.join(routes.products.matches, "signature_key")
+        .join(routes.dates.hit_table(), ["depth", "date_range_key"])
+        .selectExpr("depth", *report.group_columns, "periods", "store_day_count AS stored_days")
     )
-
-    missed = routes.products.missed_products() if routes.some_products_miss else None
-    rows = _join_dimension(rows, values, star, report, Role.PRODUCT, missed)
-    rows = _join_dimension(rows, values, star, report, Role.TERRITORY)
-    rows = _join_dimension(rows, values, star, report, Role.STORE)
-
-    grain = [*report.group_columns, "periods", "first_depth"]
-    if is_counting:
-        # Sales that feed no miss lose their store and block, and so collapse before the shuffle.
-        reasons = ["day_missed"] * any_day_missed + ["product_missed"] * (missed is not None)
-        feeds_miss = F.expr(" OR ".join(reasons))
-        rows = rows if totals else rows.where(feeds_miss)
-        grain += [F.when(feeds_miss, F.col(c)).alias(c) for c in ("counted_store", "day_block")]
-    rows = _combine(rows.select(*grain, *values), values)
-
-    rows = report.at_every_depth(rows, F.col("first_depth")).drop("first_depth")
-    if not is_counting:
-        return rows
-    if len(report.depths) > 1:
-        rows = _combine(rows, values)
-    scanned_days = F.bit_count("day_mask").alias("scanned_days")
-    return rows.select("depth", *report.group_columns, "periods", *totals, scanned_days)
-
-
-def _join_dimension(
-    rows: DataFrame,
-    values: dict[str, str],
-    star: Star,
-    report: Report,
-    role: Role,
-    missed_keys: DataFrame | None = None,
-) -> DataFrame:
-    """Apply one dimension's filters to ``rows`` and swap its key for the grouped attributes.
-
-    A small dimension is broadcast. For a large one the rows are combined first, so that a very
-    frequent key reaches the shuffle once per group and not once per sale.
-    """
-    attributes = star.attributes_of(role, report.columns)
-    if attributes or role is Role.PRODUCT:
-        dimension = star.dimensions[role]
-        table = dimension.table.select(dimension.key, *attributes)
-        if missed_keys is not None:
-            flags = missed_keys.withColumn(f"{role.value}_missed", F.lit(True))
-            table = table.join(flags, dimension.key, "left")
-        if fits_broadcast(dimension.table):
-            rows = rows.join(F.broadcast(table), dimension.key, dimension.how)
-        else:
-            rows = _combine(rows, values).join(table, dimension.key, dimension.how)
-    if filtered := star.columns_of(role, report.filters):
-        rows = rows.where(passes(report.filters, filtered))
-    return rows.drop(*({f"{role.value}_key", *attributes} - set(report.group_columns)))
-
-
-def _combine(rows: DataFrame, values: dict[str, str]) -> DataFrame:
-    """Merge rows that differ only in ``values``, each by the aggregate function it maps to."""
-    merged = [F.expr(f"{function}({name}) AS {name}") for name, function in values.items()]
-    keys = [name for name in rows.columns if name not in values]
-    return rows.groupBy(*keys).agg(*merged) if merged else rows.distinct()
+    return report.blank_below_depth(rows)
 
 
 def _all_cells(star: Star, report: Report, routes: Routes) -> DataFrame:
@@ -164,7 +71,7 @@ def _all_cells(star: Star, report: Report, routes: Routes) -> DataFrame:
     role = roles.pop()
     if roles or role not in star.dimensions:
         raise ValueError("empty cells can be listed for the calendar and one other dimension")
-    selected = star.dimensions[role].table.where(
+    selected = star.dimensions[role].where(
         passes(report.filters, star.columns_of(role, report.filters))
     )
     members = report.at_every_depth(selected.select(*star.columns_of(role, report.group_columns)))

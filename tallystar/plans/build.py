@@ -92,27 +92,40 @@ class Build(Catalogs):
         return self.version.read("product_days")
 
     def count_parts(self, ranges: Iterable[DateRange] | None = None) -> DataFrame:
-        """Stored counts and the increments not yet folded into them, for callers that add up."""
+        """Stored counts and the increments not yet folded into them, for callers that add up.
+
+        Exactly one part of each store, set and range has ``is_first`` set.
+        """
         keys = None if ranges is None else [days.key for days in ranges]
-        stored = self.version.read("preaggregate", keys)
+        stored = self.version.read("preaggregate", keys).selectExpr("*", "true AS is_first")
         if not self.has_pending_changes:
             return stored
-        increments = self.version.read("count_changes", keys)
-        increments = increments.withColumnRenamed("added_days", "store_day_count")
-        return stored.unionByName(increments.select(*stored.columns))
+        increments = self.version.read("count_changes", keys).selectExpr(
+            *COUNT_KEY, "added_days AS store_day_count", "previous_count = 0 AS is_first"
+        )
+        return stored.unionByName(increments)
 
     def counts(self, ranges: Iterable[DateRange] | None = None) -> DataFrame:
         """The pre-aggregate: one row per store, set and range with sales."""
-        parts = self.count_parts(ranges)
+        keys = None if ranges is None else [days.key for days in ranges]
+        stored = self.version.read("preaggregate", keys)
         if not self.has_pending_changes:
-            return parts
-        total = F.sum("store_day_count").alias("store_day_count")
-        return parts.groupBy(*COUNT_KEY).agg(total).select(*parts.columns)
+            return stored
+        latest = F.expr("max(previous_count + added_days) AS store_day_count")
+        changed = self.version.read("count_changes", keys).groupBy(*COUNT_KEY).agg(latest)
+        unchanged = stored.join(changed, list(COUNT_KEY), "left_anti")
+        return unchanged.unionByName(changed).select(*stored.columns)
 
     def store_totals(self) -> DataFrame:
         """Per store and range, the number of sets sold and the sum of their counts."""
-        totals = F.count("*").alias("set_count"), F.sum("store_day_count").alias("store_day_sum")
-        return self.counts().groupBy("store_key", "date_range_key").agg(*totals)
+        return (
+            self.count_parts()
+            .groupBy("store_key", "date_range_key")
+            .agg(
+                F.expr("count_if(is_first) AS set_count"),
+                F.expr("sum(store_day_count) AS store_day_sum"),
+            )
+        )
 
     def range_totals(self) -> DataFrame:
         """Per range, its stored rows, its stores and the sum of its counts; all 0 without sales."""

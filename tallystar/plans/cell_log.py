@@ -40,14 +40,13 @@ def answer_cells(
     matches = cell_selections.match_filters(described, star.products, build.catalog)
     questions = materialize(
         cell_selections.with_product_set(asked, matches)
-        .where("first_day IS NOT NULL AND key_count IS NOT NULL")
+        .where("key_count IS NOT NULL")
         .select(*asked.columns, "signature_key", cell_selections.miss_reason().alias("reason")),
         "questions",
     )
-    counts = stack(
-        _count_hits(star, questions.where("reason IS NULL"), build),
-        _count_misses(star, questions.where("reason IS NOT NULL"), popular_from),
-    )
+    hits = questions.where("reason IS NULL")
+    misses = questions.where("reason IS NOT NULL AND first_day IS NOT NULL")
+    counts = stack(_count_hits(star, hits, build), _count_misses(star, misses, popular_from))
     answered = lookup(described.select("cell_id", "question_id"), counts, "question_id", "left")
     return answered.select("cell_id", "store_day_count")
 
@@ -80,22 +79,18 @@ def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame
     span = DateRange(first_day, last_day)
     blocks = list(masks_of(span.date_keys()))
 
-    task = ("part_id", "except_part_id", *DAY_SELECTION, "store_country")
+    task = ("part_id", *DAY_SELECTION, "store_country")
     parts = _split_into_parts(misses, popular).withColumn("task_id", content_id(*task))
-    sold = materialize(_days_sold(star, parts, span, blocks), "days-sold")
-    tasks = parts.select("task_id", *task).distinct()
-    tasks = tasks.join(_days_wanted(misses, blocks), list(DAY_SELECTION))
+    tasks = parts.select("task_id", *task).distinct().join(_days_wanted(misses), list(DAY_SELECTION))
+    tasks = tasks.withColumn("position", F.array_position(F.lit(blocks), F.col("day_block")) - 1)
 
-    rows = salted_join(sold, tasks, "part_id").where(
-        "store_country IS NULL OR store_country = country"
+    sold = materialize(_days_sold(star, parts, span, blocks), "days-sold")
+    per_task = (
+        salted_join(_without_counted_days(sold) if popular else sold, tasks, "part_id", like=sold)
+        .where("store_country IS NULL OR store_country = country")
+        .groupBy("task_id")
+        .agg(F.expr("sum(bit_count(sold[position] & day_mask)) AS store_days"))
     )
-    days = "sold[{0}] & wanted[{0}]"
-    if popular:
-        counted = sold.selectExpr("part_id AS except_part_id", "store_key", "sold AS counted")
-        rows = rows.join(counted, ["except_part_id", "store_key"], "left")
-        days += " & ~coalesce(counted[{0}], 0L)"
-    day_count = " + ".join(f"bit_count({days.format(index)})" for index in range(len(blocks)))
-    per_task = rows.groupBy("task_id").agg(F.expr(f"sum({day_count}) AS store_days"))
     return (
         parts.join(per_task.where("store_days > 0"), "task_id")
         .groupBy("question_id")
@@ -127,61 +122,61 @@ def _split_into_parts(misses: DataFrame, popular: list[str]) -> DataFrame:
         lambda value: F.array_contains(popular_anchors, F.concat_ws(":", "anchor_level", value)),
     )
 
-    def part_id(values: Column) -> Column:
-        return content_id("anchor_level", values.alias("values"), "coarser_lists", "territory_group")
-
     def part(values: Column, except_part_id: Column) -> Column:
-        return F.struct(
-            values.alias("part_values"),
-            part_id(values).alias("part_id"),
-            except_part_id.alias("except_part_id"),
-        )
-
-    both = F.array(
-        part(shared, F.lit("")), part(F.array_except("anchor_values", shared), part_id(shared))
-    )
+        described = (values.alias("part_values"), except_part_id.alias("except_part_id"))
+        part_id = content_id(*described, "anchor_level", "coarser_lists", "territory_group")
+        return F.when(F.size(values) > 0, F.struct(*described, part_id.alias("part_id")))
+
+    rest = part(F.array_except("anchor_values", shared), F.col("popular_part.part_id"))
     return (
-        misses.select("*", F.inline(both))
-        .where("size(part_values) > 0")
+        misses.withColumn("popular_part", part(shared, F.lit(None).cast("string")))
+        .select("*", F.inline(F.array_compact(F.array("popular_part", rest))))
         .withColumn("anchor_values", F.col("part_values"))
     )
 
 
 def _days_sold(star: Star, parts: DataFrame, span: DateRange, blocks: list[int]) -> DataFrame:
     """Per part and store, one mask per block of the days on which it ``sold``."""
-    days = gather_days(star.sales.where(within([span])), "store_key", "product_key", "territory_key")
+    keys = ("store_key", "product_key", "sold_in")
     groups = star.territories.selectExpr("territory_key", "territory_group AS sold_in")
-    per_product = (
-        lookup(days, groups, "territory_key", "left")
-        .groupBy("store_key", "product_key", "sold_in")
-        .agg(*spread_blocks(blocks))
+    sales = lookup(star.sales.where(within([span])), groups, "territory_key", "left")
+    per_product = gather_days(sales, *keys).groupBy(*keys).agg(*spread_blocks(blocks))
+    filters = parts.select("part_id", "except_part_id", "territory_group", *PRODUCT_FILTER)
+    per_product, members = in_parallel(
+        star.spark,
+        lambda: materialize(per_product, "product-days"),
+        lambda: cell_selections.filter_members(filters.distinct(), star.products),
     )
-    per_product = materialize(per_product, "product-days")
-    located = lookup(per_product, star.stores.select("store_key", "country"), "store_key", "left")
 
-    filters = parts.select("part_id", "territory_group", *PRODUCT_FILTER).distinct()
+    located = lookup(per_product, star.stores.select("store_key", "country"), "store_key", "left")
+    grain = ("part_id", "except_part_id", "store_key", "country")
     return (
-        salted_join(located, cell_selections.filter_members(filters, star.products), "product_key")
+        salted_join(located, members, "product_key", like=per_product)
         .where("territory_group IS NULL OR territory_group = sold_in")
-        .groupBy("part_id", "store_key", "country")
+        .groupBy(*grain)
         .agg(*merge_blocks(blocks))
-        .select("part_id", "store_key", "country", _mask_array(blocks).alias("sold"))
+        .select(*grain, F.array(*(f"day_mask_{block}" for block in blocks)).alias("sold"))
     )
 
 
-def _days_wanted(misses: DataFrame, blocks: list[int]) -> DataFrame:
-    """Per distinct selection of days, one mask per block of the days that are ``wanted``."""
+def _without_counted_days(sold: DataFrame) -> DataFrame:
+    """Clear from each part's masks the days of the part that it excepts, at the same store."""
+    whole = sold.where("except_part_id IS NULL")
+    counted = whole.selectExpr("part_id AS except_part_id", "store_key", "sold AS counted")
+    uncounted = F.expr("coalesce(zip_with(sold, counted, (own, other) -> own & ~other), sold)")
+    rest = sold.where("except_part_id IS NOT NULL")
+    rest = rest.join(counted, ["except_part_id", "store_key"], "left")
+    return whole.unionByName(rest.withColumn("sold", uncounted).drop("counted"))
+
+
+def _days_wanted(misses: DataFrame) -> DataFrame:
+    """The day table of the distinct selections of days."""
     days = (
         misses.select(*DAY_SELECTION)
         .distinct()
-        .selectExpr("*", "explode(sequence(0, datediff(last_day, first_day))) AS offset")
-        .withColumn("day", F.date_add("first_day", "offset"))
+        .selectExpr("*", "explode(sequence(0, datediff(last_day, first_day))) AS later")
+        .withColumn("day", F.date_add("first_day", "later"))
         .where("getbit(weekday_bits, dayofweek(day) - 1) = 1")
         .withColumn("date_key", date_key("day"))
     )
-    wanted = gather_days(days, *DAY_SELECTION).groupBy(*DAY_SELECTION).agg(*spread_blocks(blocks))
-    return wanted.select(*DAY_SELECTION, _mask_array(blocks).alias("wanted"))
-
-
-def _mask_array(blocks: list[int]) -> Column:
-    return F.expr(f"array({', '.join(f'day_mask_{block}' for block in blocks)})")
+    return gather_days(days, *DAY_SELECTION)

@@ -10,8 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallystar.operators.calendar import Calendar
-from tallystar.operators.joins import lookup
+from tallystar.operators.calendar import Calendar, DateRange, within
+from tallystar.operators.joins import lookup, only_listed
 from tallystar.sources.schemas import MODEL_SCHEMAS
 
 MAX_CODES = 500
@@ -26,14 +26,15 @@ class Role(Enum):
     TERRITORY = "territory"
     SALE = "sale"
 
+    @property
+    def key(self) -> str:
+        """The column by which the sales refer to this dimension."""
+        return f"{self.value}_key"
 
-@dataclass(frozen=True)
-class Dimension:
-    """A table that the sales refer to by ``key``, and the kind of join that links them."""
-
-    table: DataFrame
-    key: str
-    how: str
+    @property
+    def join(self) -> str:
+        """The kind of join from the sales: only a sale without a product is dropped."""
+        return "inner" if self is Role.PRODUCT else "left"
 
 
 @dataclass(frozen=True)
@@ -59,20 +60,17 @@ class Star:
         return self.sales.sparkSession
 
     @cached_property
-    def dimensions(self) -> dict[Role, Dimension]:
+    def dimensions(self) -> dict[Role, DataFrame]:
         """The dimensions other than the calendar."""
-        links = {
-            Role.PRODUCT: Dimension(self.products, "product_key", "inner"),
-            Role.TERRITORY: Dimension(self.territories, "territory_key", "left"),
-            Role.STORE: Dimension(self.stores, "store_key", "left"),
-        }
-        return {role: link for role, link in links.items() if link.table is not None}
+        roles = (Role.PRODUCT, Role.STORE, Role.TERRITORY)
+        tables = (self.products, self.stores, self.territories)
+        return {role: table for role, table in zip(roles, tables) if table is not None}
 
     @cached_property
     def _roles(self) -> dict[str, Role]:
         roles = dict.fromkeys(self.sales.columns, Role.SALE)
         for role, dimension in self.dimensions.items():
-            roles |= dict.fromkeys(dimension.table.columns, role)
+            roles |= dict.fromkeys(dimension.columns, role)
         roles |= dict.fromkeys(StructType.fromDDL(MODEL_SCHEMAS["date"]).names, Role.DATE)
         return roles | {"store_key": Role.STORE}
 
@@ -97,15 +95,21 @@ class Star:
             raise ValueError(f"{column} has more than {MAX_CODES} values, too many for a code list")
         return sorted(code for (code,) in rows)
 
-    def sales_with(self, *attributes: str) -> DataFrame:
-        """One row per sale that counts, with the given dimension attributes added."""
-        rows = self.sales.where(self.calendar.contains())
-        if of_day := self.attributes_of(Role.DATE, attributes):
+    def sales_with(self, *columns: str, during: Iterable[DateRange] | None = None) -> DataFrame:
+        """The given columns of any tables, with one row per sale that counts."""
+        spans = [self.calendar.span] if during is None else [self.calendar.span & d for d in during]
+        wanted = {role: self.attributes_of(role, columns) for role in self.dimensions}
+        keys = {"date_key", "product_key", *(role.key for role in wanted if wanted[role])}
+        own = [name for name in self.sales.columns if name in keys or name in columns]
+        rows = sales = self.sales.where(within(spans)).select(*own)
+
+        if not wanted[Role.PRODUCT]:
+            rows = only_listed(rows, self.products, "product_key")
+        for role, attributes in wanted.items():
+            if attributes:
+                table = self.dimensions[role].select(role.key, *attributes)
+                rows = lookup(rows, table, role.key, role.join, like=sales)
+        if of_day := self.attributes_of(Role.DATE, columns):
             days = self.calendar.dimension(self.spark).select("date_key", *of_day)
             rows = rows.join(days.hint("broadcast"), "date_key")
-        for role, dimension in self.dimensions.items():
-            wanted = self.attributes_of(role, attributes)
-            if wanted or role is Role.PRODUCT:
-                table = dimension.table.select(dimension.key, *wanted)
-                rows = lookup(rows, table, dimension.key, dimension.how)
-        return rows.select(*dict.fromkeys([*self.sales.columns, *attributes]))
+        return rows.select(*columns)

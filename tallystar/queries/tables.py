@@ -93,7 +93,7 @@ def key_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_star_view(spark: SparkSession, source_dir: str, name: str = "sales_star") -> DataFrame:
     """Register the sales with attributes of all four dimensions as a view for plain SQL."""
     star = retail.open_star(Source(spark, source_dir))
-    rows = star.sales_with(*VIEW_ATTRIBUTES)
+    rows = star.sales_with(*star.sales.columns, *VIEW_ATTRIBUTES)
     _in_model_types(rows).createOrReplaceTempView(name)
     return spark.table(name)
 

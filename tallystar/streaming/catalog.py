@@ -10,14 +10,13 @@ from tallystar.operators.calendar import Calendar
 from tallystar.operators.cell_selections import count_misses, describe_cells, match_filters
 from tallystar.operators.product_sets import SetDefinition, group_members, group_signatures
 from tallystar.operators.product_updates import apply_updates, latest_updates
-from tallystar.sources.warehouse import Warehouse
-from tallystar.streaming.sinks import declare_table, publish_from_state, start
+from tallystar.sources.warehouse import Draft, Warehouse
+from tallystar.streaming import sinks
 
 GROUP_SIGNATURES = "group_signatures"
 HOURLY_MISSES = "hourly_misses"
 
 _HOURLY_SCHEMA = "asked_date DATE, asked_hour INT, cell_count BIGINT, miss_count BIGINT"
-_LAST_BATCH = "hourly_misses_last_batch"
 
 
 def maintain_signatures(
@@ -37,7 +36,7 @@ def maintain_signatures(
         return group_signatures(group_members(apply_updates(products, winners), definition))
 
     state = latest_updates(updates)
-    return publish_from_state(state, signatures, warehouse, GROUP_SIGNATURES, every)
+    return sinks.publish_from_state(state, signatures, warehouse, GROUP_SIGNATURES, every)
 
 
 def monitor_misses(
@@ -48,24 +47,13 @@ def monitor_misses(
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep, hour by hour, the number of logged cells and of those that miss the pre-aggregate.
-
-    A batch's number is published with its counts, so a batch replayed after a stop is skipped.
-    """
-    declare_table(warehouse, HOURLY_MISSES, _HOURLY_SCHEMA)
+    """Keep, hour by hour, the number of logged cells and of those that miss the pre-aggregate."""
     hour = {"asked_date": F.to_date("asked_at"), "asked_hour": F.hour("asked_at")}
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        draft = warehouse.latest().draft()
-        if batch_id <= draft.properties.get(_LAST_BATCH, -1):
-            return
+    def add(draft: Draft, batch: DataFrame) -> None:
         described = describe_cells(batch, calendar, calendar.ranges()).withColumns(hour)
         added = count_misses(described, match_filters(described, products, catalog), *hour)
-        earlier = draft.read(HOURLY_MISSES)
-        totals = (F.sum(name).alias(name) for name in ("cell_count", "miss_count"))
-        hours = earlier.unionByName(added.select(*earlier.columns)).groupBy(*hour).agg(*totals)
-        draft.write(HOURLY_MISSES, hours, _HOURLY_SCHEMA)
-        draft.properties[_LAST_BATCH] = batch_id
-        draft.publish()
+        sinks.add_to_totals(draft, HOURLY_MISSES, added, *hour)
 
-    return start(cells.writeStream.foreachBatch(add), warehouse, HOURLY_MISSES, every)
+    sinks.declare_tables(warehouse, {HOURLY_MISSES: _HOURLY_SCHEMA})
+    return sinks.apply_each_batch_once(cells, add, warehouse, HOURLY_MISSES, every)

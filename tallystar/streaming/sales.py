@@ -1,31 +1,32 @@
-"""Jobs over the stream of sales. Each takes a star whose ``sales`` is a streaming DataFrame."""
+"""Jobs over the stream of sales. Each takes a star whose ``sales`` is a streaming DataFrame.
+
+What a job must remember is which days it has counted. It keeps those as day masks in a table
+published with its result, which is far smaller than a state store with an entry per store day.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.functions.arithmetic import blank_subtract, relative_change, safe_divide
 from tallystar.functions.dates import key_date
-from tallystar.functions.day_masks import (
-    count_days_among,
-    day_block,
-    day_mask,
-    masks_of,
-    spread_blocks,
-)
+from tallystar.functions.day_masks import day_block, day_mask
 from tallystar.jobs.maintenance import merge_sales
 from tallystar.jobs.rebuild import rebuild
-from tallystar.operators.calendar import between_ranges, date_keys_of
+from tallystar.operators.calendar import between_ranges
 from tallystar.operators.day_tables import gather_days, list_days, merge_days, unseen_days
+from tallystar.operators.joins import lookup, stack
 from tallystar.operators.product_sets import SetDefinition
 from tallystar.operators.validation import classify_sales
 from tallystar.plans.star import Star
-from tallystar.session import local_table
+from tallystar.session import cached, local_table
 from tallystar.sources.schemas import SOURCE_SCHEMAS
-from tallystar.sources.warehouse import Warehouse
-from tallystar.streaming.sinks import declare_table, publish_from_state, start
+from tallystar.sources.warehouse import Draft, Warehouse
+from tallystar.streaming.sinks import add_to_totals, apply_each_batch_once, declare_tables, start
 
 ACCEPTED = "accepted"
 DAILY_STORE_DAYS = "daily_store_days"
@@ -39,21 +40,33 @@ FOLD_EVERY = 24
 
 _INGESTED = "ingested_sales"
 _INGESTED_SCHEMA = f"{SOURCE_SCHEMAS['fact_sales']}, store_date BIGINT, outcome STRING"
-_DAILY_SCHEMA = "date_key INT, subcategory_code INT, store_day_count BIGINT, late_store_days BIGINT"
-_SEEN = "seen_store_days"
-_SEEN_SCHEMA = """
-    store_key BIGINT, subcategory_code INT, on_time BOOLEAN, day_block INT, day_mask BIGINT"""
+
+_DAILY_TABLES = {
+    DAILY_STORE_DAYS: """
+        date_key INT, subcategory_code INT, store_day_count BIGINT, late_store_days BIGINT""",
+    "subcategory_days": """
+        store_key BIGINT, subcategory_code INT, on_time BOOLEAN, day_block INT, day_mask BIGINT""",
+}
+_YOY_TABLES = {
+    YOY_BY_COUNTRY: """
+        country STRING, per_day_ytd DOUBLE, per_day_prior DOUBLE, yoy_delta DOUBLE,
+        yoy_change DOUBLE""",
+    "country_totals": "country STRING, is_ytd BOOLEAN, amount DECIMAL(38,4), store_days BIGINT",
+    "trading_days": "store_key BIGINT, is_ytd BOOLEAN, day_block INT, day_mask BIGINT",
+}
 
 
 def ingest(star: Star, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each arriving row, exactly once, to the accepted sales or under its reject reason."""
-    rows = (
+    writer = (
         classify_sales(star.sales, star.products, star.calendar)
         .withColumn("outcome", F.coalesce("reject_reason", F.lit(ACCEPTED)))
         .drop("reject_reason")
+        .writeStream.format("parquet")
+        .partitionBy("outcome")
+        .option("path", (warehouse.root / _INGESTED).path)
     )
-    writer = rows.writeStream.format("parquet").partitionBy("outcome")
-    return start(writer.option("path", (warehouse.root / _INGESTED).path), warehouse, _INGESTED, every)
+    return start(writer, warehouse, _INGESTED, every)
 
 
 def ingested(warehouse: Warehouse) -> DataFrame:
@@ -71,7 +84,7 @@ def maintain_preaggregate(
     """Merge each batch into the published build, starting an empty one if there is none."""
     if "preaggregate" not in warehouse.latest().tables:
         no_sales = local_table(star.spark, [], star.sales.schema)
-        rebuild(warehouse, Star(no_sales, star.calendar, star.products), definition)
+        rebuild(warehouse, replace(star, sales=no_sales), definition)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_sales(warehouse, batch, fold_every)
@@ -84,72 +97,77 @@ def maintain_daily_store_days(
 ) -> StreamingQuery:
     """Keep the number of selling stores per day and subcategory, and how many reported late.
 
-    A day table remembers the days seen at all and the days seen on time. A batch contributes
-    only the days that are new to either: the first kind adds a late store, the second takes one
-    off again. Both tables are published together, so a replayed batch finds nothing new.
+    Days seen at all and days seen on time are remembered apart. A day new to the first kind adds
+    a late store, and a day new to the second takes one off again, in whatever order they come.
     """
-    declare_table(warehouse, DAILY_STORE_DAYS, _DAILY_SCHEMA)
-    declare_table(warehouse, _SEEN, _SEEN_SCHEMA)
     is_on_time = F.datediff("loaded_at", key_date()) <= LATE_AFTER_DAYS
-    sightings = F.when(is_on_time, F.lit([False, True])).otherwise(F.lit([False]))
-    sales = star.sales_with("subcategory_code").select(
-        "store_key", "date_key", "subcategory_code", F.explode(sightings).alias("on_time")
-    )
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        draft = warehouse.latest().draft()
-        incoming = gather_days(batch, "store_key", "subcategory_code", "on_time")
-        unseen = draft.append(_SEEN, unseen_days(incoming, draft.read(_SEEN)))
+    kinds = F.when(is_on_time, F.lit([False, True])).otherwise(F.lit([False]))
+    codes = star.products.select("product_key", "subcategory_code")
+
+    def update(draft: Draft, batch: DataFrame) -> None:
+        sales = batch.where(star.calendar.contains()).withColumn("on_time", F.explode(kinds))
+        per_product = gather_days(sales, "store_key", "product_key", "on_time")
+        coded = lookup(per_product, codes, "product_key", like=batch).drop("product_key")
+        with cached(merge_days(coded)) as incoming:
+            unseen = _remember(draft, "subcategory_days", incoming, fold_every)
         increments = list_days(unseen).selectExpr(
             "date_key",
             "subcategory_code",
             "IF(on_time, 0L, 1L) AS store_day_count",
             "IF(on_time, -1L, 1L) AS late_store_days",
         )
-        totals = (F.sum(name).alias(name) for name in ("store_day_count", "late_store_days"))
-        daily = draft.read(DAILY_STORE_DAYS).unionByName(increments)
-        draft.write(DAILY_STORE_DAYS, daily.groupBy("date_key", "subcategory_code").agg(*totals))
-        if len(draft.paths(_SEEN)) > fold_every:
-            draft.write(_SEEN, merge_days(draft.read(_SEEN)))
-        draft.publish()
+        add_to_totals(draft, DAILY_STORE_DAYS, increments, "date_key", "subcategory_code")
 
-    return start(sales.writeStream.foreachBatch(merge), warehouse, DAILY_STORE_DAYS, every)
+    declare_tables(warehouse, _DAILY_TABLES)
+    return apply_each_batch_once(star.sales, update, warehouse, DAILY_STORE_DAYS, every)
 
 
-def maintain_yoy(star: Star, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def maintain_yoy(
+    star: Star, warehouse: Warehouse, every: str | None = None, fold_every: int = FOLD_EVERY
+) -> StreamingQuery:
     """Keep the year-over-year amount per store day of every country.
 
-    The state is one row per store: its two amounts and the day masks of both periods.
+    A batch adds all of its amounts to the running totals, but only the store days that are new.
     """
     named = star.calendar.named_ranges()
-    periods = {"ytd": named["YTD"], "prior": named["PriorYTD"]}
-    amounts = [
-        F.sum(F.when(between_ranges([days]), F.col("extended_amount"))).alias(f"amount_{name}")
-        for name, days in periods.items()
-    ]
-    per_store = (
-        star.sales_with()
-        .where(between_ranges(periods.values()))
-        .withColumns({"day_block": day_block(), "day_mask": day_mask()})
-        .groupBy("store_key")
-        .agg(*amounts, *spread_blocks(masks_of(date_keys_of(periods.values()))))
+    ytd, prior = named["YTD"], named["PriorYTD"]
+    countries = star.stores.select("store_key", "country")
+
+    def per_day(side: str) -> Column:
+        amount, days = (F.expr(f"sum(IF({side}, {name}, NULL))") for name in ("amount", "store_days"))
+        return safe_divide(amount, days)
+
+    now, before = per_day("is_ytd"), per_day("NOT is_ytd")
+    measures = (
+        now.alias("per_day_ytd"),
+        before.alias("per_day_prior"),
+        blank_subtract(now, before).alias("yoy_delta"),
+        relative_change(now, before).alias("yoy_change"),
     )
 
-    def per_country(stores: DataFrame) -> DataFrame:
-        current, prior = (
-            safe_divide(F.sum(f"amount_{name}"), F.sum(count_days_among(days.date_keys())))
-            for name, days in periods.items()
+    def update(draft: Draft, batch: DataFrame) -> None:
+        per_block = (
+            replace(star, sales=batch)
+            .sales_with("store_key", "date_key", "extended_amount", during=[ytd, prior])
+            .withColumns({"is_ytd": between_ranges([ytd]), "day_block": day_block()})
+            .groupBy("store_key", "is_ytd", "day_block")
+            .agg(F.bit_or(day_mask()).alias("day_mask"), F.sum("extended_amount").alias("amount"))
         )
-        return (
-            stores.join(star.stores.select("store_key", "country"), "store_key", "left")
-            .groupBy("country")
-            .agg(
-                current.alias("per_day_ytd"),
-                prior.alias("per_day_prior"),
-                blank_subtract(current, prior).alias("yoy_delta"),
-                relative_change(current, prior).alias("yoy_change"),
-            )
-            .where("yoy_delta IS NOT NULL")
-        )
-
-    return publish_from_state(per_store, per_country, warehouse, YOY_BY_COUNTRY, every)
+        with cached(per_block):
+            unseen = _remember(draft, "trading_days", per_block.drop("amount"), fold_every)
+            increments = stack(per_block, unseen.withColumn("store_days", F.bit_count("day_mask")))
+            located = increments.join(countries, "store_key", "left")
+            totals = add_to_totals(draft, "country_totals", located, "country", "is_ytd")
+        result = totals.groupBy("country").agg(*measures).where("yoy_delta IS NOT NULL")
+        draft.write(YOY_BY_COUNTRY, result)
+
+    declare_tables(warehouse, _YOY_TABLES)
+    return apply_each_batch_once(star.sales, update, warehouse, YOY_BY_COUNTRY, every)
+
+
+def _remember(draft: Draft, name: str, incoming: DataFrame, fold_every: int) -> DataFrame:
+    """Append to a stored day table the incoming days that it lacks, and return those."""
+    unseen = draft.append(name, unseen_days(incoming, draft.read(name)))
+    if len(draft.paths(name)) > fold_every:
+        draft.write(name, merge_days(draft.read(name)))
+    return unseen

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallystar.session import local_table, overridden
-from tallystar.sources.warehouse import Warehouse
+from tallystar.sources.warehouse import Draft, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,14 +29,46 @@ def start(
         return writer.trigger(**trigger).start()
 
 
-def declare_table(warehouse: Warehouse, name: str, schema: str) -> None:
-    """Publish an empty table unless it exists, so that it can be read before the first batch."""
+def declare_tables(warehouse: Warehouse, schemas: Mapping[str, str]) -> None:
+    """Publish those of the tables that do not exist yet, empty, so that they can always be read."""
     draft = warehouse.latest().draft()
-    if name not in draft.tables:
-        draft.create(name, schema)
+    missing = schemas.keys() - draft.tables.keys()
+    for name in missing:
+        draft.create(name, schemas[name])
+    if missing:
         draft.publish()
 
 
+def apply_each_batch_once(
+    rows: DataFrame,
+    update: Callable[[Draft, DataFrame], None],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Publish one version per batch, made by ``update`` from the version before.
+
+    The batch's number is published with its effect, so a batch replayed after a stop is skipped.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        draft = warehouse.latest().draft()
+        if batch_id > draft.properties.get(f"{name}_batch", -1):
+            update(draft, batch)
+            draft.properties[f"{name}_batch"] = batch_id
+            draft.publish()
+
+    return start(rows.writeStream.foreachBatch(apply), warehouse, name, every)
+
+
+def add_to_totals(draft: Draft, name: str, increments: DataFrame, *keys: str) -> DataFrame:
+    """Add ``increments`` to a stored table of sums by ``keys``, and return the new table."""
+    totals = draft.read(name)
+    sums = (F.sum(column).alias(column) for column in totals.columns if column not in keys)
+    added = totals.unionByName(increments.select(*totals.columns)).groupBy(*keys).agg(*sums)
+    return draft.write(name, added, draft.tables[name].schema)
+
+
 def publish_from_state(
     state: DataFrame,
     result_of: Callable[[DataFrame], DataFrame],
@@ -45,7 +78,7 @@ def publish_from_state(
 ) -> StreamingQuery:
     """After every batch, replace a table with ``result_of`` a streaming aggregate's whole state."""
     empty_state = local_table(warehouse.spark, [], state.schema)
-    declare_table(warehouse, name, result_of(empty_state).schema.toNullable().toDDL())
+    declare_tables(warehouse, {name: result_of(empty_state).schema.toNullable().toDDL()})
 
     def publish(rows: DataFrame, _batch_id: int) -> None:
         warehouse.publish_table(name, result_of(rows))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallystar import Build, DateRange, IsHit, Report, Source, answer, rebuild, retail
 from tallystar.jobs import catalogs, maintenance
 from tallystar.jobs.audit import AuditError, audit, loaded_before
-from tallystar.jobs.rebuild import Rebuild, append_counts, stage_counts
+from tallystar.jobs.rebuild import Rebuild, stage_counts
 from tallystar.operators.product_sets import sets_of
 from tallystar.operators.validation import DuplicateKeyError
 from tallystar.plans.build import NoBuildError
@@ -149,7 +149,7 @@ def test_product_change_keeps_the_keys_of_unchanged_sets(star, warehouse, early_
 
 def test_audit_reports_a_wrong_count_and_a_wrong_bridge(star, build):
     doubled = build.version.draft()
-    append_counts(doubled, build.counts().limit(1))
+    doubled.append("preaggregate", build.counts().limit(1))
     with pytest.raises(AuditError, match="stored counts differ") as failure:
         audit(Build(doubled), star.sales)
     assert failure.value.differences.count() == 1

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar import Between, Build, IsHit, Report, StoreDays, Total, answer
-from tallystar.jobs.rebuild import append_counts, clear_counts
+from tallystar.jobs.rebuild import clear_counts
 from tallystar.plans import routing
 from tallystar.retail import measures
 from tallystar.session import overridden
@@ -47,7 +47,7 @@ def marked_build(build) -> Build:
     draft = build.version.draft()
     clear_counts(draft)
     marked = F.col("store_day_count") * MARK
-    append_counts(draft, build.counts().withColumn("store_day_count", marked))
+    draft.append("preaggregate", build.counts().withColumn("store_day_count", marked))
     return Build(draft)
 
 

@@ -50,7 +50,7 @@ def test_ingest_appends_every_row_once(deliver, star, warehouse):
     stored = sales.ingested(warehouse)
     assert_same_rows(stored.select(*star.sales.columns), star.sales)
     accepted = stored.where(f"outcome = '{sales.ACCEPTED}'").select(*star.sales.columns)
-    assert_same_rows(accepted, star.sales_with())
+    assert_same_rows(accepted, star.sales_with(*star.sales.columns))
 
 
 def test_preaggregate_equals_a_batch_build(deliver, star, build, warehouse):
