@@ -45,7 +45,7 @@ def demand_per_set(cells: DataFrame, products: DataFrame, catalog: DataFrame) ->
 
 
 def set_usage(cells: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How often and how recently each catalogued set was asked for. Unused ones cost for nothing."""
+    """How often and how recently each catalogued set was asked for, if at all."""
     asked = demand_per_set(cells, products, catalog).where("signature_key IS NOT NULL")
     return (
         catalog.where("key_count IS NOT NULL")
@@ -74,7 +74,8 @@ def wanted_ranges(cells: DataFrame, calendar: Calendar) -> DataFrame:
         .agg(F.count("*").alias("cell_count"), F.expr("coalesce(sum(duration_ms), 0) AS total_ms"))
     )
     # The calendar, not the log, limits how many different runs there are to rank.
-    return spans.withColumn("demand_rank", F.dense_rank().over(Window.orderBy(F.desc("cell_count"))))
+    by_demand = Window.orderBy(F.desc("cell_count"))
+    return spans.withColumn("demand_rank", F.dense_rank().over(by_demand))
 
 
 def pick_aggregates(

@@ -49,7 +49,7 @@ def predict_durations(cells: DataFrame, calendar: Calendar, split_at: datetime)
 
 def _traits(cells: DataFrame, calendar: Calendar) -> DataFrame:
     """What decides a wait: the report, the form of its filters, and how many days a miss scans."""
-    lengths = ", ".join(f"least(coalesce(array_size({one}), -1), 2)" for one in FILTER_LISTS.values())
+    lengths = ", ".join(f"least(nvl(array_size({one}), -1), 2)" for one in FILTER_LISTS.values())
     return (
         with_days(cells, calendar)
         .withColumn("is_stored_range", matched_range(calendar.ranges()).isNotNull())

@@ -40,7 +40,7 @@ def store_profiles(
 
 
 def peer_groups(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """Each store's k-means ``cluster_id``, and its ``distance`` from that cluster's mean profile."""
+    """Each store's k-means ``cluster_id`` and its ``distance`` from that cluster's mean."""
     profiles = materialize(profiles, "store-profiles")
     centres = [row.profile for row in profiles.select("profile").distinct().take(clusters + 1)]
     if not centres:

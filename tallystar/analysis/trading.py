@@ -6,20 +6,22 @@ from collections.abc import Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar import retail
 from tallystar.functions import formats
 from tallystar.functions.arithmetic import blank_subtract, relative_change, safe_divide
-from tallystar.functions.dates import key_date
+from tallystar.functions.dates import date_key, key_date
 from tallystar.functions.keys import store_day_key
 from tallystar.operators.calendar import DateRange, standard_periods, year_before
 from tallystar.operators.day_tables import gather_days
+from tallystar.operators.joins import stack
 from tallystar.plans.answer import answer
 from tallystar.plans.build import Build
 from tallystar.plans.report import Between, Report
 from tallystar.plans.star import Star
+from tallystar.session import materialize
 
 _STORE_DAY = ("store_key", "date_key")
 
@@ -70,14 +72,16 @@ def compare_periods(star: Star, by: str, build: Build | None = None) -> DataFram
 def reach(
     star: Star, area: str, by: str, filters: Mapping[str, Any], build: Build | None = None
 ) -> DataFrame:
-    """How widely each value of ``by`` sells in each ``area``: its stores and share of store days."""
+    """How widely each value of ``by`` sells per ``area``: its stores and share of store days."""
     report = Report(
         retail.measures("store_day_count"), [(area, "store_key"), by], filters, subtotals_from=1
     )
     per_area = (
         answer(star, report, build)
         .groupBy(area, "depth", by)
-        .agg(F.expr("count(*) AS selling_stores"), F.expr("sum(store_day_count) AS store_day_count"))
+        .agg(
+            F.count("*").alias("selling_stores"), F.sum("store_day_count").alias("store_day_count")
+        )
     )
     area_days = F.max(F.when(F.col("depth") == 1, F.col("store_day_count")))
     total = f"{area}_store_days"
@@ -132,46 +136,33 @@ def year_to_date_history(star: Star, by: str, year: int) -> DataFrame:
         by=[by, "date_key"],
         filters={"calendar_year": [year - 1, year]},
     )
-    is_current = f"date_key div 10000 = {year}"
-    sold = (
-        answer(star, daily)
-        .groupBy(by, F.expr("date_key % 10000 AS month_day"))
-        .agg(
-            F.expr(f"sum(IF({is_current}, store_day_count, NULL)) AS store_days_ytd"),
-            F.expr(f"sum(IF({is_current}, NULL, store_day_count)) AS store_days_prior"),
-            F.expr(f"sum(IF({is_current}, sales_amount, NULL)) AS amount_ytd"),
-            F.expr(f"sum(IF({is_current}, NULL, sales_amount)) AS amount_prior"),
-        )
-    )
-    in_order = Window.partitionBy(by).orderBy("month_day")
-    running = {name: F.sum(name).over(in_order) for name in sold.columns[2:]}
-
-    # Each row of running sums holds until the next one. The first also stands in, with nulls,
-    # for the days before any sale.
+    sold = materialize(answer(star, daily), "daily-totals")
     every_day = F.explode(F.sequence(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31))))
-    today = F.month("as_of") * 100 + F.dayofmonth("as_of")
-    has_begun = today >= F.col("month_day")
-    history = (
-        sold.withColumns(running)
-        .withColumn("is_first", F.row_number().over(in_order) == 1)
-        .withColumn("until", F.lead("month_day", default=1232).over(in_order))
-        .withColumn("as_of", every_day)
-        .where((has_begun | F.col("is_first")) & (today < F.col("until")))
-        .withColumns({name: F.when(has_begun, F.col(name)) for name in running})
-    )
+    reporting_days = sold.select(by).distinct().withColumn("as_of", every_day)
+    month_and_day = F.coalesce("date_key", date_key("as_of")) % 10000
+    so_far = Window.partitionBy(by).orderBy("month_and_day")
+
+    def running(column: str, in_year: int) -> Column:
+        return F.expr(f"sum(IF(date_key div 10000 = {in_year}, {column}, NULL))").over(so_far)
+
+    years = {"ytd": year, "prior": year - 1}
+    store_days = {f"store_days_{name}": running("store_day_count", y) for name, y in years.items()}
     per_day = {
-        f"per_day_{side}": safe_divide(F.col(f"amount_{side}"), F.col(f"store_days_{side}"))
-        for side in ("ytd", "prior")
+        f"per_day_{name}": safe_divide(running("sales_amount", y), running("store_day_count", y))
+        for name, y in years.items()
     }
     return (
-        history.withColumns(per_day)
+        stack(sold, reporting_days)
+        .withColumn("month_and_day", month_and_day)
+        .withColumns(store_days | per_day)
+        .where("as_of IS NOT NULL")
         .withColumn("yoy_change", relative_change(*map(F.col, per_day)))
-        .select("as_of", by, "store_days_ytd", "store_days_prior", *per_day, "yoy_change")
+        .select("as_of", by, *store_days, *per_day, "yoy_change")
     )
 
 
 def daily_sheet(star: Star, flag: str, year: int) -> DataFrame:
-    """Each day's stores, amount and change on the year before, per product flag, as display text."""
+    """Per day and product flag: stores, amount and change on the year before, as display text."""
     daily = Report(
         {
             "stores": retail.MEASURES["store_day_count"].during(calendar_year=year),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from tallystar import retail
 from tallystar.jobs import audit, catalogs, loading, maintenance, model, star_schema
-from tallystar.operators.calendar import Calendar
+from tallystar.operators.calendar import Calendar, DateRange
+from tallystar.operators.product_sets import SetDefinition
 from tallystar.plans.answer import answer
 from tallystar.plans.build import Build, Catalogs
 from tallystar.plans.cell_log import answer_cells
@@ -26,6 +27,8 @@ from tallystar.streaming import sales as sales_streams
 
 STREAMS = ("ingest", "preaggregate", "daily-store-days", "yoy", "signatures", "misses")
 
+_REPEATABLE = {"action": "append", "default": []}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -34,12 +37,12 @@ class Run:
     source: Source
     warehouse: Warehouse
     calendar: Calendar
+    definition: SetDefinition
     options: argparse.Namespace
 
     def rebuild(self) -> None:
         """Rebuild catalogs and pre-aggregate, continuing a stopped run if there is one."""
-        steps = self.options.ranges_per_step
-        model.rebuild_from_source(self.source, self.warehouse, self.calendar, steps)
+        model.rebuild_from_source(*self._job, self.options.ranges_per_step)
 
     def report(self) -> DataFrame:
         """Answer a report, from the published pre-aggregate wherever a cell allows it."""
@@ -54,7 +57,7 @@ class Run:
 
     def build_and_report(self) -> DataFrame:
         """Rebuild, then publish every measure per category and subcategory."""
-        return model.build_and_report(self.source, self.warehouse, self.calendar)
+        return model.build_and_report(*self._job)
 
     def answer_cells(self) -> DataFrame:
         """Answer every cell of the query log."""
@@ -63,8 +66,8 @@ class Run:
 
     def build_catalogs(self) -> DataFrame:
         """Publish the catalog tables alone and show their control totals."""
-        products, definition = retail.open_products(self.source), retail.PRODUCT_SETS
-        stored = catalogs.build_catalogs(self.warehouse, products, definition, self.calendar)
+        products = retail.open_products(self.source)
+        stored = catalogs.build_catalogs(self.warehouse, products, self.definition, self.calendar)
         return catalogs.control_totals(stored)
 
     def count_range(self) -> DataFrame:
@@ -77,7 +80,7 @@ class Run:
         maintenance.refresh_ranges(self.warehouse, self._sales(), self.options.range_names)
 
     def roll_forward(self) -> None:
-        """Move to another reporting day, keeping the ranges whose days stay the same."""
+        """Move to another reporting day or add ranges, counting only the new ones."""
         maintenance.roll_forward(self.warehouse, self._sales(), self.calendar)
 
     def merge(self) -> None:
@@ -92,8 +95,7 @@ class Run:
 
     def update_sets(self) -> None:
         """Follow changed products, or add groupings, by counting only the new sets."""
-        definition = Build.latest(self.warehouse).definition.extended(self.options.groupings)
-        maintenance.update_sets(self.warehouse, retail.open_products(self.source), definition)
+        maintenance.update_sets(self.warehouse, retail.open_products(self.source), self.definition)
 
     def audit(self) -> DataFrame:
         """Compare every stored total with a count on the sales, and fail on a difference."""
@@ -105,8 +107,7 @@ class Run:
 
     def process_model(self) -> DataFrame:
         """Load and validate all tables of the model, and show the load report."""
-        build = model.process_model(self.source, self.warehouse, self.calendar)
-        return model.load_report(build.version)
+        return model.load_report(model.process_model(*self._job).version)
 
     def build_star(self) -> None:
         """Build the dense star from the web shop's sources."""
@@ -118,7 +119,7 @@ class Run:
         starters = {
             "ingest": lambda: sales_streams.ingest(self._streamed(), warehouse, every),
             "preaggregate": lambda: sales_streams.maintain_preaggregate(
-                self._streamed(), warehouse, retail.PRODUCT_SETS, every
+                self._streamed(), warehouse, self.definition, every
             ),
             "daily-store-days": lambda: sales_streams.maintain_daily_store_days(
                 self._streamed(), warehouse, every
@@ -147,6 +148,10 @@ class Run:
         for path in self.warehouse.expired_paths(self.options.keep_versions):
             print(path)
 
+    @property
+    def _job(self) -> tuple[Source, Warehouse, Calendar, SetDefinition]:
+        return self.source, self.warehouse, self.calendar, self.definition
+
     def _sales(self) -> DataFrame:
         self.source.verify("fact_sales")
         return self.source.table("fact_sales")
@@ -167,10 +172,12 @@ def build_parser() -> argparse.ArgumentParser:
         one.set_defaults(run=run)
         one.add_argument("source", help="folder of the source tables")
         one.add_argument("warehouse", help="folder that tables are published in")
-        one.add_argument("--as-of", type=date.fromisoformat, help="default: as last published")
-        one.add_argument("--first-day", type=date.fromisoformat, default=retail.CALENDAR.first)
-        one.add_argument("--last-day", type=date.fromisoformat, default=retail.CALENDAR.last)
         one.add_argument("--output", help="new folder for a result, which is otherwise shown")
+        kept = one.add_argument_group("model", "What is left out stays as it was last published.")
+        for day in ("--as-of", "--first-day", "--last-day"):
+            kept.add_argument(day, type=date.fromisoformat)
+        kept.add_argument("--add-range", nargs=3, metavar=("NAME", "FIRST", "LAST"), **_REPEATABLE)
+        kept.add_argument("--add-grouping", nargs=2, metavar=("NAME", "SQL"), **_REPEATABLE)
         return one
 
     command(Run.rebuild).add_argument("--ranges-per-step", type=int)
@@ -188,10 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Run.roll_forward)
     for run in (Run.merge, Run.stale_ranges):
         command(run).add_argument("loaded_since", type=datetime.fromisoformat)
-    command(Run.update_sets).add_argument(
-        "--groupings", type=json.loads, default={}, help="JSON object of names and SQL expressions"
-    )
-    for run in (Run.audit, Run.load_sales, Run.process_model, Run.build_star):
+    for run in (Run.update_sets, Run.audit, Run.load_sales, Run.process_model, Run.build_star):
         command(run)
     stream = command(Run.stream)
     stream.add_argument("job", choices=STREAMS)
@@ -204,13 +208,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
     spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse)
-    published = warehouse.latest().properties.get("as_of", retail.CALENDAR.as_of.isoformat())
-    as_of = options.as_of or date.fromisoformat(published)
-    calendar = Calendar(options.first_day, options.last_day, as_of)
-
-    result = options.run(Run(Source(spark, options.source), warehouse, calendar, options))
+    source, warehouse = Source(spark, options.source), Warehouse(spark, options.warehouse)
+    result = options.run(Run(source, warehouse, *_model(warehouse, options), options))
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
         result.show(100, truncate=40)
+
+
+def _model(warehouse: Warehouse, options: argparse.Namespace) -> tuple[Calendar, SetDefinition]:
+    """The published calendar and set definition, or the standard ones, changed by the options."""
+    calendar, definition = retail.CALENDAR, retail.PRODUCT_SETS
+    published = Catalogs(warehouse.latest())
+    if "range_catalog" in published.version.tables:
+        calendar, definition = published.calendar, published.definition
+    added = {name: DateRange(*map(date.fromisoformat, ends)) for name, *ends in options.add_range}
+    calendar = Calendar(
+        options.first_day or calendar.first,
+        options.last_day or calendar.last,
+        options.as_of or calendar.as_of,
+        {**calendar.extra_ranges, **added},
+    )
+    return calendar, definition.extended(dict(options.add_grouping))

@@ -1,0 +1,56 @@
+"""Exact sums that stay in 64-bit integer arithmetic where the column's type allows it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
+
+# A decimal of up to this many digits survives the way through a double unchanged.
+SHORT_DECIMAL_DIGITS = 15
+
+# Pieces of five digits can be added over more than 10 ** 13 rows without overflow.
+_PIECE = 10**5
+_PLACES = (_PIECE**2, _PIECE, 1)
+
+
+@dataclass(frozen=True)
+class ExactSum:
+    """The sum of one column, as ``parts`` to add up separately and a way to join their sums.
+
+    Spark adds all but the shortest decimals as arbitrary-precision objects, which takes most of
+    the time of a scan. A short decimal is cut into three integers instead, with the same result.
+    """
+
+    column: str
+    data_type: DataType
+
+    @property
+    def _is_short_decimal(self) -> bool:
+        kind = self.data_type
+        return isinstance(kind, DecimalType) and kind.precision <= SHORT_DECIMAL_DIGITS
+
+    def parts(self) -> dict[str, Column]:
+        """The columns to sum, by name."""
+        if not self._is_short_decimal:
+            return {f"total_{self.column}": F.col(self.column)}
+        units = f"CAST(rint(CAST({self.column} AS DOUBLE) * 1E{self.data_type.scale}) AS BIGINT)"
+        return {
+            f"total_{self.column}_{place}": F.expr(f"{units} div {place} % {_PIECE}")
+            for place in _PLACES
+        }
+
+    def total(self, sums: Sequence[Column]) -> Column:
+        """The column's sum, given the sums of its parts in order."""
+        if not self._is_short_decimal:
+            return sums[0]
+        scale = self.data_type.scale
+        high, middle, low = (
+            part.cast("decimal(19,0)") * Decimal(place).scaleb(-scale)
+            for part, place in zip(sums, _PLACES)
+        )
+        return (high + middle + low).cast(DecimalType(38, scale))

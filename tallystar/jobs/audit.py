@@ -33,7 +33,7 @@ def loaded_before(moment: datetime) -> Column:
 
 
 def compare_counts(build: Build, sales: DataFrame) -> DataFrame:
-    """For every set and range, sold or not, its store days by the sales and by the stored counts."""
+    """Per set and range, sold or not, the store days by the sales and by the stored counts."""
     masks = [
         (days.key, block, mask)
         for days in build.ranges

@@ -48,10 +48,12 @@ def stage_product_sets(
 
 def stage_range_catalog(draft: Draft, calendar: Calendar) -> None:
     """Replace the range catalog with that of the calendar's reporting day."""
+    if not calendar.first <= calendar.as_of <= calendar.last:
+        raise ValueError(f"extend the calendar to include the reporting day {calendar.as_of}")
     name = "range_catalog"
     ranges = draft.write(name, calendar.range_catalog(draft.spark).coalesce(1), MODEL_SCHEMAS[name])
     require_unique((ranges, name, "date_range_key"))
-    draft.properties["as_of"] = calendar.as_of.isoformat()
+    draft.properties["calendar"] = calendar.to_record()
 
 
 def build_catalogs(

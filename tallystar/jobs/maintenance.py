@@ -14,7 +14,7 @@ from tallystar.functions.signatures import SIGNATURE
 from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
 from tallystar.jobs.rebuild import clear_counts, drop_counts, stage_counts
 from tallystar.operators.calendar import Calendar, DateRange, date_keys_of
-from tallystar.operators.day_tables import merge_days, restrict_days, unseen_days
+from tallystar.operators.day_tables import merge_days, restrict_days, touched_ranges, unseen_days
 from tallystar.operators.joins import lookup
 from tallystar.operators.preaggregate import count_changes, preaggregate, product_days
 from tallystar.operators.product_sets import SetDefinition, sets_of
@@ -63,13 +63,16 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame, fold_every: int = 1) ->
     draft = build.version.draft()
     with cached(product_days(sales, build.ranges)) as incoming:
         unseen = draft.append("product_days", unseen_days(incoming, build.product_days))
-    if not build.lagging_ranges and unseen.isEmpty():
-        return draft.read("count_changes", partitions=[])
+    touched = touched_ranges(unseen, build.ranges)
+    changes = draft.read("count_changes", partitions=[])
+    if not touched and not build.lagging_ranges:
+        return changes
 
     # Increments are relative to the known product days, so ranges that lag behind catch up first.
     stage_counts(draft, build.lagging_ranges, build.product_days)
-    rises = count_changes(unseen, build.product_days, build.bridge, build.ranges)
-    changes = draft.append("count_changes", rises)
+    if touched:
+        rises = count_changes(unseen, build.product_days, build.bridge, touched)
+        changes = draft.append("count_changes", rises)
     merges_since_fold = len(draft.tables["product_days"].folders) - 1
     if merges_since_fold >= fold_every:
         _fold_changes(draft)

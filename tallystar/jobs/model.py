@@ -12,6 +12,7 @@ from tallystar.jobs.loading import stage_sales
 from tallystar.jobs.rebuild import rebuild, stage_counts, stage_inputs
 from tallystar.operators.calendar import Calendar
 from tallystar.operators.joins import stack
+from tallystar.operators.product_sets import SetDefinition
 from tallystar.operators.validation import require_unique
 from tallystar.plans.answer import answer
 from tallystar.plans.build import Build
@@ -35,28 +36,33 @@ def rebuild_from_source(
     source: Source,
     warehouse: Warehouse,
     calendar: Calendar = retail.CALENDAR,
+    definition: SetDefinition = retail.PRODUCT_SETS,
     ranges_per_step: int | None = None,
 ) -> Build:
     """The nightly job: check the source's schemas, then rebuild catalogs and pre-aggregate."""
     source.verify(*retail.BUILD_TABLES)
     star = retail.open_product_star(source, calendar)
-    return rebuild(warehouse, star, retail.PRODUCT_SETS, ranges_per_step)
+    return rebuild(warehouse, star, definition, ranges_per_step)
 
 
 def build_and_report(
     source: Source,
     warehouse: Warehouse,
     calendar: Calendar = retail.CALENDAR,
+    definition: SetDefinition = retail.PRODUCT_SETS,
     report: Report = CATEGORY_REPORT,
 ) -> DataFrame:
     """Rebuild, answer ``report`` from the new build, and publish it as the table ``report``."""
-    build = rebuild_from_source(source, warehouse, calendar)
+    build = rebuild_from_source(source, warehouse, calendar, definition)
     star = retail.open_star(source, report.columns, calendar)
     return warehouse.publish_table("report", answer(star, report, build))
 
 
 def process_model(
-    source: Source, warehouse: Warehouse, calendar: Calendar = retail.CALENDAR
+    source: Source,
+    warehouse: Warehouse,
+    calendar: Calendar = retail.CALENDAR,
+    definition: SetDefinition = retail.PRODUCT_SETS,
 ) -> Build:
     """Load all tables of the model. A missing column or a repeated key publishes nothing."""
     source.verify(*retail.BUILD_TABLES, "stores", "territories")
@@ -75,15 +81,15 @@ def process_model(
 
     # Sales of unlisted products count for nothing yet, but a later product update may list them.
     all_sales = stack(draft.read("sales"), draft.read("rejected_sales"))
-    stage_inputs(draft, Star(all_sales, calendar, draft.read("product")), retail.PRODUCT_SETS)
+    stage_inputs(draft, Star(all_sales, calendar, draft.read("product")), definition)
     stage_counts(draft, calendar.ranges(), draft.read("product_days"))
     return Build(draft.publish())
 
 
-def open_model(version: Version, calendar: Calendar = retail.CALENDAR) -> Star:
+def open_model(version: Version) -> Star:
     """The star that :func:`process_model` published."""
     sales, *dimensions = (version.read(name) for name in ("sales", "product", "store", "territory"))
-    return Star(sales, calendar.on(Build(version).as_of), *dimensions)
+    return Star(sales, Build(version).calendar, *dimensions)
 
 
 def load_report(version: Version) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
-from tallystar.operators.calendar import Calendar, DateRange
+from tallystar.operators.calendar import DateRange
 from tallystar.operators.preaggregate import preaggregate, product_days
 from tallystar.operators.product_sets import SetDefinition
 from tallystar.plans.build import Build
@@ -72,9 +72,8 @@ class Rebuild:
 
     @classmethod
     def start(cls, warehouse: Warehouse, star: Star, definition: SetDefinition) -> Rebuild:
-        """Take up an unfinished run for the same day, ranges and definition, or begin a new one."""
-        ranges = star.calendar.ranges()
-        request = json.dumps([[days.key for days in ranges], asdict(definition)])
+        """Take up an unfinished run for the same calendar and definition, or begin a new one."""
+        request = json.dumps([star.calendar.to_record(), asdict(definition)])
         name = f"{star.calendar.as_of}-{hashlib.sha256(request.encode()).hexdigest()[:12]}"
 
         published = warehouse.latest()
@@ -83,7 +82,7 @@ class Rebuild:
             draft = published.draft()
             stage_inputs(draft, star, definition)
             draft.save(name)
-        return cls(draft, name, ranges)
+        return cls(draft, name, star.calendar.ranges())
 
     def pending_ranges(self) -> list[DateRange]:
         """The ranges that are not recorded as finished, half-written ones included."""

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,19 @@ class Calendar:
     as_of: date
     extra_ranges: Mapping[str, DateRange] = field(default_factory=dict)
 
+    @classmethod
+    def from_record(cls, record: Mapping[str, Any]) -> Calendar:
+        """The calendar that :meth:`to_record` described."""
+        days = (date.fromisoformat(record[name]) for name in ("first", "last", "as_of"))
+        extra = {name: DateRange.from_key(key) for name, key in record["extra_ranges"].items()}
+        return cls(*days, extra)
+
+    def to_record(self) -> dict[str, Any]:
+        """This calendar in plain values, to publish with the tables built for it."""
+        extra = {name: days.key for name, days in self.extra_ranges.items()}
+        days = {"first": self.first, "last": self.last, "as_of": self.as_of}
+        return {name: day.isoformat() for name, day in days.items()} | {"extra_ranges": extra}
+
     @property
     def span(self) -> DateRange:
         """All days of the calendar."""

@@ -58,6 +58,7 @@ def with_days(cells: DataFrame, calendar: Calendar) -> DataFrame:
     last_week = f"(shiftright({two_weeks}, dayofweek(window_end)) & 127)"
     skipped_at_start = f"bit_count(({first_week} & -{first_week}) - 1)"
     skipped_at_end = f"7 - length(bin({last_week}))"
+    in_whole_weeks = "window_days div 7 * bit_count(weekday_bits)"
     in_part_week = f"bit_count({first_week} & (shiftleft(1, window_days % 7) - 1))"
 
     is_span = f"day_count = datediff(last_day, first_day) + 1 AND day_count <= {MAX_RANGE_DAYS}"
@@ -69,7 +70,7 @@ def with_days(cells: DataFrame, calendar: Calendar) -> DataFrame:
             f"{weekday_bits} AS weekday_bits",
         )
         .selectExpr("*", "greatest(datediff(window_end, window_start) + 1, 0) AS window_days")
-        .selectExpr("*", f"window_days div 7 * bit_count(weekday_bits) + {in_part_week} AS day_count")
+        .selectExpr("*", f"{in_whole_weeks} + {in_part_week} AS day_count")
         .selectExpr(
             "*",
             f"IF(day_count > 0, date_add(window_start, {skipped_at_start}), NULL) AS first_day",
@@ -87,7 +88,7 @@ def matched_range(ranges: Sequence[DateRange]) -> Column:
 
 
 def with_product_filter(cells: DataFrame) -> DataFrame:
-    """Add each cell's ``PRODUCT_FILTER`` and its ``filter_id``, ignoring order, repeats and nulls."""
+    """Add each cell's ``PRODUCT_FILTER`` and ``filter_id``, ignoring order, repeats and nulls."""
     lists = ", ".join(
         f"sort_array(array_distinct(array_compact(CAST({values} AS ARRAY<STRING>))))"
         for values in FILTER_LISTS.values()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.day_masks import BITS_PER_MONTH, day_block, day_mask, key_of_bit, masks_of
+from tallystar.operators.calendar import DateRange
 from tallystar.operators.joins import stack
 
 
@@ -57,5 +58,15 @@ def list_days(days: DataFrame) -> DataFrame:
     )
 
 
+def touched_ranges(days: DataFrame, ranges: Iterable[DateRange]) -> list[DateRange]:
+    """Those of ``ranges`` that hold at least one day of the table."""
+    seen = dict(merge_days(days.select("day_block", "day_mask")).collect())
+    return [
+        span
+        for span in ranges
+        if any(mask & seen.get(block, 0) for block, mask in masks_of(span.date_keys()).items())
+    ]
+
+
 def _keys_and_block(days: DataFrame) -> list[str]:
     return [name for name in days.columns if name != "day_mask"]

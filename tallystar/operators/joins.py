@@ -21,7 +21,7 @@ MAX_SALTED_KEYS = 256
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows`` to ``table``: by broadcast if it is small enough, else by :func:`salted_join`."""
+    """Join ``rows`` to ``table``: by broadcast if that is small, else by :func:`salted_join`."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how, like)
@@ -55,10 +55,11 @@ def flag_listed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     column alone and looked up instead, which spares ``rows`` a shuffle.
     """
     if fits_broadcast(table) or rows.isStreaming:
-        keys, is_listed = table, "is_found IS NOT NULL"
+        keys = table
+        is_listed = "is_found IS NOT NULL"
     else:
-        unlisted = rows.select(key).distinct().join(table, key, "left_anti")
-        keys, is_listed = materialize(unlisted, "unlisted"), f"is_found IS NULL AND {key} IS NOT NULL"
+        keys = materialize(rows.select(key).distinct().join(table, key, "left_anti"), "unlisted")
+        is_listed = f"is_found IS NULL AND {key} IS NOT NULL"
     found = lookup(rows, keys.selectExpr(key, "true AS is_found"), key, "left")
     return found.selectExpr(*rows.columns, f"{is_listed} AS is_listed")
 

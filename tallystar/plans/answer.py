@@ -32,7 +32,7 @@ def answer(star: Star, report: Report, build: Build | None = None) -> DataFrame:
     parts = []
     if routes.dates.hits and report.period_bits(StoreDays):
         parts.append(_from_preaggregate(star, report, routes, build))
-    if scan.selections or (valued and not parts):
+    if scan.selections or report.period_bits(Total) or (valued and not parts):
         parts.append(scan.rows())
     if keep_empty:
         parts.append(_all_cells(star, report, routes))
@@ -52,8 +52,9 @@ def _from_preaggregate(star: Star, report: Report, routes: Routes, build: Build)
         rows = rows.where(passes(report.filters, filtered))
     if keys is None:
         # The product cells are too many to broadcast, so the stores are added up before the join.
-        cut = ["signature_key", "date_range_key", *star.columns_of(Role.STORE, report.group_columns)]
-        rows = rows.groupBy(*cut).agg(F.sum("store_day_count").alias("store_day_count"))
+        by_store = star.columns_of(Role.STORE, report.group_columns)
+        total = F.sum("store_day_count").alias("store_day_count")
+        rows = rows.groupBy("signature_key", "date_range_key", *by_store).agg(total)
     rows = (
         rows.join(routes.products.matches, "signature_key")
         .join(routes.dates.hit_table(), ["depth", "date_range_key"])
@@ -82,10 +83,10 @@ def _measure(star: Star, report: Report, routes: Routes, rows: DataFrame) -> Dat
     """Add ``rows`` up per cell and period, and evaluate the measures."""
     sums: dict[str, Column] = {}
 
-    def sum_of(column: str, period: int, empty_type: str = "BIGINT") -> Column:
+    def sum_of(column: str, period: int) -> Column:
         name = f"{column}_{period}"
         value = f"IF(periods & {period} <> 0, {column}, NULL)"
-        value = value if column in rows.columns else f"CAST(NULL AS {empty_type})"
+        value = value if column in rows.columns else "CAST(NULL AS BIGINT)"
         sums[name] = F.expr(f"sum({value}) AS {name}")
         return F.col(name)
 
@@ -94,8 +95,8 @@ def _measure(star: Star, report: Report, routes: Routes, rows: DataFrame) -> Dat
         period = report.periods[aggregate.period]
         is_hit = F.expr(f"hit_periods & {period} <> 0")
         if isinstance(aggregate, Total):
-            source_type = star.sales.schema[aggregate.column].dataType.simpleString()
-            computed[aggregate] = sum_of(f"total_{aggregate.column}", period, source_type)
+            exact = star.exact_sum(aggregate.column)
+            computed[aggregate] = exact.total([sum_of(part, period) for part in exact.parts()])
         elif isinstance(aggregate, StoreDays):
             stored, scanned = sum_of("stored_days", period), sum_of("scanned_days", period)
             computed[aggregate] = F.when(is_hit, stored).otherwise(scanned)

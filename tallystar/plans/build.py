@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.signatures import SIGNATURE_VALUES
-from tallystar.operators.calendar import DateRange
+from tallystar.operators.calendar import Calendar, DateRange
 from tallystar.operators.joins import lookup
 from tallystar.operators.preaggregate import COUNT_KEY
 from tallystar.operators.product_sets import SetDefinition
@@ -29,9 +28,9 @@ class Catalogs:
     version: Version
 
     @property
-    def as_of(self) -> date:
-        """The reporting day that the ranges were derived from."""
-        return date.fromisoformat(self.version.properties["as_of"])
+    def calendar(self) -> Calendar:
+        """The calendar and reporting day that the ranges came from."""
+        return Calendar.from_record(self.version.properties["calendar"])
 
     @property
     def definition(self) -> SetDefinition:
@@ -48,9 +47,14 @@ class Catalogs:
         """One row per product set and member."""
         return self.version.read("signature_bridge")
 
+    @cached_property
+    def range_catalog(self) -> DataFrame:
+        """One row per date range."""
+        return self.version.read("range_catalog")
+
     def named_ranges(self) -> dict[str, DateRange]:
         """The stored range catalog, by every name that a range goes by."""
-        rows = self.version.read("range_catalog").select(F.explode("all_names"), "date_range_key")
+        rows = self.range_catalog.select(F.explode("all_names"), "date_range_key")
         return {name: DateRange.from_key(key) for name, key in rows.collect()}
 
     def with_signatures(self, rows: DataFrame) -> DataFrame:
@@ -129,7 +133,7 @@ class Build(Catalogs):
 
     def range_totals(self) -> DataFrame:
         """Per range, its stored rows, its stores and the sum of its counts; all 0 without sales."""
-        ranges = self.version.read("range_catalog").select("date_range_key")
+        ranges = self.range_catalog.select("date_range_key")
         rows = self.store_totals().unionByName(ranges, allowMissingColumns=True)
         return rows.groupBy("date_range_key").agg(
             F.expr("coalesce(sum(set_count), 0) AS stored_rows"),

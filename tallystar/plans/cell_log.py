@@ -81,8 +81,12 @@ def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame
 
     task = ("part_id", *DAY_SELECTION, "store_country")
     parts = _split_into_parts(misses, popular).withColumn("task_id", content_id(*task))
-    tasks = parts.select("task_id", *task).distinct().join(_days_wanted(misses), list(DAY_SELECTION))
-    tasks = tasks.withColumn("position", F.array_position(F.lit(blocks), F.col("day_block")) - 1)
+    tasks = (
+        parts.select("task_id", *task)
+        .distinct()
+        .join(_days_wanted(misses), list(DAY_SELECTION))
+        .withColumn("position", F.array_position(F.lit(blocks), F.col("day_block")) - 1)
+    )
 
     sold = materialize(_days_sold(star, parts, span, blocks), "days-sold")
     per_task = (

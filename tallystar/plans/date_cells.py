@@ -18,12 +18,22 @@ from pyspark.sql.types import StructType
 
 from tallystar.functions.dates import day_of_key
 from tallystar.operators.calendar import DateRange
-from tallystar.plans.measures import StoreDays
+from tallystar.plans.measures import IsHit, StoreDays
 from tallystar.plans.report import Report, passes
 from tallystar.plans.star import Role, Star
 from tallystar.session import local_table
 
 
+class _Day(NamedTuple):
+    """A calendar day: the periods it lies in, whether the report's own filters pass it, and its
+    values in the grouped date columns."""
+
+    key: int
+    periods: int
+    is_shown: bool
+    values: tuple
+
+
 class Selection(NamedTuple):
     """The days that one period selects for one combination of the grouped date columns.
 
@@ -57,9 +67,11 @@ class DateCells:
     def hits(self) -> dict[tuple[int, tuple, int], DateRange]:
         """By depth, column values and period: the stored range with exactly the same days."""
         days: dict[tuple[int, tuple, int], list[int]] = defaultdict(list)
+        routed = self.report.period_bits(StoreDays) | self.report.period_bits(IsHit)
         for selection in self.selections:
-            for cell in self._cells_of(selection):
-                days[cell] += selection.date_keys
+            if selection.period & routed:
+                for cell in self._cells_of(selection):
+                    days[cell] += selection.date_keys
         stored = {(*span.bounds, span.days): span for span in self.ranges}
         shapes = {cell: (min(keys), max(keys), len(keys)) for cell, keys in days.items()}
         return {cell: stored[shape] for cell, shape in shapes.items() if shape in stored}
@@ -72,7 +84,8 @@ class DateCells:
     def hit_table(self) -> DataFrame:
         """One row per hit: the date columns, ``depth``, ``periods`` and ``date_range_key``."""
         rows = [
-            (*values, depth, period, span.key) for (depth, values, period), span in self.hits.items()
+            (*values, depth, period, span.key)
+            for (depth, values, period), span in self.hits.items()
         ]
         return self._table(rows, "depth INT, periods BIGINT, date_range_key BIGINT")
 
@@ -102,16 +115,24 @@ class DateCells:
                 periods[day] |= selection.period
                 missed[day] |= is_missed
         rows = [(*day, bits, missed[day]) for day, bits in periods.items()]
-        return self._table(rows, "sale_day INT, first_depth INT, periods BIGINT, day_missed BOOLEAN")
+        labels = "sale_day INT, first_depth INT, periods BIGINT, day_missed BOOLEAN"
+        return self._table(rows, labels)
 
     def _cells_of(self, selection: Selection) -> Iterator[tuple[int, tuple, int]]:
         for depth in range(selection.first_depth, self.report.depths.stop):
             values = _truncate(self.report, self.columns, selection.values, depth)
             yield depth, values, selection.period
 
-    def _table(self, rows: list[tuple], further_columns: str) -> DataFrame:
-        schema = StructType([*self.schema, *StructType.fromDDL(further_columns)])
-        return F.broadcast(local_table(self.spark, rows, schema))
+    def _table(self, rows: list[tuple], labels: str) -> DataFrame:
+        """A broadcast table. Labels with one value are literals, which the optimizer folds away."""
+        fields = [*self.schema, *StructType.fromDDL(labels)]
+        constants = {
+            field.name: F.lit(values[0]).cast(field.dataType)
+            for field, values in zip(fields, zip(*rows))
+            if field.name in ("periods", "first_depth", "day_missed") and len(set(values)) == 1
+        }
+        table = local_table(self.spark, rows, StructType(fields))
+        return F.broadcast(table.withColumns(constants))
 
 
 def match_dates(star: Star, report: Report, ranges: Sequence[DateRange]) -> DateCells:
@@ -120,37 +141,22 @@ def match_dates(star: Star, report: Report, ranges: Sequence[DateRange]) -> Date
         raise ValueError("a measure's own filters can test calendar columns only")
     columns = star.columns_of(Role.DATE, report.group_columns)
     outer = {name: report.filters[name] for name in star.columns_of(Role.DATE, report.filters)}
-    calendar = star.calendar.dimension(star.spark)
     in_periods = sum(
         F.when(passes(outer | dict(period)), bit).otherwise(0).cast("bigint")
         for period, bit in report.periods.items()
     )
-    days = [
-        (key, is_shown, periods, tuple(values))
-        for key, is_shown, periods, *values in calendar.select(
-            "date_key", passes(outer), in_periods, *columns
-        ).collect()
+    calendar = star.calendar.dimension(star.spark)
+    rows = calendar.select("date_key", in_periods, passes(outer), *columns).collect()
+    days = [_Day(key, periods, is_shown, tuple(values)) for key, periods, is_shown, *values in rows]
+
+    combinations = list(dict.fromkeys(day.values for day in days if day.is_shown or not columns))
+    selections = [
+        selection
+        for period in report.periods
+        for selection in _select_days(report, period, columns, combinations, days)
     ]
-    shown = dict.fromkeys(values for _, is_shown, _, values in days if is_shown or not columns)
-
-    selections = []
-    for period, bit in report.periods.items():
-        kept = [index for index, name in enumerate(columns) if name not in dict(period)]
-        date_keys = defaultdict(list)
-        for key, _, periods, values in days:
-            if periods & bit:
-                date_keys[_pick(values, kept)].append(key)
-        seen = set()
-        for values in shown:
-            source = _pick(values, kept)
-            cells = {(d, source, _truncate(report, columns, values, d)) for d in report.depths}
-            first_depth = min(depth for depth, *_ in cells - seen)
-            seen |= cells
-            if source in date_keys:
-                selections.append(Selection(values, bit, first_depth, date_keys[source]))
-
     schema = StructType([calendar.schema[name] for name in columns])
-    return DateCells(star.spark, report, schema, list(shown), selections, ranges)
+    return DateCells(star.spark, report, schema, combinations, selections, ranges)
 
 
 def spans_of(selections: Iterable[Selection]) -> list[DateRange]:
@@ -161,8 +167,28 @@ def spans_of(selections: Iterable[Selection]) -> list[DateRange]:
     return [DateRange(day_of_key(min(keys)), day_of_key(max(keys))) for keys in ends.values()]
 
 
-def _pick(values: tuple, positions: list[int]) -> tuple:
-    return tuple(values[position] for position in positions)
+def _select_days(
+    report: Report, period: Period, columns: list[str], combinations: list[tuple], days: list[_Day]
+) -> Iterator[Selection]:
+    """For each combination, the period's days that agree with it where the period is silent."""
+    bit, replaced = report.periods[period], dict(period)
+
+    def unreplaced(values: tuple) -> tuple:
+        return tuple(value for name, value in zip(columns, values) if name not in replaced)
+
+    date_keys = defaultdict(list)
+    for day in days:
+        if day.periods & bit:
+            date_keys[unreplaced(day.values)].append(day.key)
+
+    seen = set()
+    for values in combinations:
+        source = unreplaced(values)
+        cells = {(at, source, _truncate(report, columns, values, at)) for at in report.depths}
+        first_depth = min(depth for depth, *_ in cells - seen)
+        seen |= cells
+        if source in date_keys:
+            yield Selection(values, bit, first_depth, date_keys[source])
 
 
 def _truncate(report: Report, columns: list[str], values: Sequence[Any], depth: int) -> tuple:

@@ -28,7 +28,8 @@ class Between:
 
 def passes(filters: Mapping[str, Any], columns: Iterable[str] | None = None) -> Column:
     """Whether a row passes all ``filters``, or those on the given columns."""
-    tests = [_test(F.col(name), filters[name]) for name in (filters if columns is None else columns)]
+    columns = filters if columns is None else columns
+    tests = [_test(F.col(name), filters[name]) for name in columns]
     return reduce(and_, tests) if tests else F.lit(True)
 
 

@@ -19,7 +19,6 @@ from tallystar.functions.signatures import SIGNATURE, sign_keys
 from tallystar.operators.joins import join_null_safe
 from tallystar.plans.build import Build
 from tallystar.plans.date_cells import DateCells, match_dates
-from tallystar.plans.measures import IsHit, StoreDays
 from tallystar.plans.report import Report, passes
 from tallystar.plans.star import Role, Star
 from tallystar.session import local_table, materialize
@@ -82,11 +81,7 @@ class Routes:
 def route(star: Star, report: Report, build: Build | None) -> Routes:
     """Match a report's cells against a build. Reads the products and the catalog, but no sales."""
     roles = {star.role(column) for column in report.columns}
-    can_hit = (
-        build is not None
-        and roles <= {Role.DATE, Role.PRODUCT, Role.STORE}
-        and any(isinstance(aggregate, (StoreDays, IsHit)) for aggregate in report.aggregates)
-    )
+    can_hit = build is not None and roles <= {Role.DATE, Role.PRODUCT, Role.STORE}
     dates = match_dates(star, report, build.ranges if can_hit else [])
     if not dates.hits:
         return Routes(dates)

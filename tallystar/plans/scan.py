@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.day_masks import day_block, day_mask
@@ -39,14 +39,14 @@ class SalesScan:
         return [one for one in dates.selections if one.period & periods or dates.is_missed(one)]
 
     def rows(self) -> DataFrame:
-        """Partial ``total_<column>`` and ``scanned_days`` by ``depth``, cell and ``periods``."""
+        """The parts of each sum, and ``scanned_days``, by ``depth``, cell and ``periods``."""
         report, rows = self.report, self._sales
         for role in (Role.PRODUCT, Role.TERRITORY, Role.STORE):
             rows = self._apply_dimension(rows, role)
 
         grain = [*report.group_columns, "periods", "first_depth"]
         if self._miss_flags:
-            # Sales that feed no miss lose their store and block, and so collapse before the shuffle.
+            # Sales that feed no miss lose their store and block, and collapse before the shuffle.
             feeds_miss = F.expr(" OR ".join(self._miss_flags))
             rows = rows if self._totals else rows.where(feeds_miss)
             grain += [F.when(feeds_miss, F.col(c)).alias(c) for c in ("counted_store", "day_block")]
@@ -61,9 +61,10 @@ class SalesScan:
         return rows.select("depth", *report.group_columns, "periods", *self._totals, scanned_days)
 
     @cached_property
-    def _totals(self) -> dict[str, str]:
+    def _totals(self) -> dict[str, Column]:
         summed = (one.column for one in self.report.aggregates if isinstance(one, Total))
-        return {f"total_{column}": column for column in summed}
+        sums = map(self.star.exact_sum, dict.fromkeys(summed))
+        return {name: part for one in sums for name, part in one.parts().items()}
 
     @cached_property
     def _miss_flags(self) -> list[str]:
@@ -94,7 +95,7 @@ class SalesScan:
         kept = ["product_key", *star.columns_of(Role.SALE, report.group_columns)]
         kept += [r.key for r in (Role.STORE, Role.TERRITORY) if star.columns_of(r, report.columns)]
         kept += [*dates.columns, "periods", "first_depth"]
-        kept += [F.col(column).alias(total) for total, column in self._totals.items()]
+        kept += [part.alias(name) for name, part in self._totals.items()]
         if self._miss_flags:
             kept += [
                 F.col("store_key").alias("counted_store"),
@@ -123,12 +124,12 @@ class SalesScan:
         return rows.drop(*({role.key, *attributes} - set(report.group_columns)))
 
     def _join(self, rows: DataFrame, role: Role, attributes: list[str]) -> DataFrame:
-        """Broadcast a small dimension. For a large one, combine the rows before they are shuffled."""
+        """Broadcast a small dimension. For a large one, combine the rows before the shuffle."""
         dimension = self.star.dimensions[role]
         table = dimension.select(role.key, *attributes)
         if role is Role.PRODUCT and "product_missed" in self._miss_flags:
-            missed = self.routes.products.missed_products().withColumn("product_missed", F.lit(True))
-            table = table.join(missed, role.key, "left")
+            missed = self.routes.products.missed_products()
+            table = table.join(missed.withColumn("product_missed", F.lit(True)), role.key, "left")
         if fits_broadcast(dimension):
             return rows.join(F.broadcast(table), role.key, role.join)
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar import retail
+from tallystar.analysis.demand import wanted_ranges
 from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.jobs import audit, catalogs, maintenance, model
 from tallystar.jobs.rebuild import Rebuild, rebuild
+from tallystar.operators.calendar import DateRange
 from tallystar.operators.product_updates import apply_updates
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
@@ -105,8 +107,8 @@ def roll_into_new_year(spark: SparkSession, source_dir: str) -> DataFrame:
     year_end = CALENDAR.on(new_year - timedelta(days=1))
     before = rebuild(warehouse, replace(star, calendar=year_end), PRODUCT_SETS)
     after = maintenance.roll_forward(warehouse, star.sales, CALENDAR.on(new_year))
-    earlier = before.version.read("range_catalog").selectExpr("date_range_key", "true AS existed")
-    status = "CASE WHEN stored_rows IS NULL THEN 'dropped' WHEN existed THEN 'kept' ELSE 'built' END"
+    earlier = before.range_catalog.selectExpr("date_range_key", "true AS existed")
+    status = "IF(stored_rows IS NULL, 'dropped', IF(existed, 'kept', 'built'))"
     return earlier.join(after.range_totals(), "date_range_key", "full").selectExpr(
         "date_range_key", f"{status} AS range_status", "coalesce(stored_rows, 0) AS stored_rows"
     )
@@ -140,6 +142,18 @@ def extend_catalog(
     return added.join(counts, "signature_key", "left").select(*SIGNATURE_VALUES, *periods)
 
 
+def extend_ranges(spark: SparkSession, source_dir: str, count: int = 3) -> DataFrame:
+    """Build, add the ranges that the query log misses most, and list every range with its size."""
+    source, warehouse = Source(spark, source_dir), new_warehouse(spark)
+    model.rebuild_from_source(source, warehouse)
+    wanted = wanted_ranges(source.table("report_cells"), CALENDAR)
+    keys = [row.date_range_key for row in wanted.sort("demand_rank", "date_range_key").take(count)]
+    added = {f"Requested-{key}": DateRange.from_key(key) for key in keys}
+    calendar = replace(CALENDAR, extra_ranges=added)
+    build = maintenance.roll_forward(warehouse, source.table("fact_sales"), calendar)
+    return build.range_catalog.drop("all_names").join(build.range_totals(), "date_range_key")
+
+
 def audit_preaggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, and prove every stored total equal to a count on the sales. A difference raises."""
     source = Source(spark, source_dir)

@@ -1,5 +1,6 @@
 """The results of :mod:`tallystar.queries.builds`, stated in DuckDB SQL."""
 
+from tallystar.queries.query_log_sql import WANTED_RANGES
 from tallystar.queries.shared_sql import (
     DAYS,
     FILTERS,
@@ -27,6 +28,10 @@ SELECT store_key, date_range_key, count(*) AS set_count,
        sum(store_day_count)::BIGINT AS store_day_sum
 FROM counts GROUP BY 1, 2"""
 
+_RANGE_SIZES = """
+    count(set_id) AS stored_rows, count(DISTINCT store_key) AS store_count,
+    coalesce(sum(store_day_count), 0)::BIGINT AS store_day_sum"""
+
 PREAGGREGATE = f"""
 WITH {MODEL}, {counts()}
 SELECT store_key, date_range_key, {SIGNATURE}, store_day_count FROM counts JOIN sets USING (set_id)
@@ -48,8 +53,7 @@ WITH {DAYS}, {UPDATED_PRODUCTS}, {product_tables("updated_products")}, {december
 
 RANGE_TOTALS = f"""
 WITH {MODEL}, {counts()}
-SELECT date_range_key, count(set_id) AS stored_rows, count(DISTINCT store_key) AS store_count,
-       coalesce(sum(store_day_count), 0)::BIGINT AS store_day_sum
+SELECT date_range_key, {_RANGE_SIZES}
 FROM ranges LEFT JOIN counts USING (date_range_key) GROUP BY 1"""
 
 LOAD_REPORT = f"""
@@ -117,6 +121,22 @@ sold AS (
     GROUP BY 1)
 SELECT {SIGNATURE}, store_days_ytd, store_days_prior FROM added LEFT JOIN sold USING (set_id)"""
 
+RANGES_WITH_THE_MOST_WANTED = f"""
+WITH {DAYS}, {product_tables()}, {SALES},
+ranges AS (
+    SELECT date_range_key, low, high,
+           IF(low < 20180000, 'Prior', '') || CASE
+               WHEN low % 10000 = 101 THEN 'YTD' WHEN low % 10000 = 1201 THEN 'MTD'
+               WHEN high - low > 100 THEN 'CompletedThreeMonths-Total'
+               ELSE 'CompletedThreeMonths-' || (12 - low // 100 % 100) END AS range_name
+    FROM (WITH {december_ranges(20181217)} SELECT * FROM ranges)
+    UNION ALL (
+        SELECT date_range_key, min_date_key, max_date_key, 'Requested-' || date_range_key
+        FROM ({WANTED_RANGES}) ORDER BY cell_count DESC, date_range_key LIMIT 3)),
+{counts()}
+SELECT date_range_key, low AS min_date_key, high AS max_date_key, range_name, {_RANGE_SIZES}
+FROM ranges LEFT JOIN counts USING (date_range_key) GROUP BY ALL"""
+
 STORE_DAYS_PER_SET_AND_RANGE = f"""
 WITH {MODEL},
 sold AS (

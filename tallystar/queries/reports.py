@@ -108,7 +108,7 @@ def territory_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_days_without_returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Year-to-date measures of the lines that sold something, beside the store days of all lines."""
+    """Year-to-date measures of the lines with a positive quantity, beside all store days."""
     all_lines = Report({"all_store_days": retail.MEASURES["store_days_ytd"]}, ["subcategory_code"])
     sold_lines = Report(
         measures(*SALES_MEASURES), ["subcategory_code"], {**YTD, "order_quantity": Between(low=1)}
@@ -164,7 +164,7 @@ def drill_color_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drill_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measures in total, per year and per month, with stored counts for the months that have them."""
+    """Measures in total, per year and per month, with stored counts where a month has them."""
     wanted = measures(*SALES_MEASURES, "is_hit")
     report = Report(wanted, HIERARCHIES["calendar"], subtotals_from=0, keep_empty=True)
     return routed(spark, source_dir, report)
@@ -209,7 +209,7 @@ def time_direct_against_routed(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def customer_days_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same technique on a star of orders: customers take the role of stores, parts of products."""
+    """The same technique on orders, with customers in the role of stores and parts as products."""
     source = Source(spark, source_dir)
     orders = (
         source.table("orders")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import retail
@@ -13,6 +15,8 @@ from tallystar.session import application_folder, scratch_folder
 from tallystar.sources.folder import Source
 from tallystar.sources.warehouse import Warehouse
 
+_BUILDING = threading.Lock()
+
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the application's shared folder."""
@@ -20,13 +24,14 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def current_build(source: Source) -> Build:
-    """This application's build of a source: made on first use, and again once the source changes."""
+    """This application's build of a source: made on first use, and again after any change."""
     fingerprint = source.fingerprint(*retail.BUILD_TABLES)
     warehouse = Warehouse(source.spark, f"{application_folder(source.spark)}/build-{fingerprint}")
-    try:
-        return Build.latest(warehouse)
-    except NoBuildError:
-        return rebuild_from_source(source, warehouse)
+    with _BUILDING:
+        try:
+            return Build.latest(warehouse)
+        except NoBuildError:
+            return rebuild_from_source(source, warehouse)
 
 
 def direct(spark: SparkSession, source_dir: str, report: Report) -> DataFrame:

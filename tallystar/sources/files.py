@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,12 +24,12 @@ class Location:
         """Whether a file or folder lies at this path."""
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._system.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    def names(self, pattern: str = "*", last: int | None = None) -> list[str]:
+        """The sorted names in this folder that match a glob, or only the ``last`` few of them."""
+        folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        entries = self._system.globStatus(Location(self.spark, f"{folder}/{pattern}")._path) or []
+        positions = range(len(entries))[-last:] if last else range(len(entries))
+        return [entries[position].getPath().getName() for position in positions]
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -49,7 +50,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Create a small text file that appears whole or not at all, and never replace one."""
         folder, _, name = self.path.rpartition("/")
-        unfinished = Location(self.spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
+        unfinished = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._system.create(unfinished._path, False)
         try:
             stream.write(bytearray(text.encode()))

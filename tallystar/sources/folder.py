@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from tallystar.session import in_parallel
 from tallystar.sources.files import Location
@@ -15,10 +18,14 @@ from tallystar.sources.schemas import SOURCE_SCHEMAS, conform
 
 @dataclass(frozen=True)
 class Source:
-    """Reads the tables of one folder with their declared schemas."""
+    """Reads the tables of one folder with their declared schemas.
+
+    ``renames`` gives, per table, the declared name of each column that the files call otherwise.
+    """
 
     spark: SparkSession
     folder: str
+    renames: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -26,22 +33,20 @@ class Source:
 
     def table(self, name: str) -> DataFrame:
         """A table as a batch."""
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        return self._read(self.spark.read, name, self.path(name))
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams a lone file only when it is named by a pattern, hence the braces.
-        return (
-            self.spark.readStream.schema(SOURCE_SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(self.path(f"{{{name}}}"))
-        )
+        return self._read(reader, name, self.path(f"{{{name}}}"))
 
     def verify(self, *names: str) -> None:
         """Fail if a table lacks a declared column, which Parquet would otherwise read as null."""
 
         def check(name: str) -> None:
-            conform(self.spark.read.parquet(self.path(name)), SOURCE_SCHEMAS[name])
+            as_stored = self.spark.read.parquet(self.path(name))
+            conform(as_stored, SOURCE_SCHEMAS[name], self.renames.get(name))
 
         in_parallel(self.spark, *(partial(check, name) for name in names))
 
@@ -50,3 +55,12 @@ class Source:
         tables = [Location(self.spark, self.path(name)) for name in names]
         state = [(table.path, table.size(), table.modified_at()) for table in tables]
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+    def _read(self, reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+        renames = self.renames.get(name)
+        if not renames:
+            return reader.schema(SOURCE_SCHEMAS[name]).parquet(path)
+        stored_as = {declared: stored for stored, declared in renames.items()}
+        declared = StructType.fromDDL(SOURCE_SCHEMAS[name])
+        stored = [StructField(stored_as.get(one.name, one.name), one.dataType) for one in declared]
+        return reader.schema(StructType(stored)).parquet(path).toDF(*declared.names)

@@ -131,7 +131,8 @@ class Draft(Version):
     def save(self, name: str) -> None:
         """Record the work so far, so that a restarted job can continue from it."""
         log = self.root / f"{_UNFINISHED}/{self.number}-{name}"
-        self._write_manifest(log / f"{len(log.names()) + 1:010d}.json")
+        saved_before = len(log.names("*.json"))
+        self._write_manifest(log / f"{saved_before + 1:010d}.json")
 
     def publish(self) -> Version:
         """Make this the version that readers get."""
@@ -148,7 +149,7 @@ class Draft(Version):
         rows.write.parquet(target.path, partitionBy=partition_by)
         if partition_by is None:
             return [folder]
-        return [f"{folder}/{entry}" for entry in target.names() if "=" in entry]
+        return [f"{folder}/{entry}" for entry in target.names("*=*")]
 
     def _write_manifest(self, target: Location) -> None:
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
@@ -200,8 +201,7 @@ class Warehouse:
 
 
 def _manifests(log: Location, last: int) -> list[Location]:
-    names = [name for name in log.names() if name.endswith(".json")]
-    return [log / name for name in names[-last:]]
+    return [log / name for name in log.names("*.json", last)]
 
 
 def _read_manifest(manifest: Location) -> dict[str, Any]:

@@ -134,8 +134,8 @@ def maintain_yoy(
     countries = star.stores.select("store_key", "country")
 
     def per_day(side: str) -> Column:
-        amount, days = (F.expr(f"sum(IF({side}, {name}, NULL))") for name in ("amount", "store_days"))
-        return safe_divide(amount, days)
+        amount = F.expr(f"sum(amount) FILTER (WHERE {side})")
+        return safe_divide(amount, F.expr(f"sum(store_days) FILTER (WHERE {side})"))
 
     now, before = per_day("is_ytd"), per_day("NOT is_ytd")
     measures = (

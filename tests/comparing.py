@@ -22,7 +22,7 @@ def run_sql(source_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns, types and rows in any order. Only doubles may differ, in the last digits."""
+    """The same columns, types and rows in any order. Doubles may differ in the last digits."""
     actual, expected = _sorted(actual), _sorted(expected)
     assert _shape(actual) == _shape(expected)
     assert actual.num_rows == expected.num_rows

@@ -42,7 +42,7 @@ def write_source(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """Every source table, with nulls, repeats, unlisted references and extreme keys."""
+    """Every source table, with nulls, repeats, and unlisted and extreme keys."""
     chance = random.Random(seed)
     pick = chance.choice
     product_keys = [*range(-2, 30), 377, 4635, 2**31, LARGEST - 1, LARGEST, SMALLEST]
@@ -65,7 +65,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     for update_id in range(30):
         key, is_deleted = pick([*product_keys[10:], 500, 501]), chance.random() < 0.3
         changed_at = datetime(2018, 12, pick([18, 19, 20]))
-        updates.append((update_id, key, changed_at, is_deleted, *(() if is_deleted else attributes(key))))
+        new_row = () if is_deleted else attributes(key)
+        updates.append((update_id, key, changed_at, is_deleted, *new_row))
     updates += updates[::5]
     chance.shuffle(updates)
 
@@ -134,7 +135,8 @@ def _sales(chance: random.Random, stores: list[int], products: list[int]) -> lis
     amounts = [None, "0", "-0.004", "0.005", "-12.345", "19.99", "1234567.8951"]
     rows = []
     for _ in range(900):
-        day = pick(days) if chance.random() < 0.7 else date(2017, 1, 1) + timedelta(pick(range(730)))
+        is_on_edge = chance.random() < 0.7
+        day = pick(days) if is_on_edge else date(2017, 1, 1) + timedelta(pick(range(730)))
         delay = timedelta(days=pick([0, 0, 1, 2, 400]), hours=pick([0, 23]))
         amount = pick(amounts)
         rows.append(
@@ -164,7 +166,8 @@ def _cells(chance: random.Random, product_keys: list[int]) -> list[tuple]:
     weekdays = [*[None] * 10, [], [None], [1, 7], [7, 1, 1, None, 0, 8], [2], [*range(1, 8)]]
 
     def some(values: list, share: float) -> list | None:
-        return chance.choices(values, k=pick([0, 1, 1, 1, 2, 3])) if chance.random() < share else None
+        is_filtered = chance.random() < share
+        return chance.choices(values, k=pick([0, 1, 1, 1, 2, 3])) if is_filtered else None
 
     rows = []
     for _ in range(200):

@@ -33,7 +33,7 @@ def early_build(star, warehouse) -> Build:
     return rebuild(warehouse, early, PRODUCT_SETS)
 
 
-def test_rebuild_replaces_the_earlier_build_and_repeats_its_keys(star, build, warehouse, early_build):
+def test_rebuild_replaces_the_last_and_repeats_its_keys(star, build, warehouse, early_build):
     early_rows = early_build.counts().toArrow()
     shuffled = replace(star, products=star.products.repartition(3))
     again = rebuild(warehouse, shuffled, PRODUCT_SETS)
@@ -64,6 +64,11 @@ def test_repeated_catalog_key_stops_a_build(star, warehouse):
         catalogs.stage_signature_catalog(warehouse.latest().draft(), sets)
 
 
+def test_reporting_day_beyond_the_calendar_stops_a_build(warehouse):
+    with pytest.raises(ValueError, match="extend the calendar"):
+        catalogs.stage_range_catalog(warehouse.latest().draft(), CALENDAR.on(date(2019, 1, 1)))
+
+
 def test_extra_range_is_counted_and_hit(star, warehouse):
     days = DateRange(date(2016, 11, 15), date(2017, 2, 28))
     custom = replace(star, calendar=replace(CALENDAR, extra_ranges={"Winter": days}))
@@ -105,7 +110,7 @@ def test_merge_equals_a_full_build_and_a_second_merge_changes_nothing(
     assert warehouse.latest().number == merged.version.number
 
 
-def test_merge_after_a_partial_refresh_still_equals_a_full_build(star, build, warehouse, early_build):
+def test_merge_after_a_partial_refresh_equals_a_full_build(star, build, warehouse, early_build):
     maintenance.refresh_ranges(warehouse, star.sales, ["CompletedThreeMonths-Total", "PriorYTD"])
     maintenance.merge_sales(warehouse, star.sales.where(~loaded_before(IS_EARLY)))
     assert_same_rows(Build.latest(warehouse).counts(), build.counts())
@@ -118,7 +123,7 @@ def test_rolling_forward_keeps_renamed_ranges(star, build, warehouse):
     month = before.named_ranges()["MTD"]
     assert after.named_ranges()["CompletedThreeMonths-1"] == month
     assert folders(after, month) == folders(before, month) != []
-    assert after.as_of == CALENDAR.as_of and set(after.ranges) == set(CALENDAR.ranges())
+    assert after.calendar == CALENDAR and set(after.ranges) == set(CALENDAR.ranges())
     assert_same_rows(after.counts(), build.counts())
 
 
@@ -174,6 +179,6 @@ def test_reports_share_a_build_until_their_source_changes(spark, tmp_path):
     tables = odd_tables()
     source = Source(spark, write_source(tmp_path, tables))
     first = current_build(source)
-    assert current_build(source).version.paths("preaggregate") == first.version.paths("preaggregate")
+    assert current_build(source).version.tables == first.version.tables
     write_source(tmp_path, tables | {"fact_sales": []})
     assert not first.counts().isEmpty() and current_build(source).counts().isEmpty()

@@ -17,10 +17,12 @@ def run(odd_dir, warehouse):
 
 def test_build_maintain_audit_and_report(run, spark, star, warehouse, tmp_path, capsys):
     run("rebuild", "--as-of", "2018-12-16")
-    run("roll-forward", "--as-of", "2018-12-17")
-    run("update-sets", "--groupings", '{"ProductLine": "product_line"}')
+    run("roll-forward", "--as-of", "2018-12-17", "--add-range", "Q1", "2016-01-01", "2016-03-31")
+    run("update-sets", "--add-grouping", "ProductLine", "product_line")
     run("audit")
+    run("rebuild")
     assert "ProductLine" in Build.latest(warehouse).definition.groupings
+    assert Build.latest(warehouse).named_ranges()["Q1"].key == 20160331091
 
     output = str(tmp_path / "report")
     filters = '{"ytd_flag": true, "store_key": {"low": 0}}'

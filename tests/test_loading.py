@@ -7,6 +7,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar import Source, answer
 from tallystar.jobs import loading, model, star_schema
@@ -38,6 +39,15 @@ def test_missing_column_fails_a_load(spark, warehouse, tmp_path, job):
     assert warehouse.latest().number == 0
 
 
+def test_source_columns_can_be_renamed_and_widened(spark, tmp_path):
+    source = Source(spark, str(tmp_path), renames={"categories": {"Id": "category_key"}})
+    stored = spark.sql("SELECT 'Garden' AS category_name, 1 AS category_code, 11 AS Id, 0 AS extra")
+    stored.write.parquet(source.path("categories"))
+    source.verify("categories")
+    assert source.table("categories").dtypes[0] == ("category_key", "bigint")
+    assert source.table("categories").collect() == [(11, 1, "Garden")]
+
+
 def test_repeated_dimension_key_publishes_nothing(spark, warehouse, tmp_path):
     rows = odd_tables()
     source = Source(spark, write_source(tmp_path, rows | {"stores": rows["stores"] * 2}))
@@ -57,7 +67,7 @@ def test_deliveries_are_appended_once_and_compact_without_change(star, warehouse
     files: set[str] = set()
     for remainder in (0, 1, 1, 2):
         delivery = star.sales.where(f"pmod(date_key, 3) = {remainder}")
-        stored = loading.append_delivery(warehouse, delivery, f"load {remainder}").read("fact_sales")
+        stored = loading.append_delivery(warehouse, delivery, str(remainder)).read("fact_sales")
         assert files <= set(stored.inputFiles())
         files = set(stored.inputFiles())
     assert len(files) == 3
@@ -72,11 +82,12 @@ def test_deliveries_are_appended_once_and_compact_without_change(star, warehouse
 def test_distributed_files_hold_consecutive_stores(spark, sample_dir, warehouse):
     sales = Source(spark, sample_dir).table("fact_sales")
     stored = loading.distribute_by_store(warehouse, sales, file_bytes=30_000)
-    files = stored.selectExpr("_metadata.file_name", "store_key", "store_key AS last_store")
-    per_file = files.groupBy("file_name").agg({"store_key": "min", "last_store": "max", "*": "count"})
-    spans = sorted((row["min(store_key)"], row["max(last_store)"]) for row in per_file.collect())
-    assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
-    assert max(row["count(1)"] for row in per_file.collect()) < sales.where("store_key = 7").count()
+    per_file = stored.groupBy("_metadata.file_name").agg(
+        *map(F.expr, ("min(store_key) AS low", "max(store_key) AS high", "count(*) AS rows"))
+    )
+    files = per_file.orderBy("low", "high").collect()
+    assert all(earlier.high <= later.low for earlier, later in zip(files, files[1:]))
+    assert max(file.rows for file in files) < sales.where("store_key = 7").count()
 
 
 def test_key_statistics_are_exact_but_for_the_estimate(spark, any_dir):
@@ -87,7 +98,8 @@ def test_key_statistics_are_exact_but_for_the_estimate(spark, any_dir):
 def test_statistics_lapse_when_rows_are_added(star, warehouse):
     loading.store_with_statistics(warehouse, star.sales)
     assert warehouse.latest().tables["fact_sales"].statistics["store_key"]["null_count"] == 0
-    assert not loading.append_delivery(warehouse, star.sales, "more").tables["fact_sales"].statistics
+    appended = loading.append_delivery(warehouse, star.sales, "more")
+    assert not appended.tables["fact_sales"].statistics
 
 
 def test_table_that_owns_its_files_is_never_dropped(spark, tmp_path):
@@ -99,7 +111,8 @@ def test_table_that_owns_its_files_is_never_dropped(spark, tmp_path):
 
 def test_applying_the_change_feed_twice_equals_once(source, warehouse):
     warehouse.publish_table("products", source.table("products"))
-    once, twice = (loading.upsert_products(warehouse, source.table("product_updates")) for _ in "12")
+    updates = source.table("product_updates")
+    once, twice = (loading.upsert_products(warehouse, updates) for _ in range(2))
     assert_same_rows(once, twice)
 
 

@@ -72,6 +72,7 @@ STATED_IN_SQL = {
     builds.roll_into_new_year: builds_sql.RANGES_OVER_NEW_YEAR,
     builds.refresh_changed_sets: builds_sql.STORE_TOTALS_OF_UPDATED_PRODUCTS,
     builds.extend_catalog: builds_sql.SETS_OF_FURTHER_GROUPINGS,
+    builds.extend_ranges: builds_sql.RANGES_WITH_THE_MOST_WANTED,
     builds.audit_preaggregate: builds_sql.STORE_DAYS_PER_SET_AND_RANGE,
     web_shop.store_dimension: web_shop_sql.STORE_DIMENSION,
     web_shop.expand_fact: web_shop_sql.EXPANDED_SALES,

@@ -26,8 +26,10 @@ def test_counting_popular_values_once_changes_no_answer(source, star, build, pop
 def test_hits_come_from_the_stored_counts_and_misses_do_not(spark, source, star, build):
     without_counts = build.version.draft()
     clear_counts(without_counts)
-    answers = dict(answer_cells(star, source.table("report_cells"), Build(without_counts)).collect())
-    hits = {r.cell_id for r in query_log.has_preaggregate(spark, source.folder).collect() if r.is_hit}
+    cells = source.table("report_cells")
+    answers = dict(answer_cells(star, cells, Build(without_counts)).collect())
+    verdicts = query_log.has_preaggregate(spark, source.folder).collect()
+    hits = {cell.cell_id for cell in verdicts if cell.is_hit}
     exact = dict(zip(*run_sql(source.folder, query_log_sql.CELL_STORE_DAYS).to_pydict().values()))
     assert any(exact[cell] for cell in hits)
     assert answers == exact | dict.fromkeys(hits)

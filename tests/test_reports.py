@@ -144,7 +144,7 @@ def test_all_periods_and_levels_share_one_narrow_scan_of_the_sales(star, build):
 def test_hit_flag_alone_lists_every_cell_without_reading_sales(star, build):
     rows = answer(star, Report({"hit": IsHit()}, ["color", "ytd_flag"]), build)
     colors = {row.color for row in star.products.collect()}
-    assert set(rows.collect()) == {(color, flag, flag) for color in colors for flag in (True, False)}
+    assert set(rows.collect()) == {(color, ytd, ytd) for color in colors for ytd in (True, False)}
     assert "fact_sales" not in plan_of(rows)
 
 

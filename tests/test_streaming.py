@@ -79,7 +79,8 @@ def test_growth_by_country_adds_no_amount_twice(deliver, star, odd_dir, warehous
 
 def test_older_product_update_never_undoes_a_newer_one(deliver, source, warehouse):
     def start(rows):
-        return catalog.maintain_signatures(rows, source.table("products"), WATCHED_GROUPS, warehouse)
+        products = source.table("products")
+        return catalog.maintain_signatures(rows, products, WATCHED_GROUPS, warehouse)
 
     deliver("product_updates", start)
     result = warehouse.latest().read(catalog.GROUP_SIGNATURES).select(*GROUP, *SIGNATURE_VALUES)
