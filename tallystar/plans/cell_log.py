@@ -33,42 +33,49 @@ def answer_cells(
 ) -> DataFrame:
     """The exact ``store_day_count`` of every ``cell_id``; null where no sale passes its filters."""
     question = ("filter_id", *DAY_SELECTION, "store_country", "territory_group")
-    described = cell_selections.describe_cells(cells, star.calendar, build.ranges).withColumn(
-        "question_id", content_id(*question)
+    described = cell_selections.describe_cells(cells, star.calendar, build.ranges).select(
+        "cell_id",
+        content_id(*question).alias("question_id"),
+        *question,
+        *PRODUCT_FILTER,
+        "date_range_key",
     )
-    asked = described.select("question_id", *question, *PRODUCT_FILTER, "date_range_key").distinct()
+    described = materialize(described, "cells")
     matches = cell_selections.match_filters(described, star.products, build.catalog)
     questions = materialize(
-        cell_selections.with_product_set(asked, matches)
-        .where("key_count IS NOT NULL")
-        .select(*asked.columns, "signature_key", cell_selections.miss_reason().alias("reason")),
+        cell_selections.with_product_set(described.drop("cell_id").distinct(), matches)
+        .where("first_day IS NOT NULL AND key_count IS NOT NULL")
+        .withColumn("is_hit", cell_selections.miss_reason().isNull()),
         "questions",
     )
-    hits = questions.where("reason IS NULL")
-    misses = questions.where("reason IS NOT NULL AND first_day IS NOT NULL")
-    counts = stack(_count_hits(star, hits, build), _count_misses(star, misses, popular_from))
-    answered = lookup(described.select("cell_id", "question_id"), counts, "question_id", "left")
-    return answered.select("cell_id", "store_day_count")
+    counts = in_parallel(
+        star.spark,
+        lambda: _count_hits(star, questions.where("is_hit"), build),
+        lambda: _count_misses(star, questions.where("NOT is_hit"), popular_from),
+    )
+    asked = described.select("cell_id", "question_id")
+    return lookup(asked, stack(*counts), "question_id", "left").select("cell_id", "store_day_count")
 
 
 def _count_hits(star: Star, hits: DataFrame, build: Build) -> DataFrame:
+    """Add the stored counts up over all stores, and by country for the sets asked for that way."""
     keys = ["date_range_key", "signature_key"]
     total = F.sum("store_day_count").alias("store_day_count")
     stored = build.count_parts()
 
-    sets_by_country = hits.where("store_country IS NOT NULL").select("signature_key").distinct()
+    by_country = hits.where("store_country IS NOT NULL").select("signature_key").distinct()
+    located = lookup(stored, materialize(by_country, "sets"), "signature_key", "left_semi")
     countries = star.stores.selectExpr("store_key", "country AS store_country").dropna()
-    located = lookup(
-        lookup(stored, sets_by_country, "signature_key", "left_semi"), countries, "store_key"
-    )
     totals = stack(
-        stored.groupBy(*keys).agg(total), located.groupBy(*keys, "store_country").agg(total)
+        stored.groupBy(*keys).agg(total),
+        lookup(located, countries, "store_key").groupBy(*keys, "store_country").agg(total),
     )
     answered = join_null_safe(hits, totals, [*keys, "store_country"], "inner")
     return answered.select("question_id", "store_day_count")
 
 
 def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame:
+    """Count each distinct *task*, one part of a question's products on its days, and add them."""
     (first_day, last_day), popular = in_parallel(
         star.spark,
         misses.selectExpr("min(first_day)", "max(last_day)").first,
@@ -103,6 +110,7 @@ def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame
 
 
 def _popular_anchors(misses: DataFrame, popular_from: int) -> list[str]:
+    """The values that many different filters list together with others."""
     listed = (
         misses.where("size(anchor_values) > 1")
         .selectExpr("filter_id", "anchor_level", "explode(anchor_values) AS value")
