@@ -65,7 +65,7 @@ def _from_preaggregate(star: Star, report: Report, routes: Routes, build: Build)
 
 def _all_cells(star: Star, report: Report, routes: Routes) -> DataFrame:
     """One row without values for every cell that the dimensions hold, sold or not."""
-    dates = routes.dates.cell_table().drop("hit_periods")
+    dates = routes.dates.heading_table().drop("hit_periods")
     roles = {star.role(column) for column in report.group_columns} - {Role.DATE}
     if not roles:
         return dates

@@ -7,10 +7,10 @@ it before the sales are opened lets their scan be limited to the days needed, or
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +24,14 @@ from tallystar.plans.star import Role, Star
 from tallystar.session import local_table
 
 
-class _Day(NamedTuple):
-    """A calendar day: the periods it lies in, whether the report's own filters pass it, and its
-    values in the grouped date columns."""
-
-    key: int
-    periods: int
-    is_shown: bool
-    values: tuple
-
-
 class Selection(NamedTuple):
-    """The days that one period selects for one combination of the grouped date columns.
+    """The days that one period selects for one *heading*.
 
-    A period that replaces a grouped column selects the same days for several combinations.
-    ``first_depth`` is the coarsest depth at which this one is not a repeat of another.
+    A heading is the values of the grouped date columns, followed by the depth they are shown at.
     """
 
-    values: tuple
+    heading: tuple
     period: int
-    first_depth: int
     date_keys: list[int]
 
 
@@ -54,7 +42,7 @@ class DateCells:
     spark: SparkSession
     report: Report
     schema: StructType
-    combinations: list[tuple]
+    headings: list[tuple]
     selections: list[Selection]
     ranges: Sequence[DateRange]
 
@@ -64,75 +52,65 @@ class DateCells:
         return self.schema.names
 
     @cached_property
-    def hits(self) -> dict[tuple[int, tuple, int], DateRange]:
-        """By depth, column values and period: the stored range with exactly the same days."""
-        days: dict[tuple[int, tuple, int], list[int]] = defaultdict(list)
+    def hits(self) -> dict[tuple[tuple, int], DateRange]:
+        """By heading and period: the stored range with exactly the same days."""
         routed = self.report.period_bits(StoreDays) | self.report.period_bits(IsHit)
-        for selection in self.selections:
-            if selection.period & routed:
-                for cell in self._cells_of(selection):
-                    days[cell] += selection.date_keys
         stored = {(*span.bounds, span.days): span for span in self.ranges}
-        shapes = {cell: (min(keys), max(keys), len(keys)) for cell, keys in days.items()}
-        return {cell: stored[shape] for cell, shape in shapes.items() if shape in stored}
+        return {
+            (heading, period): stored[shape]
+            for heading, period, keys in self.selections
+            if period & routed and (shape := (min(keys), max(keys), len(keys))) in stored
+        }
 
     def is_missed(self, selection: Selection) -> bool:
-        """Whether store days are wanted for these days at a depth that has no stored range."""
+        """Whether store days are wanted for these days and no stored range equals them."""
         is_counted = selection.period & self.report.period_bits(StoreDays)
-        return bool(is_counted) and any(c not in self.hits for c in self._cells_of(selection))
+        return bool(is_counted) and (selection.heading, selection.period) not in self.hits
 
     def hit_table(self) -> DataFrame:
-        """One row per hit: the date columns, ``depth``, ``periods`` and ``date_range_key``."""
-        rows = [
-            (*values, depth, period, span.key)
-            for (depth, values, period), span in self.hits.items()
-        ]
-        return self._table(rows, "depth INT, periods BIGINT, date_range_key BIGINT")
-
-    def cell_table(self) -> DataFrame:
-        """Every combination at every ``depth``, with the ``hit_periods`` that have a range."""
-        hit_periods = {
-            (*_truncate(self.report, self.columns, values, depth), depth): 0
-            for values in self.combinations
-            for depth in self.report.depths
-        }
-        for depth, values, period in self.hits:
-            hit_periods[(*values, depth)] |= period
-        rows = [(*cell, periods) for cell, periods in hit_periods.items()]
-        return self._table(rows, "depth INT, hit_periods BIGINT")
-
-    def day_table(self, selections: Iterable[Selection]) -> DataFrame:
-        """The days of ``selections``, to join to the sales on ``sale_day``.
-
-        A day in several periods is still one row, with the bits of all of them in ``periods``.
+        """One row per hit: its heading, its bit in ``periods`` and its ``date_range_key``."""
+        rows = [(*heading, period, span.key) for (heading, period), span in self.hits.items()]
+        return self._with_headings(rows, "periods BIGINT, date_range_key BIGINT")
+
+    def heading_table(self) -> DataFrame:
+        """Every heading, with the ``hit_periods`` in which it has a stored range."""
+        hit_periods = dict.fromkeys(self.headings, 0)
+        for heading, period in self.hits:
+            hit_periods[heading] |= period
+        rows = [(*heading, periods) for heading, periods in hit_periods.items()]
+        return self._with_headings(rows, "hit_periods BIGINT")
+
+    def day_classes(self, selections: Iterable[Selection]) -> tuple[DataFrame, DataFrame]:
+        """Number the groups of days that lie in exactly the same ``selections``.
+
+        The first table gives each ``date_key`` its ``day_class`` and tells if it is ``day_missed``.
+        The second lists the headings and ``periods`` of each class. Sales can thus be reduced by
+        class before they are repeated for every depth and period that they belong to.
         """
-        periods: dict[tuple, int] = defaultdict(int)
-        missed: dict[tuple, bool] = defaultdict(bool)
+        lies_in, missed = defaultdict(list), set()
         for selection in selections:
-            is_missed = self.is_missed(selection)
             for key in selection.date_keys:
-                day = (*selection.values, key, selection.first_depth)
-                periods[day] |= selection.period
-                missed[day] |= is_missed
-        rows = [(*day, bits, missed[day]) for day, bits in periods.items()]
-        labels = "sale_day INT, first_depth INT, periods BIGINT, day_missed BOOLEAN"
-        return self._table(rows, labels)
-
-    def _cells_of(self, selection: Selection) -> Iterator[tuple[int, tuple, int]]:
-        for depth in range(selection.first_depth, self.report.depths.stop):
-            values = _truncate(self.report, self.columns, selection.values, depth)
-            yield depth, values, selection.period
-
-    def _table(self, rows: list[tuple], labels: str) -> DataFrame:
-        """A broadcast table. Labels with one value are literals, which the optimizer folds away."""
-        fields = [*self.schema, *StructType.fromDDL(labels)]
-        constants = {
-            field.name: F.lit(values[0]).cast(field.dataType)
-            for field, values in zip(fields, zip(*rows))
-            if field.name in ("periods", "first_depth", "day_missed") and len(set(values)) == 1
-        }
-        table = local_table(self.spark, rows, StructType(fields))
-        return F.broadcast(table.withColumns(constants))
+                lies_in[key].append((selection.heading, selection.period))
+            if self.is_missed(selection):
+                missed.update(selection.date_keys)
+
+        classes: dict[tuple, int] = {}
+        days = [
+            (key, classes.setdefault(tuple(places), len(classes)), key in missed)
+            for key, places in lies_in.items()
+        ]
+        periods: dict[tuple, int] = defaultdict(int)
+        for places, number in classes.items():
+            for heading, period in places:
+                periods[(*heading, number)] |= period
+
+        by_day = local_table(self.spark, days, "date_key INT, day_class INT, day_missed BOOLEAN")
+        by_class = [(*row, bits) for row, bits in periods.items()]
+        return F.broadcast(by_day), self._with_headings(by_class, "day_class INT, periods BIGINT")
+
+    def _with_headings(self, rows: list[tuple], further_columns: str) -> DataFrame:
+        schema = StructType([*self.schema, *StructType.fromDDL(f"depth INT, {further_columns}")])
+        return F.broadcast(local_table(self.spark, rows, schema))
 
 
 def match_dates(star: Star, report: Report, ranges: Sequence[DateRange]) -> DateCells:
@@ -146,17 +124,32 @@ def match_dates(star: Star, report: Report, ranges: Sequence[DateRange]) -> Date
         for period, bit in report.periods.items()
     )
     calendar = star.calendar.dimension(star.spark)
-    rows = calendar.select("date_key", in_periods, passes(outer), *columns).collect()
-    days = [_Day(key, periods, is_shown, tuple(values)) for key, periods, is_shown, *values in rows]
-
-    combinations = list(dict.fromkeys(day.values for day in days if day.is_shown or not columns))
-    selections = [
-        selection
-        for period in report.periods
-        for selection in _select_days(report, period, columns, combinations, days)
-    ]
+    days = calendar.select("date_key", in_periods, passes(outer), *columns).collect()
+
+    def only(kept: set[str], values: Sequence) -> tuple:
+        return tuple(value if name in kept else None for name, value in zip(columns, values))
+
+    headings, selections = [], []
+    for depth in report.depths:
+        grouped = {name for name in columns if report.group_columns[name] <= depth}
+        shown = dict.fromkeys(
+            only(grouped, values) for _, _, is_shown, *values in days if is_shown or not grouped
+        )
+        headings += [(*values, depth) for values in shown]
+        for period, bit in report.periods.items():
+            # A heading narrows a period only by the columns that the period does not filter.
+            narrowing = grouped - dict(period).keys()
+            date_keys = defaultdict(list)
+            for key, periods, _, *values in days:
+                if periods & bit:
+                    date_keys[only(narrowing, values)].append(key)
+            selections += [
+                Selection((*values, depth), bit, keys)
+                for values in shown
+                if (keys := date_keys.get(only(narrowing, values)))
+            ]
     schema = StructType([calendar.schema[name] for name in columns])
-    return DateCells(star.spark, report, schema, combinations, selections, ranges)
+    return DateCells(star.spark, report, schema, headings, selections, ranges)
 
 
 def spans_of(selections: Iterable[Selection]) -> list[DateRange]:
@@ -165,32 +158,3 @@ def spans_of(selections: Iterable[Selection]) -> list[DateRange]:
     for selection in selections:
         ends[selection.period] += [min(selection.date_keys), max(selection.date_keys)]
     return [DateRange(day_of_key(min(keys)), day_of_key(max(keys))) for keys in ends.values()]
-
-
-def _select_days(
-    report: Report, period: Period, columns: list[str], combinations: list[tuple], days: list[_Day]
-) -> Iterator[Selection]:
-    """For each combination, the period's days that agree with it where the period is silent."""
-    bit, replaced = report.periods[period], dict(period)
-
-    def unreplaced(values: tuple) -> tuple:
-        return tuple(value for name, value in zip(columns, values) if name not in replaced)
-
-    date_keys = defaultdict(list)
-    for day in days:
-        if day.periods & bit:
-            date_keys[unreplaced(day.values)].append(day.key)
-
-    seen = set()
-    for values in combinations:
-        source = unreplaced(values)
-        cells = {(at, source, _truncate(report, columns, values, at)) for at in report.depths}
-        first_depth = min(depth for depth, *_ in cells - seen)
-        seen |= cells
-        if source in date_keys:
-            yield Selection(values, bit, first_depth, date_keys[source])
-
-
-def _truncate(report: Report, columns: list[str], values: Sequence[Any], depth: int) -> tuple:
-    depths = report.group_columns
-    return tuple(value if depths[name] <= depth else None for name, value in zip(columns, values))

@@ -115,14 +115,9 @@ class Report:
         """The bits of the periods in which an aggregate of this kind is asked for."""
         return sum({self.periods[one.period] for one in self.aggregates if isinstance(one, kind)})
 
-    def at_every_depth(self, rows: DataFrame, first_depth: Column | None = None) -> DataFrame:
+    def at_every_depth(self, rows: DataFrame) -> DataFrame:
         """Repeat rows for each reported ``depth``, with the group columns below it set to null."""
-        deepest = F.lit(self.depths[-1])
-        if len(self.depths) == 1:
-            return rows.withColumn("depth", deepest)
-        first = F.lit(self.depths[0]) if first_depth is None else first_depth
-        repeated = rows.withColumn("depth", F.explode(F.sequence(first, deepest)))
-        return self.blank_below_depth(repeated)
+        return self.blank_below_depth(rows.withColumn("depth", F.explode(F.lit([*self.depths]))))
 
     def blank_below_depth(self, rows: DataFrame) -> DataFrame:
         """Set the group columns that lie below each row's ``depth`` to null."""

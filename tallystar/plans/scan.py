@@ -18,7 +18,7 @@ from tallystar.plans.report import Report, passes
 from tallystar.plans.routing import Routes
 from tallystar.plans.star import Role, Star
 
-_CALENDAR_LABELS = ("periods", "first_depth", "day_missed", "day_block")
+_CALENDAR_LABELS = ("day_class", "day_missed", "day_block")
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class SalesScan:
         for role in (Role.PRODUCT, Role.TERRITORY, Role.STORE):
             rows = self._apply_dimension(rows, role)
 
-        grain = [*report.group_columns, "periods", "first_depth"]
+        grain = [name for name in report.group_columns if name in rows.columns] + ["day_class"]
         if self._miss_flags:
             # Sales that feed no miss lose their store and block, and collapse before the shuffle.
             feeds_miss = F.expr(" OR ".join(self._miss_flags))
@@ -52,7 +52,8 @@ class SalesScan:
             grain += [F.when(feeds_miss, F.col(c)).alias(c) for c in ("counted_store", "day_block")]
         rows = self._combine(rows.select(*grain, *self._values))
 
-        rows = report.at_every_depth(rows, F.col("first_depth")).drop("first_depth")
+        _, headings = self._day_classes
+        rows = report.blank_below_depth(rows.join(headings, "day_class")).drop("day_class")
         if not self._miss_flags:
             return rows
         if len(report.depths) > 1 and not self._days_add_up:
@@ -88,26 +89,29 @@ class SalesScan:
         merged = (name for name, depth in self.report.group_columns.items() if depth > top)
         return {self.star.role(name) for name in merged} <= {Role.DATE, Role.STORE}
 
+    @cached_property
+    def _day_classes(self) -> tuple[DataFrame, DataFrame]:
+        return self.routes.dates.day_classes(self.selections)
+
     @cached_property
     def _sales(self) -> DataFrame:
-        """The needed columns of the sales of the selected days, labelled with their periods."""
-        star, report, dates = self.star, self.report, self.routes.dates
-        kept = ["product_key", *star.columns_of(Role.SALE, report.group_columns)]
+        """The needed columns of the sales of the selected days, with the class of their day."""
+        star, report = self.star, self.report
+        days, _ = self._day_classes
+        kept = ["day_class", "product_key", *star.columns_of(Role.SALE, report.group_columns)]
         kept += [r.key for r in (Role.STORE, Role.TERRITORY) if star.columns_of(r, report.columns)]
-        kept += [*dates.columns, "periods", "first_depth"]
         kept += [part.alias(name) for name, part in self._totals.items()]
         if self._miss_flags:
             kept += [
                 F.col("store_key").alias("counted_store"),
-                day_block("sale_day").alias("day_block"),
-                day_mask("sale_day").alias("day_mask"),
+                day_block().alias("day_block"),
+                day_mask().alias("day_mask"),
                 "day_missed",
             ]
         return (
             star.sales.where(between_ranges(spans_of(self.selections)))
             .where(passes(report.filters, star.columns_of(Role.SALE, report.filters)))
-            .withColumnRenamed("date_key", "sale_day")
-            .join(dates.day_table(self.selections), "sale_day")
+            .join(days, "date_key")
             .select(*kept)
         )
 
@@ -133,7 +137,7 @@ class SalesScan:
         if fits_broadcast(dimension):
             return rows.join(F.broadcast(table), role.key, role.join)
 
-        labels = {*self._values, *self.routes.dates.columns, *_CALENDAR_LABELS}
+        labels = {*self._values, *_CALENDAR_LABELS}
         if set(rows.columns) - labels == {role.key}:
             # The calendar limits the combined rows of any one key, so none can dominate.
             return self._combine(rows).join(table, role.key, role.join)

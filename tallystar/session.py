@@ -17,11 +17,19 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A report of hits is a few very short jobs, so building and compiling their plans is much of its
+# time. The last two settings cut both.
+_DEFAULTS = {
+    "spark.app.name": "tallystar",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and sizing come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.app.name": "tallystar", "spark.ui.enabled": "false"}
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def application_folder(spark: SparkSession) -> str:

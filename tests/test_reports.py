@@ -96,6 +96,17 @@ def test_exactly_the_hits_come_from_the_stored_counts(
     assert Counter(unmarked) == Counter(expected)
 
 
+@pytest.mark.parametrize("by", [["date_key"], ["calendar_year", "ytd_flag"]])
+def test_subtotal_keeps_the_days_of_a_period_that_no_finer_row_shows(star, build, brute_force, by):
+    wanted = {
+        "ytd": StoreDays().during(**YTD),
+        "september": Total("extended_amount").during(calendar_year=2018, ytd_flag=True),
+    }
+    report = Report(wanted, by, {"ytd_flag": False, "month_number": 9}, subtotals_from=0)
+    rows = answer(star, report, build).collect()
+    assert rows and Counter(map(tuple, rows)) == Counter(brute_force.answer(report))
+
+
 def test_one_missing_inner_day_is_a_miss(star, build):
     filters = {**YTD, "date_key": F.col("date_key") != 20180615}
     assert not answer(star, Report({"hit": IsHit()}, [], filters), build).first().hit
