@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tallystar import retail
+from tallystar.functions.formats import render
 from tallystar.jobs import audit, catalogs, loading, maintenance, model, star_schema
 from tallystar.operators.calendar import Calendar, DateRange
 from tallystar.operators.product_sets import SetDefinition
@@ -53,7 +54,8 @@ class Run:
         measures, depth = retail.measures(*self.options.measures), self.options.subtotals_from
         report = Report(measures, self.options.by, filters, depth, ordered=True)
         build = None if self.options.direct else Build.latest(self.warehouse)
-        return answer(retail.open_star(self.source, report.columns, self.calendar), report, build)
+        rows = answer(retail.open_star(self.source, report.columns, self.calendar), report, build)
+        return render(rows, retail.FORMATS) if self.options.formatted else rows
 
     def build_and_report(self) -> DataFrame:
         """Rebuild, then publish every measure per category and subcategory."""
@@ -187,6 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--filters", type=json.loads, default={}, help="JSON object by column")
     report.add_argument("--subtotals-from", type=int, metavar="DEPTH")
     report.add_argument("--direct", action="store_true", help="count on the sales only")
+    report.add_argument("--formatted", action="store_true", help="give values as display text")
     command(Run.build_and_report)
     command(Run.answer_cells)
     command(Run.build_catalogs)

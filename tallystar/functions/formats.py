@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,3 +44,14 @@ def percentage(numerator: Column, denominator: Column) -> Column:
     sign = F.when((numerator < 0) != (denominator < 0), -1).otherwise(1)
     percent = (hundredths * sign / 100).cast("decimal(34,2)")
     return F.concat(percent.cast("string"), F.lit("%"))
+
+
+def fraction(value: Column) -> Column:
+    """A number that is a ratio already, as a percentage."""
+    return percentage(value.cast("decimal(28,12)"), F.lit(1))
+
+
+def render(rows: DataFrame, formats: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Turn each column that has a format into its display text."""
+    texts = {name: formats[name](F.col(name)) for name in rows.columns if name in formats}
+    return rows.withColumns(texts)

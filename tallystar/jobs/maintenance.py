@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallystar.functions.signatures import SIGNATURE
 from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
 from tallystar.jobs.rebuild import clear_counts, drop_counts, stage_counts
-from tallystar.operators.calendar import Calendar, DateRange, date_keys_of
+from tallystar.operators.calendar import Calendar, DateRange, date_keys_of, ranges_of
 from tallystar.operators.day_tables import merge_days, restrict_days, touched_ranges, unseen_days
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, stack
 from tallystar.operators.preaggregate import count_changes, preaggregate, product_days
 from tallystar.operators.product_sets import SetDefinition, sets_of
 from tallystar.plans.build import Build
@@ -30,25 +30,32 @@ def refresh_ranges(warehouse: Warehouse, sales: DataFrame, range_names: Sequence
     named = build.named_ranges()
     if unknown := [name for name in range_names if name not in named]:
         raise ValueError(f"unknown ranges {unknown}; the catalog has {sorted(named)}")
+    ranges = sorted({named[name] for name in range_names})
     draft = build.version.draft()
-    _recount(draft, sales, sorted({named[name] for name in range_names}))
+    stage_counts(draft, ranges, _stage_days(draft, sales, build.ranges, read_again=ranges))
+
+    overlapping = {other for other in build.ranges if any((other & one).days for one in ranges)}
+    lagging = overlapping.union(build.lagging_ranges).difference(ranges)
+    draft.properties["lagging_ranges"] = sorted(days.key for days in lagging)
     return Build(draft.publish())
 
 
 def roll_forward(warehouse: Warehouse, sales: DataFrame, calendar: Calendar) -> Build:
-    """Move to the calendar's reporting day, counting only the ranges whose days are new.
+    """Move to the calendar's ranges, counting only those that are new.
 
-    A range is identified by its days, so one that merely changes its name is kept.
+    A range is identified by its days, so one that merely changes its name is kept. The sales are
+    read only for days that no range held before: from one reporting day to the next, two.
     """
-    build = Build.latest(warehouse)
-    before, after = set(build.ranges), set(calendar.ranges())
+    build, ranges = Build.latest(warehouse), calendar.ranges()
     draft = build.version.draft()
-    drop_counts(draft, sorted(before - after))
-    in_parallel(
+    drop_counts(draft, [days for days in build.ranges if days not in ranges])
+    unknown = ranges_of(date_keys_of(ranges) - date_keys_of(build.ranges))
+    days_sold, _ = in_parallel(
         draft.spark,
+        lambda: _stage_days(draft, sales, ranges, read_again=unknown),
         lambda: stage_range_catalog(draft, calendar),
-        lambda: _recount(draft, sales, sorted(after - before)),
     )
+    stage_counts(draft, [days for days in ranges if days not in build.ranges], days_sold)
     return Build(draft.publish())
 
 
@@ -112,18 +119,13 @@ def update_sets(
     return Build(draft.publish())
 
 
-def _recount(draft: Draft, sales: DataFrame, ranges: Sequence[DateRange]) -> None:
-    """Read the days of ``ranges`` from the sales again, and count those ranges."""
-    if not ranges:
-        return
-    staged = Build(draft)
-    others = [days for days in staged.ranges if days not in ranges]
-    kept = restrict_days(staged.product_days, date_keys_of(others) - date_keys_of(ranges))
-    days = product_days(sales, ranges).unionByName(kept)
-    stage_counts(draft, ranges, draft.write("product_days", days, MODEL_SCHEMAS["product_days"]))
-    overlapping = [other for other in others if any((other & one).days for one in ranges)]
-    lagging = {one.key for one in (*staged.lagging_ranges, *overlapping)}
-    draft.properties["lagging_ranges"] = sorted(lagging)
+def _stage_days(
+    draft: Draft, sales: DataFrame, ranges: Sequence[DateRange], read_again: Sequence[DateRange]
+) -> DataFrame:
+    """Rewrite the product days of ``ranges``: some from the sales, the rest as they are stored."""
+    kept = date_keys_of(ranges) - date_keys_of(read_again)
+    days = stack(restrict_days(draft.read("product_days"), kept), product_days(sales, read_again))
+    return draft.write("product_days", merge_days(days), MODEL_SCHEMAS["product_days"])
 
 
 def _fold_changes(draft: Draft) -> None:

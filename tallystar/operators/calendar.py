@@ -231,6 +231,11 @@ def date_keys_of(ranges: Iterable[DateRange]) -> set[int]:
     return {key for days in merge_ranges(ranges) for key in days.date_keys()}
 
 
+def ranges_of(date_keys: Iterable[int]) -> list[DateRange]:
+    """The fewest ranges that hold exactly the given days."""
+    return merge_ranges(DateRange(day, day) for day in map(day_of_key, date_keys))
+
+
 def between_ranges(ranges: Iterable[DateRange], key: str = "date_key") -> Column:
     """Whether a key lies between the ends of any range, in a form that reaches the file scan."""
     bounds = [days.bounds for days in merge_ranges(ranges)]

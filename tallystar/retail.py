@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallystar.functions import formats
 from tallystar.functions.arithmetic import blank_subtract, relative_change, safe_divide
 from tallystar.operators.calendar import Calendar
 from tallystar.operators.dimensions import product_dimension
@@ -67,6 +68,21 @@ MEASURES: dict[str, Measure] = {
     "is_hit": IsHit(),
 }
 
+FORMATS = {
+    "sales_quantity": formats.whole_number,
+    "sales_amount": formats.currency,
+    "store_day_count": formats.whole_number,
+    "amount_per_store_day": formats.currency,
+    "store_days_ytd": formats.whole_number,
+    "store_days_prior": formats.whole_number,
+    "per_day_ytd": formats.currency,
+    "per_day_prior": formats.currency,
+    "yoy_delta": formats.currency,
+    "yoy_change": formats.fraction,
+    "is_hit": formats.true_or_false,
+    "full_date": formats.short_date,
+}
+
 SALES_MEASURES = ("sales_quantity", "sales_amount", "store_day_count", "amount_per_store_day")
 YOY_MEASURES = ("per_day_ytd", "per_day_prior", "yoy_delta", "yoy_change")
 

@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A report of hits is a few very short jobs, so building and compiling their plans is much of its
-# time. The last two settings cut both.
 _DEFAULTS = {
     "spark.app.name": "tallystar",
     "spark.ui.enabled": "false",
+    # Write all range partitions side by side, instead of sorting the rows by range first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A report of hits is a few very short jobs, so building and compiling plans is much of it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

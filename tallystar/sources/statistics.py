@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallystar.session import local_table, overridden
+from tallystar.sources.files import Location
 from tallystar.sources.warehouse import Draft, Version
 
 # The figures kept per column, and what Spark's DESCRIBE calls them.
@@ -30,7 +31,8 @@ def register_table(spark: SparkSession, sql_name: str, path: str, schema: str) -
         if spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
             raise ValueError(f"{sql_name} exists and is not an external table")
         spark.sql(f"DROP TABLE {sql_name}")
-    spark.catalog.createTable(sql_name, path, "parquet", StructType.fromDDL(schema))
+    uri = Location(spark, path).uri()
+    spark.catalog.createTable(sql_name, uri, "parquet", StructType.fromDDL(schema))
 
 
 def analyze_keys(draft: Draft, name: str, keys: Sequence[str]) -> None:

@@ -116,10 +116,11 @@ def test_merge_after_a_partial_refresh_equals_a_full_build(star, build, warehous
     assert_same_rows(Build.latest(warehouse).counts(), build.counts())
 
 
-def test_rolling_forward_keeps_renamed_ranges(star, build, warehouse):
+def test_rolling_forward_keeps_renamed_ranges_and_needs_only_new_days(star, build, warehouse):
     november = replace(star, calendar=CALENDAR.on(date(2018, 11, 30)))
     before = rebuild(warehouse, november, PRODUCT_SETS)
-    after = maintenance.roll_forward(warehouse, star.sales, CALENDAR)
+    new_days_only = star.sales.where("date_key % 10000 > 1200")
+    after = maintenance.roll_forward(warehouse, new_days_only, CALENDAR)
     month = before.named_ranges()["MTD"]
     assert after.named_ranges()["CompletedThreeMonths-1"] == month
     assert folders(after, month) == folders(before, month) != []

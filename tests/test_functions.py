@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallystar import DateRange
+from tallystar import DateRange, retail
 from tallystar.functions import arithmetic, dates, day_masks, formats, keys, signatures
 from tallystar.functions.sums import ExactSum
 from tallystar.operators import day_tables
@@ -137,3 +137,13 @@ def test_percentage_is_exact_at_and_near_a_tie(evaluate):
     rows = [(Decimal(numerator), Decimal(denominator)) for numerator, denominator in texts]
     column = formats.percentage(F.col("a"), F.col("b"))
     assert evaluate("a DECIMAL(38,4), b DECIMAL(38,4)", rows, column) == list(texts.values())
+
+
+def test_report_is_rendered_with_the_format_of_each_measure(spark):
+    schema = "color STRING, store_day_count BIGINT, yoy_delta DOUBLE, yoy_change DOUBLE"
+    rows = local_table(spark, [("Red", 12345, -1234.5, -0.12345), (None, None, 0.0, 2.0)], schema)
+    assert formats.render(rows, retail.FORMATS).collect() == [
+        ("Red", "12,345", "($1,234.50)", "-12.35%"),
+        (None, None, "$0.00", "200.00%"),
+    ]
+    assert retail.MEASURES.keys() <= retail.FORMATS.keys()
