@@ -1,6 +1,6 @@
 """Distinct counts estimated with HyperLogLog sketches, for cuts that no exact count is stored for.
 
-A sketch has a fixed size and merges with others, so what is shuffled does not grow with the sales.
+A sketch has a fixed size and merges with others, so tasks exchange sketches instead of store days.
 """
 
 from __future__ import annotations
@@ -13,17 +13,26 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import key_date
 from tallystar.operators.calendar import DateRange, Segments, between_ranges
 from tallystar.operators.joins import lookup
+from tallystar.operators.layout import fits_broadcast
 from tallystar.operators.product_sets import SetDefinition, group_members
 from tallystar.plans.star import Star
+from tallystar.session import materialize, overridden
 
 # A sketch has 2 ** 14 registers, for a standard error of about 0.8%.
 PRECISION = 14
 
+# Spark sorts a task's rows once it holds more than 128 sketches, which is slower than counting
+# exactly. This many take at most 64 MB.
+_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
+# With more sketches per sale than this, removing repeated sales first is worth a shuffle.
+_FEW_SKETCHES = 8
+
 
 def estimate_store_days(star: Star, by: Sequence[str]) -> DataFrame:
     """Per combination of any attributes, the exact ``sale_rows`` and a ``store_day_estimate``."""
     estimate = F.hll_sketch_estimate(_sketch(F.xxhash64("store_key", "date_key")))
-    return (
+    return _computed(
         star.sales_with(*dict.fromkeys([*by, "store_key", "date_key"]))
         .groupBy(*by)
         .agg(F.count("*").alias("sale_rows"), estimate.alias("store_day_estimate"))
@@ -82,7 +91,7 @@ def rolling_active_stores(star: Star, by: str, weeks: int = 4) -> DataFrame:
         .agg(_sketch(F.col("store_key")).alias("sketch"))
         .withColumn("as_of", key_date())
     )
-    return (
+    return _computed(
         widen(widen(daily, copies=7, days_apart=1), copies=weeks, days_apart=7)
         .where(F.col("as_of") <= star.calendar.last)
         .select(by, "as_of", F.hll_sketch_estimate("sketch").alias("active_store_estimate"))
@@ -106,8 +115,9 @@ def estimate_stored_rows(
         star.sales.where(between_ranges(ranges))
         .join(F.broadcast(segments.by_day(star.spark)), "date_key")
         .select("segment", "store_key", "product_key")
-        .distinct()
     )
+    if len(groups) > _FEW_SKETCHES or not fits_broadcast(star.products):
+        sold = sold.distinct()
     sketches = [_sketch(group.bitwiseXOR(F.xxhash64("store_key"))) for group in groups]
     per_segment = (
         lookup(sold, star.products, "product_key", like=star.sales)
@@ -136,6 +146,11 @@ def size_candidates(star: Star, definition: SetDefinition) -> DataFrame:
     )
 
 
+def _computed(estimates: DataFrame) -> DataFrame:
+    with overridden(estimates.sparkSession, _SKETCHES_PER_TASK):
+        return materialize(estimates, "estimates")
+
+
 def _sketch(value: Column) -> Column:
     return F.hll_sketch_agg(value, PRECISION)
 

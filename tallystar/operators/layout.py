@@ -5,6 +5,7 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -41,11 +42,13 @@ def cluster_by(rows: DataFrame, *columns: str, file_bytes: int = TARGET_FILE_BYT
     """Arrange rows in sorted, evenly sized partitions, each one range of ``columns``.
 
     Rows with the same first column end up together. Unlike with hashing, a value too large for
-    one partition spreads over adjacent ones, divided by the further columns.
+    one partition spreads over adjacent ones, divided by the further columns and, where rows are
+    equal in all of them, by the partition that they came from.
     """
     size = source_bytes(rows)
     count = [] if size is None else [file_count(size, file_bytes)]
-    return rows.repartitionByRange(*count, *columns).sortWithinPartitions(*columns)
+    ranged = rows.repartitionByRange(*count, *columns, F.spark_partition_id())
+    return ranged.sortWithinPartitions(*columns)
 
 
 def _sql_settings(spark: SparkSession):

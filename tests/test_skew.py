@@ -51,3 +51,9 @@ def test_clustering_splits_the_hot_key_and_keeps_the_others_together(skewed):
     pieces = dict(placed.collect())
     assert pieces.pop(7) > 2
     assert max(pieces.values()) <= 2
+
+
+def test_clustering_splits_a_mass_of_equal_rows(spark):
+    copies = spark.range(0, ROWS, 1, 16).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+    sizes = partition_sizes(cluster_by(copies, "key", file_bytes=15_000))
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 6
