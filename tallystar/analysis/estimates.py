@@ -105,29 +105,31 @@ def estimate_stored_rows(
 
     That is the number of pre-aggregate rows they would take before equal sets are merged.
     """
-    segments, group_types = Segments.of(ranges), definition.group_types()
-    groups = [
-        F.expr(f"IF({passes}, xxhash64(({value}) IS NULL, {value}), NULL)")
-        for value in definition.groupings.values()
-        for passes in definition.filters.values()
-    ]
+    segments = Segments.of(ranges)
     sold = (
         star.sales.where(between_ranges(ranges))
         .join(F.broadcast(segments.by_day(star.spark)), "date_key")
         .select("segment", "store_key", "product_key")
     )
-    if len(groups) > _FEW_SKETCHES or not fits_broadcast(star.products):
+    if len(definition.groupings) > _FEW_SKETCHES or not fits_broadcast(star.products):
         sold = sold.distinct()
-    sketches = [_sketch(group.bitwiseXOR(F.xxhash64("store_key"))) for group in groups]
+
+    # A sale enters one sketch per grouping, which is then shared by every filter that it passes.
+    sketches = [
+        _sketch(F.expr(f"xxhash64(store_key, ({value}) IS NULL, {value})"))
+        for value in definition.groupings.values()
+    ]
     per_segment = (
         lookup(sold, star.products, "product_key", like=star.sales)
-        .groupBy("segment")
-        .agg(F.map_from_arrays(F.lit(group_types), F.array(*sketches)).alias("sketches"))
-        .select("segment", F.explode("sketches").alias("group_type", "sketch"))
+        .groupBy("segment", definition.passed_suffixes().alias("suffixes"))
+        .agg(F.map_from_arrays(F.lit([*definition.groupings]), F.array(*sketches)).alias("by_name"))
+        .selectExpr("segment", "suffixes", "explode(by_name) AS (name, sketch)")
+        .withColumn("suffix", F.explode("suffixes"))
+        .selectExpr("segment", "concat(name, suffix) AS group_type", "sketch")
     )
-    return (
+    return _computed(
         segments.by_range(star.spark)
-        .withColumn("group_type", F.explode(F.lit(group_types)))
+        .withColumn("group_type", F.explode(F.lit(definition.group_types())))
         .join(per_segment, ["segment", "group_type"], "left")
         .groupBy("group_type", "date_range_key")
         .agg(_union_estimate("sketch").alias("row_estimate"))

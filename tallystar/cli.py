@@ -88,7 +88,7 @@ class Run:
     def merge(self) -> None:
         """Merge the sales loaded since some moment into the pre-aggregate."""
         late = self._sales().where(~audit.loaded_before(self.options.loaded_since))
-        maintenance.merge_sales(self.warehouse, late)
+        maintenance.merge_sales(self.warehouse, late, self.options.fold_every)
 
     def stale_ranges(self) -> DataFrame:
         """Show which ranges the sales loaded since some moment put out of date."""
@@ -196,8 +196,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(Run.count_range).add_argument("range_name")
     command(Run.refresh).add_argument("range_names", nargs="+")
     command(Run.roll_forward)
-    for run in (Run.merge, Run.stale_ranges):
-        command(run).add_argument("loaded_since", type=datetime.fromisoformat)
+    merge = command(Run.merge)
+    merge.add_argument("--fold-every", type=int, default=1, help="merges per rewrite of the counts")
+    for one in (merge, command(Run.stale_ranges)):
+        one.add_argument("loaded_since", type=datetime.fromisoformat)
     for run in (Run.update_sets, Run.audit, Run.load_sales, Run.process_model, Run.build_star):
         command(run)
     stream = command(Run.stream)

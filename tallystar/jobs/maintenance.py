@@ -16,9 +16,15 @@ from tallystar.jobs.rebuild import clear_counts, drop_counts, stage_counts
 from tallystar.operators.calendar import Calendar, DateRange, date_keys_of, ranges_of
 from tallystar.operators.day_tables import merge_days, restrict_days, touched_ranges, unseen_days
 from tallystar.operators.joins import lookup, stack
-from tallystar.operators.preaggregate import count_changes, preaggregate, product_days
+from tallystar.operators.preaggregate import (
+    COUNT_KEY,
+    count_increments,
+    preaggregate,
+    product_days,
+    with_previous_counts,
+)
 from tallystar.operators.product_sets import SetDefinition, sets_of
-from tallystar.plans.build import Build
+from tallystar.plans.build import COUNT_TABLES, Build
 from tallystar.session import cached, in_parallel, materialize
 from tallystar.sources.schemas import MODEL_SCHEMAS
 from tallystar.sources.warehouse import Draft, Warehouse
@@ -71,20 +77,20 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame, fold_every: int = 1) ->
     with cached(product_days(sales, build.ranges)) as incoming:
         unseen = draft.append("product_days", unseen_days(incoming, build.product_days))
     touched = touched_ranges(unseen, build.ranges)
-    changes = draft.read("count_changes", partitions=[])
-    if not touched and not build.lagging_ranges:
-        return changes
 
     # Increments are relative to the known product days, so ranges that lag behind catch up first.
     stage_counts(draft, build.lagging_ranges, build.product_days)
+    previous = Build(draft).count_parts(touched)
+    increments = draft.read("increments", partitions=[])
     if touched:
-        rises = count_changes(unseen, build.product_days, build.bridge, touched)
-        changes = draft.append("count_changes", rises)
-    merges_since_fold = len(draft.tables["product_days"].folders) - 1
-    if merges_since_fold >= fold_every:
-        _fold_changes(draft)
-    draft.publish()
-    return changes
+        is_first_load = not any(draft.paths(name) for name in COUNT_TABLES)
+        rises = count_increments(unseen, build.product_days, build.bridge, touched)
+        increments = draft.append("preaggregate" if is_first_load else "increments", rises)
+        if len(draft.tables["increments"].writes) >= fold_every:
+            _fold_increments(draft)
+    if touched or build.lagging_ranges:
+        draft.publish()
+    return with_previous_counts(increments, previous)
 
 
 def update_sets(
@@ -128,16 +134,16 @@ def _stage_days(
     return draft.write("product_days", merge_days(days), MODEL_SCHEMAS["product_days"])
 
 
-def _fold_changes(draft: Draft) -> None:
+def _fold_increments(draft: Draft) -> None:
     """Rewrite the partitions that have increments, and the product days, in one piece each."""
     staged = Build(draft)
-    increments = draft.tables["count_changes"]
+    increments = draft.tables["increments"]
     changed = [days for days in staged.ranges if increments.folders_of([days.key])]
     counts, days = staged.counts(changed), merge_days(staged.product_days)
-    for name in ("preaggregate", "count_changes"):
+    for name in COUNT_TABLES:
         draft.drop_partitions(name, [one.key for one in changed])
     in_parallel(
         draft.spark,
-        lambda: draft.append("preaggregate", counts),
+        lambda: draft.append("preaggregate", counts.sortWithinPartitions(*COUNT_KEY)),
         lambda: draft.write("product_days", days, MODEL_SCHEMAS["product_days"]),
     )

@@ -13,7 +13,7 @@ from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
 from tallystar.operators.calendar import DateRange
 from tallystar.operators.preaggregate import preaggregate, product_days
 from tallystar.operators.product_sets import SetDefinition
-from tallystar.plans.build import Build
+from tallystar.plans.build import COUNT_TABLES, Build
 from tallystar.plans.star import Star
 from tallystar.session import in_parallel
 from tallystar.sources.schemas import MODEL_SCHEMAS
@@ -34,15 +34,15 @@ def stage_inputs(draft: Draft, star: Star, definition: SetDefinition) -> None:
 
 
 def clear_counts(draft: Draft) -> None:
-    """Declare an empty pre-aggregate, with one partition per range and no pending changes."""
-    for name in ("preaggregate", "count_changes"):
-        draft.create(name, MODEL_SCHEMAS[name], partition_by="date_range_key")
+    """Declare an empty pre-aggregate, with one partition per range and no increments."""
+    for name in COUNT_TABLES:
+        draft.create(name, MODEL_SCHEMAS["preaggregate"], partition_by="date_range_key")
 
 
 def drop_counts(draft: Draft, ranges: Sequence[DateRange]) -> None:
     """Take some ranges out of the pre-aggregate."""
     keys = {days.key for days in ranges}
-    for name in ("preaggregate", "count_changes"):
+    for name in COUNT_TABLES:
         draft.drop_partitions(name, keys)
     for name in ("counted_ranges", "lagging_ranges"):
         draft.properties[name] = sorted(set(draft.properties[name]) - keys)

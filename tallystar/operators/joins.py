@@ -48,8 +48,8 @@ def salted_join(
     return salted_rows.join(salted_table, [key, "salt"], how).drop("salt")
 
 
-def flag_listed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add ``is_listed``: whether ``table``, in which the key is unique, has the row's key.
+def flag_listed(rows: DataFrame, table: DataFrame, key: str, flag: str = "is_listed") -> DataFrame:
+    """Add a ``flag``: whether ``table``, in which the key is unique, has the row's key.
 
     Even if the table is huge, the keys that it lacks tend to be few. They are found from the key
     column alone and looked up instead, which spares ``rows`` a shuffle.
@@ -61,7 +61,7 @@ def flag_listed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         keys = materialize(rows.select(key).distinct().join(table, key, "left_anti"), "unlisted")
         is_listed = f"is_found IS NULL AND {key} IS NOT NULL"
     found = lookup(rows, keys.selectExpr(key, "true AS is_found"), key, "left")
-    return found.selectExpr(*rows.columns, f"{is_listed} AS is_listed")
+    return found.selectExpr(*rows.columns, f"{is_listed} AS {flag}")
 
 
 def only_listed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

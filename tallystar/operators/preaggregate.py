@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.day_masks import count_days_among, masks_of, merge_blocks, spread_blocks
 from tallystar.operators.calendar import DateRange, date_keys_of, within
 from tallystar.operators.day_tables import gather_days
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, stack
 
 COUNT_KEY = ("date_range_key", "signature_key", "store_key")
 
@@ -34,23 +34,40 @@ def preaggregate(days: DataFrame, bridge: DataFrame, ranges: Sequence[DateRange]
     return counts.where("store_day_count > 0")
 
 
-def count_changes(
+def count_increments(
     unseen: DataFrame, known: DataFrame, bridge: DataFrame, ranges: Sequence[DateRange]
 ) -> DataFrame:
-    """The counts that rise when ``unseen`` product days join the ``known`` ones, and by how much.
+    """By how much each ``store_day_count`` rises when ``unseen`` product days join ``known`` ones.
 
-    A product's new day adds nothing to a set that another member already sold on that day, so
-    the known days of the affected stores take part. Other stores are not counted again.
+    A product's new day adds nothing to a set if another member already sold at that store on that
+    day. Only known days of that kind take part, so the work follows the size of the new load.
     """
-    affected = lookup(known, unseen.select("store_key").distinct(), "store_key", "left_semi")
-    days = affected.withColumn("known_mask", F.col("day_mask")).unionByName(
-        unseen.withColumn("known_mask", F.lit(0).cast("bigint"))
+    store_block = F.struct("store_key", "day_block").alias("store_block")
+    new_days = unseen.groupBy(store_block).agg(F.bit_or("day_mask").alias("new_days"))
+    same_days = (
+        lookup(known.select("*", store_block), new_days, "store_block")
+        .withColumn("known_mask", F.expr("day_mask & new_days"))
+        .where("known_mask <> 0")
+        .withColumn("day_mask", F.col("known_mask"))
     )
-    counts = {"known_mask": "previous_count", "day_mask": "merged_count"}
+    days = stack(same_days, unseen.selectExpr("*", "0L AS known_mask"))
     return (
-        _count_per_range(days, bridge, ranges, counts)
-        .select(*COUNT_KEY, "previous_count", F.expr("merged_count - previous_count AS added_days"))
-        .where("added_days > 0")
+        _count_per_range(days, bridge, ranges, {"known_mask": "before", "day_mask": "after"})
+        .selectExpr(*COUNT_KEY, "after - before AS store_day_count")
+        .where("store_day_count > 0")
+    )
+
+
+def with_previous_counts(increments: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per store, set and range with increments: its ``previous_count`` and its ``added_days``."""
+    previous = counts.join(increments, list(COUNT_KEY), "left_semi")
+    parts = stack(
+        previous.withColumnRenamed("store_day_count", "previous_count"),
+        increments.withColumnRenamed("store_day_count", "added_days"),
+    )
+    return parts.groupBy(*COUNT_KEY).agg(
+        F.expr("coalesce(sum(previous_count), 0) AS previous_count"),
+        F.expr("sum(added_days) AS added_days"),
     )
 
 

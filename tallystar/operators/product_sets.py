@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.signatures import SIGNATURE, sign_keys
@@ -44,6 +44,10 @@ class SetDefinition:
         """The name of every grouping under every filter."""
         return [name + suffix for name in self.groupings for suffix in self.filters]
 
+    def passed_suffixes(self) -> Column:
+        """For a product, an array with each filter's suffix if it passes and null if not."""
+        return F.array(*(F.when(F.expr(test), suffix) for suffix, test in self.filters.items()))
+
 
 def group_members(products: DataFrame, definition: SetDefinition) -> DataFrame:
     """One row per group and member product, from one pass over the products."""
@@ -51,9 +55,8 @@ def group_members(products: DataFrame, definition: SetDefinition) -> DataFrame:
         F.struct(F.lit(name).alias("grouping"), F.expr(f"CAST({value} AS STRING) AS group_value"))
         for name, value in definition.groupings.items()
     ]
-    suffixes = [F.when(F.expr(passes), suffix) for suffix, passes in definition.filters.items()]
     return (
-        products.withColumn("suffix", F.explode(F.array(*suffixes)))
+        products.withColumn("suffix", F.explode(definition.passed_suffixes()))
         .where("suffix IS NOT NULL")
         .select("product_key", "suffix", F.inline(F.array(*groups)))
         .select(F.concat("grouping", "suffix").alias("group_type"), "group_value", "product_key")

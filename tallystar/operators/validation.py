@@ -65,25 +65,21 @@ def orphans(
     stores: DataFrame,
     territories: DataFrame,
 ) -> DataFrame:
-    """Per relationship, the keys of the sales that find no dimension row, with rows and money.
-
-    The sales are read once and totalled per key, so only those totals meet the dimensions.
-    """
+    """Per relationship, the keys of the sales that find no dimension row, with rows and money."""
     dimensions = {"product": products, "store": stores, "territory": territories}
+    flagged = sales.withColumn("has_date", calendar.contains())
+    for name, table in dimensions.items():
+        flagged = flag_listed(flagged, table, f"{name}_key", f"has_{name}")
 
-    def link(name: str) -> list:
-        key = F.col(f"{name}_key").cast("bigint")
-        return [F.lit(name).alias("relationship"), key.alias("orphan_key")]
-
-    links = F.array(*(F.struct(*link(name)) for name in (*dimensions, "date")))
-    totals = (
-        sales.select(F.inline(links), "extended_amount", calendar.contains().alias("is_day"))
-        .where("relationship <> 'date' OR is_day IS NOT TRUE")
+    names = ("date", *dimensions)
+    links = ", ".join(f"'{name}', CAST({name}_key AS BIGINT), has_{name}" for name in names)
+    return (
+        flagged.where(" OR ".join(f"has_{name} IS NOT TRUE" for name in names))
+        .selectExpr("*", f"stack({len(names)}, {links}) AS (relationship, orphan_key, is_listed)")
+        .where("is_listed IS NOT TRUE")
         .groupBy("relationship", "orphan_key")
         .agg(
             F.count("*").alias("row_count"),
             F.sum("extended_amount").cast("decimal(38,4)").alias("sales_amount"),
         )
     )
-    listed = [table.select(*link(name)) for name, table in dimensions.items()]
-    return totals.join(stack(*listed), ["relationship", "orphan_key"], "left_anti")

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.operators.calendar import Calendar, DateRange
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, stack
 from tallystar.operators.preaggregate import COUNT_KEY
 from tallystar.operators.product_sets import SetDefinition
 from tallystar.sources.warehouse import Version, Warehouse
 
+# The stored counts, and what merged sales have added to them since they were last rewritten.
+COUNT_TABLES = ("preaggregate", "increments")
+
 
 class NoBuildError(RuntimeError):
     """No complete build has been published at a location."""
@@ -86,9 +89,9 @@ class Build(Catalogs):
         return [DateRange.from_key(key) for key in self.version.properties["lagging_ranges"]]
 
     @property
-    def has_pending_changes(self) -> bool:
+    def has_increments(self) -> bool:
         """Whether merged sales have left increments beside the stored counts."""
-        return bool(self.version.tables["count_changes"].folders)
+        return bool(self.version.tables["increments"].folders)
 
     @cached_property
     def product_days(self) -> DataFrame:
@@ -96,40 +99,23 @@ class Build(Catalogs):
         return self.version.read("product_days")
 
     def count_parts(self, ranges: Iterable[DateRange] | None = None) -> DataFrame:
-        """Stored counts and the increments not yet folded into them, for callers that add up.
-
-        Exactly one part of each store, set and range has ``is_first`` set.
-        """
+        """Stored counts and the increments not yet folded into them, for callers that add up."""
         keys = None if ranges is None else [days.key for days in ranges]
-        stored = self.version.read("preaggregate", keys).selectExpr("*", "true AS is_first")
-        if not self.has_pending_changes:
-            return stored
-        increments = self.version.read("count_changes", keys).selectExpr(
-            *COUNT_KEY, "added_days AS store_day_count", "previous_count = 0 AS is_first"
-        )
-        return stored.unionByName(increments)
+        names = COUNT_TABLES if self.has_increments else ["preaggregate"]
+        return stack(*(self.version.read(name, keys) for name in names))
 
     def counts(self, ranges: Iterable[DateRange] | None = None) -> DataFrame:
         """The pre-aggregate: one row per store, set and range with sales."""
-        keys = None if ranges is None else [days.key for days in ranges]
-        stored = self.version.read("preaggregate", keys)
-        if not self.has_pending_changes:
-            return stored
-        latest = F.expr("max(previous_count + added_days) AS store_day_count")
-        changed = self.version.read("count_changes", keys).groupBy(*COUNT_KEY).agg(latest)
-        unchanged = stored.join(changed, list(COUNT_KEY), "left_anti")
-        return unchanged.unionByName(changed).select(*stored.columns)
+        parts = self.count_parts(ranges)
+        if not self.has_increments:
+            return parts
+        total = F.sum("store_day_count").alias("store_day_count")
+        return parts.groupBy(*COUNT_KEY).agg(total).select(*parts.columns)
 
     def store_totals(self) -> DataFrame:
         """Per store and range, the number of sets sold and the sum of their counts."""
-        return (
-            self.count_parts()
-            .groupBy("store_key", "date_range_key")
-            .agg(
-                F.expr("count_if(is_first) AS set_count"),
-                F.expr("sum(store_day_count) AS store_day_sum"),
-            )
-        )
+        totals = F.count("*").alias("set_count"), F.sum("store_day_count").alias("store_day_sum")
+        return self.counts().groupBy("store_key", "date_range_key").agg(*totals)
 
     def range_totals(self) -> DataFrame:
         """Per range, its stored rows, its stores and the sum of its counts; all 0 without sales."""

@@ -76,9 +76,6 @@ MODEL_SCHEMAS = {
     "product_days": "store_key BIGINT, product_key BIGINT, day_block INT, day_mask BIGINT",
     "preaggregate": """
         store_key BIGINT, signature_key BIGINT, store_day_count BIGINT, date_range_key BIGINT""",
-    "count_changes": """
-        store_key BIGINT, signature_key BIGINT, previous_count BIGINT, added_days BIGINT,
-        date_range_key BIGINT""",
 }
 
 

@@ -38,6 +38,11 @@ class Table:
     folders: list[str] = field(default_factory=list)
     statistics: dict[str, dict[str, int | None]] = field(default_factory=dict)
 
+    @property
+    def writes(self) -> set[str]:
+        """The folders of the separate writes that this table is made of."""
+        return {"/".join(folder.split("/")[:2]) for folder in self.folders}
+
     def folders_of(self, partitions: Iterable[Any]) -> list[str]:
         """The folders that hold the given partition values."""
         endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
@@ -182,17 +187,12 @@ class Warehouse:
             raise ValueError("at least the latest version must be kept")
         kept = self._last_versions(keep_versions)
         newest = kept[-1].number if kept else 0
-        used = {
-            tuple(folder.split("/")[:2])
-            for version in kept
-            for table in version.tables.values()
-            for folder in table.folders
-        }
+        used = {write for one in kept for table in one.tables.values() for write in table.writes}
         return [
             f"{self.root.path}/{name}/{write}"
             for name in sorted({name for version in kept for name in version.tables})
             for write in (self.root / name).names()
-            if (name, write) not in used and int(write.partition("-")[0]) <= newest
+            if f"{name}/{write}" not in used and int(write.partition("-")[0]) <= newest
         ]
 
     def _last_versions(self, count: int) -> list[Version]:

@@ -168,6 +168,6 @@ def maintain_yoy(
 def _remember(draft: Draft, name: str, incoming: DataFrame, fold_every: int) -> DataFrame:
     """Append to a stored day table the incoming days that it lacks, and return those."""
     unseen = draft.append(name, unseen_days(incoming, draft.read(name)))
-    if len(draft.paths(name)) > fold_every:
+    if len(draft.tables[name].writes) > fold_every:
         draft.write(name, merge_days(draft.read(name)))
     return unseen

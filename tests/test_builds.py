@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -101,7 +102,7 @@ def test_merge_equals_a_full_build_and_a_second_merge_changes_nothing(
     late = star.sales.where(~loaded_before(IS_EARLY))
     assert not maintenance.merge_sales(warehouse, late, fold_every).isEmpty()
     merged = Build.latest(warehouse)
-    assert merged.has_pending_changes == (fold_every > 1)
+    assert merged.has_increments == (fold_every > 1)
     assert_same_rows(merged.counts(), build.counts())
     report = Report(retail.measures("store_days_ytd"), ["color", "country"])
     assert_same_rows(answer(star, report, merged), answer(star, report))
@@ -153,6 +154,24 @@ def test_product_change_keeps_the_keys_of_unchanged_sets(star, warehouse, early_
     audit(after, star.sales)
 
 
+@pytest.mark.parametrize("seed", [1])
+def test_any_order_of_maintenance_jobs_keeps_the_counts_right(star, warehouse, seed):
+    chance = random.Random(seed)
+    load = F.pmod(F.hash(*star.sales.columns, F.lit(seed)), 5)
+    rebuild(warehouse, replace(star, sales=star.sales.where(load == 0)), PRODUCT_SETS)
+    for number, job in enumerate(chance.sample(["roll", "roll", "refresh", "sets"], 4), start=1):
+        loaded = star.sales.where(load <= number)
+        if job == "roll":
+            as_of = date(chance.choice([2017, 2018]), chance.choice([1, 10, 12]), 28)
+            maintenance.roll_forward(warehouse, loaded, CALENDAR.on(as_of))
+        elif job == "refresh":
+            maintenance.refresh_ranges(warehouse, loaded, ["CompletedThreeMonths-1", "PriorYTD"])
+        else:
+            maintenance.update_sets(warehouse, star.products.where("product_key % 4 <> 1"))
+        maintenance.merge_sales(warehouse, star.sales.where(load == number), fold_every=3)
+    assert audit(Build.latest(warehouse), star.sales).where("stored_store_days > 0").count() > 0
+
+
 def test_audit_reports_a_wrong_count_and_a_wrong_bridge(star, build):
     doubled = build.version.draft()
     doubled.append("preaggregate", build.counts().limit(1))
