@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 BITS_PER_MONTH = 32
 
+# A block's number is its year times 50, plus its place in that year.
+BLOCK_YEAR_FACTOR = 50
+BLOCKS_OF_A_YEAR = range(1, 7)
+
 
 def day_block(key: str = "date_key") -> Column:
     """The block of a real day's key."""

@@ -11,7 +11,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.day_masks import BITS_PER_MONTH, day_block, day_mask, key_of_bit, masks_of
+from tallystar.functions.day_masks import (
+    BITS_PER_MONTH,
+    BLOCK_YEAR_FACTOR,
+    day_block,
+    day_mask,
+    key_of_bit,
+    masks_of,
+)
 from tallystar.operators.calendar import DateRange
 from tallystar.operators.joins import stack
 
@@ -58,6 +65,13 @@ def list_days(days: DataFrame) -> DataFrame:
     )
 
 
+def split_years(days: DataFrame, year: str) -> DataFrame:
+    """Move each block's year to its own column, leaving ``day_block`` as its place in the year."""
+    whole_years = F.expr(f"CAST(day_block div {BLOCK_YEAR_FACTOR} AS INT)")
+    place = F.col("day_block") % BLOCK_YEAR_FACTOR
+    return days.withColumns({year: whole_years, "day_block": place})
+
+
 def touched_ranges(days: DataFrame, ranges: Iterable[DateRange]) -> list[DateRange]:
     """Those of ``ranges`` that hold at least one day of the table."""
     seen = dict(merge_days(days.select("day_block", "day_mask")).collect())

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_key
-from tallystar.functions.day_masks import masks_of, merge_blocks, spread_blocks
+from tallystar.functions.day_masks import BLOCKS_OF_A_YEAR, merge_blocks, spread_blocks
 from tallystar.functions.keys import content_id
 from tallystar.operators import cell_selections
 from tallystar.operators.calendar import DateRange, within
 from tallystar.operators.cell_selections import DAY_SELECTION, PRODUCT_FILTER
-from tallystar.operators.day_tables import gather_days
+from tallystar.operators.day_tables import gather_days, split_years
 from tallystar.operators.joins import join_null_safe, lookup, salted_join, stack
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
@@ -83,24 +83,21 @@ def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame
     )
     if first_day is None:
         return misses.select("question_id")
-    span = DateRange(first_day, last_day)
-    blocks = list(masks_of(span.date_keys()))
 
     task = ("part_id", *DAY_SELECTION, "store_country")
     parts = _split_into_parts(misses, popular).withColumn("task_id", content_id(*task))
     tasks = (
-        parts.select("task_id", *task)
+        parts.select("task_id", "year", *task)
         .distinct()
-        .join(_days_wanted(misses), list(DAY_SELECTION))
-        .withColumn("position", F.array_position(F.lit(blocks), F.col("day_block")) - 1)
+        .join(_days_wanted(misses), [*DAY_SELECTION, "year"])
     )
 
-    sold = materialize(_days_sold(star, parts, span, blocks), "days-sold")
+    sold = materialize(_days_sold(star, parts, DateRange(first_day, last_day)), "days-sold")
     per_task = (
         salted_join(_without_counted_days(sold) if popular else sold, tasks, "part_id", like=sold)
         .where("store_country IS NULL OR store_country = country")
         .groupBy("task_id")
-        .agg(F.expr("sum(bit_count(sold[position] & day_mask)) AS store_days"))
+        .agg(F.expr("sum(bit_count(sold[day_block - 1] & day_mask)) AS store_days"))
     )
     return (
         parts.join(per_task.where("store_days > 0"), "task_id")
@@ -122,7 +119,7 @@ def _popular_anchors(misses: DataFrame, popular_from: int) -> list[str]:
 
 
 def _split_into_parts(misses: DataFrame, popular: list[str]) -> DataFrame:
-    """Split each question's products into its popular values and the rest.
+    """Split each question's products into its popular values and the rest, for each ``year``.
 
     If thousands of filters name one large model beside a few small ones, uniting its sales with
     each of theirs would take quadratic time. The popular part is counted once for all of them,
@@ -136,24 +133,29 @@ def _split_into_parts(misses: DataFrame, popular: list[str]) -> DataFrame:
 
     def part(values: Column, except_part_id: Column) -> Column:
         described = (values.alias("part_values"), except_part_id.alias("except_part_id"))
-        part_id = content_id(*described, "anchor_level", "coarser_lists", "territory_group")
+        part_id = content_id(*described, "anchor_level", "coarser_lists", "territory_group", "year")
         return F.when(F.size(values) > 0, F.struct(*described, part_id.alias("part_id")))
 
     rest = part(F.array_except("anchor_values", shared), F.col("popular_part.part_id"))
     return (
-        misses.withColumn("popular_part", part(shared, F.lit(None).cast("string")))
+        misses.withColumn("year", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))))
+        .withColumn("popular_part", part(shared, F.lit(None).cast("string")))
         .select("*", F.inline(F.array_compact(F.array("popular_part", rest))))
         .withColumn("anchor_values", F.col("part_values"))
     )
 
 
-def _days_sold(star: Star, parts: DataFrame, span: DateRange, blocks: list[int]) -> DataFrame:
-    """Per part and store, one mask per block of the days on which it ``sold``."""
+def _days_sold(star: Star, parts: DataFrame, span: DateRange) -> DataFrame:
+    """Per part and store, the six masks of the days of its year on which it ``sold``."""
     keys = ("store_key", "product_key", "sold_in")
     groups = star.territories.selectExpr("territory_key", "territory_group AS sold_in")
     sales = lookup(star.sales.where(within([span])), groups, "territory_key", "left")
-    per_product = gather_days(sales, *keys).groupBy(*keys).agg(*spread_blocks(blocks))
-    filters = parts.select("part_id", "except_part_id", "territory_group", *PRODUCT_FILTER)
+    per_product = (
+        split_years(gather_days(sales, *keys), "sold_year")
+        .groupBy(*keys, "sold_year")
+        .agg(*spread_blocks(BLOCKS_OF_A_YEAR))
+    )
+    filters = parts.select("part_id", "except_part_id", "year", "territory_group", *PRODUCT_FILTER)
     per_product, members = in_parallel(
         star.spark,
         lambda: materialize(per_product, "product-days"),
@@ -162,12 +164,13 @@ def _days_sold(star: Star, parts: DataFrame, span: DateRange, blocks: list[int])
 
     located = lookup(per_product, star.stores.select("store_key", "country"), "store_key", "left")
     grain = ("part_id", "except_part_id", "store_key", "country")
+    masks = F.array(*(f"day_mask_{block}" for block in BLOCKS_OF_A_YEAR))
     return (
         salted_join(located, members, "product_key", like=per_product)
-        .where("territory_group IS NULL OR territory_group = sold_in")
+        .where("year = sold_year AND (territory_group IS NULL OR territory_group = sold_in)")
         .groupBy(*grain)
-        .agg(*merge_blocks(blocks))
-        .select(*grain, F.array(*(f"day_mask_{block}" for block in blocks)).alias("sold"))
+        .agg(*merge_blocks(BLOCKS_OF_A_YEAR))
+        .select(*grain, masks.alias("sold"))
     )
 
 
@@ -182,7 +185,7 @@ def _without_counted_days(sold: DataFrame) -> DataFrame:
 
 
 def _days_wanted(misses: DataFrame) -> DataFrame:
-    """The day table of the distinct selections of days."""
+    """The day table of the distinct selections of days, by ``year``."""
     days = (
         misses.select(*DAY_SELECTION)
         .distinct()
@@ -191,4 +194,4 @@ def _days_wanted(misses: DataFrame) -> DataFrame:
         .where("getbit(weekday_bits, dayofweek(day) - 1) = 1")
         .withColumn("date_key", date_key("day"))
     )
-    return gather_days(days, *DAY_SELECTION)
+    return split_years(gather_days(days, *DAY_SELECTION), "year")

@@ -3,7 +3,7 @@
 Every cell is tested against every day and every product.
 """
 
-from tallystar.queries.shared_sql import MODEL, SIGN_KEYS, SIGNATURE, STORE_DAYS
+from tallystar.queries.shared_sql import MODEL, SIGN_KEYS, SIGNATURE
 
 _PASSES_DAY = """
     (from_date IS NULL OR full_date >= from_date) AND (to_date IS NULL OR full_date <= to_date)
@@ -60,13 +60,21 @@ examples AS (
             model_names, product_lines, product_codes, finished_goods_flag, store_country,
             territory_group) AS example_id
     FROM report_cells),
+asked AS MATERIALIZED (
+    SELECT example_id, product_key, from_date, to_date, weekdays, store_country,
+           territory_group AS wanted_group
+    FROM examples JOIN cell_products USING (cell_id) WHERE cell_id = example_id),
+sold AS MATERIALIZED (
+    SELECT DISTINCT product_key, store_key, full_date, country, territory_group
+    FROM sales LEFT JOIN stores USING (store_key) LEFT JOIN territories USING (territory_key)),
 answers AS (
-    SELECT example_id, {STORE_DAYS} AS store_day_count
-    FROM examples AS c JOIN cell_products USING (cell_id) JOIN sales USING (product_key)
-    LEFT JOIN stores USING (store_key) LEFT JOIN territories AS t USING (territory_key)
-    WHERE cell_id = example_id AND {_PASSES_DAY}
-      AND (store_country IS NULL OR store_country = country)
-      AND (c.territory_group IS NULL OR c.territory_group = t.territory_group)
+    SELECT example_id, count(*) AS store_day_count
+    FROM (
+        SELECT DISTINCT example_id, store_key, full_date
+        FROM asked JOIN sold USING (product_key)
+        WHERE {_PASSES_DAY}
+          AND (store_country IS NULL OR store_country = country)
+          AND (wanted_group IS NULL OR wanted_group = territory_group))
     GROUP BY 1)
 SELECT cell_id, store_day_count FROM examples LEFT JOIN answers USING (example_id)"""
 

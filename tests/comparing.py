@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 def run_sql(source_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a source folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as database:
         for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
