@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.day_masks import day_block, day_mask, masks_of
 from tallystar.functions.signatures import SIGNATURE, SIGNATURE_VALUES, sign_keys
-from tallystar.operators.calendar import DateRange, Segments, between_ranges
+from tallystar.operators.calendar import DateRange, Segments
 from tallystar.operators.day_tables import merge_days
 from tallystar.operators.joins import lookup, stack
 from tallystar.operators.preaggregate import product_days
@@ -92,7 +92,7 @@ def staleness(star: Star, ranges: Sequence[DateRange], built_at: datetime) -> Da
     """
     segments = Segments.of(ranges)
     per_product = (
-        star.sales.where(between_ranges(ranges))
+        star.sales_with("store_key", "date_key", "product_key", "loaded_at", during=ranges)
         .join(F.broadcast(segments.by_day(star.spark)), "date_key")
         .select(
             "store_key",
@@ -111,8 +111,7 @@ def staleness(star: Star, ranges: Sequence[DateRange], built_at: datetime) -> Da
     )
     range_segments = segments.by_range(star.spark)
     per_store = (
-        per_product.join(star.products, "product_key", "left_semi")
-        .join(range_segments, "segment")
+        per_product.join(F.broadcast(range_segments), "segment")
         .groupBy("date_range_key", "store_key")
         .agg(F.expr("sum(late_rows) AS late_rows"), F.expr("sum(bit_count(new_days)) AS added"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.signatures import SIGNATURE, sign_keys
-from tallystar.operators.joins import join_null_safe
+from tallystar.operators.joins import join_null_safe, lookup
 from tallystar.plans.build import Build
 from tallystar.plans.date_cells import DateCells, match_dates
 from tallystar.plans.report import Report, passes
@@ -47,8 +47,9 @@ class ProductCells:
 
     def missed_products(self) -> DataFrame:
         """The keys of the products that belong to a missed cell at any depth."""
-        misses = self.matches.where("signature_key IS NULL")
-        members = join_null_safe(self.members, misses, ["depth", *self.columns], "left_semi")
+        cell = F.struct("depth", *self.columns).alias("cell")
+        misses = self.matches.where("signature_key IS NULL").select(cell)
+        members = lookup(self.members.select(cell, "member_key"), misses, "cell", "left_semi")
         return members.selectExpr("member_key AS product_key").distinct()
 
 

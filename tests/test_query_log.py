@@ -3,20 +3,37 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallystar import Build, DateRange, Source, retail
 from tallystar.analysis.budget import Budget
+from tallystar.functions.dates import day_of_key
 from tallystar.jobs.rebuild import clear_counts
 from tallystar.operators.calendar import within
+from tallystar.operators.cell_selections import with_days
 from tallystar.operators.product_sets import group_members
 from tallystar.plans.cell_log import answer_cells
 from tallystar.queries import query_log, query_log_sql
+from tallystar.session import local_table
 from tests.comparing import assert_same_rows, run_sql
 
 
+def test_selected_days_equal_brute_force_for_every_set_of_weekdays(spark):
+    lists = [[day for day in range(1, 8) if bits >> (day - 1) & 1] for bits in range(128)]
+    starts = [date(2018, 12, 10) + timedelta(offset) for offset in range(7)]
+    windows = [(day, day + timedelta(length)) for day in starts for length in (-1, 0, 3, 6, 8, 40)]
+    rows = [(*window, weekdays) for window in windows for weekdays in lists]
+    cells = local_table(spark, rows, "from_date DATE, to_date DATE, weekdays ARRAY<INT>")
+    for cell in with_days(cells, retail.CALENDAR).collect():
+        window = (DateRange(cell.from_date, cell.to_date) & retail.CALENDAR.span).date_keys()
+        days = [key for key in window if day_of_key(key).isoweekday() % 7 + 1 in cell.weekdays]
+        expected = (len(days), min(days, default=None), max(days, default=None))
+        assert (cell.day_count, cell.min_date_key, cell.max_date_key) == expected
+
+
 @pytest.mark.parametrize("popular_from", [1, 3])
 def test_counting_popular_values_once_changes_no_answer(source, star, build, popular_from):
     answers = answer_cells(star, source.table("report_cells"), build, popular_from)
