@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tallystar import retail
+from tallystar.functions.dates import loaded_before
 from tallystar.functions.formats import render
 from tallystar.jobs import audit, catalogs, loading, maintenance, model, star_schema
 from tallystar.operators.calendar import Calendar, DateRange
@@ -87,7 +88,7 @@ class Run:
 
     def merge(self) -> None:
         """Merge the sales loaded since some moment into the pre-aggregate."""
-        late = self._sales().where(~audit.loaded_before(self.options.loaded_since))
+        late = self._sales().where(~loaded_before(self.options.loaded_since))
         maintenance.merge_sales(self.warehouse, late, self.options.fold_every)
 
     def stale_ranges(self) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Conversions between days and their ``yyyymmdd`` keys."""
+"""Days, their ``yyyymmdd`` keys, and load times."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +37,8 @@ def is_real_day(key: str = "date_key") -> Column:
              WHEN {month} IN (4, 6, 9, 11) THEN 30
              ELSE 31 END"""
     return F.expr(f"{month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {month_length}")
+
+
+def loaded_before(moment: datetime) -> Column:
+    """Whether a sale was loaded before a moment, taken as it is, without a time zone."""
+    return F.expr(f"loaded_at < TIMESTAMP_NTZ '{moment}'")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import loaded_before
 from tallystar.functions.day_masks import day_block, day_mask, masks_of
 from tallystar.functions.signatures import SIGNATURE, SIGNATURE_VALUES, sign_keys
 from tallystar.operators.calendar import DateRange, Segments
@@ -27,11 +28,6 @@ class AuditError(AssertionError):
         self.differences = differences
 
 
-def loaded_before(moment: datetime) -> Column:
-    """Whether a sale was loaded before a moment, taken as it is, without a time zone."""
-    return F.expr(f"loaded_at < TIMESTAMP_NTZ '{moment}'")
-
-
 def compare_counts(build: Build, sales: DataFrame) -> DataFrame:
     """Per set and range, sold or not, the store days by the sales and by the stored counts."""
     masks = [

@@ -61,6 +61,11 @@ def with_days(cells: DataFrame, calendar: Calendar) -> DataFrame:
     in_whole_weeks = "window_days div 7 * bit_count(weekday_bits)"
     in_part_week = f"bit_count({first_week} & (shiftleft(1, window_days % 7) - 1))"
 
+    # A generator keeps the optimizer from pasting all this into every later filter on these days.
+    selected_days = f"""inline(array(struct(
+        selected AS day_count,
+        IF(selected > 0, date_add(window_start, {skipped_at_start}), NULL) AS first_day,
+        IF(selected > 0, date_sub(window_end, {skipped_at_end}), NULL) AS last_day)))"""
     is_span = f"day_count = datediff(last_day, first_day) + 1 AND day_count <= {MAX_RANGE_DAYS}"
     return (
         cells.selectExpr(
@@ -70,15 +75,11 @@ def with_days(cells: DataFrame, calendar: Calendar) -> DataFrame:
             f"{weekday_bits} AS weekday_bits",
         )
         .selectExpr("*", "greatest(datediff(window_end, window_start) + 1, 0) AS window_days")
-        .selectExpr("*", f"{in_whole_weeks} + {in_part_week} AS day_count")
-        .selectExpr(
-            "*",
-            f"IF(day_count > 0, date_add(window_start, {skipped_at_start}), NULL) AS first_day",
-            f"IF(day_count > 0, date_sub(window_end, {skipped_at_end}), NULL) AS last_day",
-        )
+        .selectExpr("*", f"{in_whole_weeks} + {in_part_week} AS selected")
+        .selectExpr("*", selected_days)
         .withColumns({"min_date_key": date_key("first_day"), "max_date_key": date_key("last_day")})
         .withColumn("span_key", F.when(F.expr(is_span), range_key()))
-        .drop("window_start", "window_end", "window_days")
+        .drop("window_start", "window_end", "window_days", "selected")
     )
 
 

@@ -57,7 +57,7 @@ def _from_preaggregate(star: Star, report: Report, routes: Routes, build: Build)
         rows = rows.groupBy("signature_key", "date_range_key", *by_store).agg(total)
     rows = (
         rows.join(routes.products.matches, "signature_key")
-        .join(routes.dates.hit_table(), ["depth", "date_range_key"])
+        .join(F.broadcast(routes.dates.hit_table()), ["depth", "date_range_key"])
         .selectExpr("depth", *report.group_columns, "periods", "store_day_count AS stored_days")
     )
     return report.blank_below_depth(rows)

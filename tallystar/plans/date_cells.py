@@ -106,11 +106,11 @@ class DateCells:
 
         by_day = local_table(self.spark, days, "date_key INT, day_class INT, day_missed BOOLEAN")
         by_class = [(*row, bits) for row, bits in periods.items()]
-        return F.broadcast(by_day), self._with_headings(by_class, "day_class INT, periods BIGINT")
+        return by_day, self._with_headings(by_class, "day_class INT, periods BIGINT")
 
     def _with_headings(self, rows: list[tuple], further_columns: str) -> DataFrame:
         schema = StructType([*self.schema, *StructType.fromDDL(f"depth INT, {further_columns}")])
-        return F.broadcast(local_table(self.spark, rows, schema))
+        return local_table(self.spark, rows, schema)
 
 
 def match_dates(star: Star, report: Report, ranges: Sequence[DateRange]) -> DateCells:

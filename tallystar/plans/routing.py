@@ -69,7 +69,8 @@ class Routes:
         """Add ``hit_periods``: the bits of the periods in which a cell is a hit."""
         dates, products = self.dates, self.products
         if dates.columns and dates.hits:
-            cells = join_null_safe(cells, dates.heading_table(), ["depth", *dates.columns])
+            headings = F.broadcast(dates.heading_table())
+            cells = join_null_safe(cells, headings, ["depth", *dates.columns])
         else:
             periods = sum({period for _, period in dates.hits})
             cells = cells.withColumn("hit_periods", F.lit(periods).cast("bigint"))

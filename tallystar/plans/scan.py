@@ -53,7 +53,8 @@ class SalesScan:
         rows = self._combine(rows.select(*grain, *self._values))
 
         _, headings = self._day_classes
-        rows = report.blank_below_depth(rows.join(headings, "day_class")).drop("day_class")
+        rows = rows.join(F.broadcast(headings), "day_class").drop("day_class")
+        rows = report.blank_below_depth(rows)
         if not self._miss_flags:
             return rows
         if len(report.depths) > 1 and not self._days_add_up:
@@ -111,7 +112,7 @@ class SalesScan:
         return (
             star.sales.where(between_ranges(spans_of(self.selections)))
             .where(passes(report.filters, star.columns_of(Role.SALE, report.filters)))
-            .join(days, "date_key")
+            .join(F.broadcast(days), "date_key")
             .select(*kept)
         )
 

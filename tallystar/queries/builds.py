@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystar import retail
 from tallystar.analysis.demand import wanted_ranges
+from tallystar.functions.dates import loaded_before
 from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.jobs import audit, catalogs, maintenance, model
 from tallystar.jobs.rebuild import Rebuild, rebuild
@@ -82,7 +83,7 @@ def refresh_ranges(
 def merge_late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """After the nightly build, merge the sales loaded since and summarize what they changed."""
     star = _star(spark, source_dir)
-    late = star.sales.where(~audit.loaded_before(BUILT_AT))
+    late = star.sales.where(~loaded_before(BUILT_AT))
     return (
         maintenance.merge_sales(_nightly_build(star), late)
         .groupBy("store_key", "date_range_key")
@@ -167,6 +168,6 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
 
 def _nightly_build(star: Star) -> Warehouse:
     warehouse = new_warehouse(star.spark)
-    in_time = star.sales.where(audit.loaded_before(BUILT_AT))
+    in_time = star.sales.where(loaded_before(BUILT_AT))
     rebuild(warehouse, replace(star, sales=in_time), PRODUCT_SETS)
     return warehouse

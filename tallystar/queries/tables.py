@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar import retail
+from tallystar.functions.dates import loaded_before
 from tallystar.jobs import loading
-from tallystar.jobs.audit import loaded_before
 from tallystar.operators import validation
 from tallystar.operators.joins import stack
 from tallystar.queries.workspace import new_warehouse

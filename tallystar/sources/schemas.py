@@ -98,7 +98,7 @@ def conform(rows: DataFrame, schema: str, renames: Mapping[str, str] | None = No
         raise MissingColumnError(f"missing columns {missing} in a table with {rows.columns}")
     return rows.select(
         *(
-            F.expr(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}")
+            F.expr(f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`")
             for field in declared
         )
     )

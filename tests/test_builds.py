@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar import Build, DateRange, IsHit, Report, Source, answer, rebuild, retail
+from tallystar.functions.dates import loaded_before
 from tallystar.jobs import catalogs, maintenance
-from tallystar.jobs.audit import AuditError, audit, loaded_before
+from tallystar.jobs.audit import AuditError, audit
 from tallystar.jobs.rebuild import Rebuild, stage_counts
 from tallystar.operators.product_sets import sets_of
 from tallystar.operators.validation import DuplicateKeyError
@@ -21,7 +22,7 @@ from tallystar.retail import CALENDAR, PRODUCT_SETS
 from tests.comparing import assert_same_rows
 from tests.odd_tables import odd_tables, write_source
 
-IS_EARLY = datetime(2018, 6, 1)
+FIRST_BUILD_AT = datetime(2018, 6, 1)
 
 
 def folders(build: Build, days: DateRange) -> list[str]:
@@ -30,7 +31,7 @@ def folders(build: Build, days: DateRange) -> list[str]:
 
 @pytest.fixture
 def early_build(star, warehouse) -> Build:
-    early = replace(star, sales=star.sales.where(loaded_before(IS_EARLY)))
+    early = replace(star, sales=star.sales.where(loaded_before(FIRST_BUILD_AT)))
     return rebuild(warehouse, early, PRODUCT_SETS)
 
 
@@ -99,7 +100,7 @@ def test_refresh_replaces_only_the_named_partitions(star, build, warehouse, earl
 def test_merge_equals_a_full_build_and_a_second_merge_changes_nothing(
     star, build, warehouse, early_build, fold_every
 ):
-    late = star.sales.where(~loaded_before(IS_EARLY))
+    late = star.sales.where(~loaded_before(FIRST_BUILD_AT))
     assert not maintenance.merge_sales(warehouse, late, fold_every).isEmpty()
     merged = Build.latest(warehouse)
     assert merged.has_increments == (fold_every > 1)
@@ -113,7 +114,7 @@ def test_merge_equals_a_full_build_and_a_second_merge_changes_nothing(
 
 def test_merge_after_a_partial_refresh_equals_a_full_build(star, build, warehouse, early_build):
     maintenance.refresh_ranges(warehouse, star.sales, ["CompletedThreeMonths-Total", "PriorYTD"])
-    maintenance.merge_sales(warehouse, star.sales.where(~loaded_before(IS_EARLY)))
+    maintenance.merge_sales(warehouse, star.sales.where(~loaded_before(FIRST_BUILD_AT)))
     assert_same_rows(Build.latest(warehouse).counts(), build.counts())
 
 

@@ -77,6 +77,7 @@ def test_deliveries_are_appended_once_and_compact_without_change(star, warehouse
         compacted = loading.compact_sales(warehouse)
         assert len(compacted.inputFiles()) == 1
         assert_same_rows(compacted, star.sales)
+    assert_same_rows(*map(tables.totals_per_date_key, (compacted, star.sales)))
 
 
 def test_distributed_files_hold_consecutive_stores(spark, sample_dir, warehouse):
