@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_SETTING_LOCKS: dict[str, threading.RLock] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and sizing come from ``spark-submit`` or ``settings``."""
@@ -94,15 +97,18 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a ``with`` block and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
+    """Apply session settings inside a ``with`` block and put the earlier values back after it.
+
+    Threads that override the same setting take turns, so none mistakes another's value for the
+    earlier one.
+    """
+    with ExitStack() as undo:
+        for name, value in sorted(settings.items()):
+            undo.enter_context(_SETTING_LOCKS.setdefault(name, threading.RLock()))
+            earlier = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+            if earlier is None:
+                undo.callback(spark.conf.unset, name)
             else:
-                spark.conf.set(name, value)
+                undo.callback(spark.conf.set, name, earlier)
+        yield

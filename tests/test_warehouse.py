@@ -1,13 +1,20 @@
-"""Publishing tables together, and the shared scratch folder."""
+"""Publishing tables together, and the session helpers that jobs rely on."""
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tallystar.session import CHECKPOINT_SETTING, application_folder, materialize
+from tallystar.session import (
+    CHECKPOINT_SETTING,
+    application_folder,
+    in_parallel,
+    materialize,
+    overridden,
+)
 from tallystar.sources.schemas import MissingColumnError
 from tallystar.sources.warehouse import ConcurrentUpdateError
 
@@ -76,6 +83,19 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles())
 
 
+def test_overlapping_overrides_leave_a_setting_as_it_was(spark):
+    name = "spark.sql.statistics.ndv.maxError"
+
+    def override(value: str, seconds: float) -> str:
+        time.sleep(seconds)
+        with overridden(spark, {name: value}):
+            time.sleep(0.2)
+            return spark.conf.get(name)
+
+    seen = in_parallel(spark, lambda: override("0.1", 0), lambda: override("0.2", 0.1))
+    assert seen == ["0.1", "0.2"] and spark.conf.get(name, None) is None
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
