@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallystar.session import cached, local_table, overridden
+from tallystar.session import local_table, materialize, overridden
 from tallystar.sources.warehouse import Draft, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -82,8 +82,7 @@ def publish_from_state(
 
     def publish(rows: DataFrame, _batch_id: int) -> None:
         # Each read of the batch would otherwise update the state store again.
-        with cached(rows):
-            warehouse.publish_table(name, result_of(rows))
+        warehouse.publish_table(name, result_of(materialize(rows, "state")))
 
     writer = state.writeStream.outputMode("complete").foreachBatch(publish)
     return start(writer, warehouse, name, every)
