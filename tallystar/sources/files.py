@@ -51,13 +51,13 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small text file that appears whole or not at all, and never replace one."""
+    def create(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all, and never replace one."""
         folder, _, name = self.path.rpartition("/")
         unfinished = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = self._system.create(unfinished._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._system.rename(unfinished._path, self._path):

@@ -159,7 +159,7 @@ class Draft(Version):
     def _write_manifest(self, target: Location) -> None:
         tables = {name: asdict(table) for name, table in sorted(self.tables.items())}
         content = {"number": self.number, "properties": self.properties, "tables": tables}
-        target.create_text(json.dumps(content, indent=1))
+        target.create(json.dumps(content, indent=1).encode())
 
 
 class Warehouse:
