@@ -73,9 +73,10 @@ def wanted_ranges(cells: DataFrame, calendar: Calendar) -> DataFrame:
         .groupBy(F.col("span_key").alias("date_range_key"), "min_date_key", "max_date_key")
         .agg(F.count("*").alias("cell_count"), F.expr("coalesce(sum(duration_ms), 0) AS total_ms"))
     )
-    # The calendar, not the log, limits how many different runs there are to rank.
-    by_demand = Window.orderBy(F.desc("cell_count"))
-    return spans.withColumn("demand_rank", F.dense_rank().over(by_demand))
+    # Only the distinct counts are ranked. A log of n cells has fewer than sqrt(2 n) of them.
+    rank = F.dense_rank().over(Window.orderBy(F.desc("cell_count")))
+    ranks = spans.select("cell_count").distinct().withColumn("demand_rank", rank)
+    return spans.join(F.broadcast(ranks), "cell_count").select(*spans.columns, "demand_rank")
 
 
 def pick_aggregates(

@@ -48,8 +48,9 @@ def predict_durations(cells: DataFrame, calendar: Calendar, split_at: datetime)
 
 
 def _traits(cells: DataFrame, calendar: Calendar) -> DataFrame:
-    """What decides a wait: the report, the form of its filters, and how many days a miss scans."""
-    lengths = ", ".join(f"least(nvl(array_size({one}), -1), 2)" for one in FILTER_LISTS.values())
+    """What decides a wait: the report, the form and length of its filters, the days it scans."""
+    sizes = {name: f"array_size({values})" for name, values in FILTER_LISTS.items()}
+    kinds = ", ".join(f"nvl(sign({size}), -1)" for size in sizes.values())
     return (
         with_days(cells, calendar)
         .withColumn("is_stored_range", matched_range(calendar.ranges()).isNotNull())
@@ -57,7 +58,7 @@ def _traits(cells: DataFrame, calendar: Calendar) -> DataFrame:
             "*",
             "lower(trim(coalesce(report_name, ''))) AS name",
             "is_stored_range AND territory_group IS NULL AS may_hit",
-            f"concat_ws(',', {lengths}, finished_goods_flag) AS form",
+            f"concat_ws(',', {kinds}, finished_goods_flag) AS form",
         )
         .selectExpr(
             "cell_id",
@@ -69,6 +70,7 @@ def _traits(cells: DataFrame, calendar: Calendar) -> DataFrame:
             "concat(may_hit, ' ', name) AS name_by_route",
             "concat(may_hit, ' ', form) AS form_by_route",
             "store_country IS NOT NULL AS has_country",
+            *(f"ln(greatest({size}, 1)) AS log_{name}_values" for name, size in sizes.items()),
             "ln(1 + day_count) AS log_days",
             "IF(may_hit, 0D, ln(1 + day_count)) AS log_days_scanned",
         )

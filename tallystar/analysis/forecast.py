@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -24,13 +24,17 @@ LEVEL_HALF_LIFE = 21
 
 _YEARLY_WAVES = 2
 
+# The ridge penalty weighs as much as this many days of a flat history. Patterns that a short
+# history cannot show thus stay near flat, and come in gradually as it grows.
+PRIOR_DAYS = 0.5
+
 
 def forecast_store_days(star: Star, by: str, horizon: DateRange) -> DataFrame:
     """Actual and predicted store days per value of ``by`` and day of ``horizon``.
 
     Only sales before the horizon are learned from. All series share one *shape* of trend, season
-    and weekday, a Poisson regression on their daily total, so that thin series borrow strength.
-    Each series then scales that shape to its own recent level.
+    and weekday, a penalised Poisson regression on their daily total, so that thin series borrow
+    strength. Each series then scales that shape to its own recent level.
     """
     report = Report(
         {"actual": StoreDays()}, [by, "full_date"], {"full_date": Between(high=horizon.last)}
@@ -62,14 +66,13 @@ def _shape(history: DataFrame, first_day: date | None, horizon: DateRange) -> Da
     days = history.sparkSession.range(-known_days, horizon.days, numPartitions=1).selectExpr(
         f"date_add(DATE '{horizon.first}', CAST(id AS INT)) AS full_date", "id / 365.25D AS years"
     )
-    if first_day > horizon.first - timedelta(weeks=2):
+    if not known_days:
+        # Without any history there is nothing to fit, and no series to forecast either.
         return days.select("full_date", F.lit(1.0).alias("shape"))
 
-    # Trend and season cannot be told apart in less than two years.
+    waves = range(1, _YEARLY_WAVES + 1)
     terms = [f"CAST(dayofweek(full_date) = {weekday} AS DOUBLE)" for weekday in range(2, 8)]
-    if known_days >= 2 * 365:
-        waves = range(1, _YEARLY_WAVES + 1)
-        terms += ["years", *(f"{f}({2 * n} * pi() * years)" for n in waves for f in ("sin", "cos"))]
+    terms += ["years", *(f"{f}({2 * n} * pi() * years)" for n in waves for f in ("sin", "cos"))]
     days = days.withColumn("features", array_to_vector(F.array(*map(F.expr, terms))))
 
     totals = history.groupBy("full_date").agg(F.sum("actual").alias("label"))
@@ -80,7 +83,7 @@ def _shape(history: DataFrame, first_day: date | None, horizon: DateRange) -> Da
         .withColumn("weight", F.pow(0.5, -F.col("years") * 365.25 / SHAPE_HALF_LIFE))
     )
     regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=1e-4, tol=1e-4
+        family="poisson", weightCol="weight", regParam=PRIOR_DAYS / known_days, tol=1e-4
     )
     model = regression.fit(materialize(training, "forecast-training"))
     return model.transform(days).selectExpr("full_date", "prediction AS shape")

@@ -23,19 +23,24 @@ def store_profiles(
 ) -> DataFrame:
     """Per store its sale days and a ``profile``: the share of them on which each code sold.
 
-    ``code`` must be an integer from a fixed list, such as the categories.
+    Profiles list the codes of the products in ascending order.
     """
-    codes = star.product_codes(code)
+    codes = star.products.select(code).distinct().agg(F.sort_array(F.collect_list(code))).scalar()
     report = Report({"days": StoreDays()}, ["store_key", code], filters, subtotals_from=1)
-    all_days = "sum(IF(depth = 1, days, 0))"
-    shares = ", ".join(f"sum(IF({code} = {value}, days, 0)) / {all_days}" for value in codes)
+    entry = F.when(F.col(code).isNotNull(), F.struct(code, "days"))
+
+    def share(value: Column) -> Column:
+        return F.coalesce(F.col("days_by_code")[value], F.lit(0)) / F.col("store_day_count")
+
     return (
         answer(star, report, build)
         .groupBy("store_key")
         .agg(
-            F.expr(f"{all_days} AS store_day_count"),
-            F.expr(f"CAST(array({shares}) AS ARRAY<DOUBLE>) AS profile"),
+            F.expr("sum(IF(depth = 1, days, 0)) AS store_day_count"),
+            F.map_from_entries(F.collect_list(entry)).alias("days_by_code"),
         )
+        .withColumn("codes", codes)
+        .select("store_key", "store_day_count", F.transform("codes", share).alias("profile"))
     )
 
 
@@ -64,8 +69,11 @@ def peer_groups(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> DataFr
 
 
 def _cluster_means(profiles: DataFrame, centres: list[list[float]]) -> dict[int, list[float]]:
-    mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(centres[0]))))
-    return dict(profiles.groupBy(_nearest(centres)).agg(mean).collect())
+    shares = profiles.select(_nearest(centres), F.posexplode("profile")).toDF("id", "place", "share")
+    means: dict[int, list[float]] = {}
+    for cluster, _, mean in sorted(shares.groupBy("id", "place").avg("share").collect()):
+        means.setdefault(cluster, []).append(mean)
+    return means
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
@@ -74,8 +82,7 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
 
 
 def _distances(centres: Sequence[Sequence[float]]) -> Column:
-    def distance(centre: Sequence[float]) -> str:
-        squares = (f"pow(profile[{index}] - {value!r}D, 2)" for index, value in enumerate(centre))
-        return f"sqrt({' + '.join(squares)})"
-
-    return F.expr(f"array({', '.join(map(distance, centres))})")
+    arrays = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
+    squares = "zip_with(profile, centre, (a, b) -> pow(a - b, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    return F.expr(f"transform(array({arrays}), centre -> {distance})")

@@ -94,35 +94,27 @@ def reach(
 
 
 def overlap(star: Star, code: str, days: DateRange) -> DataFrame:
-    """For each pair of integer codes sold in ``days``, the store days of both and of either.
+    """For each pair of codes sold in ``days``, the store days of both and of either.
 
-    ``code`` must come from a fixed list, such as the subcategories. Each store and block becomes
-    one row with a day mask per code, and those masks are added into a table of code by code.
+    Codes are paired only where one store sold both within one block of days. Pairs that never
+    meet come from pairing the codes' own totals in the same way.
     """
-    codes = star.product_codes(code)
-    sold = gather_days(star.sales_with(code, *_STORE_DAY, during=[days]), "store_key", code)
-    masks = [f"bit_or(IF({code} = {value}, day_mask, 0L))" for value in codes]
-    shared = [f"sum(bit_count(mask & masks[{index}]))" for index in range(len(codes))]
-    matrix = (
-        sold.groupBy("store_key", "day_block")
-        .agg(F.expr(f"CAST(array({', '.join(masks)}) AS ARRAY<BIGINT>) AS masks"))
-        .selectExpr("masks", "posexplode(masks) AS (own, mask)")
-        .where("mask <> 0")
-        .groupBy("own")
-        .agg(F.expr(f"CAST(array({', '.join(shared)}) AS ARRAY<BIGINT>) AS shared"))
-        .selectExpr("own", "shared[own] AS own_days", "posexplode(shared) AS (other, both_days)")
-    )
-    # A pair appears once from each side if both of its codes sold.
-    values = F.lit(codes).cast("array<int>")
+    sales = star.sales_with(code, *_STORE_DAY, during=[days]).withColumnRenamed(code, "code")
+    sold = materialize(gather_days(sales, "store_key", "code"), "code-days")
+    totals = sold.groupBy("code").agg(F.expr("sum(bit_count(day_mask)) AS own_days"))
+    listed = F.sort_array(F.collect_list(F.struct("code", "day_mask", "own_days")))
+    both_days = F.expr("coalesce(sum(bit_count(a.day_mask & b.day_mask)), 0)")
     return (
-        matrix.groupBy(
-            values[F.least("own", "other")].alias("code_a"),
-            values[F.greatest("own", "other")].alias("code_b"),
-            "both_days",
+        stack(sold, totals)
+        .groupBy("store_key", "day_block")
+        .agg(listed.alias("codes"))
+        .selectExpr("codes", "posexplode(codes) AS (place, b)")
+        .selectExpr("explode(slice(codes, 1, place)) AS a", "b")
+        .groupBy(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"))
+        .agg(
+            both_days.alias("both_days"),
+            (F.expr("sum(a.own_days + b.own_days)") - both_days).alias("either_days"),
         )
-        .agg(F.expr("sum(own_days) - both_days AS either_days"), F.count("*").alias("sides"))
-        .where("sides = 2")
-        .drop("sides")
     )
 
 

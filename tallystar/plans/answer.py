@@ -95,8 +95,7 @@ def _measure(star: Star, report: Report, routes: Routes, rows: DataFrame) -> Dat
         period = report.periods[aggregate.period]
         is_hit = F.expr(f"hit_periods & {period} <> 0")
         if isinstance(aggregate, Total):
-            exact = star.exact_sum(aggregate.column)
-            computed[aggregate] = exact.total([sum_of(part, period) for part in exact.parts()])
+            computed[aggregate] = sum_of(f"total_{aggregate.column}", period)
         elif isinstance(aggregate, StoreDays):
             stored, scanned = sum_of("stored_days", period), sum_of("scanned_days", period)
             computed[aggregate] = F.when(is_hit, stored).otherwise(scanned)

@@ -39,7 +39,7 @@ class SalesScan:
         return [one for one in dates.selections if one.period & periods or dates.is_missed(one)]
 
     def rows(self) -> DataFrame:
-        """The parts of each sum, and ``scanned_days``, by ``depth``, cell and ``periods``."""
+        """Each ``total_<column>``, and ``scanned_days``, by ``depth``, cell and ``periods``."""
         report, rows = self.report, self._sales
         for role in (Role.PRODUCT, Role.TERRITORY, Role.STORE):
             rows = self._apply_dimension(rows, role)
@@ -65,8 +65,7 @@ class SalesScan:
     @cached_property
     def _totals(self) -> dict[str, Column]:
         summed = (one.column for one in self.report.aggregates if isinstance(one, Total))
-        sums = map(self.star.exact_sum, dict.fromkeys(summed))
-        return {name: part for one in sums for name, part in one.parts().items()}
+        return {f"total_{column}": F.col(column) for column in summed}
 
     @cached_property
     def _miss_flags(self) -> list[str]:

@@ -10,13 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallystar.functions.sums import ExactSum
 from tallystar.operators.calendar import Calendar, DateRange, within
 from tallystar.operators.joins import lookup, only_listed
 from tallystar.sources.schemas import MODEL_SCHEMAS
 
-MAX_CODES = 500
-
 
 class Role(Enum):
     """The table of a star that a column belongs to."""
@@ -89,17 +86,6 @@ class Star:
         """Those of ``columns`` that only a join to one dimension provides."""
         return [name for name in self.columns_of(role, columns) if name != f"{role.value}_key"]
 
-    def exact_sum(self, column: str) -> ExactSum:
-        """How to add up a column of the sales."""
-        return ExactSum(column, self.sales.schema[column].dataType)
-
-    def product_codes(self, column: str) -> list[int]:
-        """The sorted values of a product code from a short list, such as the category."""
-        rows = self.products.select(column).dropna().distinct().take(MAX_CODES + 1)
-        if len(rows) > MAX_CODES:
-            raise ValueError(f"{column} has more than {MAX_CODES} values, too many for a code list")
-        return sorted(code for (code,) in rows)
-
     def sales_with(self, *columns: str, during: Iterable[DateRange] | None = None) -> DataFrame:
         """The given columns of any tables, with one row per sale that counts."""
         spans = [self.calendar.span] if during is None else [self.calendar.span & d for d in during]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -29,11 +28,6 @@ DECEMBER = DateRange(date(2018, 12, 1), date(2018, 12, 31))
 SPLIT_AT = datetime(2018, 12, 28)
 
 
-@pytest.fixture(scope="module")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.mark.parametrize("folder", ["large_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXACTLY, ids=lambda query: query.__name__)
 def test_every_estimate_is_within_five_percent(spark, request, folder, query):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallystar import DateRange, retail
 from tallystar.functions import arithmetic, dates, day_masks, formats, keys, signatures
-from tallystar.functions.sums import ExactSum
 from tallystar.operators import day_tables
 from tallystar.session import local_table
 from tests.odd_tables import LARGEST, SMALLEST, TWIN_COLOR_KEYS, TWIN_MODEL_KEYS
@@ -88,21 +87,6 @@ def test_signatures_of_parts_merge_to_that_of_the_whole(spark):
     assert whole.key_sum == sum(key for _, key in members)
 
 
-@pytest.mark.parametrize("kind", [(15, 4), (15, 0), (15, 15), (7, 2), (19, 4)])
-def test_sum_of_parts_is_the_exact_sum(spark, kind):
-    precision, scale = kind
-    chance, largest = random.Random(1), 10**precision - 1
-    units = [largest, -largest, 1, -1, *(chance.randint(-largest, largest) for _ in range(3000))]
-    amounts = [Decimal(unit).scaleb(-scale) for unit in units]
-    rows = [*enumerate(amounts), *((-1, abs(amount)) for amount in amounts), (-1, None), (-2, None)]
-    table = local_table(spark, rows, f"k INT, amount DECIMAL({precision},{scale})")
-
-    exact = ExactSum("amount", table.schema["amount"].dataType)
-    total = exact.total([F.sum(part) for part in exact.parts().values()])
-    expected = {**dict(enumerate(amounts)), -1: sum(map(abs, amounts)), -2: None}
-    assert dict(table.groupBy("k").agg(total).collect()) == expected
-
-
 def test_a_missing_side_counts_as_zero_unless_both_are_missing(evaluate):
     pairs = [(12.0, 10.0), (None, 10.0), (12.0, None), (12.0, 0.0), (None, None)]
     schema, sides = "a DOUBLE, b DOUBLE", (F.col("a"), F.col("b"))
