@@ -1,8 +1,8 @@
 """Toxicity as an expected severity grade, by ordinal regression on sparse text features.
 
-A text's features are the terms that it holds anywhere, and their first letters, which lets one
-weight cover the inflections of a stem. Only presence counts, so an insult weighs the same in a
-long text as in a short one.
+A text's features are the terms that it holds anywhere, and their *stems*: first letters that
+something follows, which lets one weight cover inflections and compounds. Only presence counts, so
+an insult weighs the same in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -137,7 +137,10 @@ def _features(
     words = split_terms(texts)
     # The full stop tells a whole term from a stem with the same letters.
     terms = pc.binary_join_element_wise(words.vocabulary, ".", "")
-    forms = [terms, *(pc.utf8_slice_codeunits(terms, 0, length) for length in STEM_LENGTHS)]
+    forms, letters = [terms], pc.utf8_length(words.vocabulary)
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(terms, 0, length)
+        forms.append(pc.if_else(pc.greater(letters, length), stems, terms))
     distinct = pa.concat_arrays(forms).dictionary_encode()
     hashes = hash_strings(distinct.dictionary).view(np.int64)
     known = np.sort(hashes) if known is None else known
