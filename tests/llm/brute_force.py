@@ -16,6 +16,8 @@ from tallystar.llm.bpe import SPLIT_PATTERN
 
 Texts = Mapping[int, str | None]
 
+SHORTEST_ITEM = 8
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Per kind of secret: its pattern, the group that must be long enough, and that length.
@@ -113,7 +115,7 @@ def quality_counts(text: str | None) -> tuple:
 def overlapping_words(text: str, items: list[str], window: int = 13, changes: int = 2) -> set[int]:
     """The positions of words that match an item's within some window, trying every alignment."""
     words, found = words_of(text), set()
-    for item in map(words_of, items):
+    for item in (one for one in map(words_of, items) if len(one) >= SHORTEST_ITEM):
         needed = min(window - changes, len(item))
         for shift in range(-len(item), len(words)):
             shared = range(max(shift, 0), min(shift + len(item), len(words)))
