@@ -6,12 +6,12 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallystar import retail
-from tallystar.functions.dates import loaded_before
+from tallystar.functions.dates import parse_load
 from tallystar.functions.formats import render
 from tallystar.jobs import audit, catalogs, loading, maintenance, model, star_schema
 from tallystar.operators.calendar import Calendar, DateRange
@@ -55,7 +55,10 @@ class Run:
         measures, depth = retail.measures(*self.options.measures), self.options.subtotals_from
         report = Report(measures, self.options.by, filters, depth, ordered=True)
         build = None if self.options.direct else Build.latest(self.warehouse)
-        rows = answer(retail.open_star(self.source, report.columns, self.calendar), report, build)
+        star = retail.open_star(self.source, report.columns, self.calendar)
+        if self.options.as_built:
+            star = replace(star, sales=build.covered(star.sales))
+        rows = answer(star, report, build)
         return render(rows, retail.FORMATS) if self.options.formatted else rows
 
     def build_and_report(self) -> DataFrame:
@@ -87,14 +90,21 @@ class Run:
         maintenance.roll_forward(self.warehouse, self._sales(), self.calendar)
 
     def merge(self) -> None:
-        """Merge the sales loaded since some moment into the pre-aggregate."""
-        late = self._sales().where(~loaded_before(self.options.loaded_since))
-        maintenance.merge_sales(self.warehouse, late, self.options.fold_every)
+        """Merge the loads that the pre-aggregate does not cover yet."""
+        maintenance.merge_new_loads(self.warehouse, self._sales(), self.options.fold_every)
+
+    def retract(self) -> None:
+        """Take wrongly sent loads out of the pre-aggregate and of its reports."""
+        maintenance.retract_loads(self.warehouse, self._sales(), self.options.loads)
+
+    def compact_counts(self) -> None:
+        """Rewrite the pre-aggregate with its increments and without vanished sets."""
+        maintenance.compact_counts(self.warehouse)
 
     def stale_ranges(self) -> DataFrame:
-        """Show which ranges the sales loaded since some moment put out of date."""
-        star = retail.open_star(self.source, [], self.calendar)
-        return audit.staleness(star, Build.latest(self.warehouse).ranges, self.options.loaded_since)
+        """Show which ranges the loads that came after the build put out of date."""
+        star, build = retail.open_star(self.source, [], self.calendar), Build.latest(self.warehouse)
+        return audit.staleness(star, build.ranges, min(build.coverage.values()).next_moment)
 
     def update_sets(self) -> None:
         """Follow changed products, or add groupings, by counting only the new sets."""
@@ -112,6 +122,10 @@ class Run:
         """Load and validate all tables of the model, and show the load report."""
         return model.load_report(model.process_model(*self._job).version)
 
+    def update_model(self) -> None:
+        """Bring a processed model up to date with new loads, product changes and the given day."""
+        model.update_model(self.source, self.warehouse, self.calendar.as_of)
+
     def build_star(self) -> None:
         """Build the dense star from the web shop's sources."""
         star_schema.build_star(self.source, self.warehouse, self.calendar)
@@ -189,7 +203,9 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--by", nargs="+", default=[])
     report.add_argument("--filters", type=json.loads, default={}, help="JSON object by column")
     report.add_argument("--subtotals-from", type=int, metavar="DEPTH")
-    report.add_argument("--direct", action="store_true", help="count on the sales only")
+    basis = report.add_mutually_exclusive_group()
+    basis.add_argument("--direct", action="store_true", help="count on the sales only")
+    basis.add_argument("--as-built", action="store_true", help="ignore loads newer than the build")
     report.add_argument("--formatted", action="store_true", help="give values as display text")
     command(Run.build_and_report)
     command(Run.answer_cells)
@@ -199,9 +215,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(Run.roll_forward)
     merge = command(Run.merge)
     merge.add_argument("--fold-every", type=int, default=1, help="merges per rewrite of the counts")
-    for one in (merge, command(Run.stale_ranges)):
-        one.add_argument("loaded_since", type=datetime.fromisoformat)
-    for run in (Run.update_sets, Run.audit, Run.load_sales, Run.process_model, Run.build_star):
+    command(Run.retract).add_argument("loads", nargs="+", type=parse_load, help="moments or days")
+    for run in (Run.stale_ranges, Run.update_sets, Run.compact_counts, Run.audit):
+        command(run)
+    for run in (Run.load_sales, Run.process_model, Run.update_model, Run.build_star):
         command(run)
     stream = command(Run.stream)
     stream.add_argument("job", choices=STREAMS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -42,3 +43,19 @@ def is_real_day(key: str = "date_key") -> Column:
 def loaded_before(moment: datetime) -> Column:
     """Whether a sale was loaded before a moment, taken as it is, without a time zone."""
     return F.expr(f"loaded_at < TIMESTAMP_NTZ '{moment}'")
+
+
+def loaded_in(loads: Iterable[datetime | date]) -> Column:
+    """Whether a sale belongs to one of some loads, each named by its moment or by its day."""
+    tests = [
+        f"loaded_at = TIMESTAMP_NTZ '{load}'"
+        if isinstance(load, datetime)
+        else f"CAST(loaded_at AS DATE) = DATE '{load}'"
+        for load in loads
+    ]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def parse_load(text: str) -> datetime | date:
+    """The moment or, without a time, the day that a text in ISO form names."""
+    return date.fromisoformat(text) if ":" not in text else datetime.fromisoformat(text)

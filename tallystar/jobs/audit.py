@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import loaded_before
-from tallystar.functions.day_masks import day_block, day_mask, masks_of
+from tallystar.functions.day_masks import day_block, day_mask
 from tallystar.functions.signatures import SIGNATURE, SIGNATURE_VALUES, sign_keys
-from tallystar.operators.calendar import DateRange, Segments
-from tallystar.operators.day_tables import merge_days
-from tallystar.operators.joins import lookup, stack
-from tallystar.operators.preaggregate import product_days
+from tallystar.operators.calendar import DateRange, Segments, between_ranges
+from tallystar.operators.joins import spread_join, stack
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
 from tallystar.session import in_parallel, local_table, materialize
@@ -29,37 +27,39 @@ class AuditError(AssertionError):
 
 
 def compare_counts(build: Build, sales: DataFrame) -> DataFrame:
-    """Per set and range, sold or not, the store days by the sales and by the stored counts."""
-    masks = [
-        (days.key, block, mask)
-        for days in build.ranges
-        for block, mask in masks_of(days.date_keys()).items()
-    ]
-    schema = "date_range_key BIGINT, day_block INT, range_mask BIGINT"
-    range_masks = F.broadcast(local_table(sales.sparkSession, masks, schema))
-    sold = product_days(sales, build.ranges)
-    set_days = lookup(sold, build.bridge, "product_key", like=build.product_days)
+    """Per set and range, sold or not, the store days by the sales and by the stored counts.
+
+    The sales are counted by listing distinct pairs of store and day. That is slower than the
+    build's day masks, and shares no mistake with them.
+    """
+    days = [(key, span.key) for span in build.ranges for key in span.date_keys()]
+    range_days = local_table(sales.sparkSession, days, "date_key INT, date_range_key BIGINT")
+    counted = build.without_retracted(sales).where(between_ranges(build.ranges))
+    sold = counted.select("store_key", "date_key", "product_key").distinct()
     keys = ["date_range_key", "signature_key"]
     direct = (
-        merge_days(set_days.drop("product_key"))
-        .join(range_masks, "day_block")
-        .selectExpr(*keys, "bit_count(day_mask & range_mask) AS direct")
+        spread_join(sold, build.bridge, "product_key")
+        .groupBy("signature_key", "date_key")
+        .agg(F.count_distinct(F.struct("store_key")).alias("direct"))
+        .join(F.broadcast(range_days), "date_key")
     )
-    stored = build.count_parts().selectExpr(*keys, "store_day_count AS stored")
+    stored = build.counts().selectExpr(*keys, "store_day_count AS stored")
+    summed = build.total_parts(build.ranges).selectExpr(*keys, "store_day_count AS summed")
+    summed = summed.join(build.catalog, "signature_key", "left_semi")
     every_range = F.explode(F.lit([days.key for days in build.ranges])).alias("date_range_key")
     expected = build.catalog.where("key_count IS NOT NULL").select(every_range, "signature_key")
 
     totals = (
-        stack(direct, stored, expected)
+        stack(direct, stored, summed, expected)
         .groupBy(*keys)
         .agg(
             F.expr("coalesce(sum(direct), 0) AS direct_store_days"),
             F.expr("coalesce(sum(stored), 0) AS stored_store_days"),
+            F.expr("coalesce(sum(summed), 0) AS total_store_days"),
         )
     )
-    return totals.join(build.catalog, "signature_key", "left").select(
-        "date_range_key", *SIGNATURE_VALUES, "direct_store_days", "stored_store_days"
-    )
+    signed = totals.join(build.catalog, "signature_key", "left")
+    return signed.select("date_range_key", *SIGNATURE_VALUES, *totals.columns[len(keys) :])
 
 
 def audit(build: Build, sales: DataFrame) -> DataFrame:
@@ -74,10 +74,12 @@ def audit(build: Build, sales: DataFrame) -> DataFrame:
     )
     if not is_bridge_intact:
         raise AuditError("the bridge lists other members than the catalog signed", broken_sets)
-    differences = comparison.where("direct_store_days <> stored_store_days")
+    differences = comparison.where(
+        "direct_store_days <> stored_store_days OR direct_store_days <> total_store_days"
+    )
     if not differences.isEmpty():
         raise AuditError("stored counts differ from the sales", differences)
-    return comparison
+    return comparison.drop("total_store_days")
 
 
 def staleness(star: Star, ranges: Sequence[DateRange], built_at: datetime) -> DataFrame:

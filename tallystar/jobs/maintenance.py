@@ -1,21 +1,37 @@
 """Bringing a published build up to date without rebuilding it.
 
 Each job starts from the latest version, writes only what changes and publishes the next version.
+The ``stage_`` functions do the same to a draft, for jobs that publish several changes together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import loaded_in
+from tallystar.functions.day_masks import masks_of
 from tallystar.functions.signatures import SIGNATURE
 from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
-from tallystar.jobs.rebuild import clear_counts, drop_counts, stage_counts
+from tallystar.jobs.rebuild import (
+    append_counts,
+    drop_counts,
+    record_coverage,
+    replace_counts,
+    stage_counts,
+)
 from tallystar.operators.calendar import Calendar, DateRange, date_keys_of, ranges_of
-from tallystar.operators.day_tables import merge_days, restrict_days, touched_ranges, unseen_days
-from tallystar.operators.joins import lookup, stack
+from tallystar.operators.day_tables import (
+    date_keys_in,
+    merge_days,
+    restrict_days,
+    touched_ranges,
+    unseen_days,
+)
+from tallystar.operators.joins import stack
 from tallystar.operators.preaggregate import (
     COUNT_KEY,
     count_increments,
@@ -24,12 +40,17 @@ from tallystar.operators.preaggregate import (
     with_previous_counts,
 )
 from tallystar.operators.product_sets import SetDefinition, sets_of
-from tallystar.plans.build import COUNT_TABLES, Build
+from tallystar.plans.build import Build
+from tallystar.plans.coverage import Coverage
 from tallystar.session import cached, in_parallel, materialize
 from tallystar.sources.schemas import MODEL_SCHEMAS
 from tallystar.sources.warehouse import Draft, Warehouse
 
 
+class ChangedSalesError(RuntimeError):
+    """Loads that a build covers have gained or lost rows, which no merge can follow."""
+
+
 def refresh_ranges(warehouse: Warehouse, sales: DataFrame, range_names: Sequence[str]) -> Build:
     """Count the named ranges again from ``sales``. The other partitions keep their files."""
     build = Build.latest(warehouse)
@@ -38,7 +59,13 @@ def refresh_ranges(warehouse: Warehouse, sales: DataFrame, range_names: Sequence
         raise ValueError(f"unknown ranges {unknown}; the catalog has {sorted(named)}")
     ranges = sorted({named[name] for name in range_names})
     draft = build.version.draft()
-    stage_counts(draft, ranges, _stage_days(draft, sales, build.ranges, read_again=ranges))
+    days_sold, coverage = in_parallel(
+        draft.spark,
+        lambda: _stage_days(draft, sales, build.ranges, read_again=ranges),
+        lambda: Coverage.of(sales),
+    )
+    stage_counts(draft, ranges, days_sold)
+    record_coverage(draft, build.coverage | dict.fromkeys(ranges, coverage))
 
     overlapping = {other for other in build.ranges if any((other & one).days for one in ranges)}
     lagging = overlapping.union(build.lagging_ranges).difference(ranges)
@@ -50,100 +77,204 @@ def roll_forward(warehouse: Warehouse, sales: DataFrame, calendar: Calendar) ->
     """Move to the calendar's ranges, counting only those that are new.
 
     A range is identified by its days, so one that merely changes its name is kept. The sales are
-    read only for days that no range held before: from one reporting day to the next, two.
+    read only for days that no range held before: from one reporting day to the next, two. Loads
+    that the build does not cover yet are left to a merge.
     """
-    build, ranges = Build.latest(warehouse), calendar.ranges()
+    build = Build.latest(warehouse)
+    draft, covered = build.version.draft(), build.coverage
+    stage_ranges(draft, build.covered(sales), calendar)
+    oldest = min(covered.values())
+    record_coverage(draft, {days: covered.get(days, oldest) for days in calendar.ranges()})
+    return Build(draft.publish())
+
+
+def merge_new_loads(warehouse: Warehouse, sales: DataFrame, fold_every: int = 1) -> DataFrame:
+    """Merge those loads of the whole table ``sales`` that the build does not cover yet.
+
+    Returns the counts that rose or appeared; see :func:`stage_merge`.
+    """
+    version = Build.latest(warehouse).version
+    draft = version.draft()
+    changes = _stage_new_loads(draft, sales, fold_every)
+    draft.publish_unless_like(version)
+    return changes
+
+
+def merge_sales(warehouse: Warehouse, sales: DataFrame, fold_every: int = 1) -> DataFrame:
+    """Merge one delivery of sales, and return the counts that rose or appeared.
+
+    Rows of loads that the build covers already are taken to be sent again. If they are not,
+    the counts are still right, but reports stop trusting them until the next rebuild.
+    """
+    build = Build.latest(warehouse)
+    draft = build.version.draft()
+    changes = stage_merge(draft, sales, fold_every)
+    grown = {one: one + Coverage.of(one.newer(sales)) for one in set(build.coverage.values())}
+    record_coverage(draft, {days: grown[one] for days, one in build.coverage.items()})
+    draft.publish_unless_like(build.version)
+    return changes
+
+
+def retract_loads(
+    warehouse: Warehouse, sales: DataFrame, loads: Collection[datetime | date]
+) -> DataFrame:
+    """Take wrongly sent loads of the table ``sales`` out, and return the counts that fell.
+
+    A moment names the load of that ``loaded_at``, and a date all loads of that day. A store day
+    stays counted wherever another sale covers it, so only the days in doubt are read again. The
+    build remembers the loads: its reports, and later merges and rebuilds, leave them out too.
+    """
+    version = Build.latest(warehouse).version
+    draft = version.draft()
+    _stage_new_loads(draft, sales, fold_every=1)
+    before = Build(draft.snapshot())
+    draft.properties["retracted_loads"] = sorted(map(str, {*before.retracted_loads, *loads}))
+
+    withdrawn = before.without_retracted(sales).where(loaded_in(loads))
+    with cached(product_days(withdrawn, before.ranges)) as in_doubt:
+        is_in_doubt = F.col("date_key").isin(date_keys_in(in_doubt))
+        remaining = Build(draft).without_retracted(sales).where(is_in_doubt)
+        lost = materialize(unseen_days(in_doubt, product_days(remaining, before.ranges)), "lost")
+    lost_keys = date_keys_in(lost)
+    touched, blocks = touched_ranges(lost_keys, before.ranges), masks_of(lost_keys)
+    falls = draft.read("increments", partitions=[])
+    if touched:
+        kept = _replace_days(draft, blocks, unseen_days(before.product_days(blocks), lost))
+        # A count falls by as much as it would rise if the lost days came back.
+        rises = count_increments(lost, kept, before.bridge, touched)
+        negated = rises.withColumn("store_day_count", -F.col("store_day_count"))
+        falls = draft.append("increments", negated)
+        _fold_increments(draft)
+    draft.publish_unless_like(version)
+    return with_previous_counts(falls, before.count_parts(touched))
+
+
+def update_sets(
+    warehouse: Warehouse, products: DataFrame, definition: SetDefinition | None = None
+) -> Build:
+    """Follow a change of the products or of the set definition; see :func:`stage_sets`."""
+    build = Build.latest(warehouse)
+    draft = build.version.draft()
+    stage_sets(draft, products, definition or build.definition)
+    return Build(draft.publish())
+
+
+def compact_counts(warehouse: Warehouse) -> Build:
+    """Rewrite the pre-aggregate in one piece, with its increments and without vanished sets."""
+    build = Build.latest(warehouse)
     draft = build.version.draft()
-    drop_counts(draft, [days for days in build.ranges if days not in ranges])
-    unknown = ranges_of(date_keys_of(ranges) - date_keys_of(build.ranges))
+    _rewrite_counts(draft, build.ranges)
+    draft.create("vanished_sets", MODEL_SCHEMAS["vanished_sets"])
+    return Build(draft.publish())
+
+
+def stage_ranges(draft: Draft, sales: DataFrame, calendar: Calendar) -> None:
+    """Drop the ranges that the calendar no longer has, and count those that it adds."""
+    before, ranges = Build(draft).ranges, calendar.ranges()
+    unknown = ranges_of(date_keys_of(ranges) - date_keys_of(before))
     days_sold, _ = in_parallel(
         draft.spark,
         lambda: _stage_days(draft, sales, ranges, read_again=unknown),
         lambda: stage_range_catalog(draft, calendar),
     )
-    stage_counts(draft, [days for days in ranges if days not in build.ranges], days_sold)
-    return Build(draft.publish())
+    drop_counts(draft, [days for days in before if days not in ranges])
+    stage_counts(draft, [days for days in ranges if days not in before], days_sold)
 
 
-def merge_sales(warehouse: Warehouse, sales: DataFrame, fold_every: int = 1) -> DataFrame:
-    """Merge newly loaded sales, however late, and return the counts that rose or appeared.
+def stage_merge(draft: Draft, sales: DataFrame, fold_every: int = 1) -> DataFrame:
+    """Add newly loaded sales, however late, and return the counts that rose or appeared.
 
-    Only ``sales`` is read, never the earlier loads. Days that are counted already add nothing, so
-    merging a load twice is harmless. The changes are first stored as increments, which reports
-    add to the counts, and are folded into their partitions on every ``fold_every``-th merge.
+    Only ``sales`` and the stored blocks of days that it touches are read. Days that are counted
+    already add nothing, so merging a load twice is harmless. The changes are first stored as
+    increments, which reports add to the counts, and are folded into their partitions on every
+    ``fold_every``-th merge.
     """
-    build = Build.latest(warehouse)
-    draft = build.version.draft()
-    with cached(product_days(sales, build.ranges)) as incoming:
-        unseen = draft.append("product_days", unseen_days(incoming, build.product_days))
-    touched = touched_ranges(unseen, build.ranges)
+    build = Build(draft.snapshot())
+    with cached(product_days(build.without_retracted(sales), build.ranges)) as incoming:
+        known = build.product_days(masks_of(date_keys_in(incoming)))
+        unseen = draft.append("product_days", unseen_days(incoming, known))
+    touched = touched_ranges(date_keys_in(unseen), build.ranges)
 
     # Increments are relative to the known product days, so ranges that lag behind catch up first.
-    stage_counts(draft, build.lagging_ranges, build.product_days)
+    if build.lagging_ranges:
+        stage_counts(draft, build.lagging_ranges, build.product_days())
     previous = Build(draft).count_parts(touched)
     increments = draft.read("increments", partitions=[])
     if touched:
-        is_first_load = not any(draft.paths(name) for name in COUNT_TABLES)
-        rises = count_increments(unseen, build.product_days, build.bridge, touched)
-        increments = draft.append("preaggregate" if is_first_load else "increments", rises)
+        rises = count_increments(unseen, known, build.bridge, touched)
+        is_first_load = not draft.paths("set_totals")
+        increments = append_counts(draft, rises, "preaggregate" if is_first_load else "increments")
         if len(draft.tables["increments"].writes) >= fold_every:
             _fold_increments(draft)
-    if touched or build.lagging_ranges:
-        draft.publish()
     return with_previous_counts(increments, previous)
 
 
-def update_sets(
-    warehouse: Warehouse, products: DataFrame, definition: SetDefinition | None = None
-) -> Build:
-    """Follow a change of the products or of the set definition, without reading any sales.
+def stage_sets(draft: Draft, products: DataFrame, definition: SetDefinition) -> None:
+    """Catalogue the sets of other products or of another definition, without reading any sales.
 
-    Sets whose members are unchanged keep their keys and counts. New sets are counted from the
-    stored product days, and the rows of vanished sets are dropped.
+    Sets whose members are unchanged keep their keys, counts and files. New sets are counted from
+    the stored product days. Vanished sets leave the catalog at once, so nothing finds their rows
+    any more; those go when their partition is next rewritten.
     """
-    build = Build.latest(warehouse)
-    definition = definition or build.definition
-    last_key = build.catalog.agg(F.max("signature_key")).first()[0]
+    build = Build(draft.snapshot())
+    keys_in_use = stack(build.catalog, draft.read("vanished_sets"))
+    last_key = keys_in_use.agg(F.max("signature_key")).first()[0]
     known = build.catalog.selectExpr("signature_key AS known_key", *SIGNATURE)
     sets = (
         sets_of(products, definition, after_key=last_key)
         .join(known, list(SIGNATURE), "left")
         .withColumn("signature_key", F.coalesce("known_key", "signature_key"))
     )
-    draft = build.version.draft()
     stage_product_sets(draft, products, definition, sets)
     staged = Build(draft)
 
     vanished = build.catalog.join(staged.catalog, "signature_key", "left_anti")
-    vanished = materialize(vanished.select("signature_key"), "vanished-sets")
-    added_members = staged.bridge.where(F.col("signature_key") > last_key)
-    rows = preaggregate(build.product_days, added_members, build.ranges)
     if not vanished.isEmpty():
-        rows = rows.unionByName(lookup(build.counts(), vanished, "signature_key", "left_anti"))
-        clear_counts(draft)
-    draft.append("preaggregate", rows)
-    return Build(draft.publish())
+        draft.append("vanished_sets", vanished)
+    added_members = staged.bridge.where(F.col("signature_key") > last_key)
+    append_counts(draft, preaggregate(build.product_days(), added_members, build.ranges))
+
+
+def _stage_new_loads(draft: Draft, sales: DataFrame, fold_every: int) -> DataFrame:
+    build = Build(draft)
+    coverages = set(build.coverage.values())
+    if any(one.days_added(sales, build.ranges) is None for one in coverages):
+        raise ChangedSalesError("earlier loads have changed since they were counted; rebuild")
+    changes = stage_merge(draft, min(coverages).newer(sales), fold_every)
+    record_coverage(draft, dict.fromkeys(build.ranges, min(coverages).extended_to(sales)))
+    return changes
 
 
 def _stage_days(
     draft: Draft, sales: DataFrame, ranges: Sequence[DateRange], read_again: Sequence[DateRange]
 ) -> DataFrame:
-    """Rewrite the product days of ``ranges``: some from the sales, the rest as they are stored."""
+    """Make the product days those of ``ranges``, rewriting only the blocks of days that change."""
+    build = Build(draft)
     kept = date_keys_of(ranges) - date_keys_of(read_again)
-    days = stack(restrict_days(draft.read("product_days"), kept), product_days(sales, read_again))
-    return draft.write("product_days", merge_days(days), MODEL_SCHEMAS["product_days"])
+    blocks = masks_of(date_keys_of([*build.ranges, *read_again]) - kept)
+    read = product_days(build.without_retracted(sales), read_again)
+    days = stack(restrict_days(build.product_days(blocks), kept), read)
+    _replace_days(draft, blocks, merge_days(days))
+    return build.product_days()
+
+
+def _replace_days(draft: Draft, blocks: Collection[int], days: DataFrame) -> DataFrame:
+    draft.drop_partitions("product_days", blocks)
+    return draft.append("product_days", days)
 
 
 def _fold_increments(draft: Draft) -> None:
-    """Rewrite the partitions that have increments, and the product days, in one piece each."""
+    """Rewrite the ranges that have increments, and the blocks of days that lie in pieces."""
     staged = Build(draft)
-    increments = draft.tables["increments"]
-    changed = [days for days in staged.ranges if increments.folders_of([days.key])]
-    counts, days = staged.counts(changed), merge_days(staged.product_days)
-    for name in COUNT_TABLES:
-        draft.drop_partitions(name, [one.key for one in changed])
+    increments, days = draft.tables["increments"], draft.tables["product_days"]
+    changed = [one for one in staged.ranges if increments.folders_of([one.key])]
+    blocks = [one for one in masks_of(date_keys_of(changed)) if len(days.folders_of([one])) > 1]
     in_parallel(
         draft.spark,
-        lambda: draft.append("preaggregate", counts.sortWithinPartitions(*COUNT_KEY)),
-        lambda: draft.write("product_days", days, MODEL_SCHEMAS["product_days"]),
+        lambda: _rewrite_counts(draft, changed),
+        lambda: _replace_days(draft, blocks, merge_days(staged.product_days(blocks))),
     )
+
+
+def _rewrite_counts(draft: Draft, ranges: Sequence[DateRange]) -> None:
+    replace_counts(draft, ranges, Build(draft).counts(ranges).sortWithinPartitions(*COUNT_KEY))

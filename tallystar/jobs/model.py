@@ -2,29 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import asdict, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar import retail
-from tallystar.jobs.loading import stage_sales
-from tallystar.jobs.rebuild import rebuild, stage_counts, stage_inputs
+from tallystar.jobs.loading import SALES_TABLES, append_sales, clear_sales, stage_sales
+from tallystar.jobs.maintenance import ChangedSalesError, stage_merge, stage_ranges, stage_sets
+from tallystar.jobs.rebuild import rebuild, record_coverage, stage_counts, stage_inputs
 from tallystar.operators.calendar import Calendar
 from tallystar.operators.joins import stack
 from tallystar.operators.product_sets import SetDefinition
+from tallystar.operators.product_updates import apply_updates
 from tallystar.operators.validation import require_unique
 from tallystar.plans.answer import answer
 from tallystar.plans.build import Build
+from tallystar.plans.coverage import Coverage
 from tallystar.plans.report import Report
 from tallystar.plans.star import Star
-from tallystar.session import in_parallel
+from tallystar.session import in_parallel, materialize
+from tallystar.sources.database import Database
 from tallystar.sources.folder import Source
-from tallystar.sources.schemas import MODEL_SCHEMAS
-from tallystar.sources.warehouse import Version, Warehouse
+from tallystar.sources.frames import Frames
+from tallystar.sources.schemas import MODEL_SCHEMAS, SOURCE_SCHEMAS, conform
+from tallystar.sources.warehouse import Draft, Version, Warehouse
 
+SOURCE_TABLES = (*retail.BUILD_TABLES, "stores", "territories")
 DIMENSION_TABLES = ("date", "product", "store", "territory")
-MODEL_TABLES = (*DIMENSION_TABLES, "sales", "range_catalog", "signature_catalog", "preaggregate")
+
+# Per table of the model, the number that is added up and the text that is measured to check a load.
+_CONTROL_COLUMNS = {
+    "date": ("date_key", "''"),
+    "product": ("product_key", "product_name"),
+    "store": ("store_key", "country"),
+    "territory": ("territory_key", "territory_region"),
+    "sales": ("extended_amount", "''"),
+    "range_catalog": ("date_range_key", "''"),
+    "signature_catalog": ("key_count", "''"),
+    "preaggregate": ("store_day_count", "''"),
+}
+MODEL_TABLES = tuple(_CONTROL_COLUMNS)
 
 CATEGORY_REPORT = Report(
     retail.measures(*retail.SALES_MEASURES, *retail.YOY_MEASURES),
@@ -59,31 +80,79 @@ def build_and_report(
 
 
 def process_model(
-    source: Source,
+    source: Source | Frames,
     warehouse: Warehouse,
     calendar: Calendar = retail.CALENDAR,
     definition: SetDefinition = retail.PRODUCT_SETS,
 ) -> Build:
     """Load all tables of the model. A missing column or a repeated key publishes nothing."""
-    source.verify(*retail.BUILD_TABLES, "stores", "territories")
+    source.verify(*SOURCE_TABLES)
     raw = retail.open_star(source, calendar=calendar)
-    dimensions = (calendar.dimension(source.spark), raw.products, raw.stores, raw.territories)
     draft = warehouse.latest().draft()
-    in_parallel(
+    loads, *_ = in_parallel(
         source.spark,
+        partial(Coverage.of, raw.sales),
         partial(stage_sales, draft, source, calendar),
-        *(
-            partial(draft.write, name, rows, MODEL_SCHEMAS[name])
-            for name, rows in zip(DIMENSION_TABLES, dimensions)
-        ),
+        partial(_stage_dimensions, draft, raw),
     )
-    require_unique(*((draft.read(name), name, f"{name}_key") for name in DIMENSION_TABLES))
-
-    # Sales of unlisted products count for nothing yet, but a later product update may list them.
-    all_sales = stack(draft.read("sales"), draft.read("rejected_sales"))
-    stage_inputs(draft, Star(all_sales, calendar, draft.read("product")), definition)
+    stage_inputs(draft, Star(_all_sales(draft), calendar, draft.read("product")), definition)
     stage_counts(draft, calendar.ranges(), draft.read("product_days"))
-    return Build(draft.publish())
+    return _publish_model(draft, loads)
+
+
+def load_model_from_database(
+    database: Database,
+    queries: Mapping[str, str],
+    warehouse: Warehouse,
+    split_by: Mapping[str, str] | None = None,
+    calendar: Calendar = retail.CALENDAR,
+) -> Build:
+    """:func:`process_model` from a SQL database, given a query for each of ``SOURCE_TABLES``.
+
+    Each query runs once, into the shared folder, so all tables of the model rest on the same rows
+    even while the database changes. ``split_by`` names the columns to read large results by.
+    """
+
+    def fetch(name: str) -> DataFrame:
+        rows = database.read(warehouse.spark, queries[name], (split_by or {}).get(name))
+        return materialize(conform(rows, SOURCE_SCHEMAS[name]), name)
+
+    tables = in_parallel(warehouse.spark, *(partial(fetch, name) for name in SOURCE_TABLES))
+    source = Frames(warehouse.spark, dict(zip(SOURCE_TABLES, tables)))
+    return process_model(source, warehouse, calendar)
+
+
+def update_model(source: Source | Frames, warehouse: Warehouse, as_of: date) -> Build:
+    """The nightly update of a processed model: new loads, product changes and a reporting day.
+
+    Only loads that the model lacks are read from the source. Rejected sales are readmitted once
+    their product is listed. Accepted ones are rewritten only if a product was removed, to set its
+    sales aside. All is published together, and nothing if nothing has changed.
+    """
+    source.verify(*SOURCE_TABLES, "product_updates")
+    build = Build.latest(warehouse)
+    listed = apply_updates(source.table("products"), source.table("product_updates"))
+    raw = retail.open_star(source, calendar=build.calendar.on(as_of))
+    raw = replace(raw, products=retail.open_products(source, listed))
+    loads = Coverage(**build.version.properties["loads"])
+    if loads.days_added(raw.sales, []) is None:
+        raise ChangedSalesError("earlier loads have changed at the source; process the model again")
+
+    draft, new_sales = build.version.draft(), loads.newer(raw.sales)
+    _stage_dimensions(draft, raw)
+    if new_sales.isEmpty() and _same_dimensions(draft, build.version):
+        return build
+
+    products = draft.read("product")
+    removed = build.version.read("product").join(products, "product_key", "left_anti")
+    in_doubt = ["rejected_sales"] if removed.isEmpty() else SALES_TABLES
+    judged_again = stack(new_sales, *map(draft.read, in_doubt))
+    clear_sales(draft, in_doubt)
+    append_sales(draft, judged_again, products, raw.calendar)
+    stage_ranges(draft, _all_sales(draft), raw.calendar)
+    stage_sets(draft, products, build.definition)
+    stage_merge(draft, new_sales)
+    return _publish_model(draft, loads.extended_to(raw.sales))
 
 
 def open_model(version: Version) -> Star:
@@ -107,3 +176,44 @@ def load_report(version: Version) -> DataFrame:
         F.expr("sum(row_count) AS row_count"),
         F.expr("coalesce(sum(rejected_rows), 0) AS rejected_rows"),
     )
+
+
+def reconciliation(version: Version) -> DataFrame:
+    """:func:`load_report` with a ``control_total`` and a ``text_length`` per table."""
+
+    def totals(name: str, summed: str, text: str) -> DataFrame:
+        return version.read(name).selectExpr(
+            f"'{name}' AS table_name",
+            f"coalesce(sum(CAST({summed} AS DECIMAL(28,4))), 0) AS control_total",
+            f"coalesce(sum(length({text})), 0) AS text_length",
+        )
+
+    sums = stack(*(totals(name, *columns) for name, columns in _CONTROL_COLUMNS.items()))
+    return load_report(version).join(sums, "table_name")
+
+
+def _stage_dimensions(draft: Draft, raw: Star) -> None:
+    dimensions = (raw.days.coalesce(1), raw.products, raw.stores, raw.territories)
+    writes = (
+        partial(draft.write, name, rows, MODEL_SCHEMAS[name])
+        for name, rows in zip(DIMENSION_TABLES, dimensions)
+    )
+    in_parallel(draft.spark, *writes)
+    require_unique(*((draft.read(name), name, f"{name}_key") for name in DIMENSION_TABLES))
+
+
+def _same_dimensions(one: Version, other: Version) -> bool:
+    pairs = [(one.read(name), other.read(name)) for name in DIMENSION_TABLES]
+    return all(a.exceptAll(b).union(b.exceptAll(a)).isEmpty() for a, b in pairs)
+
+
+def _all_sales(draft: Draft) -> DataFrame:
+    """Sales of unlisted products count for nothing yet, but a later update may list them."""
+    return stack(*map(draft.read, SALES_TABLES))
+
+
+def _publish_model(draft: Draft, loads: Coverage) -> Build:
+    """Note the source's ``loads`` that the model holds, and that its counts cover its sales."""
+    draft.properties["loads"] = asdict(loads)
+    record_coverage(draft, dict.fromkeys(Build(draft).ranges, Coverage.of(draft.read("sales"))))
+    return Build(draft.publish())

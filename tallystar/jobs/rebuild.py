@@ -4,57 +4,93 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.jobs.catalogs import stage_product_sets, stage_range_catalog
 from tallystar.operators.calendar import DateRange
+from tallystar.operators.layout import source_identity
 from tallystar.operators.preaggregate import preaggregate, product_days
 from tallystar.operators.product_sets import SetDefinition
-from tallystar.plans.build import COUNT_TABLES, Build
+from tallystar.plans.build import Build
+from tallystar.plans.coverage import Coverage
 from tallystar.plans.star import Star
 from tallystar.session import in_parallel
 from tallystar.sources.schemas import MODEL_SCHEMAS
 from tallystar.sources.warehouse import Draft, Warehouse
 
+# The stored counts, what merged sales have added since they were last rewritten, and the sum of
+# both over all stores. Each has one partition per range.
+_COUNT_SCHEMAS = {
+    "preaggregate": MODEL_SCHEMAS["preaggregate"],
+    "increments": MODEL_SCHEMAS["preaggregate"],
+    "set_totals": MODEL_SCHEMAS["set_totals"],
+}
+
 
 def stage_inputs(draft: Draft, star: Star, definition: SetDefinition) -> None:
-    """Write all that counting needs, and empty the pre-aggregate. The only read of the sales."""
-    days = product_days(star.sales, star.calendar.ranges())
+    """Write all that counting needs, and empty the pre-aggregate. Nothing later reads the sales."""
+    ranges = star.calendar.ranges()
+    days = product_days(Build(draft).without_retracted(star.sales), ranges)
+    draft.create("product_days", MODEL_SCHEMAS["product_days"], partition_by="day_block")
     in_parallel(
         draft.spark,
         lambda: stage_product_sets(draft, star.products, definition),
         lambda: stage_range_catalog(draft, star.calendar),
-        lambda: draft.write("product_days", days, MODEL_SCHEMAS["product_days"]),
+        lambda: draft.append("product_days", days),
+        lambda: record_coverage(draft, dict.fromkeys(ranges, Coverage.of(star.sales))),
     )
     clear_counts(draft)
     draft.properties |= {"counted_ranges": [], "lagging_ranges": []}
 
 
+def record_coverage(draft: Draft, coverage: Mapping[DateRange, Coverage]) -> None:
+    """Note which sales each range is counted from."""
+    draft.properties["coverage"] = {str(days.key): asdict(one) for days, one in coverage.items()}
+
+
 def clear_counts(draft: Draft) -> None:
-    """Declare an empty pre-aggregate, with one partition per range and no increments."""
-    for name in COUNT_TABLES:
-        draft.create(name, MODEL_SCHEMAS["preaggregate"], partition_by="date_range_key")
+    """Declare an empty pre-aggregate."""
+    for name, schema in _COUNT_SCHEMAS.items():
+        draft.create(name, schema, partition_by="date_range_key")
+    draft.create("vanished_sets", MODEL_SCHEMAS["vanished_sets"])
 
 
 def drop_counts(draft: Draft, ranges: Sequence[DateRange]) -> None:
     """Take some ranges out of the pre-aggregate."""
     keys = {days.key for days in ranges}
-    for name in COUNT_TABLES:
+    for name in _COUNT_SCHEMAS:
         draft.drop_partitions(name, keys)
     for name in ("counted_ranges", "lagging_ranges"):
         draft.properties[name] = sorted(set(draft.properties[name]) - keys)
 
 
+def append_counts(draft: Draft, rows: DataFrame, table: str = "preaggregate") -> DataFrame:
+    """Add counts or increments together with their totals, and return them as stored."""
+    stored = draft.append(table, rows)
+    key = ("date_range_key", "signature_key")
+    totals = stored.groupBy(*key).agg(F.sum("store_day_count").alias("store_day_count"))
+    draft.append("set_totals", totals.sortWithinPartitions(*key))
+    return stored
+
+
+def replace_counts(draft: Draft, ranges: Sequence[DateRange], rows: DataFrame) -> None:
+    """Store ``rows`` in place of the counts and increments of some ranges."""
+    for name in _COUNT_SCHEMAS:
+        draft.drop_partitions(name, [days.key for days in ranges])
+    append_counts(draft, rows)
+
+
 def stage_counts(draft: Draft, ranges: Sequence[DateRange], days_sold: DataFrame) -> None:
     """Count some ranges from stored product days, in place of any rows they had."""
     if not ranges:
         return
     staged = Build(draft)
     drop_counts(draft, ranges)
-    draft.append("preaggregate", preaggregate(days_sold, staged.bridge, ranges))
+    append_counts(draft, preaggregate(days_sold, staged.bridge, ranges))
     draft.properties["counted_ranges"] = sorted(days.key for days in [*staged.ranges, *ranges])
 
 
@@ -72,12 +108,13 @@ class Rebuild:
 
     @classmethod
     def start(cls, warehouse: Warehouse, star: Star, definition: SetDefinition) -> Rebuild:
-        """Take up an unfinished run for the same calendar and definition, or begin a new one."""
-        request = json.dumps([star.calendar.to_record(), asdict(definition)])
+        """Take up an unfinished run of the same request on the same files, or begin a new one."""
+        sources = [source_identity(star.sales), source_identity(star.products)]
+        request = json.dumps([star.calendar.to_record(), asdict(definition), sources])
         name = f"{star.calendar.as_of}-{hashlib.sha256(request.encode()).hexdigest()[:12]}"
 
         published = warehouse.latest()
-        draft = published.resume_draft(name)
+        draft = published.resume_draft(name) if all(sources) else None
         if draft is None:
             draft = published.draft()
             stage_inputs(draft, star, definition)

@@ -137,9 +137,10 @@ class Calendar:
             (between_ranges([named[name]]) if name in named else F.lit(False)).alias(flag)
             for flag, name in PERIOD_FLAGS.items()
         ]
+        # Spark evaluates a projection of a local table while planning, without starting a job.
         return (
-            spark.range(0, self.span.days, numPartitions=1)
-            .selectExpr(f"date_add(DATE '{self.first}', CAST(id AS INT)) AS full_date")
+            local_table(spark, [(offset,) for offset in range(self.span.days)], "offset INT")
+            .selectExpr(f"date_add(DATE '{self.first}', offset) AS full_date")
             .select(date_key("full_date").alias("date_key"), "full_date")
             .select(
                 "*",

@@ -18,6 +18,7 @@ from tallystar.functions.signatures import SIGNATURE, merge_signatures, sign_key
 from tallystar.operators.calendar import MAX_RANGE_DAYS, Calendar, DateRange
 from tallystar.operators.joins import lookup, salted_join
 from tallystar.operators.product_sets import EMPTY_SET_KEY
+from tallystar.session import materialize
 
 # The product attributes that a cell can filter, coarsest first, and the list that filters each.
 FILTER_LISTS = {
@@ -117,16 +118,16 @@ def sign_filters(cells: DataFrame, products: DataFrame) -> DataFrame:
     """
     blocks = _anchored_products(products).groupBy("anchor", "coarser_values").agg(*sign_keys())
     listed = _anchored_filters(cells.select("filter_id", *PRODUCT_FILTER).distinct())
-    term = ["anchor", "coarser_lists"]
+    listed = materialize(listed, "anchored-filters")
+    term = F.struct("anchor", "coarser_lists").alias("term")
     signed_terms = (
-        listed.select(*term)
-        .distinct()
-        .join(blocks, "anchor")
+        salted_join(listed.drop("filter_id").distinct(), blocks, "anchor")
         .where(_PASSES_COARSER_LISTS)
-        .groupBy(*term)
+        .groupBy(term)
         .agg(*merge_signatures())
     )
-    return listed.join(signed_terms, term).groupBy("filter_id").agg(*merge_signatures())
+    signed = salted_join(listed.select("filter_id", term), signed_terms, "term")
+    return signed.groupBy("filter_id").agg(*merge_signatures())
 
 
 def filter_members(filters: DataFrame, products: DataFrame) -> DataFrame:

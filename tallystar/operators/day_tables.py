@@ -6,7 +6,7 @@ table grows by plain appends.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Set
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,14 +72,14 @@ def split_years(days: DataFrame, year: str) -> DataFrame:
     return days.withColumns({year: whole_years, "day_block": place})
 
 
-def touched_ranges(days: DataFrame, ranges: Iterable[DateRange]) -> list[DateRange]:
-    """Those of ``ranges`` that hold at least one day of the table."""
-    seen = dict(merge_days(days.select("day_block", "day_mask")).collect())
-    return [
-        span
-        for span in ranges
-        if any(mask & seen.get(block, 0) for block, mask in masks_of(span.date_keys()).items())
-    ]
+def date_keys_in(days: DataFrame) -> set[int]:
+    """The keys of the days that the table holds at all. The calendar limits their number."""
+    return {key for (key,) in list_days(merge_days(days.select("day_block", "day_mask"))).collect()}
+
+
+def touched_ranges(date_keys: Set[int], ranges: Iterable[DateRange]) -> list[DateRange]:
+    """Those of ``ranges`` that hold at least one of the days."""
+    return [span for span in ranges if date_keys and not date_keys.isdisjoint(span.date_keys())]
 
 
 def _keys_and_block(days: DataFrame) -> list[str]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import inf
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.layout import fits_broadcast
+from tallystar.operators.layout import fits_broadcast, source_bytes
 from tallystar.session import materialize
 
 # A frequent key is cut into pieces of this fraction of an average shuffle partition. Beyond the
@@ -17,6 +18,10 @@ from tallystar.session import materialize
 PIECES_PER_PARTITION = 32
 MAX_SALTED_KEYS = 256
 
+# The copies of a dimension may take this share of the fact's size, but are never fewer than this.
+_COPIES_SHARE = 0.25
+_FEWEST_COPIES = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
@@ -34,18 +39,35 @@ def salted_join(
 
     Each frequent key's rows are spread over a number of salts in proportion to its share, and its
     matches are repeated for each. The shares are counted first: on ``rows``, or, if those are
-    costly to compute, on a table ``like`` them. A stream cannot be counted and is not salted.
+    costly to compute, on a table ``like`` them. For the sales themselves use :func:`spread_join`.
     """
-    counted = rows if like is None else like
-    pieces = {} if counted.isStreaming else _pieces_of_frequent_keys(counted, key)
+    pieces = _pieces_of_frequent_keys(rows if like is None else like, key)
     if not pieces:
         return rows.join(table, key, how)
     hashes = ", ".join(f"{key_hash}L" for key_hash in pieces)
     by_hash = ", ".join(f"{key_hash}L, {count}" for key_hash, count in pieces.items())
     salts = F.expr(f"IF(xxhash64({key}) IN ({hashes}), map({by_hash})[xxhash64({key})], 1)")
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
-    salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table, [key, "salt"], how).drop("salt")
+    return _join_with_salts(rows, table, key, how, salts)
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a fact to a dimension of any size, without reading the fact beforehand.
+
+    A dimension too large to broadcast is repeated as often as a fraction of the fact's size pays
+    for, and the rows of every key are spread over those copies. Adaptive execution splits a
+    partition that is still too large.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    affordable = (source_bytes(rows) or 0) * _COPIES_SHARE // (source_bytes(table) or inf)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(min(int(affordable), partitions), _FEWEST_COPIES)
+    return _join_with_salts(rows, table, key, how, F.lit(salts))
+
+
+def join_in_one_task(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join two tables that both pass :func:`fits_broadcast`, without a shuffle or a further job."""
+    return left.coalesce(1).hint("shuffle_hash").join(right.coalesce(1), keys, how)
 
 
 def flag_listed(rows: DataFrame, table: DataFrame, key: str, flag: str = "is_listed") -> DataFrame:
@@ -54,13 +76,13 @@ def flag_listed(rows: DataFrame, table: DataFrame, key: str, flag: str = "is_lis
     Even if the table is huge, the keys that it lacks tend to be few. They are found from the key
     column alone and looked up instead, which spares ``rows`` a shuffle.
     """
-    if fits_broadcast(table) or rows.isStreaming:
+    if fits_broadcast(table):
         keys = table
         is_listed = "is_found IS NOT NULL"
     else:
         keys = materialize(rows.select(key).distinct().join(table, key, "left_anti"), "unlisted")
         is_listed = f"is_found IS NULL AND {key} IS NOT NULL"
-    found = lookup(rows, keys.selectExpr(key, "true AS is_found"), key, "left")
+    found = spread_join(rows, keys.selectExpr(key, "true AS is_found"), key, "left")
     return found.selectExpr(*rows.columns, f"{is_listed} AS {flag}")
 
 
@@ -84,6 +106,15 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def _join_with_salts(
+    rows: DataFrame, table: DataFrame, key: str, how: str, salts: Column
+) -> DataFrame:
+    # The partition's number spreads rows that are equal in every column.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("salt", salt).join(copies, [key, "salt"], how).drop("salt")
+
+
 def _pieces_of_frequent_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """By the hash of each key that needs splitting, how many pieces to cut it into."""
     counts = rows.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,24 @@ _FEW_TASKS = 8
 
 def source_bytes(rows: DataFrame) -> int | None:
     """The stored size of all tables that ``rows`` is computed from; None if one has no size."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    total = sum(int(leaf.stats().sizeInBytes()) for leaf in _leaves(rows))
     return total if total < _sql_settings(rows.sparkSession).defaultSizeInBytes() else None
 
 
+def source_identity(rows: DataFrame) -> str:
+    """A text that stays the same as long as ``rows`` is the same query over the same files.
+
+    It rests on the file listing that Spark already holds. It is empty if a source is not files.
+    """
+    described = [rows._jdf.queryExecution().analyzed().canonicalized().toString()]
+    for leaf in _leaves(rows):
+        if leaf.nodeName() != "LogicalRelation" or leaf.relation().toString() != "parquet":
+            return ""
+        listing = leaf.relation().location().allFiles().toString()
+        described += sorted(re.findall(r"path=.*?modification_time=\d+", listing))
+    return hashlib.sha256("\n".join(described).encode()).hexdigest()[:32]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the sources of ``table`` together stay under the session's broadcast threshold.
 
@@ -51,5 +66,10 @@ def cluster_by(rows: DataFrame, *columns: str, file_bytes: int = TARGET_FILE_BYT
     return ranged.sortWithinPartitions(*columns)
 
 
+def _leaves(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
 def _sql_settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()

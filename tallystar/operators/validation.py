@@ -49,7 +49,7 @@ def require_unique(*keys: tuple[DataFrame, str, str]) -> None:
 def classify_sales(sales: DataFrame, products: DataFrame, calendar: Calendar) -> DataFrame:
     """Add ``store_date``, and a ``reject_reason`` to the rows that no report can place.
 
-    Works on a batch or a stream. Every row comes out exactly once.
+    Every row comes out exactly once.
     """
     is_day = F.coalesce(calendar.contains(), F.lit(False))
     reason = F.when(~is_day, BAD_DATE).when(~F.col("is_listed"), UNLISTED_PRODUCT)

@@ -6,6 +6,8 @@ aggregation over their union fills in every measure, so periods and subtotals ne
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -13,99 +15,123 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.calendar import SORT_COLUMNS
-from tallystar.operators.joins import lookup, stack
+from tallystar.operators.joins import join_in_one_task, spread_join, stack
+from tallystar.operators.layout import fits_broadcast
 from tallystar.plans.build import Build
+from tallystar.plans.contexts import Context, contexts_of, repeat_for_shown
 from tallystar.plans.measures import Aggregate, IsHit, StoreDays, Total
 from tallystar.plans.report import Report, passes
 from tallystar.plans.routing import Routes, route
 from tallystar.plans.scan import SalesScan
 from tallystar.plans.star import Role, Star
 
+_OTHER_THAN_DATE = (Role.PRODUCT, Role.STORE, Role.TERRITORY, Role.SALE)
+
 
 def answer(star: Star, report: Report, build: Build | None = None) -> DataFrame:
-    """The rows of a report. They are the same with or without an up-to-date ``build``."""
-    routes = route(star, report, build)
-    scan = SalesScan(star, report, routes)
+    """The rows of a report, which a ``build`` makes faster but does not change.
+
+    Ranges whose counts the star's sales have outrun are not used. The one thing that a build does
+    change is that loads retracted from it are left out of the amounts too.
+    """
+    ranges = [] if build is None else build.current_ranges(star.sales)
+    if build is not None and build.retracted_loads:
+        star = replace(star, sales=build.without_retracted(star.sales))
+    routed = [(one, route(star, one.report, build, ranges)) for one in contexts_of(star, report)]
     valued = [name for name, measure in report.measures.items() if not isinstance(measure, IsHit)]
     keep_empty = report.keep_empty or not valued
 
     parts = []
-    if routes.dates.hits and report.period_bits(StoreDays):
-        parts.append(_from_preaggregate(star, report, routes, build))
-    if scan.selections or report.period_bits(Total) or (valued and not parts):
-        parts.append(scan.rows())
-    if keep_empty:
-        parts.append(_all_cells(star, report, routes))
-
-    cells = _measure(star, report, routes, stack(*parts))
+    for number, (context, routes) in enumerate(routed):
+        for rows in _values(star, context.report, routes, build):
+            for role in _OTHER_THAN_DATE:
+                if star.columns_of(role, context.replaced):
+                    rows = repeat_for_shown(star, report, rows, role)
+            parts.append(rows.selectExpr("*", f"{number} AS context"))
+    if keep_empty or not parts:
+        parts.append(_all_cells(star, report, routed[0][1]))
+
+    cells = _measure(report, routed, stack(*parts))
     return _arrange(report, cells if keep_empty else _drop_empty(report, cells, valued))
 
 
+def _values(star: Star, report: Report, routes: Routes, build: Build | None) -> Iterator[DataFrame]:
+    """What the pre-aggregate and the sales each contribute, by cell and ``periods``."""
+    is_counted = report.period_bits(StoreDays)
+    if is_counted and routes.dates.hits:
+        yield _from_preaggregate(star, report, routes, build)
+    scan = SalesScan(star, report, routes)
+    if scan.selections or report.period_bits(Total) or (is_counted and not routes.dates.hits):
+        yield scan.rows()
+
+
 def _from_preaggregate(star: Star, report: Report, routes: Routes, build: Build) -> DataFrame:
-    """The ``stored_days`` of every hit, read from the partitions of the matched ranges only."""
-    rows = build.count_parts(set(routes.dates.hits.values()))
+    """The ``stored_days`` of every hit, read from the partitions of the matched ranges only.
+
+    A report that does not cut by store reads one total per set, however many stores there are.
+    """
+    ranges, by_store = set(routes.dates.hits.values()), star.columns_of(Role.STORE, report.columns)
+    rows = build.count_parts(ranges) if by_store else build.total_parts(ranges)
     if keys := routes.products.signature_keys:
         rows = rows.where(f"signature_key IN ({', '.join(f'{key}L' for key in keys)})")
-    if attributes := star.attributes_of(Role.STORE, report.columns):
-        rows = lookup(rows, star.stores.select("store_key", *attributes), "store_key", "left")
+    if attributes := star.attributes_of(Role.STORE, by_store):
+        rows = spread_join(rows, star.stores.select("store_key", *attributes), "store_key", "left")
     if filtered := star.columns_of(Role.STORE, report.filters):
         rows = rows.where(passes(report.filters, filtered))
+
+    matches, hits = routes.products.matches, routes.dates.hit_table()
     if keys is None:
         # The product cells are too many to broadcast, so the stores are added up before the join.
-        by_store = star.columns_of(Role.STORE, report.group_columns)
+        grouped = star.columns_of(Role.STORE, report.group_columns)
         total = F.sum("store_day_count").alias("store_day_count")
-        rows = rows.groupBy("signature_key", "date_range_key", *by_store).agg(total)
-    rows = (
-        rows.join(routes.products.matches, "signature_key")
-        .join(F.broadcast(routes.dates.hit_table()), ["depth", "date_range_key"])
-        .selectExpr("depth", *report.group_columns, "periods", "store_day_count AS stored_days")
-    )
-    return report.blank_below_depth(rows)
+        rows = rows.groupBy("signature_key", "date_range_key", *grouped).agg(total)
+    if keys is not None and not by_store and fits_broadcast(rows):
+        wanted = join_in_one_task(hits, matches, ["depth"], "inner")
+        rows = join_in_one_task(wanted, rows, ["signature_key", "date_range_key"], "inner")
+    else:
+        rows = rows.join(routes.products.joinable_matches, "signature_key")
+        rows = rows.join(F.broadcast(hits), ["depth", "date_range_key"])
+    values = ("periods", "store_day_count AS stored_days")
+    return report.blank_below_depth(rows.selectExpr("depth", *report.group_columns, *values))
 
 
 def _all_cells(star: Star, report: Report, routes: Routes) -> DataFrame:
     """One row without values for every cell that the dimensions hold, sold or not."""
-    dates = routes.dates.heading_table().drop("hit_periods")
-    roles = {star.role(column) for column in report.group_columns} - {Role.DATE}
-    if not roles:
-        return dates
-    role = roles.pop()
-    if roles or role not in star.dimensions:
-        raise ValueError("empty cells can be listed for the calendar and one other dimension")
-    selected = star.dimensions[role].where(
-        passes(report.filters, star.columns_of(role, report.filters))
-    )
-    members = report.at_every_depth(selected.select(*star.columns_of(role, report.group_columns)))
-    return members.distinct().join(dates, "depth") if routes.dates.columns else members
-
-
-def _measure(star: Star, report: Report, routes: Routes, rows: DataFrame) -> DataFrame:
-    """Add ``rows`` up per cell and period, and evaluate the measures."""
+    cells = routes.dates.heading_table().drop("hit_periods")
+    for role in _OTHER_THAN_DATE:
+        cells = repeat_for_shown(star, report, cells, role)
+    return cells
+
+
+def _measure(report: Report, routed: list[tuple[Context, Routes]], rows: DataFrame) -> DataFrame:
+    """Add ``rows`` up per cell, context and period, and evaluate the measures."""
     sums: dict[str, Column] = {}
 
-    def sum_of(column: str, period: int) -> Column:
-        name = f"{column}_{period}"
-        value = f"IF(periods & {period} <> 0, {column}, NULL)"
+    def sum_of(column: str, context: int, period: int) -> Column:
+        name = f"{column}_{context}_{period}"
+        value = f"IF(context = {context} AND periods & {period} <> 0, {column}, NULL)"
         value = value if column in rows.columns else "CAST(NULL AS BIGINT)"
         sums[name] = F.expr(f"sum({value}) AS {name}")
         return F.col(name)
 
     computed: dict[Aggregate, Column] = {}
-    for aggregate in report.aggregates:
-        period = report.periods[aggregate.period]
-        is_hit = F.expr(f"hit_periods & {period} <> 0")
-        if isinstance(aggregate, Total):
-            computed[aggregate] = sum_of(f"total_{aggregate.column}", period)
-        elif isinstance(aggregate, StoreDays):
-            stored, scanned = sum_of("stored_days", period), sum_of("scanned_days", period)
-            computed[aggregate] = F.when(is_hit, stored).otherwise(scanned)
-        else:
-            computed[aggregate] = is_hit
+    for number, (context, _) in enumerate(routed):
+        for aggregate, period in context.period_bits.items():
+            is_hit = F.expr(f"hit_periods_{number} & {period} <> 0")
+            if isinstance(aggregate, Total):
+                computed[aggregate] = sum_of(f"total_{aggregate.column}", number, period)
+            elif isinstance(aggregate, StoreDays):
+                stored = F.when(is_hit, sum_of("stored_days", number, period))
+                computed[aggregate] = stored.otherwise(sum_of("scanned_days", number, period))
+            else:
+                computed[aggregate] = is_hit
 
     keys = ["depth", *report.group_columns]
     cells = rows.groupBy(*keys).agg(*sums.values()) if sums else rows.select(*keys).distinct()
+    for number, (_, routes) in enumerate(routed):
+        cells = routes.mark_hits(cells, f"hit_periods_{number}")
     measures = [measure.value(computed).alias(name) for name, measure in report.measures.items()]
-    return routes.mark_hits(cells).select(*keys, *measures)
+    return cells.select(*keys, *measures)
 
 
 def _drop_empty(report: Report, cells: DataFrame, valued: list[str]) -> DataFrame:

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import loaded_in, parse_load
 from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.operators.calendar import Calendar, DateRange
+from tallystar.operators.day_tables import touched_ranges
 from tallystar.operators.joins import lookup, stack
 from tallystar.operators.preaggregate import COUNT_KEY
 from tallystar.operators.product_sets import SetDefinition
+from tallystar.plans.coverage import Coverage
 from tallystar.sources.warehouse import Version, Warehouse
 
-# The stored counts, and what merged sales have added to them since they were last rewritten.
-COUNT_TABLES = ("preaggregate", "increments")
-
 
 class NoBuildError(RuntimeError):
     """No complete build has been published at a location."""
@@ -93,24 +94,64 @@ class Build(Catalogs):
         """Whether merged sales have left increments beside the stored counts."""
         return bool(self.version.tables["increments"].folders)
 
-    @cached_property
-    def product_days(self) -> DataFrame:
-        """The day masks per store and product that the counts were made from."""
-        return self.version.read("product_days")
+    @property
+    def coverage(self) -> dict[DateRange, Coverage]:
+        """For each range, the sales that it was counted from."""
+        recorded = self.version.properties["coverage"]
+        return {DateRange.from_key(int(key)): Coverage(**one) for key, one in recorded.items()}
+
+    @property
+    def retracted_loads(self) -> list[datetime | date]:
+        """The loads that were sent wrongly and do not count."""
+        return [parse_load(load) for load in self.version.properties.get("retracted_loads", [])]
+
+    def without_retracted(self, sales: DataFrame) -> DataFrame:
+        """The sales that belong to no retracted load."""
+        loads = self.retracted_loads
+        return sales.where(~loaded_in(loads).eqNullSafe(True)) if loads else sales
+
+    def covered(self, sales: DataFrame) -> DataFrame:
+        """The sales as they stood when this build last took any in."""
+        return max(self.coverage.values()).covered(sales)
+
+    def current_ranges(self, sales: DataFrame) -> list[DateRange]:
+        """The ranges whose counts hold for ``sales``: no later load touches them.
+
+        If earlier loads have gained or lost rows, there is no telling where, so none holds.
+        """
+        coverage, current = self.coverage, []
+        for covered in set(coverage.values()):
+            ranges = [days for days in self.ranges if coverage[days] == covered]
+            if (added := covered.days_added(sales, ranges)) is not None:
+                current += set(ranges).difference(touched_ranges(added, ranges))
+        return sorted(current)
+
+    def product_days(self, blocks: Iterable[int] | None = None) -> DataFrame:
+        """The day masks per store and product that the counts were made from, or some blocks."""
+        return self.version.read("product_days", blocks)
+
+    def total_parts(self, ranges: Iterable[DateRange]) -> DataFrame:
+        """Rows that add up to each set's count over all stores."""
+        return self.version.read("set_totals", [days.key for days in ranges])
 
     def count_parts(self, ranges: Iterable[DateRange] | None = None) -> DataFrame:
-        """Stored counts and the increments not yet folded into them, for callers that add up."""
+        """Rows that add up to the counts: those stored, and increments not yet folded into them.
+
+        Rows of sets that have left the catalog may be among them.
+        """
         keys = None if ranges is None else [days.key for days in ranges]
-        names = COUNT_TABLES if self.has_increments else ["preaggregate"]
+        names = ["preaggregate", "increments"] if self.has_increments else ["preaggregate"]
         return stack(*(self.version.read(name, keys) for name in names))
 
     def counts(self, ranges: Iterable[DateRange] | None = None) -> DataFrame:
-        """The pre-aggregate: one row per store, set and range with sales."""
-        parts = self.count_parts(ranges)
-        if not self.has_increments:
-            return parts
-        total = F.sum("store_day_count").alias("store_day_count")
-        return parts.groupBy(*COUNT_KEY).agg(total).select(*parts.columns)
+        """The pre-aggregate: one row per store, catalogued set and range with sales."""
+        rows = parts = self.count_parts(ranges)
+        if self.version.paths("vanished_sets"):
+            rows = lookup(rows, self.version.read("vanished_sets"), "signature_key", "left_anti")
+        if self.has_increments:
+            total = F.sum("store_day_count").alias("store_day_count")
+            rows = rows.groupBy(*COUNT_KEY).agg(total).where("store_day_count > 0")
+        return rows.select(*parts.columns)
 
     def store_totals(self) -> DataFrame:
         """Per store and range, the number of sets sold and the sum of their counts."""

@@ -7,6 +7,9 @@ product before any filter is applied to them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from tallystar.operators import cell_selections
 from tallystar.operators.calendar import DateRange, within
 from tallystar.operators.cell_selections import DAY_SELECTION, PRODUCT_FILTER
 from tallystar.operators.day_tables import gather_days, split_years
-from tallystar.operators.joins import join_null_safe, lookup, salted_join, stack
+from tallystar.operators.joins import join_null_safe, lookup, salted_join, spread_join, stack
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
 from tallystar.session import in_parallel, materialize
@@ -32,15 +35,8 @@ def answer_cells(
     star: Star, cells: DataFrame, build: Build, popular_from: int = POPULAR_FROM
 ) -> DataFrame:
     """The exact ``store_day_count`` of every ``cell_id``; null where no sale passes its filters."""
-    question = ("filter_id", *DAY_SELECTION, "store_country", "territory_group")
-    described = cell_selections.describe_cells(cells, star.calendar, build.ranges).select(
-        "cell_id",
-        content_id(*question).alias("question_id"),
-        *question,
-        *PRODUCT_FILTER,
-        "date_range_key",
-    )
-    described = materialize(described, "cells")
+    described = _described(star, cells, build.current_ranges(star.sales))
+    star = replace(star, sales=build.without_retracted(star.sales))
     matches = cell_selections.match_filters(described, star.products, build.catalog)
     questions = materialize(
         cell_selections.with_product_set(described.drop("cell_id").distinct(), matches)
@@ -53,25 +49,47 @@ def answer_cells(
         lambda: _count_hits(star, questions.where("is_hit"), build),
         lambda: _count_misses(star, questions.where("NOT is_hit"), popular_from),
     )
+    return _per_cell(described, stack(*counts))
+
+
+def count_cells(star: Star, cells: DataFrame) -> DataFrame:
+    """The answers of :func:`answer_cells`, from the sales alone."""
+    described = _described(star, cells, [])
+    questions = described.drop("cell_id").distinct().where("first_day IS NOT NULL")
+    return _per_cell(described, _count_misses(star, questions, POPULAR_FROM))
+
+
+def _described(star: Star, cells: DataFrame, ranges: Sequence[DateRange]) -> DataFrame:
+    question = ("filter_id", *DAY_SELECTION, "store_country", "territory_group")
+    described = cell_selections.describe_cells(cells, star.calendar, ranges).select(
+        "cell_id",
+        content_id(*question).alias("question_id"),
+        *question,
+        *PRODUCT_FILTER,
+        "date_range_key",
+    )
+    return materialize(described, "cells")
+
+
+def _per_cell(described: DataFrame, answers: DataFrame) -> DataFrame:
     asked = described.select("cell_id", "question_id")
-    return lookup(asked, stack(*counts), "question_id", "left").select("cell_id", "store_day_count")
+    return lookup(asked, answers, "question_id", "left").select("cell_id", "store_day_count")
 
 
 def _count_hits(star: Star, hits: DataFrame, build: Build) -> DataFrame:
-    """Add the stored counts up over all stores, and by country for the sets asked for that way."""
-    keys = ["date_range_key", "signature_key"]
-    total = F.sum("store_day_count").alias("store_day_count")
-    stored = build.count_parts()
-
-    by_country = hits.where("store_country IS NOT NULL").select("signature_key").distinct()
-    located = lookup(stored, materialize(by_country, "sets"), "signature_key", "left_semi")
-    countries = star.stores.selectExpr("store_key", "country AS store_country").dropna()
-    totals = stack(
-        stored.groupBy(*keys).agg(total),
-        lookup(located, countries, "store_key").groupBy(*keys, "store_country").agg(total),
+    """Read the totals of the ranges that are hit, and single stores only to answer by country."""
+    keys = ["date_range_key", "signature_key", "store_country"]
+    asked = hits.selectExpr("date_range_key", "store_country IS NOT NULL").distinct().collect()
+    overall, by_country = (
+        [DateRange.from_key(key) for key, has_country in asked if has_country == wanted]
+        for wanted in (False, True)
     )
-    answered = join_null_safe(hits, totals, [*keys, "store_country"], "inner")
-    return answered.select("question_id", "store_day_count")
+    sets = hits.where("store_country IS NOT NULL").select("signature_key").distinct()
+    stored = spread_join(build.count_parts(by_country), materialize(sets, "sets"), "signature_key")
+    countries = star.stores.selectExpr("store_key", "country AS store_country").dropna()
+    parts = stack(build.total_parts(overall), spread_join(stored, countries, "store_key"))
+    totals = parts.groupBy(*keys).agg(F.sum("store_day_count").alias("store_day_count"))
+    return join_null_safe(hits, totals, keys, "inner").select("question_id", "store_day_count")
 
 
 def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame:
@@ -82,7 +100,7 @@ def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame
         lambda: _popular_anchors(misses, popular_from),
     )
     if first_day is None:
-        return misses.select("question_id")
+        return misses.selectExpr("question_id", "0L AS store_day_count")
 
     task = ("part_id", *DAY_SELECTION, "store_country")
     parts = _split_into_parts(misses, popular).withColumn("task_id", content_id(*task))
@@ -98,9 +116,10 @@ def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame
         .where("store_country IS NULL OR store_country = country")
         .groupBy("task_id")
         .agg(F.expr("sum(bit_count(sold[day_block - 1] & day_mask)) AS store_days"))
+        .where("store_days > 0")
     )
     return (
-        parts.join(per_task.where("store_days > 0"), "task_id")
+        salted_join(parts.select("question_id", "task_id"), per_task, "task_id")
         .groupBy("question_id")
         .agg(F.sum("store_days").alias("store_day_count"))
     )
@@ -149,7 +168,7 @@ def _days_sold(star: Star, parts: DataFrame, span: DateRange) -> DataFrame:
     """Per part and store, the six masks of the days of its year on which it ``sold``."""
     keys = ("store_key", "product_key", "sold_in")
     groups = star.territories.selectExpr("territory_key", "territory_group AS sold_in")
-    sales = lookup(star.sales.where(within([span])), groups, "territory_key", "left")
+    sales = spread_join(star.sales.where(within([span])), groups, "territory_key", "left")
     per_product = (
         split_years(gather_days(sales, *keys), "sold_year")
         .groupBy(*keys, "sold_year")

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.functions.dates import day_of_key
-from tallystar.operators.calendar import DateRange
+from tallystar.operators.calendar import DateRange, between_ranges, ranges_of, within
 from tallystar.plans.measures import IsHit, StoreDays
 from tallystar.plans.report import Report, passes
 from tallystar.plans.star import Role, Star
 from tallystar.session import local_table
 
+# Up to this many runs of days are told apart by comparing a sale's key, and more by a join.
+_COMPARED_RUNS = 8
+
 
 class Selection(NamedTuple):
     """The days that one period selects for one *heading*.
@@ -35,6 +39,36 @@ class Selection(NamedTuple):
     date_keys: list[int]
 
 
+@dataclass(frozen=True)
+class DayClasses:
+    """Numbered groups of days that lie in exactly the same selections.
+
+    Sales can be reduced by class before they are repeated for every depth and period.
+
+    Attributes:
+        date_keys: The days of each class.
+        missed: The numbers of the classes whose days lie in a missed selection.
+        headings: Each ``day_class`` with its headings and their ``periods``.
+    """
+
+    date_keys: list[list[int]]
+    missed: list[int]
+    headings: DataFrame
+
+    def label(self, sales: DataFrame) -> DataFrame:
+        """The sales of these days, with their ``day_class`` and whether it is ``day_missed``."""
+        runs = [ranges_of(keys) for keys in self.date_keys]
+        if 0 < sum(map(len, runs)) <= _COMPARED_RUNS:
+            number = F.coalesce(*(F.when(between_ranges(one), at) for at, one in enumerate(runs)))
+            labelled = sales.where(within(chain(*runs))).withColumn("day_class", number)
+        else:
+            rows = [(key, number) for number, keys in enumerate(self.date_keys) for key in keys]
+            days = local_table(sales.sparkSession, rows, "date_key INT, day_class INT")
+            labelled = sales.join(F.broadcast(days), "date_key")
+        missed = ", ".join(map(str, [-1, *self.missed]))
+        return labelled.withColumn("day_missed", F.expr(f"day_class IN ({missed})"))
+
+
 @dataclass(frozen=True)
 class DateCells:
     """A report's selections of days, matched against the ``ranges`` that have stored counts."""
@@ -80,33 +114,27 @@ class DateCells:
         rows = [(*heading, periods) for heading, periods in hit_periods.items()]
         return self._with_headings(rows, "hit_periods BIGINT")
 
-    def day_classes(self, selections: Iterable[Selection]) -> tuple[DataFrame, DataFrame]:
-        """Number the groups of days that lie in exactly the same ``selections``.
-
-        The first table gives each ``date_key`` its ``day_class`` and tells if it is ``day_missed``.
-        The second lists the headings and ``periods`` of each class. Sales can thus be reduced by
-        class before they are repeated for every depth and period that they belong to.
-        """
-        lies_in, missed = defaultdict(list), set()
+    def day_classes(self, selections: Iterable[Selection]) -> DayClasses:
+        """Group the days by the ``selections`` that they lie in."""
+        lies_in, missed_days = defaultdict(list), set()
         for selection in selections:
             for key in selection.date_keys:
                 lies_in[key].append((selection.heading, selection.period))
             if self.is_missed(selection):
-                missed.update(selection.date_keys)
+                missed_days.update(selection.date_keys)
 
-        classes: dict[tuple, int] = {}
-        days = [
-            (key, classes.setdefault(tuple(places), len(classes)), key in missed)
-            for key, places in lies_in.items()
-        ]
+        classes: dict[tuple, list[int]] = defaultdict(list)
+        for key, places in lies_in.items():
+            classes[tuple(places)].append(key)
         periods: dict[tuple, int] = defaultdict(int)
-        for places, number in classes.items():
+        for number, places in enumerate(classes):
             for heading, period in places:
                 periods[(*heading, number)] |= period
 
-        by_day = local_table(self.spark, days, "date_key INT, day_class INT, day_missed BOOLEAN")
+        missed = [number for number, keys in enumerate(classes.values()) if keys[0] in missed_days]
         by_class = [(*row, bits) for row, bits in periods.items()]
-        return by_day, self._with_headings(by_class, "day_class INT, periods BIGINT")
+        headings = self._with_headings(by_class, "day_class INT, periods BIGINT")
+        return DayClasses(list(classes.values()), missed, headings)
 
     def _with_headings(self, rows: list[tuple], further_columns: str) -> DataFrame:
         schema = StructType([*self.schema, *StructType.fromDDL(f"depth INT, {further_columns}")])
@@ -115,16 +143,13 @@ class DateCells:
 
 def match_dates(star: Star, report: Report, ranges: Sequence[DateRange]) -> DateCells:
     """Apply a report's date filters, groupings and periods to the calendar."""
-    if any(star.role(name) is not Role.DATE for period in report.periods for name, _ in period):
-        raise ValueError("a measure's own filters can test calendar columns only")
     columns = star.columns_of(Role.DATE, report.group_columns)
     outer = {name: report.filters[name] for name in star.columns_of(Role.DATE, report.filters)}
     in_periods = sum(
         F.when(passes(outer | dict(period)), bit).otherwise(0).cast("bigint")
         for period, bit in report.periods.items()
     )
-    calendar = star.calendar.dimension(star.spark)
-    days = calendar.select("date_key", in_periods, passes(outer), *columns).collect()
+    days = star.days.select("date_key", in_periods, passes(outer), *columns).collect()
 
     def only(kept: set[str], values: Sequence) -> tuple:
         return tuple(value if name in kept else None for name, value in zip(columns, values))
@@ -148,7 +173,7 @@ def match_dates(star: Star, report: Report, ranges: Sequence[DateRange]) -> Date
                 for values in shown
                 if (keys := date_keys.get(only(narrowing, values)))
             ]
-    schema = StructType([calendar.schema[name] for name in columns])
+    schema = StructType([star.days.schema[name] for name in columns])
     return DateCells(star.spark, report, schema, headings, selections, ranges)
 
 

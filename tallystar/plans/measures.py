@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column
 
-# A measure's own filters on calendar columns, as sorted (column, wanted) pairs.
+# A measure's own filters, mostly on calendar columns, as sorted (column, wanted) pairs.
 Period = tuple[tuple[str, Any], ...]
 
 
@@ -18,12 +18,12 @@ class Aggregate:
 
     period: Period = field(default=(), kw_only=True)
 
-    def during(self, **calendar_filters: Any) -> Aggregate:
-        """This measure under filters of its own.
+    def during(self, **filters: Any) -> Aggregate:
+        """This measure under filters of its own, on columns of any table.
 
         Each replaces the report's filter or grouping on the same column, and narrows the rest.
         """
-        combined = {**calendar_filters, **dict(self.period)}
+        combined = {**filters, **dict(self.period)}
         hashable = {
             column: tuple(wanted) if isinstance(wanted, (list, set)) else wanted
             for column, wanted in combined.items()
@@ -63,9 +63,9 @@ class Formula:
     function: Callable[..., Column]
     inputs: tuple[Measure, ...]
 
-    def during(self, **calendar_filters: Any) -> Formula:
+    def during(self, **filters: Any) -> Formula:
         """This formula with every input under the given filters."""
-        inputs = tuple(measure.during(**calendar_filters) for measure in self.inputs)
+        inputs = tuple(measure.during(**filters) for measure in self.inputs)
         return Formula(self.function, inputs)
 
     def aggregates(self) -> list[Aggregate]:

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tallystar.operators.calendar import SORT_COLUMNS
 from tallystar.plans.measures import Aggregate, Measure, Period
 
-# Each period of a report takes one bit of a signed 64-bit column.
-MAX_PERIODS = 63
-
 
 @dataclass(frozen=True)
 class Between:
@@ -54,7 +51,8 @@ class Report:
         filters: Per column a value, a list of values, :class:`Between` or a Spark predicate.
         subtotals_from: Also report the coarser levels of ``by`` from this depth on, 0 being the
             grand total. Adds a ``depth`` column; columns below a row's depth are null.
-        keep_empty: Also list the cells in which every measure is null.
+        keep_empty: Also list the cells in which every measure is null: each combination that one
+            table has of its columns, with each that the others have.
         ordered: Sort by the ``by`` columns, with day and month names in calendar order.
     """
 
@@ -70,8 +68,6 @@ class Report:
             raise ValueError("a report needs at least one measure")
         if not self.depths or self.depths[0] < 0:
             raise ValueError(f"subtotals must start at a depth from 0 to {len(self.by)}")
-        if len(self.periods) > MAX_PERIODS:
-            raise ValueError(f"a report's measures may use up to {MAX_PERIODS} different periods")
 
     @cached_property
     def levels(self) -> list[tuple[str, ...]]:
@@ -96,8 +92,9 @@ class Report:
 
     @cached_property
     def columns(self) -> list[str]:
-        """Every column that is grouped or filtered."""
-        return list(dict.fromkeys([*self.group_columns, *self.filters]))
+        """Every column that is grouped or filtered, by the report or by one of its measures."""
+        of_measures = (name for period in self.periods for name, _ in period)
+        return list(dict.fromkeys([*self.group_columns, *self.filters, *of_measures]))
 
     @cached_property
     def aggregates(self) -> list[Aggregate]:

@@ -10,13 +10,16 @@ Days and products are matched separately, and their combinations are never liste
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.signatures import SIGNATURE, sign_keys
-from tallystar.operators.joins import join_null_safe, lookup
+from tallystar.operators.calendar import DateRange
+from tallystar.operators.joins import join_in_one_task, join_null_safe, lookup
+from tallystar.operators.layout import fits_broadcast
 from tallystar.plans.build import Build
 from tallystar.plans.date_cells import DateCells, match_dates
 from tallystar.plans.report import Report, passes
@@ -45,6 +48,11 @@ class ProductCells:
     any_miss: bool
     signature_keys: list[int] | None
 
+    @property
+    def joinable_matches(self) -> DataFrame:
+        """The matches, marked for broadcast if they are known to be few."""
+        return self.matches if self.signature_keys is None else F.broadcast(self.matches)
+
     def missed_products(self) -> DataFrame:
         """The keys of the products that belong to a missed cell at any depth."""
         cell = F.struct("depth", *self.columns).alias("cell")
@@ -65,26 +73,27 @@ class Routes:
         """Whether hits and misses are mixed on the product side."""
         return self.products is not None and self.products.any_miss
 
-    def mark_hits(self, cells: DataFrame) -> DataFrame:
-        """Add ``hit_periods``: the bits of the periods in which a cell is a hit."""
+    def mark_hits(self, cells: DataFrame, column: str) -> DataFrame:
+        """Add a ``column`` with the bits of the periods in which a cell is a hit."""
         dates, products = self.dates, self.products
         if dates.columns and dates.hits:
-            headings = F.broadcast(dates.heading_table())
+            headings = F.broadcast(dates.heading_table().withColumnRenamed("hit_periods", column))
             cells = join_null_safe(cells, headings, ["depth", *dates.columns])
         else:
             periods = sum({period for _, period in dates.hits})
-            cells = cells.withColumn("hit_periods", F.lit(periods).cast("bigint"))
+            cells = cells.selectExpr("*", f"{periods}L AS {column}")
         if not self.some_products_miss:
             return cells
-        cells = join_null_safe(cells, products.matches, ["depth", *products.columns])
-        return cells.withColumn("hit_periods", F.expr("nvl2(signature_key, hit_periods, 0)"))
+        cells = join_null_safe(cells, products.joinable_matches, ["depth", *products.columns])
+        marked = cells.withColumn(column, F.expr(f"nvl2(signature_key, {column}, 0)"))
+        return marked.drop("signature_key")
 
 
-def route(star: Star, report: Report, build: Build | None) -> Routes:
-    """Match a report's cells against a build. Reads the products and the catalog, but no sales."""
+def route(star: Star, report: Report, build: Build | None, ranges: Sequence[DateRange]) -> Routes:
+    """Match a report's cells against some ``ranges`` of a build and its catalog. Reads no sales."""
     roles = {star.role(column) for column in report.columns}
-    can_hit = build is not None and roles <= {Role.DATE, Role.PRODUCT, Role.STORE}
-    dates = match_dates(star, report, build.ranges if can_hit else [])
+    can_hit = roles <= {Role.DATE, Role.PRODUCT, Role.STORE}
+    dates = match_dates(star, report, ranges if can_hit else [])
     if not dates.hits:
         return Routes(dates)
     products = match_products(star, report, build.catalog)
@@ -100,18 +109,18 @@ def match_products(star: Star, report: Report, catalog: DataFrame) -> ProductCel
         passes(report.filters, star.columns_of(Role.PRODUCT, report.filters))
     )
     members = report.at_every_depth(selected.selectExpr("product_key AS member_key", *columns))
-    matches = (
-        members.groupBy("depth", *columns)
-        .agg(*sign_keys("member_key"))
-        .join(catalog.select("signature_key", *SIGNATURE), list(SIGNATURE), "left")
-        .select("depth", *columns, "signature_key")
-    )
+    # For tables this small, starting further stages would take longer than the work itself.
+    is_small = fits_broadcast(star.products) and fits_broadcast(catalog)
+    signed = (members.coalesce(1) if is_small else members).groupBy("depth", *columns)
+    join = join_in_one_task if is_small else DataFrame.join
+    matches = join(signed.agg(*sign_keys("member_key")), catalog, list(SIGNATURE), "left")
+    matches = matches.select("depth", *columns, "signature_key")
 
     cells = matches.take(MAX_INLINE_CELLS + 1)
     if len(cells) <= MAX_INLINE_CELLS:
         keys = {cell.signature_key for cell in cells}
         hit_keys = sorted(keys - {None})
-        inline = F.broadcast(local_table(star.spark, cells, matches.schema))
+        inline = local_table(star.spark, cells, matches.schema)
         return ProductCells(columns, members, inline, bool(hit_keys), None in keys, hit_keys)
 
     matches = materialize(matches, "product-cells")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.day_masks import day_block, day_mask
 from tallystar.operators.calendar import DAY_COLUMNS, between_ranges
-from tallystar.operators.joins import only_listed, salted_join
+from tallystar.operators.joins import spread_join
 from tallystar.operators.layout import fits_broadcast
-from tallystar.plans.date_cells import Selection, spans_of
+from tallystar.plans.date_cells import DayClasses, Selection, spans_of
 from tallystar.plans.measures import StoreDays, Total
 from tallystar.plans.report import Report, passes
 from tallystar.plans.routing import Routes
@@ -52,8 +52,7 @@ class SalesScan:
             grain += [F.when(feeds_miss, F.col(c)).alias(c) for c in ("counted_store", "day_block")]
         rows = self._combine(rows.select(*grain, *self._values))
 
-        _, headings = self._day_classes
-        rows = rows.join(F.broadcast(headings), "day_class").drop("day_class")
+        rows = rows.join(F.broadcast(self._day_classes.headings), "day_class").drop("day_class")
         rows = report.blank_below_depth(rows)
         if not self._miss_flags:
             return rows
@@ -90,14 +89,13 @@ class SalesScan:
         return {self.star.role(name) for name in merged} <= {Role.DATE, Role.STORE}
 
     @cached_property
-    def _day_classes(self) -> tuple[DataFrame, DataFrame]:
+    def _day_classes(self) -> DayClasses:
         return self.routes.dates.day_classes(self.selections)
 
     @cached_property
     def _sales(self) -> DataFrame:
         """The needed columns of the sales of the selected days, with the class of their day."""
         star, report = self.star, self.report
-        days, _ = self._day_classes
         kept = ["day_class", "product_key", *star.columns_of(Role.SALE, report.group_columns)]
         kept += [r.key for r in (Role.STORE, Role.TERRITORY) if star.columns_of(r, report.columns)]
         kept += [part.alias(name) for name, part in self._totals.items()]
@@ -111,7 +109,7 @@ class SalesScan:
         return (
             star.sales.where(between_ranges(spans_of(self.selections)))
             .where(passes(report.filters, star.columns_of(Role.SALE, report.filters)))
-            .join(F.broadcast(days), "date_key")
+            .transform(self._day_classes.label)
             .select(*kept)
         )
 
@@ -119,10 +117,8 @@ class SalesScan:
         """Apply one dimension's filters, and swap its key for the attributes that are grouped."""
         report = self.report
         attributes = self.star.attributes_of(role, report.columns)
-        if attributes or (role is Role.PRODUCT and "product_missed" in self._miss_flags):
+        if attributes or role is Role.PRODUCT:
             rows = self._join(rows, role, attributes)
-        elif role is Role.PRODUCT:
-            rows = only_listed(rows, self.star.products, role.key)
         if filtered := self.star.columns_of(role, report.filters):
             rows = rows.where(passes(report.filters, filtered))
         return rows.drop(*({role.key, *attributes} - set(report.group_columns)))
@@ -143,7 +139,7 @@ class SalesScan:
             return self._combine(rows).join(table, role.key, role.join)
         if DAY_COLUMNS.isdisjoint(self.routes.dates.columns):
             rows = self._combine(rows)
-        return salted_join(rows, table, role.key, role.join, like=self._sales)
+        return spread_join(rows, table, role.key, role.join)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Merge the rows that differ only in their values."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallystar.operators.calendar import Calendar, DateRange, within
-from tallystar.operators.joins import lookup, only_listed
+from tallystar.operators.joins import only_listed, spread_join
 from tallystar.sources.schemas import MODEL_SCHEMAS
 
 
@@ -57,6 +57,11 @@ class Star:
         """The session that the tables belong to."""
         return self.sales.sparkSession
 
+    @cached_property
+    def days(self) -> DataFrame:
+        """The date dimension."""
+        return self.calendar.dimension(self.spark)
+
     @cached_property
     def dimensions(self) -> dict[Role, DataFrame]:
         """The dimensions other than the calendar."""
@@ -92,15 +97,14 @@ class Star:
         wanted = {role: self.attributes_of(role, columns) for role in self.dimensions}
         keys = {"date_key", "product_key", *(role.key for role in wanted if wanted[role])}
         own = [name for name in self.sales.columns if name in keys or name in columns]
-        rows = sales = self.sales.where(within(spans)).select(*own)
+        rows = self.sales.where(within(spans)).select(*own)
 
         if not wanted[Role.PRODUCT]:
             rows = only_listed(rows, self.products, "product_key")
         for role, attributes in wanted.items():
             if attributes:
                 table = self.dimensions[role].select(role.key, *attributes)
-                rows = lookup(rows, table, role.key, role.join, like=sales)
+                rows = spread_join(rows, table, role.key, role.join)
         if of_day := self.attributes_of(Role.DATE, columns):
-            days = self.calendar.dimension(self.spark).select("date_key", *of_day)
-            rows = rows.join(days.hint("broadcast"), "date_key")
+            rows = rows.join(self.days.select("date_key", *of_day).hint("broadcast"), "date_key")
         return rows.select(*columns)

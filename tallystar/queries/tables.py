@@ -43,7 +43,7 @@ VIEW_ATTRIBUTES = (
 def load_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the sales, and read the accepted and the rejected rows back together."""
     loaded = loading.load_sales(Source(spark, source_dir), new_warehouse(spark), CALENDAR)
-    return stack(loaded.read("sales"), loaded.read("rejected_sales"))
+    return stack(loaded.read("sales"), loaded.read("rejected_sales")).drop("loaded_at")
 
 
 def append_sales_loads(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,6 +28,10 @@ class Location:
         """Whether a file or folder lies at this path."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether this path is a folder rather than a file."""
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def names(self, pattern: str = "*", last: int | None = None) -> list[str]:
         """The sorted names in this folder that match a glob, or only the ``last`` few of them."""
         folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)

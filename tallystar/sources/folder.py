@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructField, StructType
 
 from tallystar.session import in_parallel
 from tallystar.sources.files import Location
-from tallystar.sources.schemas import SOURCE_SCHEMAS, conform
+from tallystar.sources.schemas import SOURCE_SCHEMAS, MissingColumnError, conform, source_columns
 
 
 @dataclass(frozen=True)
@@ -36,31 +38,70 @@ class Source:
         return self._read(self.spark.read, name, self.path(name))
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """A table as a stream of the files that arrive in it."""
+        """A table as a stream of the files that arrive in it. Those there now are verified."""
+        if Location(self.spark, self.path(name)).size():
+            self.verify(name)
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams a lone file only when it is named by a pattern, hence the braces.
         return self._read(reader, name, self.path(f"{{{name}}}"))
 
     def verify(self, *names: str) -> None:
-        """Fail if a table lacks a declared column, which Parquet would otherwise read as null."""
-
-        def check(name: str) -> None:
-            as_stored = self.spark.read.parquet(self.path(name))
-            conform(as_stored, SOURCE_SCHEMAS[name], self.renames.get(name))
-
-        in_parallel(self.spark, *(partial(check, name) for name in names))
+        """Fail if any file of a table lacks a declared column, which would be read as null."""
+        in_parallel(self.spark, *(partial(self._verify, name) for name in names))
 
     def fingerprint(self, *names: str) -> str:
         """A short text that changes when one of the tables is moved, rewritten or added to."""
         tables = [Location(self.spark, self.path(name)) for name in names]
-        state = [(table.path, table.size(), table.modified_at()) for table in tables]
+        state = [(table.path, table.modified_at()) for table in tables]
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
-    def _read(self, reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
-        renames = self.renames.get(name)
-        if not renames:
-            return reader.schema(SOURCE_SCHEMAS[name]).parquet(path)
-        stored_as = {declared: stored for stored, declared in renames.items()}
+    def _verify(self, name: str) -> None:
+        path = self.path(name)
+        one_footer = self.spark.read.parquet(path)
+        conform(one_footer, SOURCE_SCHEMAS[name], self.renames.get(name))
+        if Location(self.spark, path).is_folder():
+            if gap := _missing_columns(self.spark, path, self._stored_schema(name)).first():
+                raise MissingColumnError(f"missing column {gap.column} in {gap.file}")
+
+    def _stored_schema(self, name: str) -> StructType:
+        stored_as = {declared: stored for stored, declared in self.renames.get(name, {}).items()}
         declared = StructType.fromDDL(SOURCE_SCHEMAS[name])
         stored = [StructField(stored_as.get(one.name, one.name), one.dataType) for one in declared]
-        return reader.schema(StructType(stored)).parquet(path).toDF(*declared.names)
+        return StructType(stored)
+
+    def _read(self, reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+        if not self.renames.get(name):
+            return reader.schema(SOURCE_SCHEMAS[name]).parquet(path)
+        return reader.schema(self._stored_schema(name)).parquet(path).toDF(*source_columns(name))
+
+
+def _missing_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each ``file`` and ``column`` that it lacks, as found by the executors.
+
+    Spark fills a column that a file lacks with the column's default. So the table is read with two
+    different defaults, and a file whose first row shows both has no such column. As the defaults
+    are far-fetched values, Parquet's statistics let a complete file be skipped after its footer.
+    """
+    probes = []
+    for choice in (0, 1):
+        defaults = {one.name: _far_fetched_values(one.dataType)[choice] for one in schema}
+        fields = [
+            StructField(one.name, one.dataType, metadata={"EXISTS_DEFAULT": defaults[one.name]})
+            for one in schema
+        ]
+        is_default = {name: F.expr(f"`{name}` = {value}") for name, value in defaults.items()}
+        names = F.array_compact(F.array(*(F.when(test, name) for name, test in is_default.items())))
+        rows = spark.read.schema(StructType(fields)).parquet(path)
+        firsts = rows.where(reduce(or_, is_default.values())).where("_metadata.row_index = 0")
+        probes.append(firsts.select("_metadata.file_path", F.explode(names)).toDF("file", "column"))
+    return probes[0].intersect(probes[1])
+
+
+def _far_fetched_values(kind: DataType) -> list[str]:
+    """Two different SQL literals of a type."""
+    if isinstance(kind, ArrayType):
+        return [f"array({value})" for value in _far_fetched_values(kind.elementType)]
+    if isinstance(kind, BooleanType):
+        return ["false", "true"]
+    values = ("-2147483647", "-2147483646") if isinstance(kind, NumericType) else ("1701", "1702")
+    return [f"CAST('{value}' AS {kind.simpleString()})" for value in values]

@@ -50,7 +50,8 @@ SOURCE_SCHEMAS = {
 
 _SALES = """
     store_key BIGINT, date_key INT, product_key BIGINT, territory_key BIGINT,
-    order_quantity BIGINT, extended_amount DECIMAL(19,4), store_date BIGINT"""
+    order_quantity BIGINT, extended_amount DECIMAL(19,4), loaded_at TIMESTAMP_NTZ,
+    store_date BIGINT"""
 
 MODEL_SCHEMAS = {
     "date": """
@@ -73,9 +74,11 @@ MODEL_SCHEMAS = {
         key_sum DECIMAL(38,0), checksum_sum BIGINT, digest_high BIGINT, digest_low BIGINT,
         group_type STRING, group_value STRING""",
     "signature_bridge": "product_key BIGINT, signature_key BIGINT",
-    "product_days": "store_key BIGINT, product_key BIGINT, day_block INT, day_mask BIGINT",
+    "vanished_sets": "signature_key BIGINT",
+    "product_days": "store_key BIGINT, product_key BIGINT, day_mask BIGINT, day_block INT",
     "preaggregate": """
         store_key BIGINT, signature_key BIGINT, store_day_count BIGINT, date_range_key BIGINT""",
+    "set_totals": "signature_key BIGINT, store_day_count BIGINT, date_range_key BIGINT",
 }
 
 

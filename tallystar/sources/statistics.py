@@ -38,11 +38,10 @@ def register_table(spark: SparkSession, sql_name: str, path: str, schema: str) -
 def analyze_keys(draft: Draft, name: str, keys: Sequence[str]) -> None:
     """Analyze the integer ``keys`` of a table that was written in one piece, in one scan.
 
-    The table and its statistics enter the session catalog as ``<warehouse folder>_<name>``. As
+    The table and its statistics enter the session catalog, through which it is then read. As
     that catalog may end with the session, the statistics are also published with the table.
     """
-    spark, folder = draft.spark, draft.root.path.rpartition("/")[2]
-    sql_name = "`" + re.sub(r"\W", "_", f"{folder}_{name}", flags=re.ASCII) + "`"
+    spark, sql_name = draft.spark, draft.tables[name].catalog_name
     [path] = draft.paths(name)
     register_table(spark, sql_name, path, draft.tables[name].schema)
     with overridden(spark, _PRECISION):

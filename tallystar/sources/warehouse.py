@@ -8,9 +8,10 @@ they opened, a failed job leaves only unlisted folders behind, and nothing is ov
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -43,6 +44,12 @@ class Table:
         """The folders of the separate writes that this table is made of."""
         return {"/".join(folder.split("/")[:2]) for folder in self.folders}
 
+    @property
+    def catalog_name(self) -> str:
+        """The name in the session catalog of a table that was written in one piece."""
+        [folder] = self.folders
+        return re.sub(r"\W", "_", folder, flags=re.ASCII)
+
     def folders_of(self, partitions: Iterable[Any]) -> list[str]:
         """The folders that hold the given partition values."""
         endings = tuple(f"/{self.partition_by}={value}" for value in partitions)
@@ -68,8 +75,13 @@ class Version:
         return [f"{self.root.path}/{folder}" for folder in self.tables[name].folders]
 
     def read(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """A table, or only the given partitions of it."""
+        """A table, or only the given partitions of it.
+
+        A table that was analyzed is read through the catalog, so that plans see its statistics.
+        """
         table = self.tables[name]
+        if table.statistics and self.spark.catalog.tableExists(table.catalog_name):
+            return self.spark.table(table.catalog_name)
         folders = table.folders if partitions is None else table.folders_of(partitions)
         return self._read_folders(table, folders)
 
@@ -77,6 +89,10 @@ class Version:
         """Start the next version from this one's tables."""
         return Draft(self.root, self.number + 1, dict(self.tables), dict(self.properties))
 
+    def snapshot(self) -> Version:
+        """The tables as they are now, unaffected by what is written later."""
+        return Version(self.root, self.number, dict(self.tables), dict(self.properties))
+
     def resume_draft(self, name: str) -> Draft | None:
         """The next version as :meth:`Draft.save` last recorded it under ``name``, if it did."""
         manifests = _manifests(self.root / f"{_UNFINISHED}/{self.number + 1}-{name}", last=1)
@@ -117,14 +133,13 @@ class Draft(Version):
         self.create(name, schema or rows.schema.toNullable().toDDL())
         return self.append(name, rows)
 
-    def write_split(self, rows: DataFrame, table_name: Column, schemas: Mapping[str, str]) -> None:
-        """Reload several tables in one pass, sending each row to the table that it names."""
-        labelled = rows.withColumn("table", table_name)
-        written = self._write_folders(next(iter(schemas)), labelled, "table")
-        for name, schema in schemas.items():
-            self.create(name, schema)
+    def append_split(self, rows: DataFrame, table_name: Column, names: Sequence[str]) -> None:
+        """Add to several tables in one pass, sending each row to the table that it names."""
+        written = self._write_folders(names[0], rows.withColumn("table", table_name), "table")
+        for name in names:
+            table = self.tables[name]
             folders = [folder for folder in written if folder.endswith(f"/table={name}")]
-            self.tables[name] = replace(self.tables[name], folders=folders)
+            self.tables[name] = replace(table, folders=table.folders + folders, statistics={})
 
     def drop_partitions(self, name: str, partitions: Iterable[Any]) -> None:
         """Leave the given partitions out of a table."""
@@ -146,7 +161,12 @@ class Draft(Version):
         except FileExistsError as error:
             message = f"version {self.number} of {self.root.path} is already published"
             raise ConcurrentUpdateError(message) from error
-        return Version(self.root, self.number, dict(self.tables), dict(self.properties))
+        return self.snapshot()
+
+    def publish_unless_like(self, earlier: Version) -> Version:
+        """Publish, but leave ``earlier`` in place if nothing has changed since."""
+        is_unchanged = (self.tables, self.properties) == (earlier.tables, earlier.properties)
+        return earlier if is_unchanged else self.publish()
 
     def _write_folders(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"{name}/{self.number}-{uuid.uuid4().hex[:12]}"
@@ -187,13 +207,17 @@ class Warehouse:
             raise ValueError("at least the latest version must be kept")
         kept = self._last_versions(keep_versions)
         newest = kept[-1].number if kept else 0
-        used = {write for one in kept for table in one.tables.values() for write in table.writes}
-        return [
-            f"{self.root.path}/{name}/{write}"
-            for name in sorted({name for version in kept for name in version.tables})
-            for write in (self.root / name).names()
-            if f"{name}/{write}" not in used and int(write.partition("-")[0]) <= newest
-        ]
+        tables = [table for version in kept for table in version.tables.values()]
+        used = {folder for table in tables for folder in table.folders}
+        partly_used = {write for table in tables for write in table.writes} - used
+        folders = []
+        for name in sorted({name for version in kept for name in version.tables}):
+            for entry in (self.root / name).names():
+                if (write := f"{name}/{entry}") in partly_used:
+                    folders += [f"{write}/{one}" for one in (self.root / write).names("*=*")]
+                elif int(entry.partition("-")[0]) <= newest:
+                    folders.append(write)
+        return [f"{self.root.path}/{folder}" for folder in folders if folder not in used]
 
     def _last_versions(self, count: int) -> list[Version]:
         manifests = _manifests(self.root / _PUBLISHED, last=count)

@@ -8,14 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.operators.calendar import Calendar
 from tallystar.operators.cell_selections import count_misses, describe_cells, match_filters
-from tallystar.operators.product_sets import SetDefinition, group_members, group_signatures
+from tallystar.operators.joins import lookup, stack
+from tallystar.operators.product_sets import GROUP, SetDefinition, group_members, group_signatures
 from tallystar.operators.product_updates import apply_updates, latest_updates
+from tallystar.session import materialize
 from tallystar.sources.warehouse import Draft, Warehouse
 from tallystar.streaming import sinks
 
 GROUP_SIGNATURES = "group_signatures"
 HOURLY_MISSES = "hourly_misses"
 
+_WINNERS = "winning_updates"
 _HOURLY_SCHEMA = "asked_date DATE, asked_hour INT, cell_count BIGINT, miss_count BIGINT"
 
 
@@ -28,15 +31,31 @@ def maintain_signatures(
 ) -> StreamingQuery:
     """Keep the signature of every product group as ``updates`` change the ``products``.
 
-    The state is each changed product's winning update, deletes included, so an older update that
-    arrives later loses. Groups are signed anew, as a minimum cannot be undone when it leaves.
+    Each changed product's winning update is kept, deletes included, so an older update that
+    arrives later loses. Only the groups that a batch's products leave or join are signed anew;
+    they have to be, as a minimum cannot be undone when it leaves.
     """
+    group = F.struct(*GROUP).alias("product_group")
 
-    def signatures(winners: DataFrame) -> DataFrame:
-        return group_signatures(group_members(apply_updates(products, winners), definition))
+    def members(winners: DataFrame) -> DataFrame:
+        return group_members(apply_updates(products, winners), definition).select("*", group)
 
-    state = latest_updates(updates)
-    return sinks.publish_from_state(state, signatures, warehouse, GROUP_SIGNATURES, every)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        before = draft.read(_WINNERS)
+        after = draft.write(_WINNERS, latest_updates(stack(before, batch)))
+        moved = stack(members(before), members(after)).join(batch, "product_key", "left_semi")
+        touched = materialize(moved.select("product_group").distinct(), "touched-groups")
+        signed = group_signatures(lookup(members(after), touched, "product_group", "left_semi"))
+        kept = draft.read(GROUP_SIGNATURES).select("*", group)
+        kept = kept.join(touched, "product_group", "left_anti").drop("product_group")
+        draft.write(GROUP_SIGNATURES, stack(kept, signed))
+
+    draft = warehouse.latest().draft()
+    if _WINNERS not in draft.tables:
+        draft.create(_WINNERS, updates.schema.toDDL())
+        draft.write(GROUP_SIGNATURES, group_signatures(group_members(products, definition)))
+        draft.publish()
+    return sinks.apply_each_batch_once(updates, update, warehouse, GROUP_SIGNATURES, every)
 
 
 def monitor_misses(

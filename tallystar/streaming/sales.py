@@ -15,18 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystar.functions.arithmetic import blank_subtract, relative_change, safe_divide
 from tallystar.functions.dates import key_date
 from tallystar.functions.day_masks import day_block, day_mask
-from tallystar.jobs.maintenance import merge_sales
-from tallystar.jobs.rebuild import rebuild
+from tallystar.jobs.maintenance import stage_merge
+from tallystar.jobs.rebuild import rebuild, record_coverage
 from tallystar.operators.calendar import between_ranges
 from tallystar.operators.day_tables import gather_days, list_days, merge_days, unseen_days
-from tallystar.operators.joins import lookup, stack
+from tallystar.operators.joins import spread_join, stack
 from tallystar.operators.product_sets import SetDefinition
 from tallystar.operators.validation import classify_sales
+from tallystar.plans.build import Build
+from tallystar.plans.coverage import Coverage
 from tallystar.plans.star import Star
 from tallystar.session import cached, local_table
 from tallystar.sources.schemas import SOURCE_SCHEMAS
 from tallystar.sources.warehouse import Draft, Warehouse
-from tallystar.streaming.sinks import add_to_totals, apply_each_batch_once, declare_tables, start
+from tallystar.streaming.sinks import add_to_totals, apply_each_batch_once, declare_tables
 
 ACCEPTED = "accepted"
 DAILY_STORE_DAYS = "daily_store_days"
@@ -58,20 +60,19 @@ _YOY_TABLES = {
 
 def ingest(star: Star, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each arriving row, exactly once, to the accepted sales or under its reject reason."""
-    writer = (
-        classify_sales(star.sales, star.products, star.calendar)
-        .withColumn("outcome", F.coalesce("reject_reason", F.lit(ACCEPTED)))
-        .drop("reject_reason")
-        .writeStream.format("parquet")
-        .partitionBy("outcome")
-        .option("path", (warehouse.root / _INGESTED).path)
-    )
-    return start(writer, warehouse, _INGESTED, every)
+
+    def append(draft: Draft, batch: DataFrame) -> None:
+        rows = classify_sales(batch, star.products, star.calendar)
+        outcome = F.coalesce("reject_reason", F.lit(ACCEPTED))
+        draft.append(_INGESTED, rows.withColumn("outcome", outcome))
+
+    declare_tables(warehouse, {_INGESTED: _INGESTED_SCHEMA}, partition_by="outcome")
+    return apply_each_batch_once(star.sales, append, warehouse, _INGESTED, every)
 
 
 def ingested(warehouse: Warehouse) -> DataFrame:
-    """All rows that :func:`ingest` has committed, partitioned by their ``outcome``."""
-    return warehouse.spark.read.schema(_INGESTED_SCHEMA).parquet((warehouse.root / _INGESTED).path)
+    """All rows that :func:`ingest` has published, partitioned by their ``outcome``."""
+    return warehouse.latest().read(_INGESTED)
 
 
 def maintain_preaggregate(
@@ -86,10 +87,12 @@ def maintain_preaggregate(
         no_sales = local_table(star.spark, [], star.sales.schema)
         rebuild(warehouse, replace(star, sales=no_sales), definition)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_sales(warehouse, batch, fold_every)
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        stage_merge(draft, batch, fold_every)
+        added = Coverage.of(batch)
+        record_coverage(draft, {days: one + added for days, one in Build(draft).coverage.items()})
 
-    return start(star.sales.writeStream.foreachBatch(merge), warehouse, "preaggregate", every)
+    return apply_each_batch_once(star.sales, merge, warehouse, "preaggregate", every)
 
 
 def maintain_daily_store_days(
@@ -107,7 +110,7 @@ def maintain_daily_store_days(
     def update(draft: Draft, batch: DataFrame) -> None:
         sales = batch.where(star.calendar.contains()).withColumn("on_time", F.explode(kinds))
         per_product = gather_days(sales, "store_key", "product_key", "on_time")
-        coded = lookup(per_product, codes, "product_key", like=batch).drop("product_key")
+        coded = spread_join(per_product, codes, "product_key").drop("product_key")
         with cached(merge_days(coded)) as incoming:
             unseen = _remember(draft, "subcategory_days", incoming, fold_every)
         increments = list_days(unseen).selectExpr(

@@ -6,35 +6,19 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.session import local_table, materialize, overridden
 from tallystar.sources.warehouse import Draft, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-def start(
-    writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
-) -> StreamingQuery:
-    """Run a batch ``every`` so often, like ``"1 hour"``; with None, catch up once and stop.
-
-    State goes to RocksDB unless the session names a store, so that it need not fit in memory.
-    """
-    trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = writer.option("checkpointLocation", (warehouse.root / f"_streams/{name}").path)
-    state_store = warehouse.spark.conf.get(_STATE_STORE, None) or _ROCKSDB
-    with overridden(warehouse.spark, {_STATE_STORE: state_store}):
-        return writer.trigger(**trigger).start()
-
-
-def declare_tables(warehouse: Warehouse, schemas: Mapping[str, str]) -> None:
+def declare_tables(
+    warehouse: Warehouse, schemas: Mapping[str, str], partition_by: str | None = None
+) -> None:
     """Publish those of the tables that do not exist yet, empty, so that they can always be read."""
     draft = warehouse.latest().draft()
     missing = schemas.keys() - draft.tables.keys()
     for name in missing:
-        draft.create(name, schemas[name])
+        draft.create(name, schemas[name], partition_by)
     if missing:
         draft.publish()
 
@@ -49,6 +33,7 @@ def apply_each_batch_once(
     """Publish one version per batch, made by ``update`` from the version before.
 
     The batch's number is published with its effect, so a batch replayed after a stop is skipped.
+    A batch runs ``every`` so often, like ``"1 hour"``; with None, the stream catches up and stops.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +43,9 @@ def apply_each_batch_once(
             draft.properties[f"{name}_batch"] = batch_id
             draft.publish()
 
-    return start(rows.writeStream.foreachBatch(apply), warehouse, name, every)
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=(warehouse.root / f"_streams/{name}").path)
 
 
 def add_to_totals(draft: Draft, name: str, increments: DataFrame, *keys: str) -> DataFrame:
@@ -67,22 +54,3 @@ def add_to_totals(draft: Draft, name: str, increments: DataFrame, *keys: str) ->
     sums = (F.sum(column).alias(column) for column in totals.columns if column not in keys)
     added = totals.unionByName(increments.select(*totals.columns)).groupBy(*keys).agg(*sums)
     return draft.write(name, added, draft.tables[name].schema)
-
-
-def publish_from_state(
-    state: DataFrame,
-    result_of: Callable[[DataFrame], DataFrame],
-    warehouse: Warehouse,
-    name: str,
-    every: str | None,
-) -> StreamingQuery:
-    """After every batch, replace a table with ``result_of`` a streaming aggregate's whole state."""
-    empty_state = local_table(warehouse.spark, [], state.schema)
-    declare_tables(warehouse, {name: result_of(empty_state).schema.toNullable().toDDL()})
-
-    def publish(rows: DataFrame, _batch_id: int) -> None:
-        # Each read of the batch would otherwise update the state store again.
-        warehouse.publish_table(name, result_of(materialize(rows, "state")))
-
-    writer = state.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, warehouse, name, every)
