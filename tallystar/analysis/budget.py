@@ -3,22 +3,21 @@
 A build counts every chosen group type, which is a grouping under a filter, for every chosen
 range. A logged cell is saved once its range and any one of the group types that yield its
 products are chosen. The search adds, step by step, whatever saves the most waiting for its share
-of the budget: a group type, a range, or one of each.
+of the budget: a group type, a range, or one of each. Costs and moves stay in Spark, and each step
+fetches only its winner.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallystar.analysis.estimates import estimate_stored_rows
 from tallystar.functions.signatures import SIGNATURE
-from tallystar.operators.calendar import DateRange
 from tallystar.operators.cell_selections import describe_cells, sign_filters
+from tallystar.operators.joins import stack
 from tallystar.operators.product_sets import SetDefinition, group_members, group_signatures
 from tallystar.plans.star import Star
 from tallystar.session import local_table, materialize
@@ -26,6 +25,8 @@ from tallystar.session import local_table, materialize
 # Grouping by this gives the pairs of store and product that any group type has to merge.
 _PER_PRODUCT = "EachProduct"
 
+_FIGURES = ("saved_ms", "stored_rows", "build_rows")
+
 _STEP_SCHEMA = """
     step INT, group_type STRING, date_range_key BIGINT, saved_ms BIGINT, total_saved_ms BIGINT,
     stored_rows BIGINT, build_rows BIGINT, budget_share DOUBLE"""
@@ -39,30 +40,6 @@ class Budget:
     build_rows: int
 
 
-@dataclass(frozen=True)
-class _Choice:
-    """Some group types and range keys, priced by ``costs`` of (stored, build) rows per pair."""
-
-    costs: Mapping[tuple[str, int], tuple[int, int]]
-    group_types: frozenset[str] = frozenset()
-    ranges: frozenset[int] = frozenset()
-
-    def adding(self, group_type: str | None, range_key: int | None) -> _Choice:
-        return replace(
-            self,
-            group_types=(self.group_types | {group_type}) - {None},
-            ranges=(self.ranges | {range_key}) - {None},
-        )
-
-    def rows(self) -> tuple[int, int]:
-        pairs = [self.costs[name, key] for name in self.group_types for key in self.ranges]
-        return sum(stored for stored, _ in pairs), sum(built for _, built in pairs)
-
-    def share_of(self, budget: Budget) -> float:
-        stored, built = self.rows()
-        return max(stored / max(budget.stored_rows, 0.5), built / max(budget.build_rows, 0.5))
-
-
 def fit_to_budget(
     star: Star, cells: DataFrame, current: SetDefinition, candidates: SetDefinition, budget: Budget
 ) -> DataFrame:
@@ -72,23 +49,16 @@ def fit_to_budget(
     must include it. Every run of days in the log is a candidate range. Sizes are estimates.
     """
     savings = materialize(_savings(star, cells, current, candidates), "savings")
-    keys = [key for (key,) in savings.select("span_key").distinct().collect()]
-    chosen = _Choice(_costs(star, candidates, [DateRange.from_key(key) for key in keys]))
-
-    steps, total_saved = [], 0
-    while True:
-        used = chosen.share_of(budget)
-        affordable = [
-            (saved / max(share - used, 1e-12), saved, move)
-            for move, saved in _moves(savings, chosen)
-            if saved > 0 and (share := chosen.adding(*move).share_of(budget)) <= 1
-        ]
-        if not affordable:
-            return local_table(star.spark, steps, _STEP_SCHEMA)
-        _, saved, move = max(affordable, key=lambda option: (*option[:2], str(option[2])))
-        chosen, total_saved = chosen.adding(*move), total_saved + saved
-        totals = (total_saved, *chosen.rows(), chosen.share_of(budget))
-        steps.append((len(steps) + 1, *move, saved, *totals))
+    costs = materialize(_costs(star, candidates, savings), "costs")
+
+    steps: list[tuple] = []
+    group_types: list[str] = []
+    range_keys: list[int] = []
+    while best := _best_move(_open_items(savings, costs, group_types, range_keys), budget):
+        group_types += filter(None, [best.group_type])
+        range_keys += filter(None, [best.date_range_key])
+        steps.append((len(steps) + 1, *best))
+    return local_table(star.spark, steps, _STEP_SCHEMA)
 
 
 def _savings(
@@ -124,36 +94,76 @@ def _savings(
         as_miss = F.when(F.col("was_hit"), F.col("cells") * mean_ms[False]).otherwise(as_miss)
         as_miss -= F.col("cells") * mean_ms[True]
     saved = F.greatest(as_miss.cast("bigint"), F.lit(0)).alias("saved_ms")
-    return demand.select("group_types", "span_key", saved)
+    return demand.select("group_types", F.col("span_key").alias("date_range_key"), saved)
 
 
-def _costs(
-    star: Star, candidates: SetDefinition, ranges: list[DateRange]
-) -> dict[tuple[str, int], tuple[int, int]]:
-    """Stored and build rows per group type and range. The calendar bounds their number."""
+def _costs(star: Star, candidates: SetDefinition, savings: DataFrame) -> DataFrame:
+    """The ``stored_rows`` and ``build_rows`` of each group type in each range that is asked for."""
     sized = candidates.extended({_PER_PRODUCT: "product_key"})
-    estimates = estimate_stored_rows(star, sized, ranges).collect()
-    rows = {(group_type, key): estimate for group_type, key, estimate in estimates}
-    return {
-        (name + suffix, days.key): (
-            rows[name + suffix, days.key],
-            rows[_PER_PRODUCT + suffix, days.key],
-        )
+    estimates = estimate_stored_rows(star, sized, savings.select("date_range_key").distinct())
+    rows = F.map_from_entries(F.collect_list(F.struct("group_type", "row_estimate"))).alias("rows")
+    pairs = [
+        [name + suffix, _PER_PRODUCT + suffix]
         for name in candidates.groupings
         for suffix in candidates.filters
-        for days in ranges
-    }
+    ]
+    return (
+        estimates.groupBy("date_range_key")
+        .agg(rows)
+        .withColumn("pair", F.explode(F.lit(pairs)))
+        .selectExpr(
+            "pair[0] AS group_type",
+            "date_range_key",
+            "rows[pair[0]] AS stored_rows",
+            "rows[pair[1]] AS build_rows",
+        )
+    )
 
 
-def _moves(savings: DataFrame, chosen: _Choice) -> Iterator[tuple[tuple, int]]:
-    """Every (group type, range) to add, either of which may be None, with the time it saves."""
-    taken = F.lit(sorted(chosen.group_types)).cast("array<string>")
+def _open_items(
+    savings: DataFrame, costs: DataFrame, group_types: list[str], range_keys: list[int]
+) -> DataFrame:
+    """Savings and costs by the group type and range that they wait for; null if that is chosen."""
+    taken = F.lit(group_types).cast("array<string>")
     lacking = F.explode_outer(F.when(~F.arrays_overlap("group_types", taken), F.col("group_types")))
-    by_need = savings.withColumn("lacking", lacking).groupBy("lacking", "span_key").sum("saved_ms")
-
-    saved: Counter = Counter()
-    for group_type, key, milliseconds in by_need.collect():
-        saved[group_type, None if key in chosen.ranges else key] += milliseconds
-    for group_type, key in saved.keys() - {(None, None)}:
-        needs_met = {(group_type, key), (group_type, None), (None, key)} - {(None, None)}
-        yield (group_type, key), sum(saved[need] for need in needs_met)
+    waited_for = (
+        F.when(~F.col(name).isin(chosen), F.col(name)).alias(name)
+        for name, chosen in (("group_type", group_types), ("date_range_key", range_keys))
+    )
+    items = stack(savings.withColumn("group_type", lacking), costs).groupBy(*waited_for)
+    return items.agg(F.struct(*(F.expr(f"nvl(sum({x}), 0) AS {x}") for x in _FIGURES)).alias("own"))
+
+
+def _best_move(items: DataFrame, budget: Budget) -> Row | None:
+    """The affordable addition that saves the most for its share of the budget, as a step.
+
+    Adding a group type and a range brings in the items that wait for both, for either one alone,
+    and, in the totals, those that wait for nothing.
+    """
+    # At most one row per candidate group type, and one for what is chosen already.
+    by_type = F.broadcast(
+        items.where("date_range_key IS NULL").selectExpr("group_type", "own AS of_type")
+    )
+    of_range = F.max(F.when(F.col("group_type").isNull(), F.col("own")))
+    so_far = items.where("group_type IS NULL AND date_range_key IS NULL").select("own").scalar()
+    is_pair = "group_type IS NOT NULL AND date_range_key IS NOT NULL"
+    total = "nvl(so_far.{0}, 0) + own.{0} + IF({1}, nvl(of_type.{0}, 0) + nvl(of_range.{0}, 0), 0)"
+
+    def share(stored: str, built: str) -> Column:
+        limits = max(budget.stored_rows, 0.5), max(budget.build_rows, 0.5)
+        return F.greatest(F.expr(stored) / limits[0], F.expr(built) / limits[1], F.lit(0.0))
+
+    saved = F.expr("saved_ms - nvl(so_far.saved_ms, 0)")
+    after = share("stored_rows", "build_rows")
+    price = F.greatest(after - share("so_far.stored_rows", "so_far.build_rows"), F.lit(1e-12))
+    return (
+        items.where("group_type IS NOT NULL OR date_range_key IS NOT NULL")
+        .withColumn("of_range", of_range.over(Window.partitionBy("date_range_key")))
+        .withColumn("so_far", so_far)
+        .join(by_type, "group_type", "left")
+        .withColumns({figure: F.expr(total.format(figure, is_pair)) for figure in _FIGURES})
+        .where((saved > 0) & (after <= 1))
+        .orderBy((saved / price).desc(), saved.desc(), "group_type", "date_range_key")
+        .select("group_type", "date_range_key", saved, *_FIGURES, after)
+        .first()
+    )

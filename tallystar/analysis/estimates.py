@@ -6,13 +6,15 @@ A sketch has a fixed size and merges with others, so tasks exchange sketches ins
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import key_date
+from tallystar.functions.keys import RANGE_KEY_FACTOR
 from tallystar.operators.calendar import DateRange, Segments, between_ranges
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, spread_join
 from tallystar.operators.layout import fits_broadcast
 from tallystar.operators.product_sets import SetDefinition, group_members
 from tallystar.plans.star import Star
@@ -98,17 +100,20 @@ def rolling_active_stores(star: Star, by: str, weeks: int = 4) -> DataFrame:
     )
 
 
-def estimate_stored_rows(
-    star: Star, definition: SetDefinition, ranges: Sequence[DateRange]
-) -> DataFrame:
-    """Per ``group_type`` and range, about how many pairs of store and group have sales.
+def estimate_stored_rows(star: Star, definition: SetDefinition, ranges: DataFrame) -> DataFrame:
+    """Per ``group_type`` and ``date_range_key``, about how many pairs of store and group sold.
 
-    That is the number of pre-aggregate rows they would take before equal sets are merged.
+    That is the number of pre-aggregate rows they would take before equal sets are merged. However
+    many ``ranges`` there are, only the days on which one starts or ends are collected.
     """
-    segments = Segments.of(ranges)
+    last_day = key_date(f"(date_range_key div {RANGE_KEY_FACTOR})")
+    days = (F.col("date_range_key") % RANGE_KEY_FACTOR).cast("int")
+    ranges = ranges.withColumn("ends", F.array(last_day - days + 1, last_day + 1))
+    cuts = sorted(day for (day,) in ranges.select(F.explode("ends")).distinct().collect())
+    spanned = [DateRange(cuts[0], cuts[-1] - timedelta(days=1))] if cuts else []
     sold = (
-        star.sales.where(between_ranges(ranges))
-        .join(F.broadcast(segments.by_day(star.spark)), "date_key")
+        star.sales.where(between_ranges(spanned))
+        .join(F.broadcast(Segments(spanned, cuts).by_day(star.spark)), "date_key")
         .select("segment", "store_key", "product_key")
     )
     if len(definition.groupings) > _FEW_SKETCHES or not fits_broadcast(star.products):
@@ -120,28 +125,48 @@ def estimate_stored_rows(
         for value in definition.groupings.values()
     ]
     per_segment = (
-        lookup(sold, star.products, "product_key", like=star.sales)
+        spread_join(sold, star.products, "product_key")
         .groupBy("segment", definition.passed_suffixes().alias("suffixes"))
         .agg(F.map_from_arrays(F.lit([*definition.groupings]), F.array(*sketches)).alias("by_name"))
         .selectExpr("segment", "suffixes", "explode(by_name) AS (name, sketch)")
         .withColumn("suffix", F.explode("suffixes"))
         .selectExpr("segment", "concat(name, suffix) AS group_type", "sketch")
     )
+    levels = F.explode(F.lit([1 << level for level in range(len(cuts).bit_length() or 1)]))
+    per_run = (
+        per_segment.withColumn("length", levels)
+        .groupBy("group_type", "length", F.expr("segment div length AS run"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
     return _computed(
-        segments.by_range(star.spark)
+        _aligned_runs(ranges.withColumn("length", levels), cuts)
         .withColumn("group_type", F.explode(F.lit(definition.group_types())))
-        .join(per_segment, ["segment", "group_type"], "left")
+        .join(per_run, ["group_type", "length", "run"], "left")
         .groupBy("group_type", "date_range_key")
         .agg(_union_estimate("sketch").alias("row_estimate"))
     )
 
 
+def _aligned_runs(ranges: DataFrame, cuts: Sequence[date]) -> DataFrame:
+    """Cover each range with aligned runs of 1, 2, 4, ... segments, at most two of each ``length``.
+
+    A range thus merges a logarithmic number of sketches, not one per segment.
+    """
+    listed = F.split(F.lit(",".join(map(str, cuts))), ",")
+    start, end = (F.array_position(listed, F.col("ends")[side].cast("string")) for side in (0, 1))
+    first, last = F.ceil(start / F.col("length")), F.floor(end / F.col("length")) - 1
+    # A run is needed only if the run of twice its length that holds it reaches beyond the range.
+    needed = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))
+    runs = F.explode(F.when(first <= last, F.array_compact(needed)))
+    return ranges.select("date_range_key", "length", runs.alias("run"))
+
+
 def size_candidates(star: Star, definition: SetDefinition) -> DataFrame:
     """:func:`estimate_stored_rows` for the calendar's ranges, with the exact ``group_count``."""
     groups = group_members(star.products, definition).select("group_type", "group_value").distinct()
     counts = groups.groupBy("group_type").agg(F.count("*").alias("group_count"))
     return (
-        estimate_stored_rows(star, definition, star.calendar.ranges())
+        estimate_stored_rows(star, definition, star.calendar.range_catalog(star.spark))
         .join(counts, "group_type", "left")
         .fillna({"group_count": 0})
         .select("group_type", "date_range_key", "group_count", "row_estimate")

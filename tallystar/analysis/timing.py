@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Mapping
+from functools import partial
+from statistics import median
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,29 +21,50 @@ from tallystar.session import local_table
 from tallystar.sources.warehouse import Warehouse
 
 _TIMING_SCHEMA = """
-    report_name STRING, row_count BIGINT, answers_match BOOLEAN, direct_seconds DOUBLE,
-    routed_seconds DOUBLE, speedup DOUBLE, build_seconds DOUBLE"""
+    report_name STRING, method STRING, row_count BIGINT, matches_direct BOOLEAN, seconds DOUBLE,
+    speedup DOUBLE, build_seconds DOUBLE"""
+
+Method = Callable[[], DataFrame]
 
 
 def time_reports(
-    star: Star, warehouse: Warehouse, definition: SetDefinition, reports: Mapping[str, Report]
+    star: Star,
+    warehouse: Warehouse,
+    definition: SetDefinition,
+    reports: Mapping[str, Report],
+    other_methods: Mapping[str, Mapping[str, Method]] | None = None,
+    runs: int = 3,
 ) -> DataFrame:
-    """Build once, then time each report with and without the build, clearing caches each time."""
+    """Build once, then time each report ``direct``, ``routed`` and by its ``other_methods``.
+
+    Caches are cleared before every run, and the methods take turns in going first. ``seconds`` is
+    the median, and ``speedup`` is relative to the direct method.
+    """
 
     def timed(work: Callable[..., Any], *arguments: Any) -> tuple[Any, float]:
         star.spark.catalog.clearCache()
         started = time.perf_counter()
         return work(*arguments), time.perf_counter() - started
 
-    def digest(report: Report, build: Build | None) -> tuple:
-        rows = answer(star, report, build)
-        return rows.selectExpr("count(*)", "bit_xor(xxhash64(to_json(struct(*))))").first()
+    def digest(method: Method) -> tuple:
+        return method().selectExpr("count(*)", "bit_xor(xxhash64(to_json(struct(*))))").first()
 
     build, build_seconds = timed(rebuild, warehouse, star, definition)
-    timings = []
+    rows = []
     for name, report in reports.items():
-        direct, direct_seconds = timed(digest, report, None)
-        routed, routed_seconds = timed(digest, report, build)
-        seconds = (direct_seconds, routed_seconds, direct_seconds / routed_seconds, build_seconds)
-        timings.append((name, direct[0], direct == routed, *seconds))
-    return local_table(star.spark, timings, _TIMING_SCHEMA)
+        methods = {
+            "direct": partial(answer, star, report),
+            "routed": partial(answer, star, report, build),
+            **(other_methods or {}).get(name, {}),
+        }
+        order, digests, seconds = deque(methods), {}, defaultdict(list)
+        for _ in range(runs):
+            for method in order:
+                digests[method], taken = timed(digest, methods[method])
+                seconds[method].append(taken)
+            order.rotate()
+        for method, found in digests.items():
+            taken = median(seconds[method])
+            figures = (taken, median(seconds["direct"]) / taken, build_seconds)
+            rows.append((name, method, found[0], found == digests["direct"], *figures))
+    return local_table(star.spark, rows, _TIMING_SCHEMA)

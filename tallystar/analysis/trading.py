@@ -19,6 +19,7 @@ from tallystar.operators.day_tables import gather_days
 from tallystar.operators.joins import stack
 from tallystar.plans.answer import answer
 from tallystar.plans.build import Build
+from tallystar.plans.measures import Measure
 from tallystar.plans.report import Between, Report
 from tallystar.plans.star import Star
 from tallystar.session import materialize
@@ -69,6 +70,25 @@ def compare_periods(star: Star, by: str, build: Build | None = None) -> DataFram
     )
 
 
+def per_range(
+    star: Star, measures: Mapping[str, Measure], by: str, build: Build | None = None
+) -> DataFrame:
+    """The measures for each ``date_range_key`` of the calendar and value of ``by`` that has any."""
+    ranges = star.calendar.ranges()
+    wanted = {
+        f"{name}_{days.key}": measure.during(date_key=Between(*days.bounds))
+        for days in ranges
+        for name, measure in measures.items()
+    }
+    rows = [[f"{days.key}L", *(f"{name}_{days.key}" for name in measures)] for days in ranges]
+    unpivoted = f"stack({len(rows)}, {', '.join(value for row in rows for value in row)})"
+    return (
+        answer(star, Report(wanted, [by]), build)
+        .selectExpr(by, f"{unpivoted} AS (date_range_key, {', '.join(measures)})")
+        .dropna("all", subset=list(measures))
+    )
+
+
 def reach(
     star: Star, area: str, by: str, filters: Mapping[str, Any], build: Build | None = None
 ) -> DataFrame:

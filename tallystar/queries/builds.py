@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 
 from tallystar import retail
 from tallystar.analysis.demand import wanted_ranges
-from tallystar.functions.dates import loaded_before
+from tallystar.analysis.trading import per_range
+from tallystar.functions.dates import loaded_before, loaded_in
 from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.jobs import audit, catalogs, maintenance, model
 from tallystar.jobs.rebuild import Rebuild, rebuild
-from tallystar.operators.calendar import DateRange
+from tallystar.operators.calendar import DateRange, between_ranges
+from tallystar.operators.joins import stack
 from tallystar.operators.product_updates import apply_updates
+from tallystar.plans.answer import answer
 from tallystar.plans.build import Build
+from tallystar.plans.measures import Total
+from tallystar.plans.report import Report
 from tallystar.plans.star import Star
 from tallystar.queries.workspace import new_warehouse
 from tallystar.retail import CALENDAR, PRODUCT_SETS
 from tallystar.sources.folder import Source
+from tallystar.sources.frames import Frames
 from tallystar.sources.warehouse import Warehouse
 
 # The nightly build runs when the reporting day ends. Sales loaded from then on are late for it.
@@ -83,9 +89,8 @@ def refresh_ranges(
 def merge_late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """After the nightly build, merge the sales loaded since and summarize what they changed."""
     star = _star(spark, source_dir)
-    late = star.sales.where(~loaded_before(BUILT_AT))
     return (
-        maintenance.merge_sales(_nightly_build(star), late)
+        maintenance.merge_new_loads(_nightly_build(star), star.sales)
         .groupBy("store_key", "date_range_key")
         .agg(
             F.expr("count_if(previous_count = 0) AS inserted_rows"),
@@ -95,6 +100,74 @@ def merge_late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def report_after_new_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year measures as of the nightly build, and with the sales loaded since."""
+    star = _star(spark, source_dir)
+    build = Build.latest(_nightly_build(star))
+    shown = ("store_days_ytd", "store_days_prior", "per_day_ytd", "per_day_prior", "yoy_change")
+    report = Report(retail.measures(*shown), ["subcategory_code"])
+    stars = {"build": replace(star, sales=build.covered(star.sales)), "latest": star}
+    answers = (
+        answer(one, report, build).select(F.lit(basis).alias("basis"), "*")
+        for basis, one in stars.items()
+    )
+    return stack(*answers)
+
+
+def retract_sales(
+    spark: SparkSession, source_dir: str, loads: Sequence[datetime | date] = (date(2018, 12, 1),)
+) -> DataFrame:
+    """Build, retract some loads, and tell what that did to each store and range that had any."""
+    star, warehouse = _star(spark, source_dir), new_warehouse(spark)
+    rebuild(warehouse, star, PRODUCT_SETS)
+    falls = maintenance.retract_loads(warehouse, star.sales, loads)
+
+    withdrawn = replace(star, sales=star.sales.where(loaded_in(loads)))
+    keys = F.array(*(F.when(between_ranges([days]), days.key) for days in CALENDAR.ranges()))
+    affected = withdrawn.sales_with("store_key", "date_key").withColumn(
+        "date_range_key", F.explode(F.array_compact(keys))
+    )
+    return (
+        stack(affected, falls, Build.latest(warehouse).counts())
+        .groupBy("store_key", "date_range_key")
+        .agg(
+            F.expr("count_if(previous_count + added_days = 0) AS deleted_rows"),
+            F.expr("count_if(previous_count + added_days > 0) AS lowered_rows"),
+            F.expr("coalesce(-sum(added_days), 0) AS removed_days"),
+            F.expr("coalesce(sum(store_day_count), 0) AS store_day_sum"),
+            F.expr("count(date_key) AS retracted_sales"),
+        )
+        .where("retracted_sales > 0")
+        .drop("retracted_sales")
+    )
+
+
+def nightly_update(spark: SparkSession, source_dir: str, as_of: date = CALENDAR.last) -> DataFrame:
+    """Process the model, update it with all that came later, and report each range by model."""
+    source, warehouse = Source(spark, source_dir), new_warehouse(spark)
+    tables = {name: source.table(name) for name in model.SOURCE_TABLES}
+    tables["fact_sales"] = tables["fact_sales"].where(loaded_before(BUILT_AT))
+    first = model.process_model(Frames(spark, tables), warehouse)
+    build = model.update_model(source, warehouse, as_of)
+    star = model.open_model(build.version)
+
+    def counted(sales: DataFrame) -> Star:
+        return replace(star, sales=sales.selectExpr("*", "1 AS sale"))
+
+    wanted = {"sale_rows": Total("sale"), **retail.measures("sales_amount", "store_day_count")}
+    once_rejected = counted(first.version.read("rejected_sales"))
+    parts = stack(
+        per_range(counted(star.sales), wanted, "model_name", build),
+        per_range(once_rejected, {"readmitted": Total("sale")}, "model_name"),
+    )
+    return parts.groupBy("date_range_key", "model_name").agg(
+        F.expr("sum(sale_rows) AS sale_rows"),
+        F.expr("coalesce(sum(readmitted), 0) AS readmitted_rows"),
+        F.expr("sum(sales_amount) AS sales_amount"),
+        F.expr("sum(store_day_count) AS store_day_count"),
+    )
+
+
 def stale_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which ranges the sales loaded since the nightly build have put out of date."""
     star = retail.open_star(Source(spark, source_dir), [])

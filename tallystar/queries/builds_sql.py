@@ -146,3 +146,35 @@ sold AS (
 SELECT date_range_key, {SIGNATURE}, coalesce(store_days, 0) AS direct_store_days,
        direct_store_days AS stored_store_days
 FROM (SELECT * FROM sets, ranges) LEFT JOIN sold USING (set_id, date_range_key)"""
+
+GROWTH_AS_BUILT_AND_LATEST = f"""
+WITH {MODEL}
+SELECT * EXCLUDE (yoy_delta) FROM (
+    SELECT basis, subcategory_code, {store_days(YTD)} AS store_days_ytd,
+           {store_days(PRIOR)} AS store_days_prior, {YEAR_OVER_YEAR}
+    FROM sales, (VALUES ('build'), ('latest')) AS b(basis)
+    WHERE ({YTD} OR {PRIOR}) AND (basis = 'latest' OR {_IN_TIME}) GROUP BY 1, 2)"""
+
+_RETRACTED = "loaded_at::DATE = DATE '2018-12-01'"
+
+CHANGES_FROM_RETRACTION = f"""
+WITH {MODEL}, {counts(f"NOT {_RETRACTED}")}, {counts(name="earlier")},
+compared AS (
+    SELECT store_key, date_range_key, earlier.store_day_count AS was,
+           coalesce(counts.store_day_count, 0) AS stays
+    FROM earlier LEFT JOIN counts USING (store_key, date_range_key, set_id))
+SELECT store_key, date_range_key, count(*) FILTER (stays = 0) AS deleted_rows,
+       count(*) FILTER (stays > 0 AND stays < was) AS lowered_rows,
+       sum(was - stays)::BIGINT AS removed_days, sum(stays)::BIGINT AS store_day_sum
+FROM compared SEMI JOIN (
+    SELECT * FROM sales JOIN ranges ON date_key BETWEEN low AND high WHERE {_RETRACTED}
+) USING (store_key, date_range_key) GROUP BY 1, 2"""
+
+MODELS_AFTER_NIGHTLY_UPDATE = f"""
+WITH {DAYS}, {UPDATED_PRODUCTS}, {product_tables("updated_products")}, {december_ranges(20181231)},
+{SALES}
+SELECT date_range_key, model_name, count(*) AS sale_rows,
+       count(*) FILTER ({_IN_TIME} AND product_key NOT IN (SELECT product_key FROM products))
+           AS readmitted_rows,
+       sum(extended_amount) AS sales_amount, {STORE_DAYS} AS store_day_count
+FROM sales JOIN ranges ON date_key BETWEEN low AND high GROUP BY 1, 2"""

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar import retail
-from tallystar.analysis import budget, demand, durations
+from tallystar.analysis import budget, demand, durations, false_hits
 from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.operators import cell_selections
 from tallystar.operators.product_sets import sets_of
@@ -54,6 +54,13 @@ def answer_report_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return answer_cells(retail.open_star(source), cells, current_build(source))
 
 
+def false_hit_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The logged cells that five signature values would match wrongly, and by how many days."""
+    source = Source(spark, source_dir)
+    cells = source.table("report_cells")
+    return false_hits.false_hits(retail.open_star(source), cells, PRODUCT_SETS)
+
+
 def miss_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per report, how many cells fell back to the sales and how long users waited for them."""
     described, matches = _described_cells(spark, source_dir)

@@ -109,3 +109,29 @@ SELECT span_key AS date_range_key, min_date_key, max_date_key, count(*) AS cell_
        coalesce(sum(duration_ms), 0)::BIGINT AS total_ms,
        (dense_rank() OVER (ORDER BY count(*) DESC))::INT AS demand_rank
 FROM cells WHERE span_key IS NOT NULL AND cells.date_range_key IS NULL GROUP BY 1, 2, 3"""
+
+FALSE_HITS = f"""
+WITH {_CELLS},
+suspects AS MATERIALIZED (
+    SELECT cell_id, list_distinct(flatten(list(sets.keys))) AS matched_keys
+    FROM cell_sets JOIN sets USING ({SIGNATURE})
+    GROUP BY 1 HAVING bool_or(sets.keys <> cell_sets.keys)),
+sold AS (
+    SELECT product_key, store_key, full_date, country, territory_group AS sold_in
+    FROM sales LEFT JOIN stores USING (store_key) LEFT JOIN territories USING (territory_key)),
+asked AS MATERIALIZED (
+    SELECT *, unnest(keys || matched_keys) AS product_key FROM cells JOIN suspects USING (cell_id)),
+counted AS (
+    SELECT cell_id,
+           count(DISTINCT (store_key, full_date)) FILTER (product_key IN keys) AS own,
+           count(DISTINCT (store_key, full_date)) FILTER (product_key IN matched_keys) AS matched
+    FROM asked JOIN sold USING (product_key)
+    WHERE {_PASSES_DAY} AND (store_country IS NULL OR store_country = country)
+      AND (territory_group IS NULL OR territory_group = sold_in)
+    GROUP BY 1)
+SELECT cell_id, key_count AS product_count, len(matched_keys) AS matched_product_count,
+       date_range_key IS NOT NULL AND territory_group IS NULL AS would_hit,
+       coalesce(own, 0) AS true_store_days,
+       coalesce(IF(would_hit, matched, own), 0) AS matched_store_days,
+       matched_store_days - true_store_days AS store_day_error
+FROM cells JOIN suspects USING (cell_id) LEFT JOIN counted USING (cell_id)"""

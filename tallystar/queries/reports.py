@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +30,14 @@ YTD = {"ytd_flag": True}
 YTD_STORE_DAYS = Report(measures("store_day_count"), ["subcategory_code"], YTD, ordered=True)
 YOY_CHANGE = Report(measures("yoy_change"), ["subcategory_code"])
 
+COMPARED_MEASURES = {
+    "per_day_greys": {"color": ["Black", "Grey"]},
+    "per_day_unfinished": {"finished_goods_flag": False},
+    "per_day_home": {"country": "Brevonia"},
+    "per_day_same_store": {"same_store_sales_flag": True},
+    "per_day_territory": {"territory_group": "Amber Reach"},
+}
+
 
 def ytd_store_days_direct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-to-date store days per subcategory, counted on the sales."""
@@ -125,6 +134,26 @@ def filter_override_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return direct(spark, source_dir, Report(wanted, ["category_code", "ytd_flag"], weekends))
 
 
+def measure_filter_report(
+    spark: SparkSession, source_dir: str, own_filters: Mapping[str, Mapping] = COMPARED_MEASURES
+) -> DataFrame:
+    """Finished goods' amount per store day by color and country, and with one filter changed."""
+    per_day = retail.MEASURES["amount_per_store_day"]
+    compared = {name: per_day.during(**filters) for name, filters in own_filters.items()}
+    wanted, filters = {"amount_per_store_day": per_day, **compared}, {"finished_goods_flag": True}
+    return routed(spark, source_dir, Report(wanted, ["color", "country"], YTD | filters))
+
+
+def hit_map(
+    spark: SparkSession,
+    source_dir: str,
+    by: Sequence[str] = ("color", "finished_goods_flag", "country", "month_number"),
+) -> DataFrame:
+    """Every cell of this year by any columns, sold or not: whether it is a hit, and its count."""
+    wanted, year = measures("is_hit", "store_day_count"), {"calendar_year": CALENDAR.as_of.year}
+    return routed(spark, source_dir, Report(wanted, by, year, keep_empty=True))
+
+
 def weekday_month_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trade by month and weekday over all years, in calendar order. There are at most 84 rows."""
     by = ["month_name", "day_name", "month_number", "day_number_of_week"]
@@ -202,10 +231,12 @@ def store_day_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def time_direct_against_routed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The time of the two headline reports with and without the pre-aggregate, and of its build."""
+    """The time of the two headline reports by each method, and of the pre-aggregate's build."""
     star = retail.open_product_star(Source(spark, source_dir))
     reports = {"ytd_store_days": YTD_STORE_DAYS, "yoy_change": YOY_CHANGE}
-    return timing.time_reports(star, new_warehouse(spark), retail.PRODUCT_SETS, reports)
+    pairs = partial(trading.count_pairs, star, "subcategory_code", CALENDAR.named_ranges()["YTD"])
+    others = {"ytd_store_days": {"pairs": pairs}}
+    return timing.time_reports(star, new_warehouse(spark), retail.PRODUCT_SETS, reports, others)
 
 
 def customer_days_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:

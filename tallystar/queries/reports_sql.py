@@ -239,3 +239,39 @@ FROM (
 WHERE store_key IS NOT NULL
   AND (date_key BETWEEN 20000101 AND 20001217 OR date_key BETWEEN 19990101 AND 19991217)
 GROUP BY ROLLUP (p_brand) HAVING count(*) > 0"""
+
+_COUNTRIES = "countries AS (SELECT country FROM stores UNION SELECT NULL)"
+
+HITS_BY_COLOR_COUNTRY_AND_MONTH = f"""
+WITH {MODEL}, {_COUNTRIES},
+kinds AS (
+    SELECT color, finished_goods_flag, list(product_key ORDER BY product_key) AS keys
+    FROM dim_product GROUP BY ALL),
+sold AS (
+    SELECT (color, finished_goods_flag, country, month(full_date)) AS cell, {STORE_DAYS} AS days
+    FROM sales LEFT JOIN stores USING (store_key) WHERE year(full_date) = 2018 GROUP BY 1)
+SELECT color, finished_goods_flag, country, month::INT AS month_number,
+       month IN (9, 10, 11) AND set_id IS NOT NULL AS is_hit, days AS store_day_count
+FROM (SELECT * FROM kinds LEFT JOIN sets USING (keys), countries, range(1, 13) AS m(month))
+LEFT JOIN sold ON cell IS NOT DISTINCT FROM (color, finished_goods_flag, country, month)"""
+
+_COLOR = "s.color IS NOT DISTINCT FROM c.color"
+_COUNTRY = "s.country IS NOT DISTINCT FROM c.country"
+_OWN = f"{_COLOR} AND {_COUNTRY} AND finished_goods_flag"
+
+MEASURES_WITH_OWN_FILTERS = f"""
+WITH {MODEL}, {_COUNTRIES},
+cells AS (SELECT DISTINCT color, country FROM dim_product, countries WHERE finished_goods_flag),
+sold AS (
+    SELECT * FROM sales LEFT JOIN stores USING (store_key)
+    LEFT JOIN territories USING (territory_key) WHERE {YTD})
+SELECT c.color, c.country, {per_day(_OWN)} AS amount_per_store_day,
+       {per_day(f"s.color IN ('Black', 'Grey') AND {_COUNTRY} AND finished_goods_flag")}
+           AS per_day_greys,
+       {per_day(f"{_COLOR} AND {_COUNTRY} AND NOT finished_goods_flag")} AS per_day_unfinished,
+       {per_day(f"{_COLOR} AND s.country = 'Brevonia' AND finished_goods_flag")} AS per_day_home,
+       {per_day(f"{_OWN} AND same_store_sales_flag")} AS per_day_same_store,
+       {per_day(f"{_OWN} AND territory_group = 'Amber Reach'")} AS per_day_territory
+FROM cells AS c, sold AS s GROUP BY 1, 2
+HAVING coalesce(amount_per_store_day, per_day_greys, per_day_unfinished, per_day_home) IS NOT NULL
+"""
