@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import chain, product
 from typing import Any
 
 from tallystar import Between, Report, Star, StoreDays, Total
@@ -43,6 +44,19 @@ class BruteForce:
             if sale.product_key in products and sale.date_key in self.days
         ]
 
+        def with_unlisted(table, listed: dict, key: str) -> list[dict]:
+            blank = dict.fromkeys(table.columns)
+            sold = {value: blank | {key: value} for (value,) in star.sales.select(key).collect()}
+            return list((sold | listed).values())
+
+        self.tables = [
+            list(self.days.values()),
+            list(products.values()),
+            with_unlisted(star.stores, stores, "store_key"),
+            with_unlisted(star.territories, territories, "territory_key"),
+            [row.asDict() for row in star.sales.select("order_quantity").distinct().collect()],
+        ]
+
     def answer(self, report: Report) -> list[tuple]:
         """The rows of a report whose measures are plain totals and store days."""
         rows = []
@@ -63,19 +77,25 @@ class BruteForce:
 
     def _sales_per_cell(self, by: list[str], filters: dict, measure) -> dict[tuple, list[dict]]:
         own = dict(measure.period)
-        of_day = [column for column in by if column in next(iter(self.days.values()))]
-        shown = {
-            tuple((column, day[column]) for column in of_day)
-            for day in self.days.values()
-            if not of_day or _passes(day, filters)
-        }
+        shown = [
+            {
+                tuple((column, row[column]) for column in by if column in row)
+                for row in table
+                if row.keys().isdisjoint(by) or _passes(row, filters)
+            }
+            for table in self.tables
+            if not own.keys().isdisjoint(table[0])
+        ]
         cells = defaultdict(list)
         for sale in self.sales:
             if _passes(sale, filters | own):
-                for heading in shown:
-                    if all(column in own or sale[column] == value for column, value in heading):
-                        placed = sale | dict(heading)
-                        cells[tuple(placed[column] for column in by)].append(sale)
+                fitting = [
+                    [one for one in headings if all(c in own or sale[c] == v for c, v in one)]
+                    for headings in shown
+                ]
+                for headings in product(*fitting):
+                    placed = sale | dict(chain(*headings))
+                    cells[tuple(placed[column] for column in by)].append(sale)
         return cells
 
     @staticmethod

@@ -179,6 +179,8 @@ def _cells(chance: random.Random, product_keys: list[int]) -> list[tuple]:
             + (pick([None, None, None, True, False]), pick([None] * 8 + COUNTRIES))
             + (pick([None] * 8 + ["West", "East", "Nowhere"]),)
         )
+    twins = [(None, ["Twin"]), (["Twin"], None)]
+    rows += [(*days, None, None, None, *lists) for days in windows[9:11] for lists in twins]
     rows += rows[::4]
     return [
         (cell_id - 3, pick(["Board", "board", "Card", None]))

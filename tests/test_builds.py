@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from tallystar.functions.dates import loaded_before
 from tallystar.jobs import catalogs, maintenance
 from tallystar.jobs.audit import AuditError, audit
 from tallystar.jobs.rebuild import Rebuild, stage_counts
+from tallystar.operators import day_tables
 from tallystar.operators.product_sets import sets_of
 from tallystar.operators.validation import DuplicateKeyError
 from tallystar.plans.build import NoBuildError
 from tallystar.queries.workspace import current_build
 from tallystar.retail import CALENDAR, PRODUCT_SETS
 from tests.comparing import assert_same_rows
-from tests.odd_tables import odd_tables, write_source
+from tests.odd_tables import odd_tables, write_rows, write_source
 
 FIRST_BUILD_AT = datetime(2018, 6, 1)
 
@@ -44,7 +46,7 @@ def test_rebuild_replaces_the_last_and_repeats_its_keys(star, build, warehouse,
     assert_same_rows(early_build.counts(), early_rows)
 
 
-def test_stopped_rebuild_stays_hidden_and_resumes_without_the_sales(star, build, warehouse):
+def test_stopped_rebuild_stays_hidden_and_keeps_its_finished_ranges(source, star, build, warehouse):
     stopped = Rebuild.start(warehouse, star, PRODUCT_SETS)
     stopped.step(5)
     finished = {days: folders(Build(stopped.draft), days) for days in Build(stopped.draft).ranges}
@@ -53,13 +55,22 @@ def test_stopped_rebuild_stays_hidden_and_resumes_without_the_sales(star, build,
     with pytest.raises(NoBuildError):
         Build.latest(warehouse)
 
-    nothing = replace(star, sales=star.sales.limit(0), products=star.products.limit(0))
-    resumed = rebuild(warehouse, nothing, PRODUCT_SETS, ranges_per_step=4)
+    resumed = rebuild(warehouse, retail.open_star(source), PRODUCT_SETS, ranges_per_step=4)
     assert len(finished) == 5
     assert {days: folders(resumed, days) for days in finished} == finished
     assert_same_rows(resumed.counts(), build.counts())
 
 
+def test_rebuild_starts_anew_if_sales_came_since_it_stopped(spark, build, warehouse, tmp_path):
+    tables = odd_tables()
+    early = [sale for sale in tables["fact_sales"] if sale[-1] < FIRST_BUILD_AT]
+    source = Source(spark, write_source(tmp_path, tables | {"fact_sales": early}))
+    Rebuild.start(warehouse, retail.open_star(source), PRODUCT_SETS).step(5)
+    write_rows(Path(source.path("fact_sales")), "fact_sales", tables["fact_sales"])
+    finished = rebuild(warehouse, retail.open_star(source), PRODUCT_SETS)
+    assert_same_rows(finished.counts(), build.counts())
+
+
 def test_repeated_catalog_key_stops_a_build(star, warehouse):
     sets = sets_of(star.products, PRODUCT_SETS).withColumn("signature_key", F.lit(2))
     with pytest.raises(DuplicateKeyError, match="signature_catalog.signature_key = 2"):
@@ -141,9 +152,11 @@ def test_extending_the_catalog_keeps_keys_and_files(star, warehouse, early_build
     audit(after, star.sales)
 
 
-def test_product_change_keeps_the_keys_of_unchanged_sets(star, warehouse, early_build):
+def test_product_change_keeps_the_keys_and_files_of_other_sets(star, warehouse, early_build):
     maintenance.merge_sales(warehouse, star.sales, fold_every=10)
+    before = warehouse.latest()
     after = maintenance.update_sets(warehouse, star.products.where("product_key <> 12"))
+    assert set(before.paths("preaggregate")) < set(after.version.paths("preaggregate"))
 
     def members(build: Build) -> dict[frozenset, int]:
         sets = build.bridge.groupBy("signature_key").agg(F.collect_list("product_key"))
@@ -153,6 +166,7 @@ def test_product_change_keeps_the_keys_of_unchanged_sets(star, warehouse, early_
     assert all(new[products] == key for products, key in old.items() if 12 not in products)
     assert all(key > max(old.values()) for products, key in new.items() if products not in old)
     audit(after, star.sales)
+    assert_same_rows(maintenance.compact_counts(warehouse).count_parts(), after.counts())
 
 
 @pytest.mark.parametrize("seed", [1])
@@ -186,6 +200,12 @@ def test_audit_reports_a_wrong_count_and_a_wrong_bridge(star, build):
         audit(Build(thinned), star.sales)
 
 
+def test_audit_does_not_share_a_fault_of_the_day_masks(star, warehouse, monkeypatch):
+    monkeypatch.setattr(day_tables, "day_mask", lambda: F.lit(1).cast("bigint"))
+    with pytest.raises(AuditError, match="stored counts differ"):
+        audit(rebuild(warehouse, star, PRODUCT_SETS), star.sales)
+
+
 def test_name_merged_into_another_still_finds_its_range(star, warehouse):
     january = CALENDAR.on(date(2018, 1, 17))
     stored = catalogs.build_catalogs(warehouse, star.products, PRODUCT_SETS, january)

@@ -19,6 +19,9 @@ def test_build_maintain_audit_and_report(run, spark, star, warehouse, tmp_path,
     run("rebuild", "--as-of", "2018-12-16")
     run("roll-forward", "--as-of", "2018-12-17", "--add-range", "Q1", "2016-01-01", "2016-03-31")
     run("update-sets", "--add-grouping", "ProductLine", "product_line")
+    run("merge")
+    run("stale-ranges")
+    run("retract", "2001-01-01", "2001-01-02T03:00")
     run("audit")
     run("rebuild")
     assert "ProductLine" in Build.latest(warehouse).definition.groupings

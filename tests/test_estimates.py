@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar import DateRange, Source
+from tallystar import DateRange, Source, Star
 from tallystar.analysis.durations import predict_durations
 from tallystar.analysis.forecast import forecast_store_days
-from tallystar.analysis.peer_groups import peer_groups
+from tallystar.analysis.peer_groups import peer_groups, store_profiles
+from tallystar.analysis.trading import overlap
 from tallystar.queries import estimates, estimates_sql, query_log
 from tallystar.retail import CALENDAR
 from tallystar.session import local_table
@@ -58,7 +60,7 @@ def test_forecast_ignores_the_sales_it_predicts(star, since):
         forecast_store_days(replace(star, sales=sales), "category_code", DECEMBER)
         for sales in (recent, recent.where("date_key < 20181201"))
     ]
-    assert not forecasts[0].where("predicted_store_days BETWEEN 0 AND 100").isEmpty()
+    assert forecasts[0].selectExpr("every(predicted_store_days BETWEEN 0 AND 100)").first()[0]
     assert_same_rows(*(rows.drop("actual_store_days") for rows in forecasts))
 
 
@@ -111,3 +113,20 @@ def test_predicted_waits_ignore_the_waits_they_predict(spark, sample_dir):
         for log in (cells, cells.withColumn("duration_ms", earlier_only))
     ]
     assert_same_rows(*predictions)
+
+
+def test_hundreds_of_codes_are_paired_and_profiled(spark):
+    products = spark.range(600).selectExpr("id AS product_key", "CAST(id AS INT) AS code")
+    sales = spark.range(1200).selectExpr(
+        "id % 600 AS product_key", "id % 6 AS store_key", "INT(20180301 + id div 900) AS date_key"
+    )
+    star = Star(sales, CALENDAR, products)
+    days = {code: {(code % 6, 1), (code % 6, 1 + (code >= 300))} for code in range(600)}
+    pairs = combinations(range(600), 2)
+    expected = [(a, b, len(days[a] & days[b]), len(days[a] | days[b])) for a, b in pairs]
+    found = overlap(star, "code", CALENDAR.span).toArrow().to_pydict()
+    assert sorted(zip(*found.values())) == expected
+
+    profiles = store_profiles(star, "code", {})
+    assert profiles.where("store_key = 0").first().profile[::6] == [0.5] * 50 + [1.0] * 50
+    assert {row.cluster_id for row in peer_groups(profiles).collect()} == set(range(5))

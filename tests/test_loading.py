@@ -17,8 +17,8 @@ from tallystar.queries import tables, tables_sql
 from tallystar.retail import CALENDAR
 from tallystar.sources.schemas import MissingColumnError
 from tallystar.sources.statistics import register_table
-from tests.comparing import assert_estimates, assert_same_rows, run_sql
-from tests.odd_tables import odd_tables, write_source
+from tests.comparing import assert_estimates, assert_same_rows, plan_of, run_sql
+from tests.odd_tables import odd_tables, write_rows, write_source
 
 
 def test_second_load_replaces_the_first(source, warehouse):
@@ -39,6 +39,26 @@ def test_missing_column_fails_a_load(spark, warehouse, tmp_path, job):
     assert warehouse.latest().number == 0
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("fact_sales", "extended_amount"),
+        ("fact_sales", "loaded_at"),
+        ("products", "finished_goods_flag"),
+        ("report_cells", "colors"),
+    ],
+)
+def test_column_missing_from_one_of_several_files_is_found(spark, tmp_path, table, column):
+    source, folder = Source(spark, str(tmp_path)), tmp_path / f"{table}.parquet"
+    for number, rows in enumerate([odd_tables()[table]] * 2 + [[(None,)]]):
+        write_rows(folder / f"{number}.parquet", table, rows)
+    source.verify(table)
+    pq.write_table(pq.read_table(folder / "1.parquet").drop_columns(column), folder / "1.parquet")
+    for read in (source.verify, source.stream):
+        with pytest.raises(MissingColumnError, match=f"{column} in .*1.parquet"):
+            read(table)
+
+
 def test_source_columns_can_be_renamed_and_widened(spark, tmp_path):
     source = Source(spark, str(tmp_path), renames={"categories": {"Id": "category_key"}})
     stored = spark.sql("SELECT 'Garden' AS category_name, 1 AS category_code, 11 AS Id, 0 AS extra")
@@ -60,6 +80,7 @@ def test_processed_model_answers_like_its_source(source, star, warehouse):
     build = model.process_model(source, warehouse)
     report = replace(model.CATEGORY_REPORT, by=["country", "category_name"])
     assert_same_rows(answer(model.open_model(build.version), report, build), answer(star, report))
+    assert build.current_ranges(model.open_model(warehouse.latest()).sales) == CALENDAR.ranges()
 
 
 def test_deliveries_are_appended_once_and_compact_without_change(star, warehouse):
@@ -99,6 +120,7 @@ def test_key_statistics_are_exact_but_for_the_estimate(spark, any_dir):
 def test_statistics_lapse_when_rows_are_added(star, warehouse):
     loading.store_with_statistics(warehouse, star.sales)
     assert warehouse.latest().tables["fact_sales"].statistics["store_key"]["null_count"] == 0
+    assert "spark_catalog" in plan_of(warehouse.latest().read("fact_sales"))
     appended = loading.append_delivery(warehouse, star.sales, "more")
     assert not appended.tables["fact_sales"].statistics
 
@@ -135,3 +157,9 @@ def test_star_build_stores_a_calendar_that_starts_and_ends_inside_months(spark,
     assert spark.table(star_schema.PRODUCT_VIEW).count() == source.table("products").count()
     dates = warehouse.latest().tables[star_schema.EXPANDED_SALES].statistics["date_key"]
     assert (dates["min_value"], dates["max_value"]) == calendar.span.bounds
+
+
+def test_star_build_stores_small_amounts_in_the_declared_type(spark, sample_dir, warehouse):
+    calendar = replace(CALENDAR, first=date(2018, 12, 1))
+    built = star_schema.build_star(Source(spark, sample_dir), warehouse, calendar)
+    assert dict(built.sales.dtypes)["extended_amount"] == "decimal(38,4)"

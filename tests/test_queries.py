@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallystar import Build
 from tallystar.functions.signatures import SIGNATURE_VALUES
 from tallystar.queries import (
     builds,
@@ -40,6 +42,8 @@ STATED_IN_SQL = {
     reports.territory_report: reports_sql.TERRITORY_MEASURES,
     reports.store_days_without_returns: reports_sql.MEASURES_WITHOUT_RETURNS,
     reports.filter_override_report: reports_sql.WEEKEND_MEASURES,
+    reports.measure_filter_report: reports_sql.MEASURES_WITH_OWN_FILTERS,
+    reports.hit_map: reports_sql.HITS_BY_COLOR_COUNTRY_AND_MONTH,
     reports.weekday_month_report: reports_sql.MONTH_AND_WEEKDAY_MEASURES,
     reports.trading_calendar: reports_sql.TRADING_CALENDAR,
     reports.formatted_report: reports_sql.DAILY_SHEET,
@@ -68,6 +72,9 @@ STATED_IN_SQL = {
     builds.resume_rebuild: builds_sql.RANGE_TOTALS,
     builds.refresh_ranges: builds_sql.PARTLY_REFRESHED_STORE_TOTALS,
     builds.merge_late_sales: builds_sql.CHANGES_FROM_LATE_SALES,
+    builds.report_after_new_loads: builds_sql.GROWTH_AS_BUILT_AND_LATEST,
+    builds.retract_sales: builds_sql.CHANGES_FROM_RETRACTION,
+    builds.nightly_update: builds_sql.MODELS_AFTER_NIGHTLY_UPDATE,
     builds.stale_ranges: builds_sql.STALE_RANGES,
     builds.roll_into_new_year: builds_sql.RANGES_OVER_NEW_YEAR,
     builds.refresh_changed_sets: builds_sql.STORE_TOTALS_OF_UPDATED_PRODUCTS,
@@ -89,6 +96,7 @@ STATED_IN_SQL = {
     query_log.match_cell_sets: query_log_sql.CELL_SETS,
     query_log.has_preaggregate: query_log_sql.CELL_HITS,
     query_log.answer_report_cells: query_log_sql.CELL_STORE_DAYS,
+    query_log.false_hit_cells: query_log_sql.FALSE_HITS,
     query_log.miss_report: query_log_sql.MISSES_PER_REPORT,
     query_log.catalog_usage: query_log_sql.SET_USAGE,
     query_log.recommend_product_sets: query_log_sql.WANTED_SETS,
@@ -101,6 +109,29 @@ STATED_IN_SQL = {
     streams.stream_miss_monitor: query_log_sql.MISSES_PER_HOUR,
 }
 
+FROM_STORED_COUNTS = [
+    reports.ytd_store_days_routed,
+    reports.yoy_change_routed,
+    reports.adhoc_report,
+    reports.mixed_hit_report,
+    reports.store_yoy_scorecard,
+    reports.same_store_yoy,
+    reports.period_comparison,
+    reports.greys_finished_report,
+    reports.store_days_without_returns,
+    reports.measure_filter_report,
+    reports.hit_map,
+    reports.drill_categories,
+    reports.drill_color_models,
+    reports.drill_calendar,
+    reports.drill_store_areas,
+    reports.subcategory_reach,
+    reports.customer_days_by_brand,
+    builds.build_and_report,
+    builds.report_after_new_loads,
+    web_shop.expanded_star_yoy,
+]
+
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, any_dir, query):
@@ -161,9 +192,24 @@ def test_unknown_range_name_gives_no_rows(spark, odd_dir):
     assert builds.preaggregate_range(spark, odd_dir, "Fortnight").isEmpty()
 
 
-def test_timing_confirms_that_both_answers_agree(spark, odd_dir):
+def test_timing_confirms_that_all_methods_agree(spark, odd_dir):
     timings = reports.time_direct_against_routed(spark, odd_dir).collect()
-    assert [row.report_name for row in timings] == ["ytd_store_days", "yoy_change"]
+    assert [row.report_name for row in timings] == ["ytd_store_days"] * 3 + ["yoy_change"] * 2
+    assert [row.method for row in timings] == ["direct", "routed", "pairs", "direct", "routed"]
     for row in timings:
-        assert row.answers_match and row.row_count > 0
-        assert min(row.direct_seconds, row.routed_seconds, row.build_seconds) > 0
+        assert row.matches_direct and row.row_count > 0
+        assert min(row.seconds, row.speedup, row.build_seconds) > 0
+
+
+@pytest.mark.parametrize("query", FROM_STORED_COUNTS, ids=lambda query: query.__name__)
+def test_query_depends_on_the_stored_counts(spark, odd_dir, build, monkeypatch, query):
+    def doubled(read):
+        twice = F.col("store_day_count") * 2
+        return lambda *arguments: read(*arguments).withColumn("store_day_count", twice)
+
+    for name in ("count_parts", "total_parts"):
+        monkeypatch.setattr(Build, name, doubled(getattr(Build, name)))
+    rows, expected = query(spark, odd_dir).toArrow(), run_sql(odd_dir, STATED_IN_SQL[query])
+    assert rows.num_rows == expected.num_rows
+    with pytest.raises(AssertionError):
+        assert_same_rows(rows, expected)

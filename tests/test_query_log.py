@@ -8,8 +8,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar import Build, DateRange, Source, retail
-from tallystar.analysis.budget import Budget
+from tallystar import Build, DateRange, SetDefinition, Source, retail
+from tallystar.analysis.budget import Budget, fit_to_budget
 from tallystar.functions.dates import day_of_key
 from tallystar.jobs.rebuild import clear_counts
 from tallystar.operators.calendar import within
@@ -105,6 +105,24 @@ def test_chosen_catalog_fits_its_budget_and_more_budget_saves_more(spark, sample
     assert steps[-1].stored_rows == pytest.approx(true_rows, rel=0.05)
 
 
+def test_search_copes_with_thousands_of_different_spans(spark, source, star):
+    black = source.table("report_cells").limit(0).unionByName(
+        spark.range(3000).selectExpr(
+            "id AS cell_id",
+            "date_add(DATE '2017-01-01', INT(id % 50)) AS from_date",
+            "date_add(DATE '2018-10-01', INT(id div 50)) AS to_date",
+            "array('Black') AS colors",
+            "IF(id = 1234, 9000, 10) AS duration_ms",
+        ),
+        allowMissingColumns=True,
+    )
+    by_color = SetDefinition({"Color": "color"})
+    slowest = DateRange(date(2017, 2, 4), date(2018, 10, 25))
+    rows = star.sales_with("store_key", "color", during=[slowest]).distinct().count()
+    [step] = fit_to_budget(star, black, by_color, by_color, Budget(rows + 10, 10**6)).collect()
+    assert step[:6] == (1, "Color", slowest.key, 9000, 9000, rows)
+
+
 def test_no_budget_buys_nothing(spark, odd_dir, empty_dir):
     assert query_log.fit_catalog_to_budget(spark, empty_dir).isEmpty()
     steps = query_log.fit_catalog_to_budget(spark, odd_dir, Budget(0, 0)).collect()

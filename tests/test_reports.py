@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallystar import Between, Build, IsHit, Report, StoreDays, Total, answer
-from tallystar.jobs.rebuild import clear_counts
+from tallystar.jobs.rebuild import append_counts, clear_counts
 from tallystar.plans import routing
+from tallystar.queries import reports
 from tallystar.retail import measures
 from tallystar.session import overridden
 from tests.brute_force import BruteForce
@@ -34,6 +36,11 @@ FILTERS = [
     *[{"same_store_sales_flag": True}, {"territory_key": 1}, {"order_quantity": Between(high=0)}],
 ]
 PERIODS = [{}, {}, YTD, YTD, {"prior_ytd_flag": True}, {"calendar_year": 2018, "month_number": 9}]
+OWN_FILTERS = [
+    *[{}, {"color": ["Black", "Grey"], **YTD}, {"finished_goods_flag": False, **YTD}],
+    *[{"country": "North", **YTD}, {"store_key": 7}, {"territory_group": "West"}],
+    *[{"model_name": "Twin", "district": "d1", "calendar_year": 2017}, {"order_quantity": 1}],
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,18 +54,18 @@ def marked_build(build) -> Build:
     draft = build.version.draft()
     clear_counts(draft)
     marked = F.col("store_day_count") * MARK
-    draft.append("preaggregate", build.counts().withColumn("store_day_count", marked))
+    append_counts(draft, build.counts().withColumn("store_day_count", marked))
     return Build(draft)
 
 
-def random_report(seed: int) -> Report:
+def random_report(seed: int, own_filters: list[dict] = PERIODS) -> Report:
     chance = random.Random(seed)
     by = chance.sample(GROUPINGS, chance.choice([0, 1, 1, 2, 2, 3]))
     filters = {}
     for one in chance.sample(FILTERS, chance.randrange(3)):
         filters |= one
     kinds = [StoreDays(), *chance.sample([StoreDays(), Total("extended_amount")], seed % 3)]
-    wanted = {f"m{at}": kind.during(**chance.choice(PERIODS)) for at, kind in enumerate(kinds)}
+    wanted = {f"m{at}": kind.during(**chance.choice(own_filters)) for at, kind in enumerate(kinds)}
     return Report(wanted, by, filters, chance.choice([None, 0, chance.randint(0, len(by))]))
 
 
@@ -72,6 +79,36 @@ def test_random_report_equals_brute_force(spark, star, build, brute_force, monke
     assert Counter(map(tuple, rows)) == Counter(brute_force.answer(report))
 
 
+@pytest.mark.parametrize("seed", range(101, 125, 3))
+def test_random_report_with_own_filters_equals_brute_force(star, build, brute_force, seed):
+    report = random_report(seed, OWN_FILTERS)
+    rows = answer(star, report, build).collect()
+    assert Counter(map(tuple, rows)) == Counter(brute_force.answer(report))
+
+
+@pytest.mark.parametrize(
+    "by", [["color", "country"], ["model_name", "color", "store_key"], ["territory_group"]]
+)
+def test_own_filters_replace_groupings_and_outer_filters(star, build, brute_force, by):
+    wanted = {f"m{at}": StoreDays().during(**own) for at, own in enumerate(OWN_FILTERS[:6])}
+    report = Report(wanted, by, {**YTD, "finished_goods_flag": True}, subtotals_from=0)
+    rows = answer(star, report, build).collect()
+    assert rows and Counter(map(tuple, rows)) == Counter(brute_force.answer(report))
+
+
+def test_each_measure_is_routed_by_its_own_filters(star, marked_build):
+    wanted = {"grey": StoreDays().during(color="Grey"), "west": StoreDays().during(territory_key=1)}
+    report = Report(wanted, [], YTD)
+    grey, west = answer(star, report).first()
+    assert answer(star, report, marked_build).first() == (grey * MARK, west)
+
+
+def test_report_may_have_more_periods_than_a_column_has_bits(star, build, brute_force):
+    months = [(year, month) for year in range(2013, 2019) for month in range(1, 13)]
+    wanted = {f"m{y}_{m}": StoreDays().during(calendar_year=y, month_number=m) for y, m in months}
+    assert answer(star, Report(wanted), build).collect() == brute_force.answer(Report(wanted))
+
+
 @pytest.mark.parametrize(
     ("by", "filters", "outcomes"),
     [
@@ -144,6 +181,23 @@ def test_report_of_hits_reads_one_partition_and_no_sales(star, build):
     assert "In(signature_key" in plan_of(rows)
 
 
+def test_report_of_hits_takes_at_most_four_jobs(spark, odd_dir, build):
+    spark.sparkContext.addJobTag("hits")
+    try:
+        rows = reports.ytd_store_days_routed(spark, odd_dir)
+        assert rows.collect() and all("/set_totals/" in path for path in rows.inputFiles())
+    finally:
+        spark.sparkContext.removeJobTag("hits")
+    assert 0 < len(spark._jsc.sc().statusTracker().getJobIdsForTag("hits")) <= 4
+
+
+def test_large_dimensions_cost_no_further_read_of_the_sales(star, large_dimensions):
+    report = Report(measures("yoy_change"), ["color", "country", "territory_group"])
+    unreadable = replace(star, sales=star.sales.where("assert_true(date_key IS NULL) IS NULL"))
+    for rows in (answer(unreadable, report), unreadable.sales_with("color", "country")):
+        assert plan_of(rows).count("fact_sales.parquet") == 1
+
+
 def test_all_periods_and_levels_share_one_narrow_scan_of_the_sales(star, build):
     wanted = measures("yoy_change", "store_days_ytd")
     plan = plan_of(answer(star, Report(wanted, ["color", "size_range"], subtotals_from=0), build))
@@ -153,9 +207,11 @@ def test_all_periods_and_levels_share_one_narrow_scan_of_the_sales(star, build):
 
 
 def test_hit_flag_alone_lists_every_cell_without_reading_sales(star, build):
-    rows = answer(star, Report({"hit": IsHit()}, ["color", "ytd_flag"]), build)
+    rows = answer(star, Report({"hit": IsHit()}, ["color", "country", "ytd_flag"]), build)
     colors = {row.color for row in star.products.collect()}
-    assert set(rows.collect()) == {(color, ytd, ytd) for color in colors for ytd in (True, False)}
+    countries = {None, *(row.country for row in star.stores.collect())}
+    cells = product(colors, countries, (True, False))
+    assert Counter(map(tuple, rows.collect())) == Counter((*cell, cell[-1]) for cell in cells)
     assert "fact_sales" not in plan_of(rows)
 
 
@@ -168,9 +224,7 @@ def test_names_of_months_sort_by_the_calendar(star):
 def test_mistakes_in_a_report_are_named(star):
     with pytest.raises(ValueError, match="unknown column 'colour'"):
         answer(star, Report(DAYS_AND_HIT, ["colour"]))
-    with pytest.raises(ValueError, match="calendar columns only"):
-        answer(star, Report({"red": StoreDays().during(color="Red")}))
-    with pytest.raises(ValueError, match="one other dimension"):
-        answer(star, Report(DAYS_AND_HIT, ["color", "country"], keep_empty=True))
+    with pytest.raises(ValueError, match="unknown column 'colour'"):
+        answer(star, Report({"red": StoreDays().during(colour="Red")}))
     with pytest.raises(ValueError, match="depth from 0 to 1"):
         Report(DAYS_AND_HIT, ["color"], subtotals_from=2)

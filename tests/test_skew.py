@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import lookup, spread_join
 from tallystar.operators.layout import cluster_by, fits_broadcast
 from tallystar.session import materialize, overridden
 from tests.comparing import assert_same_rows, plan_of
@@ -24,10 +24,11 @@ def partition_sizes(rows: DataFrame) -> list[int]:
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@pytest.mark.parametrize("join", [lookup, spread_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, skewed, large_dimensions, how):
+def test_salted_join_equals_a_plain_join(spark, skewed, large_dimensions, how, join):
     table = spark.range(1200).selectExpr("id % 600 AS key", "id AS value")
-    assert_same_rows(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
+    assert_same_rows(join(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
 def test_salted_join_spreads_the_hot_key(spark, skewed, large_dimensions):
@@ -37,6 +38,15 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, large_dimensions):
         assert max(partition_sizes(lookup(skewed, table, "key", "left"))) < ROWS / 6
 
 
+@pytest.mark.parametrize("join", [lookup, spread_join])
+def test_salted_join_spreads_a_mass_of_equal_rows(spark, large_dimensions, join):
+    copies = spark.range(0, ROWS, 1, 64).selectExpr("IF(id % 3 = 0, 7, id % 1000) AS key")
+    table = spark.range(1000).selectExpr("id AS key", "id AS value")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with overridden(spark, settings):
+        assert max(partition_sizes(join(copies, table, "key", "left"))) < ROWS / 6
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(spark, star, skewed):
     assert fits_broadcast(star.products)
     assert not fits_broadcast(spark.range(10**10))

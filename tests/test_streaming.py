@@ -45,7 +45,7 @@ def forget_last_commit(warehouse: Warehouse) -> None:
         (commits / name).unlink()
 
 
-def test_ingest_appends_every_row_once(deliver, star, warehouse):
+def test_ingest_appends_every_row_once(deliver, star, warehouse, large_dimensions):
     deliver("fact_sales", lambda rows: sales.ingest(replace(star, sales=rows), warehouse))
     stored = sales.ingested(warehouse)
     assert_same_rows(stored.select(*star.sales.columns), star.sales)
@@ -60,6 +60,7 @@ def test_preaggregate_equals_a_batch_build(deliver, star, build, warehouse):
 
     deliver("fact_sales", start)
     assert_same_rows(Build.latest(warehouse).counts(), build.counts())
+    assert Build.latest(warehouse).current_ranges(star.sales) == CALENDAR.ranges()
 
 
 def test_daily_store_days_count_a_returning_store_once(deliver, star, odd_dir, warehouse):

@@ -56,6 +56,8 @@ def test_partitions_of_different_writes_read_as_one_table(spark, warehouse):
     assert ids(version.read("t")) == [1, 3, 8, 9]
     assert ids(version.read("t", [1])) == [8]
     assert version.read("t", [5]).dtypes == version.read("t").dtypes
+    [dropped] = warehouse.expired_paths(keep_versions=1)
+    assert ids(spark.read.parquet(dropped)) == [0, 2]
 
 
 def test_table_keeps_its_declared_schema(spark, warehouse):
