@@ -113,6 +113,18 @@ def canonical_turns(
     )
 
 
+def gather_turns(rows: DataFrame, key: str = "conv_id") -> DataFrame:
+    """``key`` and ``turns`` of each conversation in a table of ``turn``, ``role`` and ``text``.
+
+    Turns ascend, null ones last, and ties go by role and then text. A null role or text is empty,
+    a repeated row is a further turn, and the rows with a null key are one conversation. Like a
+    document, a conversation becomes a single value.
+    """
+    turn = _turn(F.col("role"), F.col("text")).alias("content")
+    placed = F.struct(F.col("turn").isNull(), F.col("turn"), turn)
+    return rows.groupBy(key).agg(F.sort_array(F.collect_list(placed))["content"].alias("turns"))
+
+
 def field_paths(value: Column) -> Column:
     """The paths to the leaves of a variant, as in ``a.b[].c``, read off its type."""
 

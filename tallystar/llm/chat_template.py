@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.chat_layouts import Layout, canonical_turns
-from tallystar.llm.expressions import pieces_at, running_sums
+from tallystar.llm.expressions import let, pieces_at, running_sums
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -26,11 +26,15 @@ _TURN = rf"(?s)\Q{TURN_START}\E([^\n]*+)\n(.*?)\Q{TURN_END}\E"
 def format_chats(
     records: DataFrame, layouts: Mapping[str, Layout] | None = None, key: str = "conv_id"
 ) -> DataFrame:
-    """``key``, ``layout``, the ``formatted`` text and its ``loss_spans`` for each JSON ``record``.
+    """:func:`apply_template` to the :func:`canonical_turns` of each JSON ``record``."""
+    return apply_template(canonical_turns(records, layouts, key))
+
+
+def apply_template(conversations: DataFrame) -> DataFrame:
+    """Replace the column ``turns`` by the ``formatted`` text and its ``loss_spans``.
 
     A loss span has ``start`` and ``end`` in code points, and covers exactly one assistant text.
-    A record without turns gives an empty text, and one that fits no layout gives nulls; see
-    :func:`~tallystar.llm.chat_layouts.canonical_turns`. There is no shuffle.
+    No turns give an empty text, and null turns give nulls. There is no shuffle.
     """
 
     def written(turn: Column) -> Column:
@@ -43,19 +47,14 @@ def format_chats(
         span = F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
         return F.when(turn["is_learned"], span)
 
-    blocks = F.transform("turns", lambda one: F.concat(one["head"], one["body"], F.lit(TURN_END)))
-    turn_ends = running_sums(F.transform("blocks", lambda block: F.length(block)))
-    return (
-        canonical_turns(records, layouts, key)
-        .withColumn("turns", F.transform("turns", written))
-        .withColumn("blocks", blocks)
-        .select(
-            key,
-            "layout",
-            F.array_join("blocks", "").alias("formatted"),
-            F.array_compact(F.zip_with("turns", turn_ends, loss_span)).alias("loss_spans"),
-        )
-    )
+    def render(turns: Column) -> Column:
+        blocks = F.transform(turns, lambda one: F.concat(one["head"], one["body"], F.lit(TURN_END)))
+        turn_ends = running_sums(F.transform(blocks, lambda block: F.length(block)))
+        spans = F.array_compact(F.zip_with(turns, turn_ends, loss_span))
+        return F.struct(F.array_join(blocks, "").alias("formatted"), spans.alias("loss_spans"))
+
+    rendered = F.inline(F.array(let(F.transform("turns", written), render)))
+    return conversations.drop("formatted", "loss_spans").select("*", rendered).drop("turns")
 
 
 def read_turns(formatted: Column) -> Column:
