@@ -17,16 +17,16 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    examples: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, penalty: float
+    examples: np.ndarray, features: np.ndarray, grades: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest likelihood, less ``penalty`` per unit of weight.
+    """The weights and thresholds of greatest likelihood, less each weight times its penalty.
 
     Example ``examples[i]`` has feature ``features[i]``, and ``grades`` count from 0. Weights are
-    never negative, so adding harmless text cannot hide anything, and the penalty sets most to 0.
+    never negative, so adding harmless text cannot hide anything, and the penalties set most to 0.
     The search is resilient propagation (Riedmiller and Braun, 1993): each parameter has a step
     size of its own, which suits features of very different frequency.
     """
-    n_thresholds = int(grades.max(initial=0))
+    n_features, n_thresholds = len(penalties), int(grades.max(initial=0))
     if not n_thresholds:
         return np.zeros(n_features), np.zeros(0)
     # The parameters are the weights, the first threshold, and the gaps to the further ones.
@@ -41,7 +41,7 @@ def fit_cumulative_link(
         exceeded = exceedance(scores, bounds)
         reaches, passes = exceeded[everyone, grades], exceeded[everyone, grades + 1]
         narrowness = 1 / np.expm1(np.minimum(np.diff(bounds), 50))[grades]
-        by_weight = np.bincount(features, (reaches + passes - 1)[examples], n_features) + penalty
+        by_weight = np.bincount(features, (reaches + passes - 1)[examples], n_features) + penalties
         as_lower = np.bincount(grades, 1 - reaches + narrowness)[1:]
         as_upper = np.bincount(grades, -passes - narrowness)[:-1]
         gradient = np.concatenate([by_weight, np.cumsum((as_lower + as_upper)[::-1])[::-1]])

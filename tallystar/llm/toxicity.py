@@ -43,12 +43,13 @@ def fit_toxicity(
     severe_from: int | None = None,
     max_examples: int = 30_000,
     max_features: int = 1_000,
-    penalty: float = 0.5,
 ) -> ToxicityModel:
     """Learn from ``labels``: ``doc_id`` and a severity grade, 0 being harmless.
 
     At most ``max_examples`` labelled documents are used. Spark counts their features and picks the
-    ``max_features`` most telling, and only the presence of those is collected for the fit.
+    ``max_features`` most telling, and only the presence of those is collected for the fit. The
+    stronger the evidence for a feature, the less its weight is penalised (Zou, 2006), so that a
+    well-known insult suffices even where it stands alone.
 
     For labels that only say toxic or not, ``severe_from`` adds a grade. A first fit finds what
     score makes a text toxic, and toxic texts with that many times the score count as severe in
@@ -56,13 +57,14 @@ def fit_toxicity(
     """
     graded = labels.where(F.col(grade_column).cast("int") >= 0)
     sample = stored(labelled_sample(documents, graded, grade_column, max_examples), "examples")
-    known = _telling_features(sample, max_features)
+    known, evidence = _telling_features(sample, max_features)
+    penalties = (_LEAST_EVIDENCE / evidence) ** 2
     grades, examples, features = _design(sample, known)
-    weights, thresholds = fit_cumulative_link(examples, features, grades, len(known), penalty)
+    weights, thresholds = fit_cumulative_link(examples, features, grades, penalties)
     if severe_from is not None and len(thresholds) == 1:
         scores = np.bincount(examples, weights[features], len(grades))
         grades = grades * (1 + (scores >= severe_from * thresholds[0]))
-        weights, thresholds = fit_cumulative_link(examples, features, grades, len(known), penalty)
+        weights, thresholds = fit_cumulative_link(examples, features, grades, penalties)
     return ToxicityModel(known[weights > 0], weights[weights > 0], thresholds)
 
 
@@ -85,8 +87,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_batches(plain_texts(documents), score, schema)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted hashes of the features most clearly commoner in toxic than in harmless texts."""
+def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features most clearly commoner in toxic texts, and their G."""
 
     def count(texts: pa.Array, labels: pa.Array) -> tuple:
         present, rows, features = _features(texts)
@@ -107,7 +109,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     )
     rated = counts.groupBy("hash").agg(F.when(toxic * n_all > total * n_toxic, evidence).alias("g"))
     best = rated.where(F.col("g") >= _LEAST_EVIDENCE).orderBy(F.desc("g"), "hash")
-    return np.array(sorted(row.hash for row in best.take(max_features)), dtype=np.int64)
+    chosen = best.limit(max_features).toArrow().sort_by("hash")
+    return chosen["hash"].to_numpy(), chosen["g"].to_numpy()
 
 
 def _design(sample: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

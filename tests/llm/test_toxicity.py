@@ -21,7 +21,7 @@ def test_fit_recovers_shared_weights_and_ordered_thresholds():
     weights, thresholds = np.array([0, 1, 2.5, 4]), np.array([1, 2.5, 5])
     has = chance.random((20_000, 4)) < 0.3
     grades = np.searchsorted(thresholds, has @ weights + chance.logistic(size=len(has)))
-    fitted = fit_cumulative_link(*np.nonzero(has), grades, 4, penalty=0.5)
+    fitted = fit_cumulative_link(*np.nonzero(has), grades, penalties=np.full(4, 0.5))
     np.testing.assert_allclose(np.concatenate(fitted), [*weights, *thresholds], atol=0.12)
 
 
@@ -34,7 +34,8 @@ def test_severity_follows_the_grades_however_long_the_text(spark):
     documents = documents_of(spark, {at: text(at % 4) for at in range(800)})
     labels = local_table(spark, [(at, at % 4) for at in range(800)], "doc_id BIGINT, grade INT")
     model = fit_toxicity(documents, labels, "grade")
-    unseen = {grade: text(grade).upper() + "!" for grade in range(4)} | {4: text(1, 50_000), 5: None}
+    unseen = {grade: text(grade).upper() + "!" for grade in range(4)}
+    unseen |= {4: text(1, 50_000), 5: None}
     scores = by_id(score_toxicity(documents_of(spark, unseen), model), "expected_severity", "grade")
     expected = [(grade, grade) for grade in (0, 1, 2, 3, 1, 0)]
     np.testing.assert_allclose([scores[at] for at in range(6)], expected, atol=0.2)
