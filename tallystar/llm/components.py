@@ -13,25 +13,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The least nodes themselves are left out. In each round a node's *parent* is its least smaller
     neighbour. The link to the parent moves on to the grandparent, and any other link moves to the
-    parents of its ends. So the links never become more, and a chain halves with every round.
+    parents of its ends. So the links never become more, and a chain halves with every round. The
+    rounds end when no node that has a parent has any other link.
     """
-    edges = _pointing_down(links.toDF("one", "other").withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        parents = stored(edges.groupBy("node").agg(F.min("neighbour").alias("parent")), "parents")
-        ends = attach(edges, parents, "node")
-        onward = parents.toDF("neighbour", "onward")
-        ends = attach(ends, onward, "neighbour", "left", edges.groupBy("neighbour").count())
-        edges = _pointing_down(
-            ends.selectExpr(
-                "IF(parent = neighbour, node, parent) AS one",
-                "coalesce(onward, neighbour) AS other",
-                "parent != neighbour OR onward IS NOT NULL AS moved",
-            )
-        )
-    return edges.selectExpr("node", "neighbour AS component")
+    while True:
+        edges = stored(_pointing_down(links), "edges")
+        ends = edges.selectExpr("stack(2, node, neighbour, neighbour, NULL) AS (node, smaller)")
+        summary = F.min("smaller").alias("parent"), F.count("*").alias("count")
+        nodes = stored(ends.groupBy("node").agg(*summary), "nodes")
+        parents = nodes.select("node", "parent").where("parent IS NOT NULL")
+        if nodes.where("parent IS NOT NULL AND count > 1").isEmpty():
+            return parents.withColumnRenamed("parent", "component")
+
+        neighbours = nodes.withColumnRenamed("node", "neighbour")
+        links = attach(edges, parents, "node", sizes=nodes)
+        links = attach(links, parents.toDF("neighbour", "onward"), "neighbour", "left", neighbours)
+        links = links.selectExpr("IF(parent = neighbour, node, parent)", "nvl(onward, neighbour)")
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:
-    ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("neighbour")
-    distinct = links.where("one != other").groupBy(*ends).agg(F.max("moved").alias("moved"))
-    return stored(distinct, "edges")
+    proper = links.toDF("one", "other").where("one != other")
+    ends = "greatest(one, other) AS node", "least(one, other) AS neighbour"
+    return proper.selectExpr(*ends).distinct()

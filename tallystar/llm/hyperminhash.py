@@ -9,10 +9,12 @@ bucket that a short text leaves empty borrows the register of another, in a fixe
 from __future__ import annotations
 
 from math import sqrt
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tallystar.llm.words import (
     mix,
@@ -24,6 +26,8 @@ from tallystar.llm.words import (
     window_starts,
 )
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
@@ -123,6 +127,11 @@ def may_reach(
     return estimate_jaccard(left, right, left_sizes, right_sizes) >= least
 
 
+def is_similar(common: Counts, total: Counts, percent: int) -> Counts:
+    """Exactly whether two sets with ``total`` elements between them have enough in ``common``."""
+    return common * (100 + percent) >= total * percent
+
+
 def _fill_empty_buckets(own: np.ndarray) -> np.ndarray:
     registers = own.copy()
     rows, buckets = np.nonzero((own == 0) & own.any(axis=1, keepdims=True))

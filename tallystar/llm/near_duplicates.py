@@ -6,8 +6,8 @@
    leader and the members of all its buckets form a *star*.
 3. Each member is compared with its leaders: by the corrected estimate, then on the full sets.
    That settles a group of close copies in as many comparisons as it has members.
-4. A member that is still apart from a leader is compared with the rest of that star, in tiles of
-   a bounded size that return only the links needed to connect it. No bucket is capped or skipped.
+4. A member that is still apart from a leader is compared with the rest of that star; see
+   :mod:`tallystar.llm.stragglers`. No bucket is capped or skipped.
 5. The links are closed into components.
 """
 
@@ -15,21 +15,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallystar.llm import hyperminhash
 from tallystar.llm.batches import map_batches
 from tallystar.llm.components import connected_components
+from tallystar.llm.stragglers import BLOCK_SHINGLES, known_groups, link_stragglers
 from tallystar.llm.tables import ROW_KEY, attach, keyed_texts, row_key, stored
-from tallystar.llm.words import lists_of, mix, run_sums
-
-# A tile compares two blocks. A block holds about this many shingles, each set counting as at
-# least the second number, so that it has no more than about a thousand sets.
-BLOCK_SHINGLES = 1 << 20
-_LEAST_LOAD = 1 << 10
+from tallystar.llm.words import lists_of
 
 
 def near_duplicates(
@@ -53,14 +48,17 @@ def near_duplicates(
     texts = keyed_texts(documents)
     sketches = stored(_sketches(texts, shingle_words), "sketches")
     sets = stored(_distinct_sets(sketches), "sets")
-    spokes = stored(_screen(_spokes(sets, percent), sets, percent), "screened")
-    full_sets = stored(_full_sets(texts, sets, spokes, shingle_words), "shingles")
-    to_leaders = stored(_verify(spokes.where("is_plausible"), full_sets, percent), "links")
-    among_members = _link_stragglers(spokes, to_leaders, full_sets, percent, block_shingles)
+    spokes = _spokes(sets, percent)
+    stars = stored(spokes.groupBy("leader").count(), "stars")
+    spokes = stored(_screen(spokes, stars, sets, percent), "screened")
+    full_sets = stored(_full_sets(texts, _in_question(sets, spokes, stars), shingle_words), "full")
+    to_leaders = stored(_verify(spokes.where("is_plausible"), stars, full_sets, percent), "links")
+    members = stored(known_groups(spokes, stars, to_leaders), "groups")
+    among_members = link_stragglers(members, full_sets, percent, block_shingles)
     components = connected_components(to_leaders.select("one", "other").union(among_members))
 
     firsts = sets.join(components, sets["row_key"] == components["node"], "left")
-    firsts = stored(firsts.selectExpr("digest", "coalesce(component, row_key) AS first"), "firsts")
+    firsts = firsts.selectExpr("digest", "coalesce(component, row_key) AS first")
     # A text without shingles has a digest that matches no set, and so stays by itself.
     classes = attach(sketches.drop("registers"), firsts, "digest", "left")
     return classes.withColumn("first", F.coalesce("first", "row_key")).selectExpr(
@@ -123,18 +121,17 @@ def _spokes(sets: DataFrame, percent: int) -> DataFrame:
     return stored(spokes.select("leader", "reach", "member").distinct(), "spokes")
 
 
-def _with_both_ends(spokes: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+def _with_ends(spokes: DataFrame, stars: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` of the member's set and of the leader's, each prefixed by its role."""
 
     def described(role: str) -> DataFrame:
         return sets.selectExpr(f"set_id AS {role}", *(f"{one} AS {role}_{one}" for one in columns))
 
     with_members = spokes.join(described("member"), "member")
-    sizes = spokes.groupBy("leader").count()
-    return attach(with_members, described("leader"), "leader", sizes=sizes)
+    return attach(with_members, described("leader"), "leader", sizes=stars)
 
 
-def _screen(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _screen(spokes: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Add ``is_plausible``: whether the sketches leave open that the two ends are linked."""
 
     def screen(leaders, reaches, members, left, right, left_sizes, right_sizes) -> tuple:
@@ -143,7 +140,7 @@ def _screen(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         is_plausible = hyperminhash.may_reach(percent / 100, *registers, *sizes)
         return leaders, reaches, members, right_sizes, is_plausible
 
-    described = _with_both_ends(spokes, sets, "registers", "n_shingles").select(
+    described = _with_ends(spokes, stars, sets, "registers", "n_shingles").select(
         *("leader", "reach", "member", "leader_registers", "member_registers"),
         *("leader_n_shingles", "member_n_shingles"),
     )
@@ -151,13 +148,16 @@ def _screen(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(described, screen, schema)
 
 
-def _full_sets(texts: DataFrame, sets: DataFrame, spokes: DataFrame, length: int) -> DataFrame:
-    """The shingles of those sets that the sketches could not clear of every link."""
+def _in_question(sets: DataFrame, spokes: DataFrame, stars: DataFrame) -> DataFrame:
+    """The sets that the sketches could not clear of every link."""
     plausible = spokes.where("is_plausible").select(F.explode(F.array("leader", "member")))
-    stars = stored(spokes.groupBy("leader").count().where("count > 1"), "stars")
-    with_company = attach(spokes, stars, "leader", "left_semi", stars).select("member")
-    wanted = plausible.union(with_company).toDF("set_id").distinct()
-    chosen = sets.join(wanted, "set_id").select("set_id", "row_key", "registers")
+    with_company = attach(spokes, stars.where("count > 1"), "leader", "left_semi", stars)
+    wanted = plausible.union(with_company.select("member")).toDF("set_id").distinct()
+    return sets.join(wanted, "set_id").select("set_id", "row_key", "registers")
+
+
+def _full_sets(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
+    """Add their ``shingles`` to the ``chosen`` sets, from the text of one document each."""
 
     def shingle(set_ids: pa.Array, keys: pa.Array, registers: pa.Array, batch: pa.Array) -> tuple:
         hashes, offsets = hyperminhash.shingle_sets(batch, length)
@@ -168,106 +168,11 @@ def _full_sets(texts: DataFrame, sets: DataFrame, spokes: DataFrame, length: int
     return map_batches(with_texts.select(*chosen.columns, "text"), shingle, schema)
 
 
-def _verify(spokes: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
+def _verify(spokes: DataFrame, stars: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
     """The spokes whose ends are similar enough, with their row keys as ``one`` and ``other``."""
     common = F.size(F.array_intersect("member_shingles", "leader_shingles")).cast("bigint")
     total = F.size("member_shingles").cast("bigint") + F.size("leader_shingles")
-    described = _with_both_ends(spokes, full_sets, "row_key", "shingles")
-    return described.where(_is_similar(common, total, percent)).selectExpr(
+    described = _with_ends(spokes, stars, full_sets, "row_key", "shingles")
+    return described.where(hyperminhash.is_similar(common, total, percent)).selectExpr(
         "leader", "reach", "member", "member_row_key AS one", "leader_row_key AS other"
     )
-
-
-def _is_similar(common, total, percent: int):
-    """Whether two sets with ``total`` elements between them have enough of them in ``common``."""
-    return common * (100 + percent) >= total * percent
-
-
-def _link_stragglers(
-    spokes: DataFrame, links: DataFrame, full_sets: DataFrame, percent: int, block_shingles: int
-) -> DataFrame:
-    """Links from members that are not known to be connected to a leader to the rest of its star."""
-    members = stored(_known_groups(spokes, links), "groups")
-    is_straggler = F.col("group") != F.col("leader")
-
-    def blocks_for(wanted: Column) -> Column:
-        load = F.when(wanted, F.greatest("n_shingles", F.lit(_LEAST_LOAD))).otherwise(0)
-        return F.least(F.ceil(F.sum(load) / block_shingles), F.count_if(wanted))
-
-    stars = members.groupBy("leader").agg(
-        F.count("*").alias("count"),
-        blocks_for(is_straggler).alias("open_blocks"),
-        blocks_for(~is_straggler).alias("settled_blocks"),
-    )
-    stars = stored(stars.where("count > 1 AND open_blocks > 0"), "open-stars")
-    # The blocks of stragglers come first and meet all blocks. The others never meet each other.
-    placed = attach(members, stars, "leader", sizes=stars).select(
-        "leader",
-        "group",
-        F.col("member").alias("set_id"),
-        F.when(is_straggler, F.expr("pmod(xxhash64(member), open_blocks)"))
-        .otherwise(F.expr("open_blocks + pmod(xxhash64(member), settled_blocks)"))
-        .alias("block"),
-        (F.col("open_blocks") + F.when(is_straggler, F.col("settled_blocks")).otherwise(0)).alias(
-            "partners"
-        ),
-    )
-    partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
-    tiled = placed.join(full_sets, "set_id").withColumn("partner", partner)
-    tiled = tiled.withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    )
-    return tiled.groupBy("leader", "low", "high").applyInArrow(
-        lambda tile: _link_tile(tile, percent), f"one {ROW_KEY}, other {ROW_KEY}"
-    )
-
-
-def _known_groups(spokes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give the members of each star a ``group``, such that those of one group are connected.
-
-    A set's *anchor* is the leader of greatest reach that it is linked to, or else itself. The
-    group of a member is its leader if the two are linked or share an anchor, or else its anchor.
-    """
-    anchors = links.groupBy("member").agg(
-        F.max_by("leader", F.struct("reach", "leader")).alias("anchor"),
-        F.collect_list("leader").alias("linked_leaders"),
-    )
-    anchors = stored(anchors, "anchors")
-    of_leaders = anchors.selectExpr("member AS leader", "anchor AS leader_anchor")
-    sizes = spokes.groupBy("leader").count()
-    anchored = attach(spokes.join(anchors, "member", "left"), of_leaders, "leader", "left", sizes)
-    is_connected = "array_contains(linked_leaders, leader) OR anchor = leader_anchor"
-    group = f"IF({is_connected}, leader, coalesce(anchor, member)) AS group"
-    return anchored.selectExpr("leader", "member", "n_shingles", group)
-
-
-def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """A forest of links that connects all similar sets between the two blocks of a tile."""
-    groups, blocks = tile["group"].to_numpy().copy(), tile["block"].to_numpy()
-    shingles = tile["shingles"].combine_chunks()
-    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-    registers = hyperminhash.from_binary(tile["registers"])
-    rows = hyperminhash.band_rows(percent / 100)
-    banded = registers[:, : hyperminhash.BUCKETS // rows * rows].reshape(len(tile), -1, rows)
-    bands = banded @ mix(np.arange(1, rows + 1, dtype=np.uint64))
-
-    waiting = blocks == tile["high"][0].as_py()
-    links = []
-    for one in np.flatnonzero(blocks == tile["low"][0].as_py()):
-        waiting[one] = False
-        others = np.flatnonzero(waiting & (groups != groups[one]))
-        others = others[(bands[others] == bands[one]).any(axis=1)]
-        if not len(others):
-            continue
-        compared = registers[one], registers[others], sizes[one], sizes[others]
-        others = others[hyperminhash.may_reach(percent / 100, *compared)]
-        theirs = shingles.take(others)
-        is_common = pc.is_in(theirs.values, shingles[one].values).cast(pa.int64())
-        common = run_sums(is_common.to_numpy(), theirs.offsets.to_numpy())
-        for other in others[_is_similar(common, sizes[one] + sizes[others], percent)]:
-            if groups[other] != groups[one]:
-                groups[groups == groups[other]] = groups[one]
-                links.append((one, other))
-    ends = np.array(links, dtype=np.int64).reshape(-1, 2)
-    keys = tile["row_key"]
-    return pa.table({"one": keys.take(ends[:, 0]), "other": keys.take(ends[:, 1])})

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tallystar.llm import hyperminhash
+from tallystar.llm import hyperminhash, stragglers
 from tallystar.llm.components import connected_components
 from tallystar.llm.near_duplicates import near_duplicates
 from tallystar.session import local_table
@@ -38,7 +38,7 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(own):
     agreeing = (left == right)[:, : 256 // rows * rows].reshape(len(left), -1, rows)
     assert agreeing.all(axis=2).any(axis=1).all()
     assert hyperminhash.may_reach(0.8, left, right, *sizes).all()
-    assert hyperminhash.estimate_jaccard(left, right, *sizes).mean() == pytest.approx(0.8, abs=0.003)
+    assert abs(hyperminhash.estimate_jaccard(left, right, *sizes).mean() - 0.8) < 0.003
     assert not hyperminhash.may_reach(0.8, *sketch_pairs(200, own, own)).any()
 
 
@@ -72,3 +72,20 @@ def test_groups_equal_brute_force_when_a_crowd_is_cut_into_tiles(spark, large_di
     groups = near_duplicates(documents_of(spark, texts), block_shingles=30_000)
     expected = brute_force.near_duplicate_groups(texts, 5)
     assert by_id(groups, "n_shingles", "component_id", "kept") == expected
+
+
+def test_texts_that_share_only_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    chance, tiled = random.Random(6), []
+    template = prose(chance, 90)
+    texts = {at: " ".join(template + prose(chance, 15)) for at in range(400)}
+    open_stars = stragglers._open_stars
+
+    def recording(*arguments):
+        stars = open_stars(*arguments)
+        tiled.append(max((star["count"] for star in stars.collect()), default=0))
+        return stars
+
+    monkeypatch.setattr(stragglers, "_open_stars", recording)
+    groups = near_duplicates(documents_of(spark, texts), block_shingles=30_000)
+    assert all(kept for (kept,) in by_id(groups, "kept").values())
+    assert tiled[0] > 300 and tiled[-1] < 60
