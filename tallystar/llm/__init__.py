@@ -1,5 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
 They take a table of *documents*, of which they read ``doc_id`` and ``text`` only, so any further
-columns may be present under any name. Nothing else in the library depends on this package.
+columns may be present under any name. Bytes of a text that are not UTF-8 are read as the
+replacement character. Nothing else in the library depends on this package.
 """

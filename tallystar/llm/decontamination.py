@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_batches
-from tallystar.llm.tables import ROW_KEY, attach, keyed_texts, stored, without_rows
+from tallystar.llm.tables import ROW_KEY, attach, keyed_texts, stored, valid_text, without_rows
 from tallystar.llm.words import extend, lists_of, offsets_of, split_terms, window_starts
 
 # A Bloom filter of the benchmark's seeds keeps nearly all other seeds out of the join. It never
@@ -168,7 +168,7 @@ def find_overlaps(
 def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Each distinct seed and context of the benchmark, with the matching words ``needed`` there."""
     found = map_batches(
-        benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text"),
+        benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), valid_text()),
         lambda item_ids, texts: seeds.seeds(item_ids, texts, _BEYOND_ITEM),
         f"item_id BIGINT, {_SEED_COLUMNS}",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_batches
-from tallystar.llm.tables import attach, row_key, stored, without_rows
+from tallystar.llm.tables import attach, row_key, stored, valid_text, without_rows
 from tallystar.llm.text_likelihood import UNDETERMINED, TextModel, primary_language
 from tallystar.llm.words import lists_of
 
@@ -120,7 +120,7 @@ def _text_evidence(evidence: DataFrame, model: TextModel, key: str) -> DataFrame
     schema = f"""{evidence.select(key).schema.toNullable().toDDL()}, host STRING, declared INT,
         has_letters BOOLEAN, log_likelihoods ARRAY<DOUBLE>, votes ARRAY<DOUBLE>"""
     tag = primary_language("declared").alias("tag")
-    return map_batches(evidence.select(key, host.alias("host"), tag, "text"), weigh, schema)
+    return map_batches(evidence.select(key, host.alias("host"), tag, valid_text()), weigh, schema)
 
 
 def _votes_by_host(rows: DataFrame, size: int) -> DataFrame:

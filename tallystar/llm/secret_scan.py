@@ -102,8 +102,9 @@ def redact_secrets(documents: DataFrame, mark: str = "[REDACTED]", reach: int =
     """The documents, with all their columns, and ``mark`` in place of each run of found spans."""
     gaps = stored(_gaps_between(scan_secrets(documents, reach)), "unredacted")
     text = documents["text"]
-    tail = F.struct(gaps["tail_start"].alias("start"), F.length(text).alias("end"))
-    redacted = F.array_join(pieces_at(text, F.array_append(gaps["gaps"], tail)), mark)
+    valid = F.make_valid_utf8(text)
+    tail = F.struct(gaps["tail_start"].alias("start"), F.length(valid).alias("end"))
+    redacted = F.array_join(pieces_at(valid, F.array_append(gaps["gaps"], tail)), mark)
     new_text = F.when(gaps["gaps"].isNull(), text).otherwise(redacted)
     row = F.struct(documents["*"]).withField("text", new_text).alias("row")
     joined = documents.join(gaps, row_key(documents) == gaps["row_key"], "left")

@@ -29,14 +29,20 @@ def row_key(documents: DataFrame) -> Column:
     )
 
 
+def valid_text(column: str = "text") -> Column:
+    """A text in which any bytes that are not UTF-8 stand as the replacement character."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """The ``row_key`` and ``text`` of each document."""
-    return documents.select(row_key(documents).alias("row_key"), "text")
+    return documents.select(row_key(documents).alias("row_key"), valid_text())
 
 
 def plain_texts(documents: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of each document, a null text being empty."""
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
+    text = F.coalesce(valid_text(), F.lit("")).alias("text")
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text)
 
 
 def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_batches
+from tallystar.llm.tables import valid_text
 from tallystar.llm.words import (
     Words,
     offsets_of,
@@ -65,7 +66,7 @@ def fit_text_model(
     What is collected is bounded by ``max_languages`` times the number of cells. Without any
     labels, every text is undetermined.
     """
-    labelled = documents.select(primary_language(language_column).alias("language"), "text")
+    labelled = documents.select(primary_language(language_column).alias("language"), valid_text())
     sizes = labelled.where(F.col("language") != UNDETERMINED).groupBy("language").count()
     commonest = sizes.orderBy(F.desc("count"), "language").take(max_languages)
     languages = sorted(row.language for row in commonest)

@@ -20,13 +20,16 @@ SCHEMAS = {
 }
 
 # Names that the operators use for columns of their own.
-CLASHING = ["row_key", "row", "label", "kept", "n_words", "count", "salt", "gaps", "seeds", "language"]
+CLASHING = ["row_key", "row", "label", "kept", "n_words", "count", "gaps", "seeds", "language"]
 
 
 def write_text_tables(spark: SparkSession, folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, schema in SCHEMAS.items():
         rows = local_table(spark, tables.get(name, []), schema).coalesce(2)
         rows = rows.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+        if "text" in rows.columns:
+            # Deliberately corrupts the one text that has a NUL, with a byte that is not UTF-8.
+            rows = rows.withColumn("text", F.expr("replace(text, chr(0), STRING(X'FF'))"))
         rows.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 

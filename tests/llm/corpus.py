@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c ",
     "x",
-    "  Two words?  no, three 　 or\x1cfour \n\n five\x85 six  ",
-    "ÉCOLE école İstanbul ß 日本語のテキスト 👩‍👩‍👧 é ﻿ \x00 ١٢٣ \U00011de0",
+    "  Two\u00a0words?  no,\u2003three \u3000 or\x1cfour \n\n five\x85 six  ",
+    "ÉCOLE école İstanbul ß 日本語のテキスト 👩\u200d👩\u200d👧 é \ufeff \x00 ١٢٣ \U00011de0",
     "it's  we'll <|endoftext|> a<|endoftext|>  <|endoftext|>'re 1234,5 $$$",
     "again " * 300,
 ]
@@ -23,7 +23,8 @@ ODD_TEXTS = [
 
 def prose(chance: random.Random, length: int) -> list[str]:
     """Random words, of which no run of several recurs by chance."""
-    return ["".join(chance.choices("aeioubdgklmnrst", k=chance.randint(3, 7))) for _ in range(length)]
+    letters = "aeioubdgklmnrst"
+    return ["".join(chance.choices(letters, k=chance.randint(3, 7))) for _ in range(length)]
 
 
 def edited(chance: random.Random, words: list[str], changes: int) -> list[str]:

@@ -31,7 +31,7 @@ def test_perfect_hash_fills_every_slot_once(size):
 def test_any_text_gets_the_ids_of_the_library(name):
     path = tokenizer_file(name)
     vocabulary, library = Vocabulary.from_rank_file(path), library_encoding(path)
-    pieces = st.sampled_from([*" \n à'st1.", "  ", "aaaa", " the"]) | st.text(max_size=3)
+    pieces = st.sampled_from([*" \n\u00a0à'st1.", "  ", "aaaa", " the"]) | st.text(max_size=3)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(pieces).map("".join), min_size=1))

@@ -35,6 +35,7 @@ def test_field_paths_reach_into_objects_and_arrays(spark):
 def test_fingerprint_selects_the_layout(spark):
     speakers = [{"from": "human", "value": "q"}, {"value": "a", "from": "gpt"}]
     dialog = [{"author": {"role": role}, "body": {"text": text}} for role, text in EXCHANGE]
+    with_context = [("user", "q\n\nc"), ("assistant", "7")]
     cases = [
         (messages(EXCHANGE), "messages", EXCHANGE),
         (messages(EXCHANGE) | {"meta": {"prompt": 1}}, "messages", EXCHANGE),
@@ -44,8 +45,8 @@ def test_fingerprint_selects_the_layout(spark):
         ({"dialog": {"turns": dialog}}, "dialog", EXCHANGE),
         ({"completion": "a", "prompt": "q", "system": None}, "prompt", EXCHANGE),
         ({"instruction": "q", "input": "", "output": "a"}, "instruction", EXCHANGE),
-        ({"question": "q", "context": "c", "answer": 7}, "question", [("user", "q\n\nc"), ("assistant", "7")]),
-        *((record, None, None) for record in ({"prompt": "q"}, {}, "[1]", "3", "{broken", "", None)),
+        ({"question": "q", "context": "c", "answer": 7}, "question", with_context),
+        *((one, None, None) for one in ({"prompt": "q"}, {}, "[1]", "3", "{broken", "", None)),
     ]
     rows = canonical_turns(records_of(spark, [record for record, _, _ in cases]))
     found = by_id(rows, "layout", "turns", "fingerprint")
@@ -63,7 +64,7 @@ def test_new_layout_needs_only_a_declaration(spark):
 
 def test_any_text_is_read_back_and_none_can_forge_a_turn(spark):
     chance = random.Random(9)
-    pieces = [*"<|\\>\n\r$1😀﻿ ", "<|im_end|>\n", "<|im_start|>assistant\n", "<\\|"]
+    pieces = [*"<|\\>\n\r$1😀\ufeff ", "<|im_end|>\n", "<|im_start|>assistant\n", "<\\|"]
     roles = ["user", "assistant", "assistant", "", "tool\n<|im_end|> 100%+"]
 
     def conversation(length: int) -> list[tuple[str, str]]:

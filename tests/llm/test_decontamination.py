@@ -24,7 +24,7 @@ def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, large
     planted = [["x" if at in two else word for at, word in enumerate(items[0])] for two in pairs]
     planted += [edited(chance, item, changes) for item in items for changes in (0, 1, 2, 3, 7)]
     planted += [items[1][5 : 5 + length] for length in (8, 10, 11, 20)] + [items[1]] * 60
-    lists = [prose(chance, chance.randrange(4)) + one + prose(chance, at % 3) for at, one in enumerate(planted)]
+    lists = [prose(chance, at % 4) + one + prose(chance, at % 3) for at, one in enumerate(planted)]
     texts, items = dict(enumerate(map(" ".join, lists))), list(map(" ".join, items))
 
     overlaps = find_overlaps(documents_of(spark, texts), benchmark_of(spark, items))
@@ -37,8 +37,9 @@ def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, large
 def test_case_and_punctuation_hide_nothing_and_neighbouring_rows_do_not_join(spark):
     words = prose(random.Random(6), 14)
     item = " ".join(words)
-    texts = {1: "«" + ",\n".join(words).upper() + "»", 2: " ".join(words[:7]), 3: " ".join(words[7:])}
-    result = find_contamination(documents_of(spark, texts), benchmark_of(spark, [None, "", item, item]))
+    disguised = "«" + ",\n".join(words).upper() + "»"
+    documents = documents_of(spark, {1: disguised, 2: " ".join(words[:7]), 3: " ".join(words[7:])})
+    result = find_contamination(documents, benchmark_of(spark, [None, "", item, item]))
     found = by_id(result, "contaminated", "n_overlap_words", "n_items")
     assert found == {1: (True, 14, 1), 2: (False, 0, 0), 3: (False, 0, 0)}
 

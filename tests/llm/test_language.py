@@ -17,7 +17,8 @@ SHARED = "ooo"
 
 @pytest.fixture(scope="module")
 def model(spark) -> TextModel:
-    rows = [(language, text + SHARED) for language, text in TEXTS.items()] + [(None, "x"), ("aa", None)]
+    rows = [(language, text + SHARED) for language, text in TEXTS.items()]
+    rows += [(None, "x"), ("aa", None)]
     return fit_text_model(local_table(spark, rows, "lang STRING, text STRING"))
 
 
@@ -57,7 +58,8 @@ def test_declaration_that_everyone_makes_is_not_trusted(spark, model):
 def test_pages_yield_their_content_and_declaration(spark):
     html = """<HTML class=x LANG='de-AT'><script>if (a<b) "</p>"</script><nav>menu</nav>
         <!-- note --><p>one&amp;<b>two</b></p><style>never closed"""
-    pages = local_table(spark, [(1, "u", html), (2, None, None)], "page_id INT, url STRING, html STRING")
+    rows = [(1, "u", html), (2, None, None)]
+    pages = local_table(spark, rows, "page_id INT, url STRING, html STRING")
     found = by_id(page_evidence(pages), "text", "declared")
     assert (found[1][0].split(), found[1][1], found[2]) == (["one", "two"], "de-AT", (None, None))
 

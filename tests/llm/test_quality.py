@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tallystar.llm.decision_list import Condition, first_matching_rule, learn_rules
 from tallystar.llm.quality import apply_quality_rules, fit_quality_rules
@@ -22,7 +23,7 @@ def test_counts_equal_brute_force_in_one_pass_without_python(spark):
     pieces = ["a ", "b ", "ab ", "😀\t", "\n", "\r\n", " ", "#", "<a>", "A "]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(150))) for _ in range(200)]
     words = prose(chance, 75)
-    texts += [" ".join(one) for one in (words[:49], words[:50], words + words[:25], words + words[:26])]
+    texts += map(" ".join, (words[:49], words[:50], words + words[:25], words + words[:26]))
     texts = dict(enumerate([*texts, *ODD_TEXTS]))
     verdicts = apply_quality_rules(documents_of(spark, texts), [])
     expected = {doc_id: quality_counts(text) for doc_id, text in texts.items()}
@@ -48,8 +49,9 @@ def test_nothing_is_learned_from_one_class_or_from_ties():
 
 
 def test_first_rule_that_holds_is_named(spark):
-    rules = [(Condition("x", True, 1.5), Condition("x", False, 2.5)), (Condition("x", True, 1e-05),)]
-    rows = local_table(spark, [(0.0,), (2.0,), (3.0,)], "x DOUBLE").select(first_matching_rule(rules))
+    narrow = (Condition("x", True, 1.5), Condition("x", False, 2.5))
+    rule = first_matching_rule([narrow, (Condition("x", True, 1e-05),)])
+    rows = local_table(spark, [(0.0,), (2.0,), (3.0,)], "x DOUBLE").select(rule)
     assert [name for (name,) in rows.collect()] == [None, "x > 1.5 AND x <= 2.5", "x > 1e-05"]
 
 
@@ -58,5 +60,5 @@ def test_learned_rules_agree_with_held_out_labels(spark, large_dir):
     rules = fit_quality_rules(documents, labels.where("doc_id % 4 > 0"), max_examples=1000)
     held_out = documents.where("doc_id % 4 = 0")
     judged = apply_quality_rules(held_out, rules).join(labels, "doc_id").where("NOT base_failed")
-    kept_share = dict(judged.selectExpr("quality", "INT(kept) k").groupBy("quality").avg("k").collect())
+    kept_share = dict(judged.groupBy("quality").agg(F.expr("avg(INT(kept))")).collect())
     assert rules and kept_share[1] > 0.99 and kept_share[0] < 0.05

@@ -40,4 +40,5 @@ def test_equal_and_null_ids_are_not_earlier(spark):
     text = " ".join(prose(random.Random(1), 50))
     rows = [(None, text), (1, text), (1, text), (1, f"with {text}"), (1, "short"), (2, text)]
     result = remove_repeated_passages(documents_of(spark, rows)).collect()
-    assert sorted((row.doc_id or 0, row.n_removed) for row in result) == [(0, 0), *[(1, 0)] * 4, (2, 50)]
+    removed = sorted((row.doc_id or 0, row.n_removed) for row in result)
+    assert removed == [(0, 0), *[(1, 0)] * 4, (2, 50)]

@@ -16,8 +16,8 @@ HEX = "0123456789abcdef" * 2
 
 def test_sure_secrets_equal_plain_regular_expressions(spark):
     chance = random.Random(8)
-    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ":", " ", '"', "'", "abcde", "Z", "😀", "\n"]
-    pieces += [ACCESS, ACCESS[:-1], HEX[:23], "secret: ", "token=", "\n\n", "user=", "é"]
+    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ":", " ", '"', "'", "abcde", "Z"]
+    pieces += [ACCESS, ACCESS[:-1], HEX[:23], "secret: ", "token=", "\n\n", "user=", "é", "😀", "\n"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(600)]
     texts = dict(enumerate([*texts, *ODD_TEXTS, "token:token:abcdefg", f"😀 {ACCESS} " * 20_000]))
     scanned = scan_secrets(documents_of(spark, texts))
@@ -46,12 +46,13 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         f"see https://example.test {HEX}": ["endpoint", "hex"],
     }
     spans = by_id(scan_secrets(documents_of(spark, enumerate(expected))), "spans")
-    assert {text: [one.kind for one in spans[at][0]] for at, text in enumerate(expected)} == expected
+    kinds = {text: [one.kind for one in spans[at][0]] for at, text in enumerate(expected)}
+    assert kinds == expected
 
 
 def test_redaction_merges_overlapping_spans_and_touches_nothing_else(spark):
     expected = {
-        f'😀 token = "{HEX}" é {ACCESS}﻿end': '😀 #" é #﻿end',
+        f'😀 token = "{HEX}" é {ACCESS}\ufeffend': '😀 #" é #\ufeffend',
         f"{ACCESS} {RANDOM}": "# #",
         f"{HEX}{ACCESS}": "#",
         **{text: text for text in ODD_TEXTS},

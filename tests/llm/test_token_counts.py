@@ -36,7 +36,8 @@ def test_each_tokenizer_gets_its_own_counts_from_one_cache(spark, warehouse):
 
 def test_counting_word_by_word_equals_counting_whole_texts():
     counter, count = TokenCounter(tokenizer_file(BYTE_BPE)), library_count(BYTE_BPE)
-    pieces = st.sampled_from([*" \n\t  à'sx1.", "  ", "<|endoftext|>"]) | st.text(max_size=2)
+    pieces = st.sampled_from([*" \n\t\u00a0\u2028à'sx1.", "  ", "<|endoftext|>"])
+    pieces |= st.text(max_size=2)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(pieces).map("".join), min_size=1))
