@@ -27,7 +27,8 @@ def false_hits(star: Star, cells: DataFrame, definition: SetDefinition) -> DataF
     """
     values, digest = content_id(*SIGNATURE_VALUES), F.struct("digest_high", "digest_low")
     sets = materialize(sets_of(star.products, definition).withColumn("values_id", values), "sets")
-    per_values = sets.groupBy("values_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    digests = F.min(digest).alias("low"), F.max(digest).alias("high")
+    per_values = sets.groupBy("values_id").agg(*digests)
     described = describe_cells(cells, star.calendar, star.calendar.ranges())
     signed = materialize(sign_filters(described, star.products), "signed-filters")
     confused = (
@@ -37,7 +38,8 @@ def false_hits(star: Star, cells: DataFrame, definition: SetDefinition) -> DataF
     )
     would_hit = F.expr("date_range_key IS NOT NULL AND territory_group IS NULL AS would_hit")
     suspects = lookup(described, materialize(confused, "confused-filters"), "filter_id")
-    suspects = materialize(suspects.select(*cells.columns, "values_id", "key_count", would_hit), "cells")
+    suspects = suspects.select(*cells.columns, "values_id", "key_count", would_hit)
+    suspects = materialize(suspects, "suspect-cells")
 
     # With the id of their values for a product code, an ordinary filter selects matched products.
     colliding = sets.join(suspects.select("values_id").distinct(), "values_id")

@@ -69,9 +69,9 @@ def peer_groups(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> DataFr
 
 
 def _cluster_means(profiles: DataFrame, centres: list[list[float]]) -> dict[int, list[float]]:
-    shares = profiles.select(_nearest(centres), F.posexplode("profile")).toDF("id", "place", "share")
+    shares = profiles.select(_nearest(centres), F.posexplode("profile")).toDF("id", "at", "share")
     means: dict[int, list[float]] = {}
-    for cluster, _, mean in sorted(shares.groupBy("id", "place").avg("share").collect()):
+    for cluster, _, mean in sorted(shares.groupBy("id", "at").avg("share").collect()):
         means.setdefault(cluster, []).append(mean)
     return means
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from tallystar.jobs.rebuild import rebuild
 from tallystar.operators.product_sets import SetDefinition
 from tallystar.plans.answer import answer
-from tallystar.plans.build import Build
 from tallystar.plans.report import Report
 from tallystar.plans.star import Star
 from tallystar.session import local_table

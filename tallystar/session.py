@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallystar.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
@@ -29,6 +32,7 @@ _DEFAULTS = {
 }
 
 _SETTING_LOCKS: dict[str, threading.RLock] = {}
+_WRITTEN: ContextVar[list[str]] = ContextVar("written")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -64,9 +68,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
+    _WRITTEN.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """After a ``with`` block, remove the new folders that :func:`materialize` wrote inside it."""
+    written: list[str] = []
+    token = _WRITTEN.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(token)
+        for path in written:
+            Location(spark, path).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for a ``with`` block. Lost partitions are recomputed from lineage."""
@@ -91,7 +109,8 @@ def local_table(
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        targets = [inheritable_thread_target(spark)(task) for task in tasks]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 

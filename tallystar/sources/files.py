@@ -1,4 +1,4 @@
-"""Small file operations on any file system that the session can reach. Nothing here deletes."""
+"""Small file operations on any file system that the session can reach."""
 
 from __future__ import annotations
 
@@ -47,6 +47,10 @@ class Location:
         """When this file or folder last changed, in milliseconds since the epoch."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the caller has itself just written."""
+        self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._path)

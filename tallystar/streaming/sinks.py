@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.session import passing_scratch
 from tallystar.sources.warehouse import Draft, Warehouse
 
 
@@ -39,7 +40,8 @@ def apply_each_batch_once(
     def apply(batch: DataFrame, batch_id: int) -> None:
         draft = warehouse.latest().draft()
         if batch_id > draft.properties.get(f"{name}_batch", -1):
-            update(draft, batch)
+            with passing_scratch(warehouse.spark):
+                update(draft, batch)
             draft.properties[f"{name}_batch"] = batch_id
             draft.publish()
 

@@ -203,12 +203,12 @@ def test_timing_confirms_that_all_methods_agree(spark, odd_dir):
 
 @pytest.mark.parametrize("query", FROM_STORED_COUNTS, ids=lambda query: query.__name__)
 def test_query_depends_on_the_stored_counts(spark, odd_dir, build, monkeypatch, query):
-    def doubled(read):
-        twice = F.col("store_day_count") * 2
-        return lambda *arguments: read(*arguments).withColumn("store_day_count", twice)
+    def raised(read):
+        one_more = F.col("store_day_count") + 1
+        return lambda *arguments: read(*arguments).withColumn("store_day_count", one_more)
 
     for name in ("count_parts", "total_parts"):
-        monkeypatch.setattr(Build, name, doubled(getattr(Build, name)))
+        monkeypatch.setattr(Build, name, raised(getattr(Build, name)))
     rows, expected = query(spark, odd_dir).toArrow(), run_sql(odd_dir, STATED_IN_SQL[query])
     assert rows.num_rows == expected.num_rows
     with pytest.raises(AssertionError):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -52,6 +53,12 @@ def test_hits_come_from_the_stored_counts_and_misses_do_not(spark, source, star,
     assert answers == exact | dict.fromkeys(hits)
 
 
+def test_hits_read_only_the_partitions_of_their_ranges(source, star, build):
+    files = answer_cells(star, source.table("report_cells"), build).inputFiles()
+    read = {key for file in files for key in re.findall(r"date_range_key=(\d+)", file)}
+    assert read == {"20181217351", "20170930030"}
+
+
 def greedy_by_brute_force(cells: list[dict]) -> list[tuple]:
     """Try every candidate at every step, counting all hits again each time."""
     first_cell: dict[tuple, int] = defaultdict(lambda: 2**63)

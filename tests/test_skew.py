@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup, spread_join
+from tallystar.operators.cell_selections import sign_filters, with_product_filter
+from tallystar.operators.joins import lookup, spread_join, stack
 from tallystar.operators.layout import cluster_by, fits_broadcast
+from tallystar.operators.validation import classify_sales
+from tallystar.retail import CALENDAR
 from tallystar.session import materialize, overridden
 from tests.comparing import assert_same_rows, plan_of
 
@@ -47,6 +50,23 @@ def test_salted_join_spreads_a_mass_of_equal_rows(spark, large_dimensions, join)
         assert max(partition_sizes(join(copies, table, "key", "left"))) < ROWS / 6
 
 
+def test_best_seller_is_spread_when_arriving_sales_are_classified(spark, skewed, large_dimensions):
+    sales = skewed.selectExpr("key AS product_key", "id AS store_key", "20180101 AS date_key")
+    classified = classify_sales(sales, spark.range(900).toDF("product_key"), CALENDAR)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with overridden(spark, settings):
+        assert max(partition_sizes(classified.where("reject_reason IS NULL"))) < ROWS / 6
+
+
+def test_model_that_most_logged_filters_name_is_salted(spark, source, star):
+    named = spark.range(3000).selectExpr("array('Everyday', STRING(id)) AS model_names")
+    cells = with_product_filter(stack(source.table("report_cells").limit(0), named))
+    signed = sign_filters(cells, star.products)
+    assert "salt" in plan_of(signed)
+    size = star.products.where("model_name = 'Everyday'").count()
+    assert signed.groupBy("key_count").count().collect() == [(size, 3000)]
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(spark, star, skewed):
     assert fits_broadcast(star.products)
     assert not fits_broadcast(spark.range(10**10))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,6 +15,7 @@ from tallystar.session import (
     in_parallel,
     materialize,
     overridden,
+    passing_scratch,
 )
 from tallystar.sources.schemas import MissingColumnError
 from tallystar.sources.warehouse import ConcurrentUpdateError
@@ -85,6 +87,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in stored.inputFiles())
 
 
+def test_passing_scratch_removes_only_what_was_written_inside_it(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with passing_scratch(spark):
+        [inner] = in_parallel(spark, lambda: materialize(earlier, "numbers"))
+        files = [Path(urlparse(file).path) for file in inner.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert ids(earlier) == [0, 1, 2] and not any(file.exists() for file in files)
+
+
 def test_overlapping_overrides_leave_a_setting_as_it_was(spark):
     name = "spark.sql.statistics.ndv.maxError"
 
