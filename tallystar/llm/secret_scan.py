@@ -86,7 +86,29 @@ def scan_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     A null or empty text has no spans. Repeated rows and null ids are scanned like any other.
     """
     found = keyed_texts(documents).select("row_key", _parts(F.col("text")).alias("parts"))
-    found = stored(found, "credential-parts")
+    return _spans(stored(found, "credential-parts"), reach)
+
+
+def redact_secrets(documents: DataFrame, mark: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
+    """The documents, with all their columns, and ``mark`` in place of each run of found spans.
+
+    Only documents with a candidate are shuffled. All others come out as they went in.
+    """
+    rows = documents.select(row_key(documents).alias("row_key"), F.struct("*").alias("row"))
+    text = F.make_valid_utf8(F.col("row.text"))
+    found = stored(rows.withColumn("parts", let(text, _parts)), "credential-parts")
+    suspects = found.where("size(parts) > 0")
+    gaps = stored(_gaps_between(_spans(suspects, reach)), "unredacted")
+
+    tail = F.struct(F.col("tail_start").alias("start"), F.length(text).alias("end"))
+    redacted = F.array_join(pieces_at(text, F.array_append("gaps", tail)), mark)
+    row = F.col("row").withField("text", F.coalesce(redacted, "row.text")).alias("row")
+    untouched = found.where("size(parts) = 0").select("row")
+    return untouched.union(suspects.join(gaps, "row_key", "left").select(row)).select("row.*")
+
+
+def _spans(found: DataFrame, reach: int) -> DataFrame:
+    """Each row's strong parts, and those weak ones that are linked."""
     linked = _linked(_scoped_parts(found), reach).groupBy("row_key")
     linked = linked.agg(F.collect_list("part").alias("linked"))
     strong = F.filter("parts", lambda part: ~part["is_weak"] & part["role"].isNotNull())
@@ -98,19 +120,6 @@ def scan_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     )
 
 
-def redact_secrets(documents: DataFrame, mark: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
-    """The documents, with all their columns, and ``mark`` in place of each run of found spans."""
-    gaps = stored(_gaps_between(scan_secrets(documents, reach)), "unredacted")
-    text = documents["text"]
-    valid = F.make_valid_utf8(text)
-    tail = F.struct(gaps["tail_start"].alias("start"), F.length(valid).alias("end"))
-    redacted = F.array_join(pieces_at(valid, F.array_append(gaps["gaps"], tail)), mark)
-    new_text = F.when(gaps["gaps"].isNull(), text).otherwise(redacted)
-    row = F.struct(documents["*"]).withField("text", new_text).alias("row")
-    joined = documents.join(gaps, row_key(documents) == gaps["row_key"], "left")
-    return joined.select(row).select("row.*")
-
-
 def _parts(text: Column) -> Column:
     """All candidates in a text and, if some are weak and so need a scope, its paragraph breaks."""
     candidates = F.concat(*(_matches(text, one, rank) for rank, one in enumerate(DETECTORS)))
