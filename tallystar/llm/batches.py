@@ -32,7 +32,7 @@ def map_batches(rows: DataFrame, compute: Callable[..., Sequence[Any]], schema:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             yield pa.record_batch(list(compute(*batch.columns)), schema=arrow_schema)
 
     return rows.mapInArrow(compute_batches, schema)
