@@ -25,13 +25,16 @@ def source_bytes(rows: DataFrame) -> int | None:
 def source_identity(rows: DataFrame) -> str:
     """A text that stays the same as long as ``rows`` is the same query over the same files.
 
-    It rests on the file listing that Spark already holds. It is empty if a source is not files.
+    It rests on the listing of Parquet files that Spark already holds, and is empty without one.
     """
     described = [rows._jdf.queryExecution().analyzed().canonicalized().toString()]
     for leaf in _leaves(rows):
         if leaf.nodeName() != "LogicalRelation" or leaf.relation().toString() != "parquet":
             return ""
-        listing = leaf.relation().location().allFiles().toString()
+        files = leaf.relation().location()
+        if files.getClass().getSimpleName() != "InMemoryFileIndex":
+            return ""
+        listing = files.allFiles().toString()
         described += sorted(re.findall(r"path=.*?modification_time=\d+", listing))
     return hashlib.sha256("\n".join(described).encode()).hexdigest()[:32]
 

@@ -39,7 +39,8 @@ class Source:
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of the files that arrive in it. Those there now are verified."""
-        if Location(self.spark, self.path(name)).size():
+        table = Location(self.spark, self.path(name))
+        if table.exists() and table.size():
             self.verify(name)
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams a lone file only when it is named by a pattern, hence the braces.
@@ -50,7 +51,7 @@ class Source:
         in_parallel(self.spark, *(partial(self._verify, name) for name in names))
 
     def fingerprint(self, *names: str) -> str:
-        """A short text that changes when one of the tables is moved, rewritten or added to."""
+        """A short text that changes when a table's own file or folder is moved or modified."""
         tables = [Location(self.spark, self.path(name)) for name in names]
         state = [(table.path, table.modified_at()) for table in tables]
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
