@@ -18,6 +18,7 @@ from tallystar.llm.secret_scan import scan_secrets
 from tallystar.llm.text_likelihood import fit_text_model
 from tallystar.llm.token_counts import count_tokens
 from tallystar.llm.toxicity import fit_toxicity, score_toxicity
+from tallystar.operators.joins import stack
 from tallystar.queries.workspace import new_warehouse
 from tallystar.sources.folder import Source
 
@@ -59,10 +60,19 @@ def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_toxicity(documents, model)
 
 
-def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each web page's language, with a text model trained on the documents."""
-    model = fit_text_model(read_table(spark, source_dir, "documents"))
-    return identify_languages(page_evidence(read_table(spark, source_dir, "pages")), model)
+def text_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document and of each web page; a row has the id of one or the other.
+
+    The documents train the text model. Their ``lang`` and ``source`` play the parts of a page's
+    markup and address, and each table learns for itself how far those can be trusted.
+    """
+    documents, pages = (read_table(spark, source_dir, name) for name in ("documents", "pages"))
+    model = fit_text_model(documents)
+    evidence = documents.selectExpr("doc_id", "text", "lang AS declared", "source AS address")
+    return stack(
+        identify_languages(evidence, model, "doc_id"),
+        identify_languages(page_evidence(pages), model, "page_id"),
+    ).select("doc_id", "page_id", "language", "confidence", "accepted")
 
 
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

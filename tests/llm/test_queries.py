@@ -13,7 +13,6 @@ PER_ROW = [
     queries.token_counts,
     queries.near_duplicate_groups,
     queries.toxicity_grades,
-    queries.page_languages,
     queries.bpe_round_trip,
     queries.benchmark_overlaps,
     queries.secret_spans,
@@ -38,3 +37,12 @@ def test_every_awkward_row_gets_one_answer(spark, awkward_texts_dir, no_texts_di
     rows, no_rows = query(spark, awkward_texts_dir), query(spark, no_texts_dir)
     assert Counter(row[:1] for row in rows.collect()) == Counter(map(tuple, documents.collect()))
     assert no_rows.dtypes == rows.dtypes and no_rows.isEmpty()
+
+
+def test_every_awkward_document_and_page_gets_a_language(spark, awkward_texts_dir, no_texts_dir):
+    documents = queries.read_table(spark, awkward_texts_dir, "documents").select("doc_id")
+    ids = [ids for (one,) in documents.collect() for ids in ((one, None), (None, one))]
+    rows = queries.text_languages(spark, awkward_texts_dir).collect()
+    assert Counter(row[:2] for row in rows) == Counter(ids)
+    assert {row.language for row in rows} == {"en", "und"}
+    assert queries.text_languages(spark, no_texts_dir).isEmpty()
