@@ -25,6 +25,9 @@ from tallystar.sources.schemas import conform
 _PUBLISHED = "_published"
 _UNFINISHED = "_unfinished"
 
+# Only the second version of the format gives long decimals a dictionary and delta-encodes keys.
+_PARQUET_OPTIONS = {"parquet.writer.version": "v2"}
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published first, so this job's work rests on an outdated version."""
@@ -171,7 +174,7 @@ class Draft(Version):
     def _write_folders(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = f"{name}/{self.number}-{uuid.uuid4().hex[:12]}"
         target = self.root / folder
-        rows.write.parquet(target.path, partitionBy=partition_by)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(target.path, partitionBy=partition_by)
         if partition_by is None:
             return [folder]
         return [f"{folder}/{entry}" for entry in target.names("*=*")]
