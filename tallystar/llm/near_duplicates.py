@@ -4,8 +4,9 @@
 2. Sets that agree in a band of registers share a *bucket*. Its *leader* is the member that shares
    buckets with the most sets, which among edited copies is the one nearest to their original. A
    leader and the members of all its buckets form a *star*.
-3. Each member is compared with its leaders: by the corrected estimate, then on the full sets.
-   That settles a group of close copies in as many comparisons as it has members.
+3. Each member is compared with its leaders by the corrected estimate, and with the foremost of
+   the plausible ones on the full sets. That settles a group of close copies in one comparison
+   per member.
 4. A member that is still apart from a leader is compared with the rest of that star; see
    :mod:`tallystar.llm.stragglers`. No bucket is capped or skipped.
 5. The links are closed into components.
@@ -48,11 +49,11 @@ def near_duplicates(
     texts = keyed_texts(documents)
     sketches = stored(_sketches(texts, shingle_words), "sketches")
     sets = stored(_distinct_sets(sketches), "sets")
-    spokes = _spokes(sets, percent)
-    stars = stored(spokes.groupBy("leader").count(), "stars")
-    spokes = stored(_screen(spokes, stars, sets, percent), "screened")
-    full_sets = stored(_full_sets(texts, _in_question(sets, spokes, stars), shingle_words), "full")
-    to_leaders = stored(_verify(spokes.where("is_plausible"), stars, full_sets, percent), "links")
+    spokes = stored(_screen(_spokes(sets, percent), sets, percent), "screened")
+    summary = F.count("*").alias("count"), F.min("leader_shingles").alias("n_shingles")
+    stars = stored(spokes.groupBy("leader").agg(*summary), "stars")
+    full_sets = stored(_full_sets(texts, sets, spokes, shingle_words), "full-sets")
+    to_leaders = stored(_verify(_foremost(spokes), stars, full_sets, percent), "links")
     members = stored(known_groups(spokes, stars, to_leaders), "groups")
     among_members = link_stragglers(members, full_sets, percent, block_shingles)
     components = connected_components(to_leaders.select("one", "other").union(among_members))
@@ -102,7 +103,10 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _spokes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each ``member`` with the ``leader`` of each of its buckets, and that leader's ``reach``."""
+    """Each ``member`` with the ``leader`` of each of its buckets, and that leader's ``reach``.
+
+    A spoke ``has_company`` if one of the buckets behind it holds a third set.
+    """
     rows = hyperminhash.band_rows(percent / 100)
     width = rows * hyperminhash.REGISTER.itemsize
     bands = [
@@ -115,49 +119,53 @@ def _spokes(sets: DataFrame, percent: int) -> DataFrame:
     reach = F.sum("count").over(Window.partitionBy("member"))
     shared = attach(members, sizes, "bucket", sizes=sizes)
     shared = stored(shared.select("bucket", "member", reach.alias("reach")), "members")
-    leaders = shared.groupBy("bucket").agg(F.max(F.struct("reach", "member")).alias("best"))
-    leaders = stored(leaders.selectExpr("bucket", "best.member AS leader", "best.reach"), "leaders")
+    best, has_company = F.max(F.struct("reach", "member")), F.count("*") > 2
+    leaders = shared.groupBy("bucket").agg(best["member"], best["reach"], has_company)
+    leaders = stored(leaders.toDF("bucket", "leader", "reach", "has_company"), "leaders")
     spokes = attach(shared.drop("reach"), leaders, "bucket", sizes=sizes).where("member != leader")
-    return stored(spokes.select("leader", "reach", "member").distinct(), "spokes")
+    distinct = spokes.groupBy("leader", "reach", "member")
+    return stored(distinct.agg(F.max("has_company").alias("has_company")), "spokes")
 
 
-def _with_ends(spokes: DataFrame, stars: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+def _with_ends(
+    spokes: DataFrame, sets: DataFrame, *columns: str, stars: DataFrame | None = None
+) -> DataFrame:
     """Add ``columns`` of the member's set and of the leader's, each prefixed by its role."""
 
     def described(role: str) -> DataFrame:
         return sets.selectExpr(f"set_id AS {role}", *(f"{one} AS {role}_{one}" for one in columns))
 
+    sizes = spokes.groupBy("leader").count() if stars is None else stars
     with_members = spokes.join(described("member"), "member")
-    return attach(with_members, described("leader"), "leader", sizes=stars)
+    return attach(with_members, described("leader"), "leader", sizes=sizes)
 
 
-def _screen(spokes: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``is_plausible``: whether the sketches leave open that the two ends are linked."""
+def _screen(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The spokes that have company, or whose sketches make a link plausible."""
 
-    def screen(leaders, reaches, members, left, right, left_sizes, right_sizes) -> tuple:
+    def screen(left, right, left_sizes, right_sizes, *spoke: pa.Array) -> tuple:
         registers = hyperminhash.from_binary(left), hyperminhash.from_binary(right)
         sizes = left_sizes.to_numpy(), right_sizes.to_numpy()
-        is_plausible = hyperminhash.may_reach(percent / 100, *registers, *sizes)
-        return leaders, reaches, members, right_sizes, is_plausible
+        return hyperminhash.may_reach(percent / 100, *registers, *sizes), *sizes, *spoke
 
-    described = _with_ends(spokes, stars, sets, "registers", "n_shingles").select(
-        *("leader", "reach", "member", "leader_registers", "member_registers"),
-        *("leader_n_shingles", "member_n_shingles"),
-    )
-    schema = "leader BIGINT, reach BIGINT, member BIGINT, n_shingles BIGINT, is_plausible BOOLEAN"
-    return map_batches(described, screen, schema)
+    sketches = ("leader_registers", "member_registers", "leader_n_shingles", "member_n_shingles")
+    described = _with_ends(spokes, sets, "registers", "n_shingles")
+    described = described.select(*sketches, *spokes.columns)
+    added = "is_plausible BOOLEAN, leader_shingles BIGINT, n_shingles BIGINT"
+    screened = map_batches(described, screen, f"{added}, {spokes.schema.toDDL()}")
+    return screened.where("is_plausible OR has_company")
 
 
-def _in_question(sets: DataFrame, spokes: DataFrame, stars: DataFrame) -> DataFrame:
-    """The sets that the sketches could not clear of every link."""
-    plausible = spokes.where("is_plausible").select(F.explode(F.array("leader", "member")))
-    with_company = attach(spokes, stars.where("count > 1"), "leader", "left_semi", stars)
-    wanted = plausible.union(with_company.select("member")).toDF("set_id").distinct()
-    return sets.join(wanted, "set_id").select("set_id", "row_key", "registers")
+def _foremost(spokes: DataFrame) -> DataFrame:
+    """Each ``member`` with its plausible ``leader`` of greatest reach."""
+    leader = F.max_by("leader", F.struct("reach", "leader")).alias("leader")
+    return spokes.where("is_plausible").groupBy("member").agg(leader)
 
 
-def _full_sets(texts: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
-    """Add their ``shingles`` to the ``chosen`` sets, from the text of one document each."""
+def _full_sets(texts: DataFrame, sets: DataFrame, spokes: DataFrame, length: int) -> DataFrame:
+    """The sets at the ends of ``spokes``, with the ``shingles`` of one document each."""
+    wanted = spokes.select(F.explode(F.array("leader", "member")).alias("set_id")).distinct()
+    chosen = sets.join(wanted, "set_id").select("set_id", "row_key", "registers")
 
     def shingle(set_ids: pa.Array, keys: pa.Array, registers: pa.Array, batch: pa.Array) -> tuple:
         hashes, offsets = hyperminhash.shingle_sets(batch, length)
@@ -172,7 +180,7 @@ def _verify(spokes: DataFrame, stars: DataFrame, full_sets: DataFrame, percent:
     """The spokes whose ends are similar enough, with their row keys as ``one`` and ``other``."""
     common = F.size(F.array_intersect("member_shingles", "leader_shingles")).cast("bigint")
     total = F.size("member_shingles").cast("bigint") + F.size("leader_shingles")
-    described = _with_ends(spokes, stars, full_sets, "row_key", "shingles")
+    described = _with_ends(spokes, full_sets, "row_key", "shingles", stars=stars)
     return described.where(hyperminhash.is_similar(common, total, percent)).selectExpr(
-        "leader", "reach", "member", "member_row_key AS one", "leader_row_key AS other"
+        "leader", "member", "member_row_key AS one", "leader_row_key AS other"
     )

@@ -1,7 +1,7 @@
 """The links within stars that comparing members with their leaders does not find.
 
 A *straggler* is a member not known to be connected to its star's leader. It may still be similar
-to another member. A large star first sheds the members that provably are not. The rest are cut
+to any set of the star. A large star first sheds the sets that provably are not. The rest are cut
 into blocks of a bounded size, and each *tile* of two blocks returns only the links that connect
 it. Members that are connected already are never compared.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallystar.llm import hyperminhash
 from tallystar.llm.tables import ROW_KEY, attach, stored
 from tallystar.llm.words import mix, run_sums
+from tallystar.operators.joins import stack
 
 # A block holds about this many shingles, each set counting as at least the second number, so that
 # it has no more than about a thousand sets.
@@ -25,23 +26,19 @@ _LEAST_LOAD = 1 << 10
 
 
 def known_groups(spokes: DataFrame, stars: DataFrame, links: DataFrame) -> DataFrame:
-    """Give the members of each star an ``anchor`` and a ``group``; equal ones mean connected.
+    """Give the sets of each star an ``anchor`` and a ``group``; equal ones mean connected.
 
-    A set's anchor is the leader of greatest reach that it is linked to, or else itself. Its group
-    is the star's leader if the two are linked or share an anchor, or else its anchor.
+    A set's anchor is the one leader that ``links`` has for it, or else itself. Its group is the
+    star's leader if that is its anchor or has the same, or else its anchor.
     """
-    # A member has at most one leader per band.
-    anchors = links.groupBy("member").agg(
-        F.max_by("leader", F.struct("reach", "leader")).alias("anchor"),
-        F.collect_list("leader").alias("linked_leaders"),
-    )
-    anchors = stored(anchors, "anchors")
-    of_leaders = anchors.selectExpr("member AS leader", "anchor AS leader_anchor")
-    anchored = attach(spokes.join(anchors, "member", "left"), of_leaders, "leader", "left", stars)
-    group = "IF(array_contains(linked_leaders, leader) OR anchor = leader_anchor, leader, anchor)"
-    return anchored.withColumn("anchor", F.coalesce("anchor", "member")).selectExpr(
-        "leader", "member AS set_id", "n_shingles", "anchor", f"{group} AS group"
+    anchors = links.selectExpr("member", "leader AS anchor")
+    members = stack(spokes, stars.withColumn("member", F.col("leader")))
+    members = members.join(anchors, "member", "left").selectExpr(
+        "leader", "member AS set_id", "n_shingles", "coalesce(anchor, member) AS anchor"
     )
+    anchored = attach(members, anchors.toDF("leader", "leader_anchor"), "leader", "left", stars)
+    group = "IF(anchor IN (leader, leader_anchor), leader, anchor) AS group"
+    return anchored.selectExpr(*members.columns, group)
 
 
 def link_stragglers(
@@ -70,7 +67,7 @@ def link_stragglers(
 
 
 def _open_stars(members: DataFrame, block_shingles: int) -> DataFrame:
-    """The stars with a straggler and another member, and how many blocks each kind fills."""
+    """The stars with stragglers, and how many blocks those and the other sets fill."""
 
     def blocks_for(wanted: Column) -> Column:
         load = F.when(wanted, F.greatest("n_shingles", F.lit(_LEAST_LOAD))).otherwise(0)
@@ -82,7 +79,7 @@ def _open_stars(members: DataFrame, block_shingles: int) -> DataFrame:
         blocks_for(F.col("group") != F.col("leader")).alias("open_blocks"),
         blocks_for(F.col("group") == F.col("leader")).alias("settled_blocks"),
     )
-    return stored(stars.where("count > 1 AND open_blocks > 0"), "open-stars")
+    return stored(stars.where("open_blocks > 0"), "open-stars")
 
 
 def _without_loners(
