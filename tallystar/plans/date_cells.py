@@ -10,7 +10,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.functions.dates import day_of_key
-from tallystar.operators.calendar import DateRange, between_ranges, ranges_of, within
+from tallystar.operators.calendar import DateRange
 from tallystar.plans.measures import IsHit, StoreDays
 from tallystar.plans.report import Report, passes
 from tallystar.plans.star import Role, Star
 from tallystar.session import local_table
 
-# Up to this many runs of days are told apart by comparing a sale's key, and more by a join.
-_COMPARED_RUNS = 8
-
 
 class Selection(NamedTuple):
     """The days that one period selects for one *heading*.
@@ -52,21 +48,18 @@ class DayClasses:
     """
 
     date_keys: list[list[int]]
-    missed: list[int]
+    missed: set[int]
     headings: DataFrame
 
     def label(self, sales: DataFrame) -> DataFrame:
         """The sales of these days, with their ``day_class`` and whether it is ``day_missed``."""
-        runs = [ranges_of(keys) for keys in self.date_keys]
-        if 0 < sum(map(len, runs)) <= _COMPARED_RUNS:
-            number = F.coalesce(*(F.when(between_ranges(one), at) for at, one in enumerate(runs)))
-            labelled = sales.where(within(chain(*runs))).withColumn("day_class", number)
-        else:
-            rows = [(key, number) for number, keys in enumerate(self.date_keys) for key in keys]
-            days = local_table(sales.sparkSession, rows, "date_key INT, day_class INT")
-            labelled = sales.join(F.broadcast(days), "date_key")
-        missed = ", ".join(map(str, [-1, *self.missed]))
-        return labelled.withColumn("day_missed", F.expr(f"day_class IN ({missed})"))
+        rows = [
+            (key, number, number in self.missed)
+            for number, keys in enumerate(self.date_keys)
+            for key in keys
+        ]
+        schema = "date_key INT, day_class INT, day_missed BOOLEAN"
+        return sales.join(F.broadcast(local_table(sales.sparkSession, rows, schema)), "date_key")
 
 
 @dataclass(frozen=True)
@@ -131,7 +124,7 @@ class DateCells:
             for heading, period in places:
                 periods[(*heading, number)] |= period
 
-        missed = [number for number, keys in enumerate(classes.values()) if keys[0] in missed_days]
+        missed = {number for number, keys in enumerate(classes.values()) if keys[0] in missed_days}
         by_class = [(*row, bits) for row, bits in periods.items()]
         headings = self._with_headings(by_class, "day_class INT, periods BIGINT")
         return DayClasses(list(classes.values()), missed, headings)
