@@ -193,7 +193,7 @@ def test_report_of_hits_takes_at_most_four_jobs(spark, odd_dir, build):
 
 def test_large_dimensions_cost_no_further_read_of_the_sales(star, large_dimensions):
     report = Report(measures("yoy_change"), ["color", "country", "territory_group"])
-    unreadable = replace(star, sales=star.sales.where("assert_true(date_key IS NULL) IS NULL"))
+    unreadable = replace(star, sales=star.sales.where("assert_true(loaded_at IS NULL) IS NULL"))
     for rows in (answer(unreadable, report), unreadable.sales_with("color", "country")):
         assert plan_of(rows).count("fact_sales.parquet") == 1
 
