@@ -34,6 +34,8 @@ def map_batches(rows: DataFrame, compute: Callable[..., Sequence[Any]], schema:
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             yield pa.record_batch(list(compute(*batch.columns)), schema=arrow_schema)
+        # The worker outlives the task, and would hold on to this memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute_batches, schema)
 

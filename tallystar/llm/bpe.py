@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Mapping
 from functools import cached_property
 from heapq import heapify, heappop, heappush
@@ -54,10 +53,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words = split_before_spaces(texts)
-        packed = self._memo(words.vocabulary.to_pylist())
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        ids_by_code = lists_of(ids, offsets_of([len(one) for one in packed]) // ids.itemsize)
-        ids_by_word = ids_by_code.take(words.codes)
+        ids_by_word = self._memo(words.vocabulary).take(words.codes)
         return lists_of(ids_by_word.values, ids_by_word.offsets.to_numpy()[words.offsets])
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
@@ -106,13 +102,13 @@ class Vocabulary:
         # This engine agrees with the tokenizer libraries on which code points are letters.
         split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
-        def packed_ids(word: str) -> bytes:
+        def ids_of(word: str) -> list[int]:
             if word.removeprefix(" ").isalpha():
-                return array("i", self.encode_pre_token(word.encode())).tobytes()
+                return self.encode_pre_token(word.encode())
             pieces = (self.encode_pre_token(piece.encode()) for piece, _ in split(word))
-            return array("i", [token_id for ids in pieces for token_id in ids]).tobytes()
+            return [token_id for ids in pieces for token_id in ids]
 
-        return WordMemo(lambda words: [packed_ids(word) for word in words])
+        return WordMemo(lambda words: [ids_of(word) for word in words], pa.list_(pa.int32()))
 
     @cached_property
     def _token_array(self) -> pa.BinaryArray:

@@ -49,7 +49,7 @@ class TokenCounter:
         if not self._adds_up_over_words:
             return np.array(self._count_each(texts.to_pylist()), dtype=np.int64)
         words = split_before_spaces(texts)
-        per_word = np.array(self._memo(words.vocabulary.to_pylist()), dtype=np.int64)
+        per_word = self._memo(words.vocabulary).to_numpy()
         return run_sums(per_word[words.codes], words.offsets)
 
     @cached_property
@@ -68,7 +68,7 @@ class TokenCounter:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._count_each)
+        return WordMemo(self._count_each, pa.int64())
 
     @cached_property
     def _adds_up_over_words(self) -> bool:

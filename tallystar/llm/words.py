@@ -91,23 +91,30 @@ def split_before_spaces(texts: pa.Array) -> Words:
 
 
 class WordMemo:
-    """Remembers a function of words, up to a fixed number of short ones.
+    """Remembers a function of words, in two Arrow arrays of at most ``capacity`` bytes together.
 
     Frequent words turn up early, so a full memo keeps what it has.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[Any]], capacity: int = 500_000):
+    def __init__(
+        self, compute: Callable[[list[str]], list], kind: pa.DataType, capacity: int = 16 << 20
+    ):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[str, Any] = {}
-
-    def __call__(self, words: list[str]) -> list[Any]:
-        known = self._known
-        new_words = [word for word in words if word not in known]
-        new = dict(zip(new_words, self._compute(new_words)))
-        if len(known) < self._capacity:
-            known.update((word, value) for word, value in new.items() if len(word) <= 32)
-        return [new[word] if word in new else known[word] for word in words]
+        self._words, self._values = pa.array([], pa.string()), pa.array([], kind)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The function's value for each of some distinct words."""
+        places = pc.index_in(self._words, words)
+        sources = np.full(len(words), -1)
+        sources[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new_words = words.filter(sources < 0)
+        sources[sources < 0] = len(self._words) + np.arange(len(new_words))
+        new_values = pa.array(self._compute(new_words.to_pylist()), self._values.type)
+        values = pa.concat_arrays([self._values, new_values])
+        if values.nbytes + self._words.nbytes + new_words.nbytes <= self._capacity:
+            self._words, self._values = pa.concat_arrays([self._words, new_words]), values
+        return values.take(sources)
 
 
 def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:

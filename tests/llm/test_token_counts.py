@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tallystar.llm.queries import tokenizer_file
 from tallystar.llm.token_counts import CACHE_TABLE, TokenCounter, count_tokens
+from tallystar.llm.words import WordMemo
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -73,3 +74,16 @@ def test_hits_come_from_the_cache_after_normalising(spark, warehouse):
 def test_file_of_an_unknown_kind_is_refused():
     with pytest.raises(ValueError, match="ends in none of"):
         TokenCounter("vocabulary.txt")
+
+
+def test_full_memo_keeps_its_words_and_still_computes_the_others():
+    asked = []
+
+    def lengths(words: list[str]) -> list[int]:
+        asked.extend(words)
+        return [len(word) for word in words]
+
+    memo = WordMemo(lengths, pa.int64(), capacity=60)
+    for words in (["a", "bb"], ["x" * 99, "bb"], [], ["a", "x" * 99]):
+        assert memo(pa.array(words, pa.string())).to_pylist() == [len(word) for word in words]
+    assert asked == ["a", "bb", "x" * 99, "x" * 99]
