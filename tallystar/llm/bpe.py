@@ -19,11 +19,15 @@ from tokenizers.pre_tokenizers import Split
 from tallystar.llm.batches import map_batches, prepare_workers
 from tallystar.llm.perfect_hash import PerfectHash
 from tallystar.llm.tables import plain_texts
-from tallystar.llm.words import WordMemo, lists_of, offsets_of, split_before_spaces
+from tallystar.llm.words import WordMemo, lists_of, offsets_of, split_around_letters
 
 # What counts as a pre-token in the byte-level vocabularies of the GPT-2 family.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# A heap entry is one integer: the rank of a merge, and in these lowest bits its position.
+_POSITION_BITS = 32
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
+
 
 class Vocabulary:
     """Byte strings with ranks. A token's rank is its id, and lower ranks merge first."""
@@ -52,7 +56,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        words = split_before_spaces(texts)
+        words = split_around_letters(texts)
         ids_by_word = self._memo(words.vocabulary).take(words.codes)
         return lists_of(ids_by_word.values, ids_by_word.offsets.to_numpy()[words.offsets])
 
@@ -78,13 +82,14 @@ class Vocabulary:
         following = [*range(1, len(ids)), -1]
         preceding = list(range(-1, len(piece)))
         heap = [
-            (rank, left)
+            rank << _POSITION_BITS | left
             for left in range(len(piece) - 1)
             if (rank := merges[ids[left]].get(ids[left + 1])) is not None
         ]
         heapify(heap)
         while heap:
-            rank, left = heappop(heap)
+            entry = heappop(heap)
+            rank, left = entry >> _POSITION_BITS, entry & _POSITION_MASK
             right = following[left]
             if merges[ids[left]].get(ids[right]) != rank:
                 continue
@@ -92,9 +97,9 @@ class Vocabulary:
             ids[left], ids[right] = rank, -1
             following[left], preceding[after] = after, left
             if (merged := merges[ids[before]].get(rank)) is not None:
-                heappush(heap, (merged, before))
+                heappush(heap, merged << _POSITION_BITS | before)
             if (merged := merges[rank].get(ids[after])) is not None:
-                heappush(heap, (merged, left))
+                heappush(heap, merged << _POSITION_BITS | left)
         return [token_id for token_id in ids if token_id >= 0]
 
     @cached_property

@@ -12,14 +12,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-_SPACE = ord(" ")
+_SPACE, _LINE_FEED = b" \n"
+
+_IS_ASCII_LETTER = np.zeros(256, dtype=bool)
+_IS_ASCII_LETTER[list(string.ascii_letters.encode())] = True
 
 _WITHOUT_PUNCTUATION = np.arange(256, dtype=np.uint8)
 _WITHOUT_PUNCTUATION[list(string.punctuation.encode())] = _SPACE
 
-# The bytes in which a white-space character can end, in UTF-8. U+3000 is the last such character.
-_MAY_END_WHITE_SPACE = np.zeros(256, dtype=bool)
-_MAY_END_WHITE_SPACE[[chr(n).encode()[-1] for n in range(0x3001) if chr(n).isspace()]] = True
+# The white-space characters in UTF-8, U+3000 being the last, and the pairs of bytes they end in.
+_WHITE_SPACE = [chr(n).encode() for n in range(0x3001) if chr(n).isspace()]
+_MAY_END_WHITE_SPACE = np.zeros((256, 256), dtype=bool)
+_MAY_END_WHITE_SPACE[:, [one[0] for one in _WHITE_SPACE if len(one) == 1]] = True
+_MAY_END_WHITE_SPACE[tuple(zip(*(one[-2:] for one in _WHITE_SPACE if len(one) > 1)))] = True
 
 
 @dataclass(frozen=True)
@@ -82,12 +87,22 @@ def split_before_spaces(texts: pa.Array) -> Words:
     by itself.
     """
     content, offsets = _bytes_of(texts)
-    is_cut = np.zeros(len(content) + 1, dtype=bool)
-    spaces = np.flatnonzero(content[1:] == _SPACE)
-    is_cut[spaces[~_MAY_END_WHITE_SPACE[content[spaces]]] + 1] = True
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return Words.of(_strings_of(content, cuts), np.searchsorted(cuts, offsets))
+    return _cut(content, offsets, _first_spaces(content))
+
+
+def split_around_letters(texts: pa.Array) -> Words:
+    """Cut as :func:`split_before_spaces` does, and also free words of punctuation and line feeds.
+
+    A pre-token ends where its letters end, and a line feed before a letter is one by itself. So a
+    word is the same piece wherever it stands. These cuts would tear special tokens apart.
+    """
+    content, offsets = _bytes_of(texts)
+    is_letter = _IS_ASCII_LETTER[content]
+    ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)) + 1
+    feeds = np.flatnonzero((content[:-1] == _LINE_FEED) & is_letter[1:])
+    # The letter must not be the first of the next text.
+    feeds = np.setdiff1d(feeds, offsets - 1)
+    return _cut(content, offsets, _first_spaces(content), ends, feeds, feeds + 1)
 
 
 class WordMemo:
@@ -184,6 +199,18 @@ def lists_of(values: Any, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _first_spaces(content: np.ndarray) -> np.ndarray:
+    before = np.flatnonzero(content[1:] == _SPACE)
+    return before[~_MAY_END_WHITE_SPACE[content[before - 1], content[before]]] + 1
+
+
+def _cut(content: np.ndarray, offsets: np.ndarray, *places: np.ndarray) -> Words:
+    is_cut = np.zeros(len(content) + 1, dtype=bool)
+    is_cut[np.concatenate([offsets, *places])] = True
+    cuts = np.flatnonzero(is_cut)
+    return Words.of(_strings_of(content, cuts), np.searchsorted(cuts, offsets))
+
+
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, content = texts.buffers()

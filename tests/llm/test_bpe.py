@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from tallystar.llm.bpe import Vocabulary
 from tallystar.llm.perfect_hash import PerfectHash
 from tallystar.llm.queries import standard_codec, tokenizer_file
+from tallystar.llm.words import split_around_letters
 from tests.comparing import plan_of
 from tests.llm.brute_force import library_encoding
 from tests.llm.corpus import ODD_TEXTS, by_id, documents_of
@@ -43,6 +45,19 @@ def test_any_text_gets_the_ids_of_the_library(name):
     agree()
 
 
+def test_every_short_text_is_cut_only_between_pre_tokens():
+    path = tokenizer_file(RANK_FILES[0])
+    vocabulary, library = Vocabulary.from_rank_file(path), library_encoding(path)
+    texts = ["".join(letters) for letters in product(" \n\u00a0\u2029'sé1.", repeat=5)]
+    ids = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert ids == [library.encode_ordinary(text) for text in texts]
+
+
+def test_word_is_the_same_piece_beside_punctuation_and_line_feeds():
+    words = split_around_letters(pa.array(["go on, on.\ngo on"]))
+    assert words.vocabulary.to_pylist() == ["go", " on", ",", ".", "\n"]
+
+
 def test_whole_token_is_found_even_if_no_merge_leads_to_it():
     vocabulary = Vocabulary(SINGLE_BYTES | {b"aa": 256, b"xyz": 257})
     assert vocabulary.encode_pre_token(b"xyz") == [257]
