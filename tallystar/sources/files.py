@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches this very path and no other."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A path on a Hadoop-compatible file system."""
 
@@ -34,7 +40,7 @@ class Location:
 
     def names(self, pattern: str = "*", last: int | None = None) -> list[str]:
         """The sorted names in this folder that match a glob, or only the ``last`` few of them."""
-        folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.path)
+        folder = escape_glob(self.path)
         entries = self._system.globStatus(Location(self.spark, f"{folder}/{pattern}")._path) or []
         positions = range(len(entries))[-last:] if last else range(len(entries))
         return [entries[position].getPath().getName() for position in positions]
@@ -48,7 +54,7 @@ class Location:
         return self._system.getFileStatus(self._path).getModificationTime()
 
     def remove(self) -> None:
-        """Delete this folder. Only for one that the caller has itself just written."""
+        """Delete this file or folder. Only for one that the caller has itself just written."""
         self._system.delete(self._path, True)
 
     def read_text(self) -> str:
@@ -68,5 +74,20 @@ class Location:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(unfinished._path, self._path):
+        if self._link_to(unfinished):
+            unfinished.remove()
+        elif self.exists() or not self._system.rename(unfinished._path, self._path):
             raise FileExistsError(self.path)
+
+    def _link_to(self, file: Location) -> bool:
+        """Make this path a hard link to a file, if the path is free and its file system has links.
+
+        On a local or mounted disk a rename replaces what it finds, whereas a link fails.
+        """
+        if self._system.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(file.uri().removeprefix("file:"), self.uri().removeprefix("file:"))
+        except OSError:
+            return False
+        return True

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import time
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -17,6 +19,7 @@ from tallystar.session import (
     overridden,
     passing_scratch,
 )
+from tallystar.sources.files import Location
 from tallystar.sources.schemas import MissingColumnError
 from tallystar.sources.warehouse import ConcurrentUpdateError
 
@@ -48,6 +51,24 @@ def test_second_of_two_writers_fails(warehouse):
     assert warehouse.latest().properties == {"writer": "first"}
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_exactly_one_of_simultaneous_writers_creates_a_file(spark, tmp_path, scheme):
+    writers, together = "abcdefgh", threading.Barrier(8)
+
+    def create(file: Location, writer: str) -> str:
+        together.wait()
+        try:
+            file.create(writer.encode())
+        except FileExistsError:
+            return ""
+        return writer
+
+    for attempt in range(20):
+        file = Location(spark, f"{scheme}{tmp_path}/a b/{attempt}.json")
+        winners = in_parallel(spark, *(partial(create, file, writer) for writer in writers))
+        assert "".join(winners) == file.read_text()
+
+
 def test_partitions_of_different_writes_read_as_one_table(spark, warehouse):
     draft = warehouse.latest().draft()
     draft.create("t", "id BIGINT, part BIGINT", partition_by="part")
