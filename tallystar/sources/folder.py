@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructField, StructType
 
 from tallystar.session import in_parallel
-from tallystar.sources.files import Location
+from tallystar.sources.files import Location, escape_glob
 from tallystar.sources.schemas import SOURCE_SCHEMAS, MissingColumnError, conform, source_columns
 
+# The key in a streamed column's metadata that holds the column's name in the files.
+_STORED_AS = "tallystar.stored_as"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -38,13 +42,19 @@ class Source:
         return self._read(self.spark.read, name, self.path(name))
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """A table as a stream of the files that arrive in it. Those there now are verified."""
+        """A table as a stream of the files that arrive in it.
+
+        Those there now are verified at once, and later ones by :func:`verify_batch`.
+        """
         table = Location(self.spark, self.path(name))
         if table.exists() and table.size():
             self.verify(name)
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # Spark streams a lone file only when it is named by a pattern, hence the braces.
-        return self._read(reader, name, self.path(f"{{{name}}}"))
+        rows = self._read(reader, name, self.path(f"{{{name}}}"))
+        names = zip(rows.columns, self._stored_schema(name).names)
+        marked = [rows[one].alias(one, metadata={_STORED_AS: stored}) for one, stored in names]
+        return rows.select(marked)
 
     def verify(self, *names: str) -> None:
         """Fail if any file of a table lacks a declared column, which would be read as null."""
@@ -61,8 +71,7 @@ class Source:
         one_footer = self.spark.read.parquet(path)
         conform(one_footer, SOURCE_SCHEMAS[name], self.renames.get(name))
         if Location(self.spark, path).is_folder():
-            if gap := _missing_columns(self.spark, path, self._stored_schema(name)).first():
-                raise MissingColumnError(f"missing column {gap.column} in {gap.file}")
+            _require_columns(self.spark, [path], self._stored_schema(name))
 
     def _stored_schema(self, name: str) -> StructType:
         stored_as = {declared: stored for stored, declared in self.renames.get(name, {}).items()}
@@ -76,7 +85,25 @@ class Source:
         return reader.schema(self._stored_schema(name)).parquet(path).toDF(*source_columns(name))
 
 
-def _missing_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def verify_batch(batch: DataFrame) -> None:
+    """Fail if a file behind one batch of :meth:`Source.stream` lacks one of the batch's columns.
+
+    Spark tells a batch's files only by its rows, so this takes a pass over them. No more names are
+    collected than ``files_per_batch``. A batch of any other stream passes unread.
+    """
+    marked = (one for one in batch.schema if _STORED_AS in one.metadata)
+    if fields := [StructField(one.metadata[_STORED_AS], one.dataType) for one in marked]:
+        files = batch.select(F.input_file_name()).distinct().collect()
+        if paths := [escape_glob(unquote(uri)) for [uri] in files if uri]:
+            _require_columns(batch.sparkSession, paths, StructType(fields))
+
+
+def _require_columns(spark: SparkSession, paths: list[str], schema: StructType) -> None:
+    if gap := _missing_columns(spark, paths, schema).first():
+        raise MissingColumnError(f"missing column {gap.column} in {gap.file}")
+
+
+def _missing_columns(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Each ``file`` and ``column`` that it lacks, as found by the executors.
 
     Spark fills a column that a file lacks with the column's default. So the table is read with two
@@ -92,7 +119,7 @@ def _missing_columns(spark: SparkSession, path: str, schema: StructType) -> Data
         ]
         is_default = {name: F.expr(f"`{name}` = {value}") for name, value in defaults.items()}
         names = F.array_compact(F.array(*(F.when(test, name) for name, test in is_default.items())))
-        rows = spark.read.schema(StructType(fields)).parquet(path)
+        rows = spark.read.schema(StructType(fields)).parquet(*paths)
         firsts = rows.where(reduce(or_, is_default.values())).where("_metadata.row_index = 0")
         probes.append(firsts.select("_metadata.file_path", F.explode(names)).toDF("file", "column"))
     return probes[0].intersect(probes[1])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.session import passing_scratch
+from tallystar.sources.folder import verify_batch
 from tallystar.sources.warehouse import Draft, Warehouse
 
 
@@ -35,11 +36,13 @@ def apply_each_batch_once(
 
     The batch's number is published with its effect, so a batch replayed after a stop is skipped.
     A batch runs ``every`` so often, like ``"1 hour"``; with None, the stream catches up and stops.
+    A file that lacks a column stops the stream before its batch has any effect.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         draft = warehouse.latest().draft()
         if batch_id > draft.properties.get(f"{name}_batch", -1):
+            verify_batch(batch)
             with passing_scratch(warehouse.spark):
                 update(draft, batch)
             draft.properties[f"{name}_batch"] = batch_id

@@ -6,7 +6,9 @@ from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar import Build, Source, Warehouse
@@ -53,6 +55,23 @@ def test_ingest_appends_every_row_once(deliver, star, warehouse, large_dimension
     assert_same_rows(accepted, star.sales_with(*star.sales.columns))
 
 
+def test_later_file_without_a_column_stops_the_stream_until_mended(star, warehouse, tmp_path):
+    inbox = Source(star.spark, str(tmp_path / "in box"), {"fact_sales": {"sum": "extended_amount"}})
+    file = Path(inbox.path("fact_sales")) / "late 100%.parquet"
+    streamed = replace(star, sales=inbox.stream("fact_sales"))
+    write_rows(file, "fact_sales", odd_tables()["fact_sales"])
+    whole = pq.read_table(file).rename_columns({"extended_amount": "sum"})
+
+    pq.write_table(whole.drop_columns("sum"), file)
+    with pytest.raises(StreamingQueryException, match="missing column sum in .*late"):
+        sales.ingest(streamed, warehouse).awaitTermination()
+    assert sales.ingested(warehouse).isEmpty()
+
+    pq.write_table(whole, file)
+    sales.ingest(streamed, warehouse).awaitTermination()
+    assert_same_rows(sales.ingested(warehouse).select(*star.sales.columns), star.sales)
+
+
 def test_preaggregate_equals_a_batch_build(deliver, star, build, warehouse):
     def start(rows):
         streamed = replace(star, sales=rows)
