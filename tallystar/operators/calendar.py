@@ -87,7 +87,7 @@ class Calendar:
     first: date
     last: date
     as_of: date
-    extra_ranges: Mapping[str, DateRange] = field(default_factory=dict)
+    extra_ranges: Mapping[str, DateRange] = field(default_factory=dict, hash=False)
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Calendar:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallystar.operators.calendar import Calendar, DateRange, within
 from tallystar.operators.joins import only_listed, spread_join
+from tallystar.session import local_table
 from tallystar.sources.schemas import MODEL_SCHEMAS
 
 
@@ -60,7 +61,7 @@ class Star:
     @cached_property
     def days(self) -> DataFrame:
         """The date dimension."""
-        return self.calendar.dimension(self.spark)
+        return _days_of(self.calendar, self.spark)
 
     @cached_property
     def dimensions(self) -> dict[Role, DataFrame]:
@@ -108,3 +109,10 @@ class Star:
         if of_day := self.attributes_of(Role.DATE, columns):
             rows = rows.join(self.days.select("date_key", *of_day).hint("broadcast"), "date_key")
         return rows.select(*columns)
+
+
+@lru_cache(maxsize=8)
+def _days_of(calendar: Calendar, spark: SparkSession) -> DataFrame:
+    """A calendar depends on no table, so its names and flags are worked out once per session."""
+    days = calendar.dimension(spark)
+    return local_table(spark, days.collect(), days.schema)

@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The JVM sends a longer reply in several packets, and TCP then stalls it for some 40 ms.
+_READ_BYTES = 4096
+
 
 def escape_glob(path: str) -> str:
     """The pattern that matches this very path and no other."""
@@ -61,7 +64,7 @@ class Location:
         """The content of a small text file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return b"".join(iter(lambda: stream.readNBytes(_READ_BYTES), b"")).decode()
         finally:
             stream.close()
 
