@@ -140,6 +140,21 @@ class Codec:
             "doc_id BIGINT, token_ids ARRAY<INT>",
         )
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """The rows of :meth:`encode`, with the bytes that their ids stand for as ``decoded``.
+
+        This takes one Python worker per task. Chaining :meth:`decode` starts a second one, which
+        holds the vocabulary again.
+        """
+        shared = self._shared
+
+        def there_and_back(doc_ids: pa.Array, texts: pa.Array) -> tuple:
+            id_lists = shared.value.encode(texts)
+            return doc_ids, id_lists, shared.value.decode(id_lists)
+
+        schema = "doc_id BIGINT, token_ids ARRAY<INT>, decoded BINARY"
+        return map_batches(plain_texts(documents), there_and_back, schema)
+
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that an array of ids stands for; null if it is null or has an unknown id."""
         shared = self._shared

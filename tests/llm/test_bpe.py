@@ -85,3 +85,11 @@ def test_table_makes_the_round_trip_without_a_shuffle(spark):
         assert ids == library.encode_ordinary(text)
         assert (packed, decoded) == (struct.pack(f"<{len(ids)}I", *ids), text.encode())
     assert not texts
+
+
+def test_round_trip_in_one_worker_equals_the_two_steps(spark):
+    codec, documents = standard_codec(spark), documents_of(spark, dict(enumerate(ODD_TEXTS)))
+    together = codec.round_trip(documents)
+    apart = codec.encode(documents).withColumn("decoded", codec.decode("token_ids"))
+    assert "EvalPython" not in plan_of(together)
+    assert by_id(together, "token_ids", "decoded") == by_id(apart, "token_ids", "decoded")
