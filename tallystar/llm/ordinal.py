@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from tallystar.llm.words import offsets_of, run_sums
+
 _STEPS = 600
 
 
@@ -17,7 +19,11 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    examples: np.ndarray, features: np.ndarray, grades: np.ndarray, penalties: np.ndarray
+    examples: np.ndarray,
+    features: np.ndarray,
+    grades: np.ndarray,
+    penalties: np.ndarray,
+    copies: np.ndarray | int = 1,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest likelihood, less each weight times its penalty.
 
@@ -25,6 +31,8 @@ def fit_cumulative_link(
     never negative, so adding harmless text cannot hide anything, and the penalties set most to 0.
     The search is resilient propagation (Riedmiller and Braun, 1993): each parameter has a step
     size of its own, which suits features of very different frequency.
+
+    Each example counts as many times as it has ``copies``.
     """
     n_features, n_thresholds = len(penalties), int(grades.max(initial=0))
     if not n_thresholds:
@@ -34,16 +42,22 @@ def fit_cumulative_link(
     parameters = np.concatenate([np.zeros(n_features), np.ones(n_thresholds)])
     step_sizes, directions = np.full(len(parameters), 0.01), np.zeros(len(parameters))
     everyone = np.arange(len(grades))
+    # With each feature's examples in one run, scoring can skip the many features without weight.
+    holders = examples[np.argsort(features, kind="stable")]
+    sizes = np.bincount(features, minlength=n_features)
+    offsets = offsets_of(sizes)
     for _ in range(_STEPS):
         weights, thresholds = parameters[:n_features], np.cumsum(parameters[n_features:])
-        scores = np.bincount(examples, weights[features], len(grades))
+        used = weights > 0
+        parts = np.repeat(weights[used], sizes[used])
+        scores = np.bincount(holders[np.repeat(used, sizes)], parts, len(grades))
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         exceeded = exceedance(scores, bounds)
         reaches, passes = exceeded[everyone, grades], exceeded[everyone, grades + 1]
         narrowness = 1 / np.expm1(np.minimum(np.diff(bounds), 50))[grades]
-        by_weight = np.bincount(features, (reaches + passes - 1)[examples], n_features) + penalties
-        as_lower = np.bincount(grades, 1 - reaches + narrowness)[1:]
-        as_upper = np.bincount(grades, -passes - narrowness)[:-1]
+        by_weight = run_sums((copies * (reaches + passes - 1))[holders], offsets) + penalties
+        as_lower = np.bincount(grades, copies * (1 - reaches + narrowness))[1:]
+        as_upper = np.bincount(grades, copies * (-passes - narrowness))[:-1]
         gradient = np.concatenate([by_weight, np.cumsum((as_lower + as_upper)[::-1])[::-1]])
 
         downhill = np.where((parameters <= lowest) & (gradient > 0), 0, -np.sign(gradient))

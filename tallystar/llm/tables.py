@@ -87,13 +87,34 @@ def labelled_sample(
 
     Null ids and labels are left out. A repeated id counts once, with its greatest label and text.
     """
-    known = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna()
-    per_id = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    drawn = _label_per_id(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     examples = plain_texts(documents).join(F.broadcast(drawn), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def distinct_labelled_sample(
+    documents: DataFrame, labels: DataFrame, column: str, max_rows: int
+) -> DataFrame:
+    """At most ``max_rows`` distinct pairs of ``text`` and ``label``, with the text's ``digest``.
+
+    ``copies`` is the number of ids that have the pair. They are merged before the draw, so that
+    they take no other text's place. Null ids and labels are left out, and a repeated id has its
+    greatest label.
+    """
+    texts = plain_texts(documents).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    labelled = texts.drop("text").join(_label_per_id(labels, column), "doc_id")
+    merged = F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies")
+    per_text = labelled.groupBy("digest", "label").agg(*merged)
+    drawn = per_text.orderBy(F.xxhash64("doc_id"), "digest").limit(max_rows)
+    examples = texts.join(F.broadcast(drawn), ["doc_id", "digest"])
+    return examples.groupBy("digest", "label", "copies").agg(F.max("text").alias("text"))
+
+
+def _label_per_id(labels: DataFrame, column: str) -> DataFrame:
+    known = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna()
+    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def _pieces_by_key_hash(sizes: DataFrame, key: str) -> dict[int, int]:
     partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_rows = sizes.select(F.sum("count") / (partitions * _PIECES_PER_PARTITION) + 1).scalar()

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_batches
 from tallystar.llm.ordinal import exceedance, fit_cumulative_link
-from tallystar.llm.tables import labelled_sample, plain_texts, stored
-from tallystar.llm.words import hash_strings, split_terms, starts_run
+from tallystar.llm.tables import distinct_labelled_sample, plain_texts, stored
+from tallystar.llm.words import hash_strings, lists_of, offsets_of, split_terms, starts_run
 
 STEM_LENGTHS = range(3, 9)
 
@@ -42,29 +42,30 @@ def fit_toxicity(
     grade_column: str = "toxic",
     severe_from: int | None = None,
     max_examples: int = 30_000,
-    max_features: int = 1_000,
 ) -> ToxicityModel:
     """Learn from ``labels``: ``doc_id`` and a severity grade, 0 being harmless.
 
-    At most ``max_examples`` labelled documents are used. Spark counts their features and picks the
-    ``max_features`` most telling, and only the presence of those is collected for the fit. The
-    stronger the evidence for a feature, the less its weight is penalised (Zou, 2006), so that a
-    well-known insult suffices even where it stands alone.
+    At most ``max_examples`` distinct labelled texts are used. Spark counts their features and keeps
+    every one that is clearly commoner in toxic texts, and only the presence of those is collected
+    for the fit. Copies of a text are no further evidence for its features; they only make an error
+    on that text cost more. The stronger the evidence for a feature, the less its weight is
+    penalised (Zou, 2006), so that a well-known insult suffices even where it stands alone.
 
     For labels that only say toxic or not, ``severe_from`` adds a grade. A first fit finds what
     score makes a text toxic, and toxic texts with that many times the score count as severe in
     the second. Without any toxic example, the model finds every text harmless.
     """
     graded = labels.where(F.col(grade_column).cast("int") >= 0)
-    sample = stored(labelled_sample(documents, graded, grade_column, max_examples), "examples")
-    known, evidence = _telling_features(sample, max_features)
+    drawn = distinct_labelled_sample(documents, graded, grade_column, max_examples)
+    sample = stored(drawn, "examples")
+    known, evidence = _telling_features(sample)
     penalties = (_LEAST_EVIDENCE / evidence) ** 2
-    grades, examples, features = _design(sample, known)
-    weights, thresholds = fit_cumulative_link(examples, features, grades, penalties)
+    grades, copies, examples, features = _design(sample, known)
+    weights, thresholds = fit_cumulative_link(examples, features, grades, penalties, copies)
     if severe_from is not None and len(thresholds) == 1:
         scores = np.bincount(examples, weights[features], len(grades))
         grades = grades * (1 + (scores >= severe_from * thresholds[0]))
-        weights, thresholds = fit_cumulative_link(examples, features, grades, penalties)
+        weights, thresholds = fit_cumulative_link(examples, features, grades, penalties, copies)
     return ToxicityModel(known[weights > 0], weights[weights > 0], thresholds)
 
 
@@ -87,8 +88,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_batches(plain_texts(documents), score, schema)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features most clearly commoner in toxic texts, and their G."""
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all features that are clearly commoner in toxic texts, and their G."""
 
     def count(texts: pa.Array, labels: pa.Array) -> tuple:
         present, rows, features = _features(texts)
@@ -108,25 +109,24 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         - log_likelihood(n_toxic, n_all)
     )
     rated = counts.groupBy("hash").agg(F.when(toxic * n_all > total * n_toxic, evidence).alias("g"))
-    best = rated.where(F.col("g") >= _LEAST_EVIDENCE).orderBy(F.desc("g"), "hash")
-    chosen = best.limit(max_features).toArrow().sort_by("hash")
+    chosen = rated.where(F.col("g") >= _LEAST_EVIDENCE).toArrow().sort_by("hash")
     return chosen["hash"].to_numpy(), chosen["g"].to_numpy()
 
 
-def _design(sample: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The examples' grades, and which example has which of the ``known`` features."""
+def _design(sample: DataFrame, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The examples' grades and copies, and which example has which of the ``known`` features."""
 
-    def mark(doc_ids: pa.Array, labels: pa.Array, texts: pa.Array) -> tuple:
-        has = np.zeros((len(texts), len(known)), dtype=bool)
-        has[_known_features(texts, known)] = True
-        return doc_ids, labels, [np.flatnonzero(row) for row in has]
+    def mark(texts: pa.Array, *described: pa.Array) -> tuple:
+        rows, features = _known_features(texts, known)
+        offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+        return *described, lists_of(features.astype(np.int32), offsets)
 
-    schema = "doc_id BIGINT, label INT, features ARRAY<BIGINT>"
-    marked = map_batches(sample.select("doc_id", "label", "text"), mark, schema)
-    table = marked.toArrow().sort_by("doc_id")
+    schema = "digest BINARY, label INT, copies BIGINT, features ARRAY<INT>"
+    marked = map_batches(sample.select("text", "digest", "label", "copies"), mark, schema)
+    table = marked.toArrow().sort_by([("digest", "ascending"), ("label", "ascending")])
     lists = table["features"].combine_chunks()
-    examples, features = pc.list_parent_indices(lists), lists.flatten()
-    return table["label"].to_numpy(), examples.to_numpy(), features.to_numpy()
+    columns = table["label"], table["copies"], pc.list_parent_indices(lists), lists.flatten()
+    return tuple(column.to_numpy() for column in columns)
 
 
 def _known_features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tallystar.llm.tables import attach, labelled_sample
+from tallystar.llm.tables import attach, distinct_labelled_sample, labelled_sample
 from tallystar.session import local_table, overridden
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents_of
@@ -26,3 +26,15 @@ def test_sample_keeps_its_bound_whatever_repeats(spark):
     labels = local_table(spark, rows, "doc_id BIGINT, good INT")
     assert labelled_sample(documents, labels, "good", 20).count() == 20
     assert labelled_sample(documents, labels, "good", 1000).count() == 50
+
+
+def test_copies_are_merged_and_leave_room_for_every_other_text(spark):
+    texts = [(at, "copy" if at < 500 else f"text {at}") for at in range(510)] + [(0, "other")]
+    rows = [(at, int(at == 7)) for at in range(509)] + [(None, 1), (509, None)]
+    documents = documents_of(spark, texts * 2)
+    labels = local_table(spark, rows, "doc_id BIGINT, bad INT")
+    sample = distinct_labelled_sample(documents, labels, "bad", 12)
+    expected = [("copy", 0, 499), ("copy", 1, 1), ("other", 0, 1)]
+    expected += [(f"text {at}", 0, 1) for at in range(500, 509)]
+    assert sorted(map(tuple, sample.select("text", "label", "copies").collect())) == expected
+    assert distinct_labelled_sample(documents, labels, "bad", 4).count() == 4

@@ -10,7 +10,7 @@ from tallystar.llm.ordinal import fit_cumulative_link
 from tallystar.llm.queries import read_table
 from tallystar.llm.toxicity import fit_toxicity, score_toxicity
 from tallystar.session import local_table
-from tests.llm.corpus import by_id, documents_of, prose
+from tests.llm.corpus import by_id, documents_of, edited, prose
 
 # Made-up words that stand for insults.
 INSULTS = ["zyxxa", "qwoph", "vuzzj", "xiphy", "wyqqo", "jaxxu"]
@@ -25,6 +25,16 @@ def test_fit_recovers_shared_weights_and_ordered_thresholds():
     np.testing.assert_allclose(np.concatenate(fitted), [*weights, *thresholds], atol=0.12)
 
 
+def test_example_with_copies_weighs_as_much_as_its_repeats():
+    chance = np.random.default_rng(16)
+    has, copies = chance.random((500, 3)) < 0.3, chance.integers(1, 9, 500)
+    grades = np.searchsorted([1, 3], has @ [1, 2, 3] + chance.logistic(size=len(has)))
+    merged = fit_cumulative_link(*np.nonzero(has), grades, np.ones(3), copies)
+    repeats = np.repeat(np.arange(len(has)), copies)
+    repeated = fit_cumulative_link(*np.nonzero(has[repeats]), grades[repeats], np.ones(3))
+    np.testing.assert_allclose(np.concatenate(merged), np.concatenate(repeated), atol=0.01)
+
+
 def test_severity_follows_the_grades_however_long_the_text(spark):
     chance = random.Random(13)
 
@@ -41,6 +51,22 @@ def test_severity_follows_the_grades_however_long_the_text(spark):
     np.testing.assert_allclose([scores[at] for at in range(6)], expected, atol=0.2)
 
 
+def test_copies_and_near_copies_of_a_toxic_text_crowd_out_no_insult(spark):
+    chance = random.Random(15)
+
+    def texts(number: int) -> list[list[str]]:
+        return [prose(chance, 30) + chance.sample(INSULTS, at % 4 == 0) for at in range(number)]
+
+    copied = prose(chance, 600) + INSULTS[:1]
+    lists = texts(1200) + [copied] * 300 + [edited(chance, copied, 3) for _ in range(150)]
+    rows = [(at, int(at % 4 == 0 or at >= 1200)) for at in range(len(lists))]
+    documents = documents_of(spark, enumerate(map(" ".join, lists)))
+    model = fit_toxicity(documents, local_table(spark, rows, "doc_id BIGINT, toxic INT"))
+    unseen = documents_of(spark, enumerate(map(" ".join, texts(200))))
+    flagged = {row.doc_id for row in score_toxicity(unseen, model).where("toxic").collect()}
+    assert flagged == set(range(0, 200, 4))
+
+
 def test_model_agrees_with_held_out_labels(spark, large_dir):
     documents, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     model = fit_toxicity(documents, labels.where("doc_id % 4 > 0"), severe_from=3)
