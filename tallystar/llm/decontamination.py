@@ -2,12 +2,13 @@
 
 A *seed* is the hash of those words of a short run that a fixed mask marks, so it survives changes
 to the others. Seeds of the documents are joined to seeds of the benchmark. Each carries the words
-around it, on which a hit is verified without going back to either text.
+around it, on which a hit is verified without going back to either text. An item too short for a
+mask has one seed: the hash of all its words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -19,7 +20,15 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.batches import map_batches
 from tallystar.llm.tables import ROW_KEY, attach, keyed_texts, stored, valid_text, without_rows
-from tallystar.llm.words import extend, lists_of, offsets_of, split_terms, window_starts
+from tallystar.llm.words import (
+    Words,
+    extend,
+    lists_of,
+    offsets_of,
+    split_terms,
+    window_hashes,
+    window_starts,
+)
 
 # A Bloom filter of the benchmark's seeds keeps nearly all other seeds out of the join. It never
 # exceeds 16 MB: for a benchmark too large for that, it just lets more of them through.
@@ -68,16 +77,22 @@ class SpacedSeeds:
         return self.window - self.span
 
     def seeds(
-        self, keys: pa.Array, texts: pa.Array, beyond: int, select: Callable | None = None
+        self,
+        keys: pa.Array,
+        texts: pa.Array,
+        beyond: int,
+        select: Callable | None = None,
+        short_lengths: Sequence[int] | None = None,
     ) -> tuple:
-        """The key, text length, position, hash and context of each seed that ``select`` keeps."""
+        """The key, text length, position, hash and context of each seed that ``select`` keeps.
+
+        Each run of words with one of the ``short_lengths`` is a seed too. If those are not given,
+        each whole text that is shorter than a mask is one.
+        """
         words = split_terms(texts)
-        hashes, fitting = words.hashes(), window_starts(words.offsets, self.span)
+        hashes = words.hashes()
         starts, seeds = [], []
-        for number, mask in enumerate(self.masks):
-            masked = hashes + number
-            for place in _marked(mask)[1:]:
-                masked = extend(masked, hashes, place)
+        for fitting, masked in self._candidates(words, hashes, short_lengths):
             chosen = fitting if select is None else fitting[select(masked[fitting])]
             starts.append(chosen)
             seeds.append(masked[chosen])
@@ -106,6 +121,22 @@ class SpacedSeeds:
         offsets = offsets_of(matching[confirmed].sum(axis=1))
         return keys.take(confirmed), item_ids.take(confirmed), lists_of(positions, offsets)
 
+    def _candidates(
+        self, words: Words, hashes: np.ndarray, short_lengths: Sequence[int] | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each kind of seed, the positions where it fits and its hash at every position."""
+        fitting = window_starts(words.offsets, self.span)
+        for number, mask in enumerate(self.masks):
+            masked = hashes + number
+            for place in _marked(mask)[1:]:
+                masked = extend(masked, hashes, place)
+            yield fitting, masked
+        for length in range(1, self.span):
+            if short_lengths is None:
+                yield words.offsets[:-1][words.counts == length], window_hashes(hashes, length)
+            elif length in short_lengths:
+                yield window_starts(words.offsets, length), window_hashes(hashes, length)
+
 
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
@@ -114,7 +145,7 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored. An item shorter
     than the window may differ in correspondingly fewer words, or in none; one shorter than a mask
-    is too common a phrase to count. A passage that several items share counts for the first.
+    must be quoted word for word. A passage that several items share counts for the first.
 
     Null and empty texts overlap nothing. Repeated rows and null ids are judged like any other.
     """
@@ -145,9 +176,11 @@ def find_overlaps(
     seeds = seeds or SpacedSeeds()
     index = stored(_index(benchmark, seeds), "benchmark-seeds")
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(index))
+    short_lengths = [row[0] for row in index.select("short_length").dropna().distinct().collect()]
 
     def probable_hits(keys: pa.Array, texts: pa.Array) -> tuple:
-        return seeds.seeds(keys, texts, _BEYOND_DOCUMENT, partial(_passing, bloom.value))
+        passing = partial(_passing, bloom.value)
+        return seeds.seeds(keys, texts, _BEYOND_DOCUMENT, passing, short_lengths)
 
     schema = f"row_key {ROW_KEY}, {_SEED_COLUMNS}"
     probes = stored(map_batches(keyed_texts(documents), probable_hits, schema), "probes")
@@ -166,14 +199,18 @@ def find_overlaps(
 
 
 def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Each distinct seed and context of the benchmark, with the matching words ``needed`` there."""
+    """Each distinct seed and context of the benchmark, with the matching words ``needed`` there.
+
+    ``short_length`` is the number of words of an item shorter than a mask, and otherwise null.
+    """
     found = map_batches(
         benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), valid_text()),
         lambda item_ids, texts: seeds.seeds(item_ids, texts, _BEYOND_ITEM),
         f"item_id BIGINT, {_SEED_COLUMNS}",
     )
     needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions)).alias("needed")
-    passages = found.groupBy("seed", F.col("context").alias("item_context"), needed)
+    short_length = F.when(F.col("n_words") < seeds.span, F.col("n_words")).alias("short_length")
+    passages = found.groupBy("seed", F.col("context").alias("item_context"), needed, short_length)
     return passages.agg(F.min("item_id").alias("item_id"))
 
 

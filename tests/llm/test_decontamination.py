@@ -7,7 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from tallystar.llm.decontamination import SpacedSeeds, find_contamination, find_overlaps
+from tallystar.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_contamination,
+    find_overlaps,
+)
 from tallystar.session import local_table
 from tests.llm.brute_force import overlapping_words
 from tests.llm.corpus import by_id, documents_of, edited, prose
@@ -44,6 +49,18 @@ def test_case_and_punctuation_hide_nothing_and_neighbouring_rows_do_not_join(spa
     assert found == {1: (True, 14, 1), 2: (False, 0, 0), 3: (False, 0, 0)}
 
 
+def test_items_shorter_than_a_mask_are_found_where_quoted_whole(spark):
+    chance = random.Random(17)
+    items = {length: prose(chance, length) for length in range(1, 8)}
+    lists = {n: prose(chance, n % 3) + item + prose(chance, n % 2) for n, item in items.items()}
+    lists |= {-n: edited(chance, item, 1) + prose(chance, 9) for n, item in items.items()}
+    documents = documents_of(spark, {n: " ".join(words) for n, words in lists.items()})
+    benchmark = benchmark_of(spark, map(" ".join, items.values()))
+    found = by_id(find_contamination(documents, benchmark), "n_overlap_words", "n_items")
+    assert found == {n: (n, 1) if n > 0 else (0, 0) for n in lists}
+    assert by_id(drop_contaminated(documents, benchmark)).keys() == {-n for n in items}
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss substitutions"):
         SpacedSeeds(masks=("111111",))
