@@ -31,6 +31,9 @@ _GRAM = 3
 # The share of a language's trigrams that are expected to be foreign to it.
 _NOISE = 0.02
 
+# Scoring holds a number per word and language, so it takes the languages this many at a time.
+_LANGUAGES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -47,10 +50,13 @@ class TextModel:
         """Each text's log-likelihood per language, up to a constant, and its number of trigrams."""
         words = split_terms(texts)
         cells, offsets = _trigram_cells(words)
-        # Trigrams overlap, so each letter would otherwise count three times.
-        by_term = run_sums(self.log_ratios[cells], offsets).astype(np.float64) / _GRAM
-        n_trigrams = run_sums(np.diff(offsets)[words.codes], words.offsets)
-        return run_sums(by_term[words.codes], words.offsets), n_trigrams
+        by_text = np.empty((len(texts), len(self.languages)))
+        for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
+            some = slice(first, first + _LANGUAGES_AT_ONCE)
+            # Trigrams overlap, so each letter would otherwise count three times.
+            by_term = run_sums(self.log_ratios[cells, some], offsets).astype(np.float64) / _GRAM
+            by_text[:, some] = run_sums(by_term[words.codes], words.offsets)
+        return by_text, run_sums(np.diff(offsets)[words.codes], words.offsets)
 
 
 def primary_language(tag: Column | str) -> Column:
@@ -58,38 +64,36 @@ def primary_language(tag: Column | str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]{2,3})(?![a-z])", 1), F.lit(""))
 
 
-def fit_text_model(
-    documents: DataFrame, language_column: str = "lang", max_languages: int = 200
-) -> TextModel:
-    """Count the trigrams of all texts that are labelled with one of the commonest languages.
+def fit_text_model(documents: DataFrame, language_column: str = "lang") -> TextModel:
+    """Count the trigrams of all texts that are labelled with a language, however rare it is.
 
-    What is collected is bounded by ``max_languages`` times the number of cells. Without any
-    labels, every text is undetermined.
+    At most one count per language and cell is collected, and the model takes 256 KB per language.
+    Without any labels, every text is undetermined.
     """
     labelled = documents.select(primary_language(language_column).alias("language"), valid_text())
-    sizes = labelled.where(F.col("language") != UNDETERMINED).groupBy("language").count()
-    commonest = sizes.orderBy(F.desc("count"), "language").take(max_languages)
-    languages = sorted(row.language for row in commonest)
+    known = labelled.where(F.col("language") != UNDETERMINED)
+    languages = sorted(row.language for row in known.select("language").distinct().collect())
 
     def count(labels: pa.Array, texts: pa.Array) -> tuple:
         words = split_terms(texts)
         cells, offsets = _trigram_cells(words)
         of_texts = pc.index_in(labels, pa.array(languages)).to_numpy()
         of_words, terms = of_texts[words.texts], owners(offsets)
-        counts = np.zeros((len(languages), CELLS))
+        found = []
         for language in np.unique(of_texts):
             uses = np.bincount(words.codes[of_words == language], minlength=len(words.vocabulary))
-            counts[language] = np.bincount(cells, uses[terms], CELLS)
-        return *np.nonzero(counts), counts[counts > 0]
+            counts = np.bincount(cells, uses[terms], CELLS)
+            filled = np.flatnonzero(counts)
+            found.append((np.full(len(filled), language), filled, counts[filled]))
+        return tuple(map(np.concatenate, zip(*found)))
 
-    known = labelled.where(F.col("language").isin(languages))
     partial = map_batches(known, count, "language INT, cell INT, n DOUBLE")
     summed = partial.groupBy("language", "cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((CELLS, len(languages) + 1))
-    counts[summed["cell"].to_numpy(), summed["language"].to_numpy()] = summed["n"].to_numpy()
-    counts[:, -1] = 1
-    shares = counts / np.maximum(counts.sum(axis=0), 1)
-    log_ratios = np.log((1 - _NOISE) * shares * CELLS + _NOISE).astype(np.float32)
+    numbers, cells, counts = (column.to_numpy() for column in summed.columns)
+    shares = counts / np.bincount(numbers, counts)[numbers]
+    log_ratios = np.full((CELLS, len(languages) + 1), np.log(_NOISE), np.float32)
+    log_ratios[cells, numbers] = np.log((1 - _NOISE) * shares * CELLS + _NOISE)
+    log_ratios[:, -1] = 0
     return TextModel((*languages, UNDETERMINED), log_ratios)
 
 

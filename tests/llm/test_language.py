@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+
 import pytest
 
 from tallystar.llm.language import identify_languages, page_evidence
 from tallystar.llm.queries import read_table
 from tallystar.llm.text_likelihood import TextModel, fit_text_model
 from tallystar.session import local_table
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, prose
 
 # Two made-up languages, and a word that both use equally often.
 TEXTS = {"aa": "kalo miku rano " * 5, "bb": "zuve thyg wesp " * 5}
@@ -55,6 +58,16 @@ def test_declaration_that_everyone_makes_is_not_trusted(spark, model):
     assert not accepted and confidence < 0.55
 
 
+def test_each_of_hundreds_of_languages_is_identified(spark):
+    chance = random.Random(18)
+    # The language codes and their texts are made up.
+    codes = map("".join, product("abcdefghijklmno", repeat=2))
+    texts = {code: " ".join(prose(chance, 30)) for code in codes}
+    model = fit_text_model(local_table(spark, texts.items(), "lang STRING, text STRING"))
+    found = identify(spark, model, [(text, None, None) for text in texts.values()])
+    assert [one[:2] for one in found] == [(code, True) for code in texts]
+
+
 def test_pages_yield_their_content_and_declaration(spark):
     html = """<HTML class=x LANG='de-AT'><script>if (a<b) "</p>"</script><nav>menu</nav>
         <!-- note --><p>one&amp;<b>two</b></p><style>never closed"""
