@@ -105,8 +105,8 @@ class SpacedSeeds:
         positions = starts - words.offsets[rows]
         return keys.take(rows), words.counts[rows], positions, seeds.view(np.int64), contexts
 
-    def verify(self, keys, starts, contexts, item_ids, needed, item_contexts) -> tuple:
-        """The key, item and positions of matching words of each hit that lies in an overlap."""
+    def verify(self, keys, starts, contexts, item_sets, needed, item_contexts) -> tuple:
+        """The key, item set and positions of matching words of each hit within an overlap."""
         width = self.margin + self.window
         equal = contexts.flatten().to_numpy() == item_contexts.flatten().to_numpy()
         equal = equal.reshape(-1, width)
@@ -119,7 +119,7 @@ class SpacedSeeds:
         positions = starts.to_numpy()[hits] + places - self.margin
         confirmed = np.flatnonzero(matching.any(axis=1))
         offsets = offsets_of(matching[confirmed].sum(axis=1))
-        return keys.take(confirmed), item_ids.take(confirmed), lists_of(positions, offsets)
+        return keys.take(confirmed), item_sets.take(confirmed), lists_of(positions, offsets)
 
     def _candidates(
         self, words: Words, hashes: np.ndarray, short_lengths: Sequence[int] | None
@@ -145,7 +145,8 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored. An item shorter
     than the window may differ in correspondingly fewer words, or in none; one shorter than a mask
-    must be quoted word for word. A passage that several items share counts for the first.
+    must be quoted word for word. A passage that several items share counts for each of them.
+    ``n_items`` counts distinct ids, so an item without one contaminates but adds nothing to it.
 
     Null and empty texts overlap nothing. Repeated rows and null ids are judged like any other.
     """
@@ -166,7 +167,9 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
 ) -> DataFrame:
     """The documents, with all their columns, that overlap no item of the benchmark."""
-    return without_rows(documents, find_overlaps(documents, benchmark, seeds))
+    seeds = seeds or SpacedSeeds()
+    index, _ = _index(benchmark, seeds)
+    return without_rows(documents, _confirmed_hits(documents, index, seeds))
 
 
 def find_overlaps(
@@ -174,7 +177,20 @@ def find_overlaps(
 ) -> DataFrame:
     """The ``row_key``, ``item_ids`` and matching word ``positions`` of contaminated documents."""
     seeds = seeds or SpacedSeeds()
-    index = stored(_index(benchmark, seeds), "benchmark-seeds")
+    index, item_sets = _index(benchmark, seeds)
+    hits = _confirmed_hits(documents, index, seeds)
+    words = hits.select("row_key", "item_set", F.explode("positions").alias("position"))
+    by_set = words.groupBy("row_key", "item_set").agg(F.collect_set("position").alias("positions"))
+    listed = attach(stored(by_set, "matches"), stored(item_sets, "item-sets"), "item_set")
+    merged = (
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+        for name in ("item_ids", "positions")
+    )
+    return stored(listed.groupBy("row_key").agg(*merged), "overlaps")
+
+
+def _confirmed_hits(documents: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The ``row_key``, ``item_set`` and matching word ``positions`` of each hit in an overlap."""
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(index))
     short_lengths = [row[0] for row in index.select("short_length").dropna().distinct().collect()]
 
@@ -185,23 +201,19 @@ def find_overlaps(
     schema = f"row_key {ROW_KEY}, {_SEED_COLUMNS}"
     probes = stored(map_batches(keyed_texts(documents), probable_hits, schema), "probes")
     hits = attach(probes, index, "seed")
-    verified = map_batches(
-        hits.select("row_key", "start", "context", "item_id", "needed", "item_context"),
+    return map_batches(
+        hits.select("row_key", "start", "context", "item_set", "needed", "item_context"),
         seeds.verify,
-        f"row_key {ROW_KEY}, item_id BIGINT, positions ARRAY<BIGINT>",
-    )
-    words = verified.select("row_key", "item_id", F.explode("positions").alias("position"))
-    overlaps = words.groupBy("row_key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.sort_array(F.collect_set("position")).alias("positions"),
+        f"row_key {ROW_KEY}, item_set BIGINT, positions ARRAY<BIGINT>",
     )
-    return stored(overlaps, "overlaps")
 
 
-def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, DataFrame]:
     """Each distinct seed and context of the benchmark, with the matching words ``needed`` there.
 
     ``short_length`` is the number of words of an item shorter than a mask, and otherwise null.
+    A passage is verified once however many items share it. Its ``item_set`` stands for them all,
+    and the second table has the ``item_ids`` of each such set.
     """
     found = map_batches(
         benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), valid_text()),
@@ -211,7 +223,9 @@ def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions)).alias("needed")
     short_length = F.when(F.col("n_words") < seeds.span, F.col("n_words")).alias("short_length")
     passages = found.groupBy("seed", F.col("context").alias("item_context"), needed, short_length)
-    return passages.agg(F.min("item_id").alias("item_id"))
+    listed = passages.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    index = stored(listed.withColumn("item_set", F.xxhash64("item_ids")), "benchmark-seeds")
+    return index.drop("item_ids"), index.select("item_set", "item_ids").distinct()
 
 
 def _bloom_filter(index: DataFrame) -> np.ndarray:

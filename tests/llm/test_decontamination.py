@@ -46,7 +46,7 @@ def test_case_and_punctuation_hide_nothing_and_neighbouring_rows_do_not_join(spa
     documents = documents_of(spark, {1: disguised, 2: " ".join(words[:7]), 3: " ".join(words[7:])})
     result = find_contamination(documents, benchmark_of(spark, [None, "", item, item]))
     found = by_id(result, "contaminated", "n_overlap_words", "n_items")
-    assert found == {1: (True, 14, 1), 2: (False, 0, 0), 3: (False, 0, 0)}
+    assert found == {1: (True, 14, 2), 2: (False, 0, 0), 3: (False, 0, 0)}
 
 
 def test_items_shorter_than_a_mask_are_found_where_quoted_whole(spark):
@@ -61,6 +61,16 @@ def test_items_shorter_than_a_mask_are_found_where_quoted_whole(spark):
     assert by_id(drop_contaminated(documents, benchmark)).keys() == {-n for n in items}
 
 
+def test_shared_passage_counts_for_every_item_that_has_it(spark):
+    chance = random.Random(19)
+    shared = prose(chance, 60)
+    items = [" ".join(prose(chance, 20) + shared + prose(chance, 20)) for _ in range(3)]
+    texts = {1: " ".join(shared[20:40]), 2: " ".join(items[1].split()[:15]), 3: items[2]}
+    overlaps = find_overlaps(documents_of(spark, texts), benchmark_of(spark, [*items, items[1]]))
+    found = {row.row_key.doc_id: row.item_ids for row in overlaps.collect()}
+    assert found == {1: [0, 1, 2, 3], 2: [1, 3], 3: [0, 1, 2, 3]}
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss substitutions"):
         SpacedSeeds(masks=("111111",))
