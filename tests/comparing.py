@@ -52,6 +52,21 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def plan_below(rows: DataFrame, operator: str) -> str:
+    """The lines of the physical plan that feed any operator of this name."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    found, level = [], None
+    for line in text.getvalue().splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        if level is not None and depth > level:
+            found.append(node)
+        else:
+            level = depth if node.startswith(operator) else None
+    return "\n".join(found)
+
+
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
