@@ -15,6 +15,7 @@ from tests.comparing import plan_below
 
 REPORTS = [
     reports.drill_calendar,
+    reports.drill_store_areas,
 ]
 
 
@@ -37,3 +38,10 @@ def test_salted_copies_are_not_broadcast(outgrown, join):
 @pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
 def test_report_broadcasts_no_salted_copies(spark, outgrown, query):
     assert "salt" not in plan_below(query(spark, outgrown.folder), "BroadcastExchange")
+
+
+def test_sales_are_not_shuffled_merely_to_check_their_products(spark, sample_dir):
+    half_of_the_keys = Source(spark, sample_dir).table("products").count() * 4
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(half_of_the_keys)}):
+        plan = plan_below(reports.drill_store_areas(spark, sample_dir), "AdaptiveSparkPlan")
+    assert plan and "hashpartitioning(product_key" not in plan
