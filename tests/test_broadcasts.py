@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import pytest
 
-from tallystar import Source
-from tallystar.operators import joins
+from tallystar import Source, retail
+from tallystar.operators import joins, product_sets
 from tallystar.operators.layout import source_bytes
 from tallystar.queries import reports
-from tallystar.session import overridden
+from tallystar.session import materialize, overridden
 from tests.comparing import plan_below
 
 REPORTS = [
@@ -45,3 +45,13 @@ def test_sales_are_not_shuffled_merely_to_check_their_products(spark, sample_dir
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(half_of_the_keys)}):
         plan = plan_below(reports.drill_store_areas(spark, sample_dir), "AdaptiveSparkPlan")
     assert plan and "hashpartitioning(product_key" not in plan
+
+
+@pytest.mark.parametrize("salted_keys", [0, joins.MAX_SALTED_KEYS])
+def test_group_members_of_stored_products_are_not_broadcast(outgrown, monkeypatch, salted_keys):
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", salted_keys)
+    products = materialize(retail.open_products(outgrown), "products")
+    catalog = materialize(product_sets.sets_of(products, retail.PRODUCT_SETS), "sets")
+    members = product_sets.group_members(products, retail.PRODUCT_SETS)
+    bridge = product_sets.signature_bridge(members, catalog)
+    assert "Generate" not in plan_below(bridge, "BroadcastExchange")
