@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import pytest
 
-from tallystar import Source, retail
+from tallystar import Source, Star, retail
+from tallystar.analysis.trading import per_range
 from tallystar.operators import joins, product_sets
 from tallystar.operators.layout import source_bytes
 from tallystar.queries import reports
@@ -55,3 +56,11 @@ def test_group_members_of_stored_products_are_not_broadcast(outgrown, monkeypatc
     members = product_sets.group_members(products, retail.PRODUCT_SETS)
     bridge = product_sets.signature_bridge(members, catalog)
     assert "Generate" not in plan_below(bridge, "BroadcastExchange")
+
+
+@pytest.mark.parametrize("measure", ["sales_amount", "store_day_count"])
+def test_long_names_that_compress_well_are_not_broadcast(outgrown, measure):
+    named = outgrown.table("products").selectExpr("product_key", "repeat(model_name, 99) AS name")
+    star = Star(outgrown.table("fact_sales"), retail.CALENDAR, named)
+    rows = per_range(star, retail.measures(measure), "name")
+    assert "model_name" not in plan_below(rows, "BroadcastExchange")
