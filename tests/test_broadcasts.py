@@ -64,3 +64,15 @@ def test_long_names_that_compress_well_are_not_broadcast(outgrown, measure):
     star = Star(outgrown.table("fact_sales"), retail.CALENDAR, named)
     rows = per_range(star, retail.measures(measure), "name")
     assert "model_name" not in plan_below(rows, "BroadcastExchange")
+
+
+def test_search_for_unlisted_products_does_not_broadcast_the_listed(outgrown, monkeypatch):
+    broadcast = []
+
+    def recorded(rows, label):
+        broadcast.append(plan_below(rows, "BroadcastExchange"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(joins, "materialize", recorded)
+    joins.flag_listed(outgrown.table("fact_sales"), outgrown.table("products"), "product_key")
+    assert broadcast == [""]
