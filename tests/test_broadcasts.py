@@ -9,7 +9,7 @@ import pytest
 from tallystar import Source, Star, retail
 from tallystar.analysis.trading import per_range
 from tallystar.operators import joins, product_sets
-from tallystar.operators.layout import source_bytes
+from tallystar.operators.layout import columns_fit_broadcast, source_bytes
 from tallystar.queries import reports
 from tallystar.session import materialize, overridden
 from tests.comparing import plan_below
@@ -17,6 +17,7 @@ from tests.comparing import plan_below
 REPORTS = [
     reports.drill_calendar,
     reports.drill_store_areas,
+    reports.store_yoy_scorecard,
 ]
 
 
@@ -76,3 +77,9 @@ def test_search_for_unlisted_products_does_not_broadcast_the_listed(outgrown, mo
     monkeypatch.setattr(joins, "materialize", recorded)
     joins.flag_listed(outgrown.table("fact_sales"), outgrown.table("products"), "product_key")
     assert broadcast == [""]
+
+
+def test_columns_are_sized_by_their_uncompressed_values(outgrown):
+    products = outgrown.table("products")
+    assert columns_fit_broadcast(products.select("product_key", "color"))
+    assert not columns_fit_broadcast(products.selectExpr("product_key", "repeat(color, 99) AS c"))
