@@ -18,6 +18,7 @@ REPORTS = [
     reports.drill_calendar,
     reports.drill_store_areas,
     reports.store_yoy_scorecard,
+    reports.weekday_month_report,
 ]
 
 
