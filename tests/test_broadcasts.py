@@ -19,6 +19,7 @@ REPORTS = [
     reports.drill_store_areas,
     reports.store_yoy_scorecard,
     reports.weekday_month_report,
+    reports.formatted_report,
 ]
 
 
