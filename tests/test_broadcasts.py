@@ -20,6 +20,7 @@ REPORTS = [
     reports.store_yoy_scorecard,
     reports.weekday_month_report,
     reports.formatted_report,
+    reports.trading_calendar,
 ]
 
 

@@ -36,3 +36,8 @@ def test_report_by_weekday_merges_whole_blocks_of_days(spark, odd_dir, combined)
 def test_daily_sheet_merges_whole_blocks_of_days(spark, odd_dir, combined):
     reports.formatted_report(spark, odd_dir)
     assert_no_group_per_store_day(*combined)
+
+
+def test_trading_calendar_merges_whole_blocks_of_days(spark, odd_dir, combined):
+    reports.trading_calendar(spark, odd_dir)
+    assert_no_group_per_store_day(*combined)
