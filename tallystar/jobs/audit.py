@@ -13,10 +13,15 @@ from tallystar.functions.day_masks import day_block, day_mask
 from tallystar.functions.signatures import SIGNATURE, SIGNATURE_VALUES, sign_keys
 from tallystar.operators.calendar import DateRange, Segments, between_ranges
 from tallystar.operators.joins import spread_join, stack
+from tallystar.operators.layout import file_count, small_tasks, source_bytes
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
 from tallystar.session import in_parallel, local_table, materialize
 
+# The stored sales that one task takes: as they are, and once repeated for each of their sets.
+_SALES_PER_TASK_BYTES = 16 << 20
+_REPEATED_SALES_PER_TASK_BYTES = 2 << 20
+
 
 class AuditError(AssertionError):
     """A build disagrees with the sales or with itself. ``differences`` holds every case."""
@@ -35,13 +40,12 @@ def compare_counts(build: Build, sales: DataFrame) -> DataFrame:
     days = [(key, span.key) for span in build.ranges for key in span.date_keys()]
     range_days = local_table(sales.sparkSession, days, "date_key INT, date_range_key BIGINT")
     counted = build.without_retracted(sales).where(between_ranges(build.ranges))
-    sold = counted.select("store_key", "date_key", "product_key").distinct()
     keys = ["date_range_key", "signature_key"]
     direct = (
-        spread_join(sold, build.bridge, "product_key")
-        .groupBy("signature_key", "date_key")
-        .agg(F.count_distinct(F.struct("store_key")).alias("direct"))
+        _store_days_per_set(counted, build.bridge)
         .join(F.broadcast(range_days), "date_key")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("direct"))
     )
     stored = build.counts().selectExpr(*keys, "store_day_count AS stored")
     summed = build.total_parts(build.ranges).selectExpr(*keys, "store_day_count AS summed")
@@ -67,11 +71,12 @@ def audit(build: Build, sales: DataFrame) -> DataFrame:
     bridged = build.bridge.groupBy("signature_key").agg(*sign_keys())
     catalogued = build.catalog.where("key_count IS NOT NULL").select("signature_key", *SIGNATURE)
     broken_sets = catalogued.join(bridged, catalogued.columns, "left_anti")
-    comparison, is_bridge_intact = in_parallel(
-        sales.sparkSession,
-        lambda: materialize(compare_counts(build, sales), "audit"),
-        broken_sets.isEmpty,
-    )
+    with small_tasks(sales.sparkSession):
+        comparison, is_bridge_intact = in_parallel(
+            sales.sparkSession,
+            lambda: materialize(compare_counts(build, sales), "audit"),
+            broken_sets.isEmpty,
+        )
     if not is_bridge_intact:
         raise AuditError("the bridge lists other members than the catalog signed", broken_sets)
     differences = comparison.where(
@@ -123,3 +128,32 @@ def staleness(star: Star, ranges: Sequence[DateRange], built_at: datetime) -> Da
         )
         .withColumn("needs_refresh", F.col("new_combinations") > 0)
     )
+
+
+def _store_days_per_set(sales: DataFrame, bridge: DataFrame) -> DataFrame:
+    """One row per set, store and day with a sale.
+
+    A product's days travel to its sets as one list per store and quarter. They become rows again
+    only after the last shuffle, in tasks whose number grows with the sales.
+    """
+    size = source_bytes(sales)
+
+    def dealt(rows: DataFrame, key: str, task_bytes: int) -> DataFrame:
+        count = [] if size is None else [file_count(size, task_bytes)]
+        return rows.repartition(*count, key, "store_key", "quarter")
+
+    quarter = "date_key div 10000 * 4 + (date_key div 100 % 100 - 1) div 3 AS quarter"
+    lists = (
+        sales.selectExpr("product_key", "store_key", "date_key", quarter)
+        .transform(dealt, "product_key", _SALES_PER_TASK_BYTES)
+        .groupBy("product_key", "store_key", "quarter")
+        .agg(F.collect_set("date_key").alias("days"))
+    )
+    sets = bridge.groupBy("product_key").agg(F.collect_list("signature_key").alias("sets"))
+    return (
+        spread_join(lists, sets, "product_key")
+        .selectExpr("explode(sets) AS signature_key", "store_key", "quarter", "days")
+        .transform(dealt, "signature_key", _REPEATED_SALES_PER_TASK_BYTES)
+        .selectExpr("signature_key", "store_key", "quarter", "explode(days) AS date_key")
+        .distinct()
+    )

@@ -5,8 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
+from tallystar.jobs import audit
+from tallystar.operators import layout
 from tallystar.plans.scan import SalesScan
 from tallystar.queries import reports
+from tallystar.session import overridden
+from tests.comparing import plan_below
+
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture
@@ -41,3 +47,21 @@ def test_daily_sheet_merges_whole_blocks_of_days(spark, odd_dir, combined):
 def test_trading_calendar_merges_whole_blocks_of_days(spark, odd_dir, combined):
     reports.trading_calendar(spark, odd_dir)
     assert_no_group_per_store_day(*combined)
+
+
+def shuffles_of(rows: DataFrame) -> list[str]:
+    nodes = plan_below(rows, "AdaptiveSparkPlan").splitlines()
+    return [node for node in nodes if node.startswith("Exchange")]
+
+
+def test_audit_shuffles_no_row_per_set_and_day(star, build):
+    by_set = [s for s in shuffles_of(audit.compare_counts(build, star.sales)) if "signature" in s]
+    assert by_set and not any("date_key" in shuffle for shuffle in by_set)
+
+
+@pytest.mark.parametrize(("configured", "used"), [("1g", layout.SMALL_TASK_BYTES), ("1k", 1024)])
+def test_small_tasks_only_lower_the_setting_and_restore_it(spark, configured, used):
+    with overridden(spark, {TASK_BYTES: configured}):
+        with layout.small_tasks(spark):
+            assert spark.conf.get(TASK_BYTES) == str(used)
+        assert spark.conf.get(TASK_BYTES) == configured
