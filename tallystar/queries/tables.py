@@ -63,13 +63,14 @@ def append_sales_loads(spark: SparkSession, source_dir: str) -> DataFrame:
 def distribute_sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the sales distributed by store, and total each store from the stored table."""
     sales = Source(spark, source_dir).table("fact_sales")
+    stored = loading.distribute_by_store(new_warehouse(spark), sales)
     return (
-        loading.distribute_by_store(new_warehouse(spark), sales)
+        _beside_distinct(stored, "store_key", "date_key", "product_key")
         .groupBy("store_key")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("date_key").alias("date_key_count"),
-            F.count_distinct("product_key").alias("product_count"),
+            F.count("is_sale").alias("row_count"),
+            F.count("date_key").alias("date_key_count"),
+            F.count("product_key").alias("product_count"),
             _amount(),
         )
     )
@@ -128,6 +129,15 @@ def upsert_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.upsert_products(warehouse, source.table("product_updates"))
 
 
+def _beside_distinct(sales: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The values of each sale, and further rows with each key's distinct values of ``columns``.
+
+    A distinct count in the same aggregation as the sums would hold all sums once per value.
+    """
+    values = sales.selectExpr(key, "order_quantity", "extended_amount", "true AS is_sale")
+    return stack(values, *(sales.select(key, column).distinct() for column in columns))
+
+
 def _in_model_types(sales: DataFrame) -> DataFrame:
     quantity = F.col("order_quantity").cast("bigint")
     return sales.withColumn("order_quantity", quantity).drop("loaded_at")

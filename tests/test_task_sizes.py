@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from tallystar.jobs import audit
+from tallystar import Source
+from tallystar.jobs import audit, loading
 from tallystar.operators import layout
 from tallystar.plans.scan import SalesScan
 from tallystar.queries import reports
@@ -65,3 +66,14 @@ def test_small_tasks_only_lower_the_setting_and_restore_it(spark, configured, us
         with layout.small_tasks(spark):
             assert spark.conf.get(TASK_BYTES) == str(used)
         assert spark.conf.get(TASK_BYTES) == configured
+
+
+def assert_files_of_few_rows(stored: DataFrame, sales: DataFrame) -> None:
+    sizes = [size for _, size in stored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == sales.count() and max(sizes) < 2 * layout.MAX_SORTED_ROWS
+
+
+def test_distribution_limits_the_rows_sorted_together(spark, sample_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_SORTED_ROWS", 20_000)
+    sales = Source(spark, sample_dir).table("fact_sales")
+    assert_files_of_few_rows(loading.distribute_by_store(warehouse, sales), sales)
