@@ -16,7 +16,8 @@ from tallystar.functions.dates import date_key, key_date
 from tallystar.functions.keys import store_day_key
 from tallystar.operators.calendar import DateRange, standard_periods, year_before
 from tallystar.operators.day_tables import gather_days
-from tallystar.operators.joins import stack
+from tallystar.operators.joins import attribute_join, stack
+from tallystar.operators.layout import file_count, source_bytes
 from tallystar.plans.answer import answer
 from tallystar.plans.build import Build
 from tallystar.plans.measures import Measure
@@ -26,6 +27,9 @@ from tallystar.session import materialize
 
 _STORE_DAY = ("store_key", "date_key")
 
+# The stored sales whose pairs one task lists.
+_PAIRS_TASK_BYTES = 32 << 20
+
 
 def store_day_totals(star: Star) -> DataFrame:
     """One row per store day, with its packed key, rows, distinct products, quantity and amount."""
@@ -41,8 +45,11 @@ def store_day_totals(star: Star) -> DataFrame:
 
 def count_pairs(star: Star, by: str, days: DateRange) -> DataFrame:
     """Store days the plain way, by listing the distinct pairs: the yardstick for the day masks."""
-    pairs = star.sales_with(by, *_STORE_DAY, during=[days]).distinct()
-    return pairs.groupBy(by).agg(F.count("*").alias("store_day_count")).orderBy(by)
+    pairs = star.sales_with(by, *_STORE_DAY, during=[days], join=attribute_join)
+    if size := source_bytes(star.sales):
+        # Few pairs repeat, so combining them before the shuffle would only fill the memory.
+        pairs = pairs.repartition(file_count(size, _PAIRS_TASK_BYTES), by, *_STORE_DAY)
+    return pairs.distinct().groupBy(by).agg(F.count("*").alias("store_day_count")).orderBy(by)
 
 
 def compare_periods(star: Star, by: str, build: Build | None = None) -> DataFrame:

@@ -86,3 +86,10 @@ def test_columns_are_sized_by_their_uncompressed_values(outgrown):
     products = outgrown.table("products")
     assert columns_fit_broadcast(products.select("product_key", "color"))
     assert not columns_fit_broadcast(products.selectExpr("product_key", "repeat(color, 99) AS c"))
+
+
+@pytest.mark.parametrize("query", [reports.ytd_store_days_pairs, reports.yoy_change_direct])
+def test_narrow_attribute_costs_no_shuffle_of_the_sales(spark, outgrown, query):
+    rows = query(spark, outgrown.folder)
+    assert "salt" not in plan_below(rows, "AdaptiveSparkPlan")
+    assert "product_key" in plan_below(rows, "BroadcastExchange")
