@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from tallystar import Source
+from tallystar import Source, retail
 from tallystar.jobs import audit, loading
 from tallystar.operators import layout
+from tallystar.plans.answer import answer
+from tallystar.plans.report import Report
 from tallystar.plans.scan import SalesScan
 from tallystar.queries import reports
 from tallystar.session import overridden
@@ -77,3 +79,13 @@ def test_distribution_limits_the_rows_sorted_together(spark, sample_dir, warehou
     monkeypatch.setattr(layout, "MAX_SORTED_ROWS", 20_000)
     sales = Source(spark, sample_dir).table("fact_sales")
     assert_files_of_few_rows(loading.distribute_by_store(warehouse, sales), sales)
+
+
+def test_small_dimension_filters_before_the_sales_are_shuffled(spark, sample_dir):
+    star = retail.open_star(Source(spark, sample_dir))
+    report = Report(retail.measures("sales_amount"), ["product_name"], {"territory_group": "West"})
+    threshold = str(layout.source_bytes(star.territories))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        shuffles = shuffles_of(answer(star, report))
+    assert any("product_key" in shuffle for shuffle in shuffles)
+    assert not any("territory_key" in shuffle for shuffle in shuffles)
