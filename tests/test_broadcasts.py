@@ -95,3 +95,9 @@ def test_narrow_attribute_costs_no_shuffle_of_the_sales(spark, outgrown, query):
     rows = query(spark, outgrown.folder)
     assert "salt" not in plan_below(rows, "AdaptiveSparkPlan")
     assert "product_key" in plan_below(rows, "BroadcastExchange")
+
+
+def test_filter_on_the_sales_costs_no_shuffle_by_product(spark, outgrown):
+    rows = reports.store_days_without_returns(spark, outgrown.folder)
+    assert "hashpartitioning(product_key" not in plan_below(rows, "AdaptiveSparkPlan")
+    assert "product_key" in plan_below(rows, "BroadcastExchange")
