@@ -23,6 +23,7 @@ REPORTS = [
     reports.trading_calendar,
     reports.measure_filter_report,
     reports.drill_color_models,
+    reports.hit_map,
 ]
 
 
