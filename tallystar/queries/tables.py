@@ -78,10 +78,9 @@ def distribute_sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame
 
 def totals_per_date_key(sales: DataFrame) -> DataFrame:
     """Rows, stores, quantity and amount per date key, to reconcile a rewritten table by."""
-    stores = F.count_distinct("store_key").alias("store_count")
-    return sales.groupBy("date_key").agg(
-        F.count("*").alias("row_count"), stores, _quantity(), _amount()
-    )
+    counts = F.count("is_sale").alias("row_count"), F.count("store_key").alias("store_count")
+    rows = _beside_distinct(sales, "date_key", "store_key")
+    return rows.groupBy("date_key").agg(*counts, _quantity(), _amount())
 
 
 def key_statistics(spark: SparkSession, source_dir: str) -> DataFrame:

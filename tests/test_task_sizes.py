@@ -89,3 +89,10 @@ def test_small_dimension_filters_before_the_sales_are_shuffled(spark, sample_dir
         shuffles = shuffles_of(answer(star, report))
     assert any("product_key" in shuffle for shuffle in shuffles)
     assert not any("territory_key" in shuffle for shuffle in shuffles)
+
+
+def test_compaction_limits_the_rows_sorted_together(spark, sample_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_SORTED_ROWS", 20_000)
+    sales = Source(spark, sample_dir).table("fact_sales")
+    warehouse.publish_table(loading.RAW_SALES, sales)
+    assert_files_of_few_rows(loading.compact_sales(warehouse), sales)
