@@ -50,6 +50,19 @@ def test_salted_join_spreads_a_mass_of_equal_rows(spark, large_dimensions, join)
         assert max(partition_sizes(join(copies, table, "key", "left"))) < ROWS / 6
 
 
+def test_hot_key_is_spread_although_each_partition_stays_together(spark, large_dimensions):
+    rows = spark.range(0, ROWS, 1, 16).selectExpr(
+        "id", "IF(id % 3 = 0, 7, id % 1000) AS key", f"id div {ROWS // 16} AS origin"
+    )
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with overridden(spark, settings):
+        joined = spread_join(rows, spark.range(1000).toDF("key"), "key", keep_together=True)
+        sizes = partition_sizes(joined)
+        pieces = joined.select("key", "origin", F.spark_partition_id()).distinct().count()
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 6
+    assert pieces == rows.select("key", "origin").distinct().count()
+
+
 def test_best_seller_is_spread_when_arriving_sales_are_classified(spark, skewed, large_dimensions):
     sales = skewed.selectExpr("key AS product_key", "id AS store_key", "20180101 AS date_key")
     classified = classify_sales(sales, spark.range(900).toDF("product_key"), CALENDAR)

@@ -96,3 +96,8 @@ def test_compaction_limits_the_rows_sorted_together(spark, sample_dir, warehouse
     sales = Source(spark, sample_dir).table("fact_sales")
     warehouse.publish_table(loading.RAW_SALES, sales)
     assert_files_of_few_rows(loading.compact_sales(warehouse), sales)
+
+
+def test_history_merges_whole_blocks_of_days(spark, odd_dir, combined):
+    reports.ytd_history(spark, odd_dir)
+    assert_no_group_per_store_day(*combined)
