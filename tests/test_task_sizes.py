@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallystar import Source, retail
+from tallystar import Build, Source, retail
 from tallystar.jobs import audit, loading
+from tallystar.jobs.rebuild import append_counts
 from tallystar.operators import layout
 from tallystar.plans.answer import answer
 from tallystar.plans.report import Report
 from tallystar.plans.scan import SalesScan
 from tallystar.queries import reports
 from tallystar.session import overridden
-from tests.comparing import plan_below
+from tests.comparing import assert_same_rows, plan_below
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -101,3 +103,11 @@ def test_compaction_limits_the_rows_sorted_together(spark, sample_dir, warehouse
 def test_history_merges_whole_blocks_of_days(spark, odd_dir, combined):
     reports.ytd_history(spark, odd_dir)
     assert_no_group_per_store_day(*combined)
+
+
+def test_increments_are_added_only_after_the_shuffle(build):
+    draft = build.version.draft()
+    append_counts(draft, build.counts(), "increments")
+    counts, doubled = Build(draft).counts(), F.col("store_day_count") * 2
+    assert "Aggregate" not in plan_below(counts, "Exchange")
+    assert_same_rows(counts, build.counts().withColumn("store_day_count", doubled))
