@@ -111,3 +111,12 @@ def test_increments_are_added_only_after_the_shuffle(build):
     counts, doubled = Build(draft).counts(), F.col("store_day_count") * 2
     assert "Aggregate" not in plan_below(counts, "Exchange")
     assert_same_rows(counts, build.counts().withColumn("store_day_count", doubled))
+
+
+def test_retracted_days_are_subtracted_only_after_the_shuffle(build):
+    draft = build.version.draft()
+    falls = build.counts().withColumn("store_day_count", -F.col("store_day_count"))
+    append_counts(draft, falls.where("store_key = 7"), "increments")
+    counts = Build(draft).counts()
+    assert "Aggregate" not in plan_below(counts, "Exchange")
+    assert_same_rows(counts, build.counts().where("store_key IS DISTINCT FROM 7"))
