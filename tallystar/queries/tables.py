@@ -11,7 +11,7 @@ from tallystar import retail
 from tallystar.functions.dates import loaded_before
 from tallystar.jobs import loading
 from tallystar.operators import validation
-from tallystar.operators.joins import stack
+from tallystar.operators.joins import attribute_join, stack
 from tallystar.queries.workspace import new_warehouse
 from tallystar.retail import CALENDAR
 from tallystar.sources.folder import Source
@@ -93,7 +93,7 @@ def key_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_star_view(spark: SparkSession, source_dir: str, name: str = "sales_star") -> DataFrame:
     """Register the sales with attributes of all four dimensions as a view for plain SQL."""
     star = retail.open_star(Source(spark, source_dir))
-    rows = star.sales_with(*star.sales.columns, *VIEW_ATTRIBUTES)
+    rows = star.sales_with(*star.sales.columns, *VIEW_ATTRIBUTES, join=attribute_join)
     _in_model_types(rows).createOrReplaceTempView(name)
     return spark.table(name)
 

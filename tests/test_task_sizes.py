@@ -13,7 +13,7 @@ from tallystar.operators import layout
 from tallystar.plans.answer import answer
 from tallystar.plans.report import Report
 from tallystar.plans.scan import SalesScan
-from tallystar.queries import reports
+from tallystar.queries import reports, tables
 from tallystar.session import overridden
 from tests.comparing import assert_same_rows, plan_below
 
@@ -120,3 +120,9 @@ def test_retracted_days_are_subtracted_only_after_the_shuffle(build):
     counts = Build(draft).counts()
     assert "Aggregate" not in plan_below(counts, "Exchange")
     assert_same_rows(counts, build.counts().where("store_key IS DISTINCT FROM 7"))
+
+
+def test_view_does_not_scatter_the_rows_of_a_partition(spark, odd_dir, large_dimensions):
+    plan = plan_below(tables.sales_star_view(spark, odd_dir), "Exchange")
+    salted = [node for node in plan.splitlines() if "extended_amount" in node and "AS salt" in node]
+    assert salted and not any("hash(" in node for node in salted)
