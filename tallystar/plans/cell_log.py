@@ -19,8 +19,9 @@ from tallystar.functions.keys import content_id
 from tallystar.operators import cell_selections
 from tallystar.operators.calendar import DateRange, within
 from tallystar.operators.cell_selections import DAY_SELECTION, PRODUCT_FILTER
-from tallystar.operators.day_tables import gather_days, split_years
+from tallystar.operators.day_tables import gather_days, single_days, split_years
 from tallystar.operators.joins import join_null_safe, lookup, salted_join, spread_join, stack
+from tallystar.operators.layout import small_tasks
 from tallystar.plans.build import Build
 from tallystar.plans.star import Star
 from tallystar.session import in_parallel, materialize
@@ -110,7 +111,8 @@ def _count_misses(star: Star, misses: DataFrame, popular_from: int) -> DataFrame
         .join(_days_wanted(misses), [*DAY_SELECTION, "year"])
     )
 
-    sold = materialize(_days_sold(star, parts, DateRange(first_day, last_day)), "days-sold")
+    with small_tasks(star.spark):
+        sold = materialize(_days_sold(star, parts, DateRange(first_day, last_day)), "days-sold")
     per_task = (
         salted_join(_without_counted_days(sold) if popular else sold, tasks, "part_id", like=sold)
         .where("store_country IS NULL OR store_country = country")
@@ -170,7 +172,7 @@ def _days_sold(star: Star, parts: DataFrame, span: DateRange) -> DataFrame:
     groups = star.territories.selectExpr("territory_key", "territory_group AS sold_in")
     sales = spread_join(star.sales.where(within([span])), groups, "territory_key", "left")
     per_product = (
-        split_years(gather_days(sales, *keys), "sold_year")
+        split_years(single_days(sales, *keys), "sold_year")
         .groupBy(*keys, "sold_year")
         .agg(*spread_blocks(BLOCKS_OF_A_YEAR))
     )

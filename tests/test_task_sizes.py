@@ -10,11 +10,12 @@ from tallystar import Build, Source, retail
 from tallystar.jobs import audit, loading
 from tallystar.jobs.rebuild import append_counts
 from tallystar.operators import layout
+from tallystar.plans import cell_log
 from tallystar.plans.answer import answer
 from tallystar.plans.report import Report
 from tallystar.plans.scan import SalesScan
 from tallystar.queries import reports, tables
-from tallystar.session import overridden
+from tallystar.session import materialize, overridden
 from tests.comparing import assert_same_rows, plan_below
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -126,3 +127,15 @@ def test_view_does_not_scatter_the_rows_of_a_partition(spark, odd_dir, large_dim
     plan = plan_below(tables.sales_star_view(spark, odd_dir), "Exchange")
     salted = [node for node in plan.splitlines() if "extended_amount" in node and "AS salt" in node]
     assert salted and not any("hash(" in node for node in salted)
+
+
+def test_sales_of_missed_cells_are_reduced_in_one_shuffle(source, star, monkeypatch):
+    shuffles = {}
+
+    def recorded(rows, label):
+        shuffles[label] = shuffles_of(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(cell_log, "materialize", recorded)
+    cell_log.count_cells(star, source.table("report_cells"))
+    assert len(shuffles["product-days"]) == 1
