@@ -14,8 +14,9 @@ from tallystar.plans import cell_log
 from tallystar.plans.answer import answer
 from tallystar.plans.report import Report
 from tallystar.plans.scan import SalesScan
-from tallystar.queries import reports, tables
+from tallystar.queries import reports, streams, tables
 from tallystar.session import materialize, overridden
+from tallystar.sources.warehouse import Draft
 from tests.comparing import assert_same_rows, plan_below
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -139,3 +140,22 @@ def test_sales_of_missed_cells_are_reduced_in_one_shuffle(source, star, monkeypa
     monkeypatch.setattr(cell_log, "materialize", recorded)
     cell_log.count_cells(star, source.table("report_cells"))
     assert len(shuffles["product-days"]) == 1
+
+
+@pytest.fixture
+def count_task_sizes(monkeypatch) -> list[str]:
+    """The task size in force at each write of the pre-aggregate."""
+    sizes, append = [], Draft.append
+
+    def recorded(draft, name, rows):
+        if name == "preaggregate":
+            sizes.append(rows.sparkSession.conf.get(TASK_BYTES, None))
+        return append(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "append", recorded)
+    return sizes
+
+
+def test_stream_writes_its_counts_in_small_tasks(spark, odd_dir, count_task_sizes):
+    streams.stream_preaggregate(spark, odd_dir)
+    assert count_task_sizes == [str(layout.SMALL_TASK_BYTES)] * 2
