@@ -14,7 +14,7 @@ from tallystar.plans import cell_log
 from tallystar.plans.answer import answer
 from tallystar.plans.report import Report
 from tallystar.plans.scan import SalesScan
-from tallystar.queries import estimates, reports, streams, tables
+from tallystar.queries import builds, estimates, reports, streams, tables
 from tallystar.session import materialize, overridden
 from tallystar.sources.warehouse import Draft
 from tests.comparing import assert_same_rows, plan_below
@@ -164,3 +164,8 @@ def test_stream_writes_its_counts_in_small_tasks(spark, odd_dir, count_task_size
 def test_forecast_merges_whole_blocks_of_days(spark, odd_dir, combined):
     estimates.forecast_store_days(spark, odd_dir)
     assert_no_group_per_store_day(*combined)
+
+
+def test_new_ranges_are_counted_in_small_tasks(spark, odd_dir, count_task_sizes):
+    builds.roll_into_new_year(spark, odd_dir)
+    assert count_task_sizes == [str(layout.SMALL_TASK_BYTES)] * 2
