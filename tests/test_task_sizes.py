@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar import Build, Source, retail
+from tallystar import Build, SetDefinition, Source, Star, StoreDays, Total, rebuild, retail
 from tallystar.jobs import audit, loading
 from tallystar.jobs.rebuild import append_counts
 from tallystar.operators import layout
@@ -169,3 +171,18 @@ def test_forecast_merges_whole_blocks_of_days(spark, odd_dir, combined):
 def test_new_ranges_are_counted_in_small_tasks(spark, odd_dir, count_task_sizes):
     builds.roll_into_new_year(spark, odd_dir)
     assert count_task_sizes == [str(layout.SMALL_TASK_BYTES)] * 2
+
+
+def test_sales_of_hits_merge_over_stores_before_the_product_join(spark, warehouse, combined):
+    # A null and an empty model share one catalogued set, so the cells of these two products miss.
+    model = "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' ELSE concat('Model ', id) END AS model"
+    products = spark.range(50).selectExpr("id AS product_key", model)
+    sold = ("id % 50 AS product_key", "id div 50 AS store_key", "20180105 AS date_key", "id AS n")
+    star = Star(spark.range(1000).selectExpr(*sold), retail.CALENDAR, products)
+    build = rebuild(warehouse, star, SetDefinition({"All": "''", "Model": "coalesce(model, '')"}))
+    wanted = {"days": StoreDays(), "total": Total("n")}
+    report = Report(wanted, ["model"], {"ytd_flag": True}, subtotals_from=0)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        for one in (report, replace(report, measures={"days": StoreDays()})):
+            assert_same_rows(answer(star, one, build), answer(star, one))
+    assert combined[0].count() == 48 + 2 * 20
