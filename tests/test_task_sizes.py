@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallystar import Build, SetDefinition, Source, Star, StoreDays, Total, rebuild, retail
@@ -22,6 +22,7 @@ from tallystar.sources.warehouse import Draft
 from tests.comparing import assert_same_rows, plan_below
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -186,3 +187,34 @@ def test_sales_of_hits_merge_over_stores_before_the_product_join(spark, warehous
         for one in (report, replace(report, measures={"days": StoreDays()})):
             assert_same_rows(answer(star, one, build), answer(star, one))
     assert combined[0].count() == 48 + 2 * 20
+
+
+def test_rows_read_by_one_task_do_not_grow_with_the_table(spark, monkeypatch):
+    small, large = (materialize(spark.range(0, 1000 * n, 1, n), "ids") for n in (8, 32))
+    monkeypatch.setattr(layout, "SMALL_SPLIT_BYTES", layout.source_bytes(small) * 5 // 16)
+    settings = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
+    with overridden(spark, {**settings, SPLIT_BYTES: "1g"}):
+        for table in (small, large):
+            per_task = layout.in_small_tasks(table.groupBy(F.spark_partition_id()).count(), "tasks")
+            assert per_task.agg(F.max("count"), F.sum("count")).first() == (2000, table.count())
+        assert spark.conf.get(SPLIT_BYTES) == "1g"
+
+
+def written_in_small_tasks(query, spark, source_dir, monkeypatch) -> str:
+    """The paths that a query writes in small tasks once its tables count as large."""
+    expected, paths, write = query(spark, source_dir).toArrow(), [], DataFrameWriter.parquet
+    small = {SPLIT_BYTES: "4096", TASK_BYTES: str(layout.SMALL_TASK_BYTES)}
+
+    def recorded(writer, path, **options):
+        if all(spark.conf.get(name, None) == value for name, value in small.items()):
+            paths.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(layout, "SMALL_SPLIT_BYTES", int(small[SPLIT_BYTES]))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    assert_same_rows(query(spark, source_dir), expected)
+    return "\n".join(paths)
+
+
+def test_hit_map_of_large_sales_is_computed_in_small_tasks(spark, odd_dir, monkeypatch):
+    assert "/cells-" in written_in_small_tasks(reports.hit_map, spark, odd_dir, monkeypatch)
