@@ -32,6 +32,7 @@ from tallystar.operators.day_tables import (
     unseen_days,
 )
 from tallystar.operators.joins import stack
+from tallystar.operators.layout import in_small_tasks, small_tasks
 from tallystar.operators.preaggregate import (
     COUNT_KEY,
     count_increments,
@@ -131,7 +132,7 @@ def retract_loads(
     draft.properties["retracted_loads"] = sorted(map(str, {*before.retracted_loads, *loads}))
 
     withdrawn = before.without_retracted(sales).where(loaded_in(loads))
-    with cached(product_days(withdrawn, before.ranges)) as in_doubt:
+    with small_tasks(draft.spark), cached(product_days(withdrawn, before.ranges)) as in_doubt:
         is_in_doubt = F.col("date_key").isin(date_keys_in(in_doubt))
         remaining = Build(draft).without_retracted(sales).where(is_in_doubt)
         lost = materialize(unseen_days(in_doubt, product_days(remaining, before.ranges)), "lost")
@@ -146,7 +147,7 @@ def retract_loads(
         falls = draft.append("increments", negated)
         _fold_increments(draft)
     draft.publish_unless_like(version)
-    return with_previous_counts(falls, before.count_parts(touched))
+    return in_small_tasks(with_previous_counts(falls, before.count_parts(touched)), "falls")
 
 
 def update_sets(
@@ -260,7 +261,8 @@ def _stage_days(
 
 def _replace_days(draft: Draft, blocks: Collection[int], days: DataFrame) -> DataFrame:
     draft.drop_partitions("product_days", blocks)
-    return draft.append("product_days", days)
+    with small_tasks(days.sparkSession):
+        return draft.append("product_days", days)
 
 
 def _fold_increments(draft: Draft) -> None:
@@ -269,11 +271,8 @@ def _fold_increments(draft: Draft) -> None:
     increments, days = draft.tables["increments"], draft.tables["product_days"]
     changed = [one for one in staged.ranges if increments.folders_of([one.key])]
     blocks = [one for one in masks_of(date_keys_of(changed)) if len(days.folders_of([one])) > 1]
-    in_parallel(
-        draft.spark,
-        lambda: _rewrite_counts(draft, changed),
-        lambda: _replace_days(draft, blocks, merge_days(staged.product_days(blocks))),
-    )
+    _rewrite_counts(draft, changed)
+    _replace_days(draft, blocks, merge_days(staged.product_days(blocks)))
 
 
 def _rewrite_counts(draft: Draft, ranges: Sequence[DateRange]) -> None:

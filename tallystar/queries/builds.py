@@ -18,6 +18,7 @@ from tallystar.jobs import audit, catalogs, maintenance, model
 from tallystar.jobs.rebuild import Rebuild, rebuild
 from tallystar.operators.calendar import DateRange, between_ranges
 from tallystar.operators.joins import stack
+from tallystar.operators.layout import in_small_tasks
 from tallystar.operators.product_updates import apply_updates
 from tallystar.plans.answer import answer
 from tallystar.plans.build import Build
@@ -127,7 +128,7 @@ def retract_sales(
     affected = withdrawn.sales_with("store_key", "date_key").withColumn(
         "date_range_key", F.explode(F.array_compact(keys))
     )
-    return (
+    changes = (
         stack(affected, falls, Build.latest(warehouse).counts())
         .groupBy("store_key", "date_range_key")
         .agg(
@@ -140,6 +141,7 @@ def retract_sales(
         .where("retracted_sales > 0")
         .drop("retracted_sales")
     )
+    return in_small_tasks(changes, "store-changes")
 
 
 def nightly_update(spark: SparkSession, source_dir: str, as_of: date = CALENDAR.last) -> DataFrame:

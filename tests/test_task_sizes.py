@@ -218,3 +218,10 @@ def written_in_small_tasks(query, spark, source_dir, monkeypatch) -> str:
 
 def test_hit_map_of_large_sales_is_computed_in_small_tasks(spark, odd_dir, monkeypatch):
     assert "/cells-" in written_in_small_tasks(reports.hit_map, spark, odd_dir, monkeypatch)
+
+
+def test_every_step_of_a_retraction_runs_in_small_tasks(spark, odd_dir, monkeypatch):
+    paths = written_in_small_tasks(builds.retract_sales, spark, odd_dir, monkeypatch)
+    assert paths.count("/product_days/") == 3
+    for step in ("/signature_bridge/", "/lost-", "/falls-", "/store-changes-"):
+        assert step in paths
