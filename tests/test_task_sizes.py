@@ -225,3 +225,20 @@ def test_every_step_of_a_retraction_runs_in_small_tasks(spark, odd_dir, monkeypa
     assert paths.count("/product_days/") == 3
     for step in ("/signature_bridge/", "/lost-", "/falls-", "/store-changes-"):
         assert step in paths
+
+
+def test_rows_shuffled_to_one_task_do_not_grow_with_the_table(spark, monkeypatch):
+    small, large = (materialize(spark.range(0, 1000 * n, 1, n), "ids") for n in (8, 32))
+    for limit in ("SMALL_SPLIT_BYTES", "SMALL_TASK_BYTES", "SOURCE_BYTES_PER_PARTITION"):
+        monkeypatch.setattr(layout, limit, layout.source_bytes(small) // 8)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        for table in (small, large):
+            placed = table.repartition("id").select(F.spark_partition_id().alias("task"))
+            per_task = layout.in_small_tasks(placed, "tasks").groupBy("task").count()
+            largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
+            assert largest < 1500 and total == table.count()
+
+
+def test_forecast_counts_large_sales_in_small_tasks(spark, odd_dir, monkeypatch):
+    query = estimates.forecast_store_days
+    assert "/cells-" in written_in_small_tasks(query, spark, odd_dir, monkeypatch)
