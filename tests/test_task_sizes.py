@@ -242,3 +242,8 @@ def test_rows_shuffled_to_one_task_do_not_grow_with_the_table(spark, monkeypatch
 def test_forecast_counts_large_sales_in_small_tasks(spark, odd_dir, monkeypatch):
     query = estimates.forecast_store_days
     assert "/cells-" in written_in_small_tasks(query, spark, odd_dir, monkeypatch)
+
+
+def test_every_step_into_a_new_year_runs_in_small_tasks(spark, odd_dir, monkeypatch):
+    paths = written_in_small_tasks(builds.roll_into_new_year, spark, odd_dir, monkeypatch)
+    assert paths.count("/product_days/") == 2 and "/store-totals-" in paths
