@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tallystar import Source, Star, retail
 from tallystar.analysis.trading import per_range
 from tallystar.operators import joins, product_sets
 from tallystar.operators.layout import columns_fit_broadcast, source_bytes
+from tallystar.plans.answer import answer
+from tallystar.plans.report import Report
 from tallystar.queries import reports
-from tallystar.session import materialize, overridden
+from tallystar.session import local_table, materialize, overridden
 from tests.comparing import plan_below
 
 REPORTS = [
@@ -102,3 +105,34 @@ def test_filter_on_the_sales_costs_no_shuffle_by_product(spark, outgrown):
     rows = reports.store_days_without_returns(spark, outgrown.folder)
     assert "hashpartitioning(product_key" not in plan_below(rows, "AdaptiveSparkPlan")
     assert "product_key" in plan_below(rows, "BroadcastExchange")
+
+
+@pytest.fixture
+def packed(spark) -> Iterator[DataFrame]:
+    """Products whose files are small enough to broadcast, though their keys alone are not."""
+    rows = spark.range(100_000).selectExpr("id AS product_key", "'Red' AS color")
+    products, threshold = materialize(rows, "packed-products"), 700_000
+    assert source_bytes(products) < threshold
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": str(threshold),
+        "spark.sql.maxMetadataStringLength": "2000",
+    }
+    with overridden(spark, settings):
+        yield products
+
+
+@pytest.mark.parametrize(("by", "value"), [("date_key", 20180301), ("color", "Red")])
+def test_many_products_in_small_files_are_not_broadcast(spark, packed, by, value):
+    sold = [(1, 20180301, 5), (1, 20180301, 6), (2, 20180301, 5), (3, 20180301, -1)]
+    sales = local_table(spark, sold, "store_key BIGINT, date_key INT, product_key BIGINT")
+    report = Report(retail.measures("store_day_count"), [by])
+    rows = answer(Star(sales, retail.CALENDAR, packed), report)
+    assert "packed-products" not in plan_below(rows, "BroadcastExchange")
+    assert rows.collect() == [(value, 2)]
+
+
+def test_many_unlisted_keys_in_small_files_are_not_broadcast(spark, packed):
+    listed = spark.range(99_990, 200_000).toDF("product_key")
+    rows = joins.flag_listed(packed, listed, "product_key")
+    assert not plan_below(rows, "BroadcastExchange")
+    assert dict(rows.groupBy("is_listed").count().collect()) == {True: 10, False: 99_990}
